@@ -14,7 +14,7 @@ from bursalens.filings.current import CURRENT_FILINGS, stored_filings, upsert_fi
 from bursalens.filings.indicators import ENRICHED_COLUMNS, EPSILON, enrich
 from bursalens.sources import locations, schemas
 from bursalens.sources.keyed_table import KeyedTable
-from bursalens.sources.locations import Place
+from bursalens.sources.locations import Place, Source
 from bursalens.sources.workspace import materialize
 
 REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -35,7 +35,7 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 _CONCURRENT_REPORTS = 4
 
 
-def run_transform(spark: SparkSession, source: Place, target: Place, epsilon: float = EPSILON) -> None:
+def run_transform(spark: SparkSession, source: Source, target: Place, epsilon: float = EPSILON) -> None:
     """Clean and enrich the filings of `source`, and append them to `target`.
 
     The source may be a table with a `filing_json` column, JSON lines in the `text` format, or a
@@ -47,14 +47,14 @@ def run_transform(spark: SparkSession, source: Place, target: Place, epsilon: fl
     locations.append(enrich(locations.spread(documents), epsilon).select(*ENRICHED_COLUMNS), target)
 
 
-def run_upsert(spark: SparkSession, source: Place, target: str, rejects: str) -> DataFrame:
+def run_upsert(spark: SparkSession, source: Source, target: str, rejects: str) -> DataFrame:
     """Merge the filings of `source` into the current filings at `target`, and return those."""
     table = KeyedTable(spark, target, CURRENT_FILINGS)
     upsert_filings(table, enrich(_documents(spark, source)), rejects)
     return stored_filings(table)
 
 
-def run_analysis(spark: SparkSession, source: Place, target: str) -> dict[str, DataFrame]:
+def run_analysis(spark: SparkSession, source: Source, target: str) -> dict[str, DataFrame]:
     """Write every report to its own table under `target`, replacing that of an earlier run.
 
     The documents are parsed once, so all reports describe the same filings even while more arrive.
@@ -72,5 +72,5 @@ def run_analysis(spark: SparkSession, source: Place, target: str) -> dict[str, D
     return {name: future.result() for name, future in written.items()}
 
 
-def _documents(spark: SparkSession, source: Place) -> DataFrame:
+def _documents(spark: SparkSession, source: Source) -> DataFrame:
     return locations.spread(locations.read(spark, source, schemas.FILING_DOCUMENTS))

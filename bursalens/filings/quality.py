@@ -22,14 +22,29 @@ def preview(documents: DataFrame, rows: int = 10) -> DataFrame:
     return filings.orderBy("filing_id").limit(rows)
 
 
+def rejected_documents(documents: DataFrame) -> DataFrame:
+    """The documents that are no filings, with the `reason`, so that they can be exported again."""
+    text = F.col(cleaning.DOCUMENT)
+    content = parse_object(text, T.MapType(T.StringType(), T.StringType()))
+    parsed = documents.select("filing_id", text.isNull().alias("is_null"), F.explode_outer(content).alias("content"))
+    reason = (
+        F.when(F.col("is_null"), "no_document")
+        .when(F.isnull("content"), "not_a_json_object")
+        .when(~F.arrays_overlap(F.map_keys("content"), F.lit(list(MEASURES))), "no_measure")
+    )
+    return parsed.select("filing_id", reason.alias("reason")).dropna(subset="reason")
+
+
 def measure_audit(documents: DataFrame) -> DataFrame:
     """Per measure: the filings in which it is absent, null, numeric, unreadable and truly 0."""
-    texts = cleaning.parse_documents(documents).selectExpr(
-        f"json_object_keys({cleaning.DOCUMENT}) AS keys",
-        *[f"{name} IS NULL AS {name}_is_null" for name in MEASURES],
+    keys = F.json_object_keys(cleaning.DOCUMENT)
+    texts = cleaning.parse_documents(documents).select(
+        F.array_except(F.lit(list(MEASURES)), keys).alias("absent"),
+        F.expr(f"array({', '.join(f'{name} IS NULL' for name in MEASURES)}) AS nulls"),
         *MEASURES,
     )
-    cells = ", ".join(f"'{name}', array_contains(keys, '{name}'), {name}_is_null, {name}" for name in MEASURES)
+    numbers = cleaning.cast_measures(texts).select("absent", "nulls", F.expr(f"array({', '.join(MEASURES)}) AS numbers"))
+    cells = with_blank_row(numbers).select("*", F.posexplode(F.lit(list(MEASURES))).alias("index", "measure"))
     states = {
         "n_absent": "NOT has_key",
         "n_null": "has_key AND is_null",
@@ -38,8 +53,12 @@ def measure_audit(documents: DataFrame) -> DataFrame:
         "n_zero": "number = 0",
     }
     return (
-        with_blank_row(cleaning.cast_measures(texts))
-        .selectExpr(f"stack({len(MEASURES)}, {cells}) AS (measure, has_key, is_null, number)")
+        cells.selectExpr(
+            "measure",
+            "NOT array_contains(absent, measure) AS has_key",
+            "nulls[index] AS is_null",
+            "numbers[index] AS number",
+        )
         .groupBy("measure")
         .agg(*[F.expr(f"count_if({test}) AS {name}") for name, test in states.items()])
     )

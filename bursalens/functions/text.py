@@ -1,4 +1,4 @@
-"""Text clean-up and extraction by ordered regular expressions."""
+"""Text clean-up and extraction by regular expressions."""
 
 from __future__ import annotations
 
@@ -38,12 +38,26 @@ def capture(text: Column, pattern: str) -> Column:
     return F.get(F.regexp_extract_all(text, F.lit(f"{pattern}(?s:.*+)"), 1), 0)
 
 
-def first_capture(text: Column, patterns: Sequence[str]) -> Column:
-    """Group 1 of the first pattern that matches anywhere: order beats position in the text."""
-    return F.coalesce(*[capture(text, pattern) for pattern in patterns])
+def fold(text: Column) -> Column:
+    """Lower-case a text without moving any character. Only the dotted capital I would grow."""
+    return F.lower(F.when(text.contains("İ"), F.translate(text, "İ", "I")).otherwise(text))
 
 
-def first_true(conditions: Sequence[Column]) -> Column:
-    """The number, from 1, of the first condition that holds, or 0."""
-    numbered = [F.when(condition, number) for number, condition in enumerate(conditions, 1)]
+def from_first_word(text: str, folded: str, candidates: Sequence[str]) -> Column:
+    """The column `text` from the earliest of some plain words on, in any case; null without one.
+
+    `folded` names a column that holds `fold(text)`. A byte search is many times faster than a
+    regular expression, so this spares one most of its scanning. `contains` is faster again than
+    `instr`, and most words are absent.
+    """
+    starts = [
+        f"if(contains({folded}, '{word}'), instr({folded}, '{word}'), null)"
+        for word in map(str.lower, candidates)
+    ]
+    return F.expr(f"substr({text}, least(null, {', '.join(starts)}))")
+
+
+def first_present(values: Sequence[Column]) -> Column:
+    """The number, from 1, of the first value that is not null, or 0."""
+    numbered = [F.when(F.isnotnull(value), number) for number, value in enumerate(values, 1)]
     return F.coalesce(*numbered, F.lit(0))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bursalens.functions.patterns import SPACE
-from bursalens.functions.text import first_true
+from bursalens.functions.text import first_present
 from bursalens.news import rules, summary
-from bursalens.news.articles import BODY, TITLE, coded_and_dated, counts_by_feed, stock_code
+from bursalens.news.articles import BODY, coded_and_dated, counts_by_feed, stock_code
 from bursalens.operators.graphs import page_rank
 from bursalens.operators.ranking import top_k
 
@@ -26,15 +26,16 @@ _BODY_RULES = {
 
 def rule_coverage(articles: DataFrame) -> DataFrame:
     """How many of a feed's articles each rule of each extractor decides; rule 0 means none does."""
-    title, body = F.col(TITLE), F.col(BODY)
-    matches = {
-        "news_who_company": [title.rlike(rules.HEADLINE_COMPANY), body.rlike(rules.BODY_COMPANY)],
-        **{name: [body.rlike(rule) for rule in ordered] for name, ordered in _BODY_RULES.items()},
+    results = {
+        "news_who_company": [summary.headline_company(), summary.match(rules.BODY_COMPANY)],
+        **{name: [summary.match(rule) for rule in ordered] for name, ordered in _BODY_RULES.items()},
     }
-    winners = articles.select("feed", *[first_true(tests).alias(name) for name, tests in matches.items()])
+    winners = summary.searchable(articles).select(
+        "feed", *[first_present(found).alias(name) for name, found in results.items()]
+    )
     in_feed = F.sum("articles").over(Window.partitionBy("feed", "extractor"))
     return (
-        winners.unpivot("feed", list(matches), "extractor", "rule_no")
+        winners.unpivot("feed", list(results), "extractor", "rule_no")
         .groupBy("feed", "extractor", "rule_no")
         .agg(F.count("*").alias("articles"))
         .withColumn("feed_share", F.col("articles") / in_feed)
@@ -77,11 +78,12 @@ def frequent_codes(articles: DataFrame, share: float = 0.01) -> DataFrame:
 
 def top_speakers(articles: DataFrame, places: int = 3) -> DataFrame:
     """The people who are quoted most under each code."""
-    speaker = F.regexp_replace(summary.speaker(), SPACE, " ")
+    speaker = F.regexp_replace("speaker", SPACE, " ")
     coded = articles.withColumn("code", stock_code()).dropna(subset="code")
     # A test of the count stays above the aggregation; one of the name would repeat the search.
     quoted = (
-        coded.select("code", speaker.alias("speaker"))
+        summary.with_answers(coded, ["speaker"])
+        .select("code", speaker.alias("speaker"))
         .groupBy("code", "speaker")
         .agg(F.count("speaker").alias("articles"))
         .where("articles > 0")

@@ -11,7 +11,8 @@ from bursalens.news import summary
 from bursalens.operators.versions import current_rows, upsert_latest, versioned_layout
 from bursalens.sources import locations, schemas
 from bursalens.sources.keyed_table import KeyedTable
-from bursalens.sources.locations import Place
+from bursalens.sources.locations import Place, Source
+from bursalens.sources.workspace import materialize
 
 _log = logging.getLogger(__name__)
 
@@ -27,7 +28,7 @@ CURRENT_STORIES = versioned_layout(
 )
 
 
-def run_summaries(spark: SparkSession, source: Place, target: Place) -> int:
+def run_summaries(spark: SparkSession, source: Source, target: Place) -> int:
     """Replace `target` with the articles of one feed, summarised. Returns how many there were."""
     processed = Observation()
     articles = locations.spread(locations.read(spark, source))
@@ -38,7 +39,7 @@ def run_summaries(spark: SparkSession, source: Place, target: Place) -> int:
     return count
 
 
-def run_upsert(spark: SparkSession, source: Place, feed: str, target: str) -> DataFrame:
+def run_upsert(spark: SparkSession, source: Source, feed: str, target: str) -> DataFrame:
     """Merge the articles of one feed into the current stories at `target`, and return those."""
     articles = locations.spread(locations.read(spark, source, schemas.ARTICLES))
     table = KeyedTable(spark, target, CURRENT_STORIES)
@@ -53,8 +54,9 @@ def upsert_stories(table: KeyedTable, articles: DataFrame) -> None:
     """
     order = ("scraped_at", "article_id")
     lone_id = F.when(F.isnull("url"), F.col("article_id"))
-    stories = articles.withColumns({"lone_id": lone_id, **summary.answers()})
-    upsert_latest(table, stories.select(*CURRENT_STORIES.key, *order, *summary.ANSWERS), order)
+    stories = summary.with_answers(articles).withColumn("lone_id", lone_id)
+    batch = materialize(stories.select(*CURRENT_STORIES.key, *order, *summary.ANSWERS))
+    upsert_latest(table, batch, order)
 
 
 def current_stories(table: KeyedTable) -> DataFrame:

@@ -7,6 +7,7 @@ longer words. Every rule takes time linear in the length of the text, so whole a
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from bursalens.functions.patterns import (
     EACH_LINE,
@@ -20,6 +21,14 @@ from bursalens.functions.patterns import (
 )
 from bursalens.news import cues
 
+
+class Rule(NamedTuple):
+    """A pattern, and the words with one of which every match starts, if there are such."""
+
+    pattern: str
+    openings: Sequence[str] = ()
+
+
 _TO_DOT = through_character(".")
 _TO_DOT_OR_COMMA = through_character(".,")
 _YEAR = r"20\d\d"
@@ -41,17 +50,17 @@ def _later(words: Sequence[str]) -> str:
     return through(one_of(words))
 
 
-def _clause(opening: Sequence[str], *rest: str) -> str:
+def _clause(opening: Sequence[str], *rest: str) -> Rule:
     """From an opening cue in any case, on through the other pieces."""
     cue = one_of(opening)
-    return f"{EACH_LINE}{until(cue)}({cue}{''.join(rest)})"
+    return Rule(f"{EACH_LINE}{until(cue)}({cue}{''.join(rest)})", opening)
 
 
-def _spaced_clause(opening: Sequence[str], next_words: Sequence[str], rest: str) -> str:
+def _spaced_clause(opening: Sequence[str], next_words: Sequence[str], rest: str) -> Rule:
     """Like `_clause`, for a cue that is followed by white space and one of `next_words`, if any."""
     cue = one_of(opening)
     phrase = f"{cue}{SPACES}{one_of(next_words)}"
-    return f"{EACH_LINE}{until_wrapping(phrase, cue)}({phrase}{rest})"
+    return Rule(f"{EACH_LINE}{until_wrapping(phrase, cue)}({phrase}{rest})", opening)
 
 
 STOCK_CODE = r"\A([A-Za-z]{2,5}):"
@@ -63,14 +72,15 @@ HEADLINE_COMPANY = rf"(?di)\A[A-Z]{{2,5}}:{SPACE}*+({until(_NAME_END)})"
 # Only the first "PT" in a run of letters and white space is tried, as it can reach all that a later
 # one can. With two spaces after it, the second may stand in for the name.
 _PLAIN = f"[A-Za-z{SPACE}]"
-BODY_COMPANY = (
+BODY_COMPANY = Rule(
     f"(?<!{_PLAIN})(?>{_PLAIN}*?(?=PT{SPACE}))"
-    rf"(PT(?:{SPACES}{_PLAIN}+?|{SPACE}{SPACES})(?:Tbk\.?|[,(.]))"
+    rf"(PT(?:{SPACES}{_PLAIN}+?|{SPACE}{SPACES})(?:Tbk\.?|[,(.]))",
+    ["PT"],
 )
 
 SPEAKER = (
-    f"{one_of(cues.SAYING)}{SPACES}{_PERSON}",
-    f"{_PERSON}{one_of(cues.ROLE_LINKS)}?{SPACES}{one_of(cues.ROLES)}",
+    Rule(f"{one_of(cues.SAYING)}{SPACES}{_PERSON}", cues.SAYING),
+    Rule(f"{_PERSON}{one_of(cues.ROLE_LINKS)}?{SPACES}{one_of(cues.ROLES)}"),
 )
 STATEMENT = (
     _clause(cues.RECORDING, _later(cues.PROFIT), _TO_AMOUNT, _AMOUNT_TO_DOT),
@@ -82,8 +92,8 @@ PERIOD = (
     _clause(cues.MONTHS, through(_YEAR)),
 )
 PLACE = (
-    rf"di(?<![\p{{L}}\p{{N}}_]di){SPACES}{_PLACE}",
-    f"{one_of(cues.PREMISES)}{SPACES}pada{SPACES}{_PLACE}",
+    Rule(rf"di(?<![\p{{L}}\p{{N}}_]di){SPACES}{_PLACE}"),
+    Rule(f"{one_of(cues.PREMISES)}{SPACES}pada{SPACES}{_PLACE}", cues.PREMISES),
 )
 CAUSE = (
     _spaced_clause(cues.BECAUSE, (), _TO_DOT_OR_COMMA),

@@ -1,17 +1,21 @@
-"""The what, who, when, where, why and how of an article, as column expressions.
+"""The what, who, when, where, why and how of an article.
 
-They read the article's three text columns, take null as empty text, and never shuffle.
+The answers are projections of the article's three text columns. They take null as empty text, never
+shuffle, and work on streams.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bursalens.functions.json_objects import parse_object, text_fields
-from bursalens.functions.text import capture, first_capture, or_empty, strip, title_case
+from bursalens.functions.text import capture, fold, from_first_word, or_empty, strip, title_case
 from bursalens.news import cues, rules
 from bursalens.news.articles import BODY, DATE, TEXT_FIELDS, TITLE, stock_code
+from bursalens.news.rules import Rule
 
 # The flat name of each answer, and its name inside a stored summary.
 ANSWERS = {
@@ -23,62 +27,64 @@ ANSWERS = {
     "bagaimana": "Bagaimana",
 }
 
-
-def headline_company() -> Column:
-    """`Name (CODE)` from a title of the form `CODE: NAME ...`, else null."""
-    name = title_case(strip(capture(F.col(TITLE), rules.HEADLINE_COMPANY)))
-    return F.concat(name, F.lit(" ("), stock_code(), F.lit(")"))
-
-
-def company() -> Column:
-    in_body = capture(F.col(BODY), rules.BODY_COMPANY)
-    return F.coalesce(headline_company(), in_body, F.lit(cues.NO_COMPANY))
+_FOLDED_BODY = "_folded_body"
 
 
-def speaker() -> Column:
-    """The person who is quoted, else null."""
-    return first_capture(F.col(BODY), rules.SPEAKER)
+def searchable(articles: DataFrame) -> DataFrame:
+    """Prepare articles for `match` and `first_match`, which share one lower-cased body."""
+    return articles.withColumn(_FOLDED_BODY, fold(F.col(BODY)))
 
 
-def what() -> Column:
-    return F.coalesce(first_capture(F.col(BODY), rules.STATEMENT), or_empty(TITLE))
+def match(rule: Rule) -> Column:
+    """The rule's leftmost result in the body, else null."""
+    text = from_first_word(BODY, _FOLDED_BODY, rule.openings) if rule.openings else F.col(BODY)
+    return capture(text, rule.pattern)
 
 
-def who() -> Column:
-    return F.concat_ws(", Narasumber: ", company(), speaker())
+def first_match(ordered: Sequence[Rule]) -> Column:
+    """The result of the first rule that matches anywhere: order beats position in the text."""
+    return F.coalesce(*map(match, ordered))
 
 
-def when() -> Column:
-    return F.concat_ws(", Periode: ", or_empty(DATE), first_capture(F.col(BODY), rules.PERIOD))
-
-
-def where() -> Column:
-    return F.coalesce(first_capture(F.col(BODY), rules.PLACE), F.lit(cues.NO_PLACE))
+def headline_company() -> Column:
+    """`Name (CODE)` from a title of the form `CODE: NAME ...`, else null."""
+    name = title_case(strip(capture(F.col(TITLE), rules.HEADLINE_COMPANY)))
+    return F.concat(name, F.lit(" ("), stock_code(), F.lit(")"))
 
 
-def why() -> Column:
-    return F.coalesce(first_capture(F.col(BODY), rules.CAUSE), F.lit(cues.NO_CAUSE))
+def _company() -> Column:
+    return F.coalesce(headline_company(), match(rules.BODY_COMPANY), F.lit(cues.NO_COMPANY))
 
 
-def how() -> Column:
-    return F.coalesce(first_capture(F.col(BODY), rules.STRATEGY), F.lit(cues.NO_STRATEGY))
+_EXTRACTORS = {
+    "company": _company,
+    "speaker": lambda: first_match(rules.SPEAKER),
+    "apa": lambda: F.coalesce(first_match(rules.STATEMENT), or_empty(TITLE)),
+    "siapa": lambda: F.concat_ws(", Narasumber: ", _company(), first_match(rules.SPEAKER)),
+    "kapan": lambda: F.concat_ws(", Periode: ", or_empty(DATE), first_match(rules.PERIOD)),
+    "di_mana": lambda: F.coalesce(first_match(rules.PLACE), F.lit(cues.NO_PLACE)),
+    "mengapa": lambda: F.coalesce(first_match(rules.CAUSE), F.lit(cues.NO_CAUSE)),
+    "bagaimana": lambda: F.coalesce(first_match(rules.STRATEGY), F.lit(cues.NO_STRATEGY)),
+}
 
 
-def answers() -> dict[str, Column]:
-    """The six answers by their flat names. None is ever null."""
-    return dict(zip(ANSWERS, (what(), who(), when(), where(), why(), how()), strict=True))
+def with_answers(articles: DataFrame, names: Iterable[str] = tuple(ANSWERS)) -> DataFrame:
+    """Add the named answers, which are never null, or the parts of "who": `company`, `speaker`."""
+    answers = {name: _EXTRACTORS[name]() for name in names}
+    return searchable(articles).withColumns(answers).drop(_FOLDED_BODY)
 
 
 def with_summary(articles: DataFrame) -> DataFrame:
     """Add the article as JSON, `berita_json`, and its nested `summary` of six `value` fields."""
-    nested = [F.struct(answer.alias("value")).alias(ANSWERS[name]) for name, answer in answers().items()]
+    nested = [F.struct(_EXTRACTORS[name]().alias("value")).alias(field) for name, field in ANSWERS.items()]
     as_json = F.to_json(F.struct(*TEXT_FIELDS), {"ignoreNullFields": "true"})
-    return articles.withColumns({"berita_json": as_json, "summary": F.struct(*nested)})
+    added = {"berita_json": as_json, "summary": F.struct(*nested)}
+    return searchable(articles).withColumns(added).drop(_FOLDED_BODY)
 
 
 def flatten_summary(summarized: DataFrame) -> DataFrame:
     """Replace the nested `summary` with six plain columns."""
-    flat = {name: F.col(f"summary.`{stored}`.value") for name, stored in ANSWERS.items()}
+    flat = {name: F.col(f"summary.`{field}`.value") for name, field in ANSWERS.items()}
     return summarized.withColumns(flat).drop("summary")
 
 
@@ -88,6 +94,5 @@ def summarize_payloads(messages: DataFrame) -> DataFrame:
     articles = messages.select("payload_id", article.alias("article")).select(
         "payload_id", F.isnotnull("article").alias("readable"), "article.*"
     )
-    readable = F.col("readable")
-    values = [F.when(readable, answer).otherwise("").alias(name) for name, answer in answers().items()]
-    return articles.select("payload_id", "readable", *values)
+    answers = [f"if(readable, {name}, '') AS {name}" for name in ANSWERS]
+    return with_answers(articles).selectExpr("payload_id", "readable", *answers)

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bursalens.functions.patterns import one_of
-from bursalens.functions.text import first_capture, words
+from bursalens.functions.text import words
 from bursalens.news import cues, rules
-from bursalens.news.articles import BODY, article_day
+from bursalens.news.articles import article_day
+from bursalens.news.summary import first_match, searchable
 from bursalens.operators.joins import salted_join
 from bursalens.operators.ranking import latest_per_key
 from bursalens.sources.workspace import materialize
@@ -59,11 +60,11 @@ def recurring_themes(articles: DataFrame) -> DataFrame:
 def _wordings(articles: DataFrame) -> DataFrame:
     """The distinct wordings of each kind. Stock phrases shrink to one row here."""
     wordings = [
-        _wording(first_capture(F.col(BODY), ordered), lead_ins).alias(kind)
-        for kind, (ordered, lead_ins) in _KINDS.items()
+        _wording(first_match(ordered), lead_ins).alias(kind) for kind, (ordered, lead_ins) in _KINDS.items()
     ]
     return (
-        articles.select(article_day().alias("day"), *wordings)
+        searchable(articles)
+        .select(article_day().alias("day"), *wordings)
         .selectExpr("day", "stack(2, 'cause', cause, 'strategy', strategy) AS (kind, wording)")
         .where("wording != ''")
         .groupBy("kind", "wording")

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+SLICE_ROWS = 100_000
+
 _MAX_HOT_KEYS = 1_000
 _MAX_SLICES = 10_000
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Join on equal key columns, with null equal to null. The keys of `left` are kept."""
+    """Join on equal key columns, with null equal to null. The keys of `left` are kept.
+
+    Spark shuffles both sides of such a join afresh, so adaptive execution can split a hot key.
+    """
     renamed = {name: f"_right_{name}" for name in on}
     same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
@@ -24,26 +29,35 @@ def salted_join(
     on: Sequence[str],
     salt_by: Sequence[str],
     how: str = "inner",
-    slice_rows: int = 100_000,
+    fan_out: int = 1,
 ) -> DataFrame:
     """An inner or left join that spreads each hot key of `left` over several tasks.
 
     Spark's adaptive skew handling does not apply when one side was just aggregated by the join key,
-    nor does it see a key that is small going in and huge coming out. Here a key with more than
-    `slice_rows` left rows is cut into slices by the hash of `salt_by`, and only its right rows are
-    copied to each slice. The list of the 1,000 hottest keys is all that is broadcast; any other key
-    holds under a thousandth of the rows and is joined in one piece.
+    nor does it see a key that is small going in and huge coming out. Here a key is cut into slices
+    by the hash of `salt_by`, so that each yields about `SLICE_ROWS` rows given that a left row meets
+    `fan_out` right ones. Only a hot key's right rows are copied to its slices.
+
+    The list of the 1,000 hottest keys is all that is broadcast. Any other key holds under a
+    thousandth of the rows and is joined in one piece.
     """
-    slices = F.least(F.ceil(F.count("*") / slice_rows), F.lit(_MAX_SLICES))
+    slices = F.least(F.ceil(F.count("*") * fan_out / SLICE_ROWS), F.lit(_MAX_SLICES))
     sizes = left.groupBy(*on).agg(slices.alias("_slices")).where("_slices > 1")
     hot = F.broadcast(sizes.orderBy(F.desc("_slices"), *on).limit(_MAX_HOT_KEYS))
+    count, salted_key = F.coalesce("_slices", F.lit(1)), [*on, "_salt"]
 
-    count = F.coalesce("_slices", F.lit(1))
-    sliced = left.join(hot, list(on), "left").withColumn("_salt", F.pmod(F.xxhash64(*salt_by), count))
-    copied = right.join(hot, list(on), "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), count - 1))
-    )
-    return sliced.drop("_slices").join(copied.drop("_slices"), [*on, "_salt"], how).drop("_salt")
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(hot, list(on), "left").withColumn("_salt", salt).drop("_slices")
+
+    sides = [
+        salted(left, F.pmod(F.xxhash64(*salt_by), count)),
+        salted(right, F.explode(F.sequence(F.lit(0), count - 1))),
+    ]
+    if fan_out > 1:
+        # Going by their small input, Spark would broadcast a side or merge the slices again.
+        tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sides = [side.repartition(tasks, *salted_key) for side in sides]
+    return sides[0].join(sides[1], salted_key, how).drop("_salt")
 
 
 def as_of_join(left: DataFrame, right: DataFrame, by: Sequence[str], day: str) -> DataFrame:

@@ -5,17 +5,30 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The weights within a block stay below 1e100, far from the largest double.
 _BLOCK_DECADES = 100
 
 
-def moving_average(value: str, in_order: WindowSpec, length: int) -> Column:
-    """The mean of the last `length` values, null until there are that many."""
-    mean = F.avg(value).over(in_order.rowsBetween(1 - length, Window.currentRow))
-    return F.when(F.row_number().over(in_order) >= length, mean)
+def moving_averages(
+    rows: DataFrame, series: Sequence[str], order: str, value: str, lengths: Sequence[int]
+) -> DataFrame:
+    """Add `average_<length>`: the mean of the last so many values, null until there are enough.
+
+    Spark adds a sliding frame up anew for every row. Summing one short frame and joining such sums
+    end to end is several times less work and, unlike differences of a running sum, loses no digits.
+    """
+    in_order = Window.partitionBy(*series).orderBy(order)
+    block = math.gcd(*lengths)
+    block_sum = F.sum(value).over(in_order.rowsBetween(1 - block, Window.currentRow))
+    summed = rows.withColumn("_sum", F.when(F.row_number().over(in_order) >= block, block_sum))
+
+    def average(length: int) -> Column:
+        return sum(F.lag("_sum", back).over(in_order) for back in range(0, length, block)) / length
+
+    return summed.withColumns({f"average_{length}": average(length) for length in lengths}).drop("_sum")
 
 
 def exponential_average(

@@ -1,8 +1,4 @@
-"""Summary statistics of many columns in one pass.
-
-The columns are stacked into (name, value) rows and aggregated by name. That keeps the generated
-code small however many there are, and every task sends on a single row per name.
-"""
+"""Summary statistics of many columns, each in one pass that leaves a few rows per task."""
 
 from __future__ import annotations
 
@@ -45,15 +41,12 @@ def with_blank_row(rows: DataFrame) -> DataFrame:
 
 def describe(rows: DataFrame, numbers: Sequence[str], texts: Sequence[str] = ()) -> DataFrame:
     """One typed row per column: `n`, the summary of a number, and the extremes of a text."""
-    cells = [f"'{name}', double(null), `{name}`" for name in texts]
-    cells += [f"'{name}', double(`{name}`), string(null)" for name in numbers]
-    stacked = with_blank_row(rows.select(*texts, *numbers)).selectExpr(
-        f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, number, text)"
-    )
-    statistics = [(F.count("number") + F.count("text")).alias("n"), *summary_of("number")]
-    if texts:
-        statistics += [F.min("text").alias("min_text"), F.max("text").alias("max_text")]
-    return stacked.groupBy("column_name").agg(*statistics)
+    fields = ["column_name", "n", "mean", "stddev", "min_value", "max_value", "min_text", "max_text"]
+    of_number = "'{0}', count({0}), avg({0}), stddev_samp({0}), min({0}), max({0}), null, null"
+    of_text = "'{0}', count({0}), null, null, null, null, min({0}), max({0})"
+    lines = [*map(of_text.format, texts), *map(of_number.format, numbers)]
+    summary = rows.selectExpr(f"stack({len(lines)}, {', '.join(lines)})").toDF(*fields)
+    return summary if texts else summary.drop("min_text", "max_text")
 
 
 def column_pairs(rows: DataFrame, keep: Sequence[str], pairs: Sequence[tuple[str, str]]) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from bursalens.operators.joins import null_safe_join
 from bursalens.sources.keyed_table import KeyedTable, Layout
+from bursalens.sources.workspace import materialize
 
 
 def versioned_layout(
@@ -33,6 +34,7 @@ def upsert_latest(table: KeyedTable, rows: DataFrame, order: Sequence[str]) -> N
 
     Rows that agree in key and order are copies of one version, and each copy in a batch counts.
     A version met again in another batch is a redelivery, and does not count again.
+    `rows` is read several times, so `materialize` it first if it is costly.
     """
     table.merge(rows, partial(_reconcile, key=table.layout.key, order=order))
 
@@ -45,21 +47,32 @@ def current_rows(table: KeyedTable) -> DataFrame:
 def _reconcile(
     stored: DataFrame, incoming: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    payload = [name for name in incoming.columns if name not in (*key, *order)]
-    copies = F.greatest(F.max("copies"), F.count_if(F.isnull("copies")))
-    versions = (
-        incoming.unionByName(stored.select(*incoming.columns, "copies"), allowMissingColumns=True)
-        .groupBy(*key, *order)
-        .agg(copies.alias("copies"), *[F.first(name).alias(name) for name in payload])
+    """Most keys have a single row, which is current as it is. Only the others need ranking.
+
+    They are found by a hash of the key, so that this shuffle carries one number per row. Keys whose
+    hashes collide are merely ranked without need.
+    """
+    rows = incoming.unionByName(stored.select(*incoming.columns, "copies"), allowMissingColumns=True)
+    rows = rows.withColumn("key_hash", F.xxhash64(*key))
+    shared = materialize(rows.groupBy("key_hash").count().where("count > 1").select("key_hash"))
+
+    copies = F.coalesce("copies", F.lit(1))
+    lone = rows.join(shared, "key_hash", "left_anti").withColumns(
+        {"copies": copies, "versions": copies, "is_current": F.lit(True)}
     )
-    contested = (
-        versions.groupBy(*key)
-        .agg(F.max(F.struct(*order)).alias("latest"), F.sum("copies").alias("versions"))
-        .where("versions > 1")
+    ranked = _rank(rows.join(shared, "key_hash", "left_semi").drop("key_hash"), key, order)
+    return lone.drop("key_hash").unionByName(ranked)
+
+
+def _rank(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per version. Stored rows bring their `copies`; incoming ones have null there."""
+    payload = [name for name in rows.columns if name not in (*key, *order, "copies")]
+    copies = F.greatest(F.max("copies"), F.count_if(F.isnull("copies"))).alias("copies")
+    versions = materialize(
+        rows.groupBy(*key, *order).agg(copies, *[F.first(name).alias(name) for name in payload])
     )
-    return null_safe_join(versions, contested, key, "left").withColumns(
-        {
-            "versions": F.coalesce("versions", "copies"),
-            "is_current": F.isnull("latest") | (F.struct(*order) == F.col("latest")),
-        }
+    leaders = versions.groupBy(*key).agg(
+        F.max(F.struct(*order)).alias("latest"), F.sum("copies").alias("versions")
     )
+    ranked = null_safe_join(versions, leaders, key, "inner")
+    return ranked.withColumn("is_current", F.struct(*order) == F.col("latest")).drop("latest")

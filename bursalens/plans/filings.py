@@ -7,14 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bursalens.filings import charts, current, entities, imputation, jobs, models, quality, reports
+from bursalens.filings import charts, entities, imputation, jobs, models, quality, reports
 from bursalens.filings.cleaning import typed_filings
 from bursalens.filings.indicators import INDICATORS, RATIOS, enrich
 from bursalens.filings.measures import IDENTIFIERS, MEASURES
 from bursalens.plans import inputs
 from bursalens.plans.inputs import DOCUMENTS_CUT
 from bursalens.sources import locations
-from bursalens.sources.keyed_table import KeyedTable
 from bursalens.sources.workspace import new_folder
 
 
@@ -38,10 +37,10 @@ def filings_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def filings_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One filing per company and period, after an initial load and a merge of the later ones."""
     folder = new_folder(spark, "filings")
-    table = KeyedTable(spark, f"{folder}/current", current.CURRENT_FILINGS)
-    for batch in inputs.before_and_after(inputs.filings(spark, data_dir), "ingested_at", DOCUMENTS_CUT):
-        current.upsert_filings(table, batch, f"{folder}/rejects")
-    return current.stored_filings(table)
+    documents = inputs.table(spark, data_dir, "xbrl_filings")
+    earlier, later = inputs.before_and_after(documents, "ingested_at", DOCUMENTS_CUT)
+    jobs.run_upsert(spark, earlier, f"{folder}/current", f"{folder}/rejects")
+    return jobs.run_upsert(spark, later, f"{folder}/current", f"{folder}/rejects")
 
 
 def cast_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +68,11 @@ def filings_measure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.measure_audit(inputs.documents(spark, data_dir))
 
 
+def rejected_filing_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that cleaning drops, and why."""
+    return quality.rejected_documents(inputs.documents(spark, data_dir))
+
+
 def cash_flow_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filings whose cash flows do not add up to their change in cash."""
     return quality.cash_flow_mismatches(inputs.documents(spark, data_dir))

@@ -91,6 +91,13 @@ SELECT measure, count(*) - count(type) AS n_absent, count(*) FILTER (type = 'NUL
        count(*) FILTER (number = 0) AS n_zero
 FROM cells GROUP BY measure"""
 
+REJECTED_DOCUMENTS = f"""WITH {FILINGS}
+SELECT filing_id,
+       CASE WHEN filing_json IS NULL THEN 'no_document'
+            WHEN filing_id IN (SELECT filing_id FROM objects) THEN 'no_measure'
+            ELSE 'not_a_json_object' END AS reason
+FROM xbrl_filings ANTI JOIN typed USING (filing_id)"""
+
 CASH_FLOW_MISMATCHES = f"""WITH {FILINGS}
 SELECT filing_id, f.EntityCode, TotalNetCashFlow, t.{CASH_CHANGE} AS reported,
        TotalNetCashFlow - reported AS difference

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from bursalens.news import coverage, jobs, models, summary, themes
 from bursalens.news.articles import MARKET, STOCK
@@ -13,8 +13,9 @@ from bursalens.sources.keyed_table import KeyedTable
 from bursalens.sources.workspace import new_folder
 
 
-def _per_article(spark: SparkSession, data_dir: str, answer: Column) -> DataFrame:
-    return inputs.articles(spark, data_dir).select("feed", "article_id", answer)
+def _per_article(spark: SparkSession, data_dir: str, answer: str) -> DataFrame:
+    answered = summary.with_answers(inputs.articles(spark, data_dir), [answer])
+    return answered.select("feed", "article_id", answer)
 
 
 def _summarized_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
@@ -59,37 +60,37 @@ def news_who_headline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_who_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company that each article is about, from its headline or else its body."""
-    return _per_article(spark, data_dir, summary.company().alias("company"))
+    return _per_article(spark, data_dir, "company")
 
 
 def news_who_speaker(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person whom each article quotes."""
-    return _per_article(spark, data_dir, summary.speaker().alias("speaker"))
+    return _per_article(spark, data_dir, "speaker")
 
 
 def news_what(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's statement on profit, revenue or performance, else its title."""
-    return _per_article(spark, data_dir, summary.what().alias("apa"))
+    return _per_article(spark, data_dir, "apa")
 
 
 def news_when(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's date, with the reporting period that it speaks of."""
-    return _per_article(spark, data_dir, summary.when().alias("kapan"))
+    return _per_article(spark, data_dir, "kapan")
 
 
 def news_where(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place that each article names."""
-    return _per_article(spark, data_dir, summary.where().alias("di_mana"))
+    return _per_article(spark, data_dir, "di_mana")
 
 
 def news_why(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cause that each article gives."""
-    return _per_article(spark, data_dir, summary.why().alias("mengapa"))
+    return _per_article(spark, data_dir, "mengapa")
 
 
 def news_how(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strategy that each article describes."""
-    return _per_article(spark, data_dir, summary.how().alias("bagaimana"))
+    return _per_article(spark, data_dir, "bagaimana")
 
 
 def news_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

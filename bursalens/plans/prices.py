@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bursalens.functions.calendar import years_before
 from bursalens.plans import inputs
 from bursalens.plans.inputs import AS_OF, BARS_CUT, SAVED_AT
-from bursalens.prices import daily, documents, downloads, incremental, jobs, quality, store, trends
+from bursalens.prices import daily, documents, downloads, jobs, quality, store, trends
 from bursalens.prices.bars import PRICES, normalize, ticker_table, trailing_years
 from bursalens.prices.rollups import ROLLUP_COLUMNS, roll_up
 from bursalens.sources import locations
@@ -105,6 +105,12 @@ def lookup_ticker_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.answer_lookups(_written_store(spark, data_dir), requests)
 
 
+def unanswered_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lookup requests that the written store cannot answer, and why."""
+    requests = inputs.table(spark, data_dir, "lookup_requests")
+    return store.unanswered_lookups(_written_store(spark, data_dir), requests)
+
+
 def lookup_all_tickers(spark: SparkSession, data_dir: str, interval: str = "Daily") -> DataFrame:
     """Every stored ticker with its whole series at one interval."""
     return store.all_series(_written_store(spark, data_dir), interval)
@@ -132,6 +138,13 @@ def refresh_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return downloads.run_status(inputs.table(spark, data_dir, "refresh_requests"), days).drop("requested_at")
 
 
+def download_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the closes of each download differ from the bars that had landed for its days."""
+    days = downloads.download_days(inputs.text_table(spark, data_dir, "download_lines"))
+    requests = inputs.table(spark, data_dir, "refresh_requests")
+    return downloads.price_drift(requests, days, inputs.bars(spark, data_dir))
+
+
 def refresh_tickers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after serving all refresh requests. Their statuses are written beside it."""
     folder = new_folder(spark, "refresh")
@@ -143,19 +156,18 @@ def refresh_tickers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_bars_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One bar per ticker and time, after an initial load and a merge of the later bars."""
-    table = KeyedTable(spark, new_folder(spark, "bars"), incremental.CURRENT_BARS)
-    for batch in inputs.before_and_after(inputs.bars(spark, data_dir), "fetched_at", BARS_CUT):
-        incremental.upsert_bars(table, batch)
-    return incremental.current_bars(table)
+    earlier, later = inputs.before_and_after(inputs.bars(spark, data_dir), "fetched_at", BARS_CUT)
+    target = new_folder(spark, "bars")
+    jobs.run_bar_upsert(spark, earlier, target)
+    return jobs.run_bar_upsert(spark, later, target)
 
 
 def price_rollup_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rollups of all bars, after an initial load and a merge, with what the merge did to each."""
-    table = KeyedTable(spark, new_folder(spark, "totals"), incremental.RUNNING_ROLLUPS)
     earlier, later = inputs.before_and_after(inputs.bars(spark, data_dir), "fetched_at", BARS_CUT)
-    incremental.add_bars(table, earlier, batch_no=0)
-    incremental.add_bars(table, later, batch_no=1)
-    return incremental.rollups_with_outcome(table, batch_no=1)
+    target = new_folder(spark, "totals")
+    jobs.run_late_merge(spark, earlier, 0, target)
+    return jobs.run_late_merge(spark, later, 1, target)
 
 
 def price_bar_audit(spark: SparkSession, data_dir: str) -> DataFrame:

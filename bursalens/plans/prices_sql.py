@@ -102,6 +102,12 @@ LOOKUP_ANSWERS = f"""WITH {_STORE}
 SELECT lookup_id, s.* FROM lookup_requests r
 JOIN store s ON s.ticker = upper(r.ticker) AND s."interval" = lower(r.interval_name)"""
 
+UNANSWERED_LOOKUPS = f"""WITH {_STORE}
+SELECT lookup_id, upper(r.ticker) AS ticker, lower(interval_name) AS "interval",
+       if(upper(r.ticker) IN (SELECT ticker FROM store), 'unknown_interval', 'unknown_ticker') AS reason
+FROM lookup_requests r
+ANTI JOIN store s ON s.ticker = upper(r.ticker) AND s."interval" = lower(r.interval_name)"""
+
 DAILY_SERIES = f"""WITH {_STORE}
 SELECT ticker, list(struct_pack(period, {_MEANS}) ORDER BY period) AS data, count(*) AS entries
 FROM store WHERE "interval" = 'daily' GROUP BY ticker"""
@@ -115,6 +121,15 @@ PARSED_DOWNLOADS = f"WITH {_DOWNLOADS} SELECT * FROM lines"
 DOWNLOAD_STATUS = f"WITH {_DOWNLOADS} SELECT * EXCLUDE (requested_at) FROM statuses"
 ROLLUPS_OF_DOWNLOADS = f"WITH {_DOWNLOADS} SELECT * FROM refreshed"
 
+DOWNLOAD_DRIFT = f"""WITH {CLOSES}, {_DOWNLOADS},
+offered AS (
+    SELECT request_id, ticker, bar_day, avg(close_price) AS price
+    FROM lines GROUP BY ALL HAVING isfinite(price) AND price > 0)
+SELECT request_id, ticker, count(*) AS days, count(*) - count(daily_close) AS new_days,
+       count(*) FILTER (abs(price / daily_close - 1) > 0.001) AS changed_days,
+       avg(price / daily_close) AS mean_ratio
+FROM offered LEFT JOIN closes USING (ticker, bar_day) GROUP BY ALL"""
+
 ROLLUPS_AFTER_REFRESH = f"""WITH {_STORE}, {_DOWNLOADS}
 SELECT * FROM refreshed UNION ALL SELECT *, NULL FROM store ANTI JOIN refreshed USING (ticker)"""
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bursalens.functions.numeric import pearson, relative_change, varies
@@ -18,17 +18,9 @@ from bursalens.operators.statistics import summary_of
 from bursalens.prices.bars import daily_closes, normalize
 
 
-def _day_by_day() -> WindowSpec:
-    return Window.partitionBy("ticker").orderBy("bar_day")
-
-
 def moving_averages(bars: DataFrame, lengths: Sequence[int] = (20, 50)) -> DataFrame:
     """Daily closes with their plain mean over each length, as `average_<length>`."""
-    averages = {
-        f"average_{length}": smoothing.moving_average("daily_close", _day_by_day(), length)
-        for length in lengths
-    }
-    return daily_closes(bars).withColumns(averages)
+    return smoothing.moving_averages(daily_closes(bars), ["ticker"], "bar_day", "daily_close", lengths)
 
 
 def exponential_average(bars: DataFrame, span: int = 20) -> DataFrame:
@@ -38,7 +30,8 @@ def exponential_average(bars: DataFrame, span: int = 20) -> DataFrame:
 
 def daily_returns(bars: DataFrame) -> DataFrame:
     """Each close's `change` from the ticker's previous one, however old. A first day has no row."""
-    change = relative_change("daily_close", F.lag("daily_close").over(_day_by_day()))
+    previous = F.lag("daily_close").over(Window.partitionBy("ticker").orderBy("bar_day"))
+    change = relative_change("daily_close", previous)
     return daily_closes(bars).select("ticker", "bar_day", change.alias("change")).dropna(subset="change")
 
 

@@ -27,6 +27,7 @@ DOCUMENT_STORE = Layout(
     key=("ticker", "interval"),
     partition_by=("interval",),
     bucket_by=("ticker",),
+    sort_by=("ticker",),
 )
 
 _EXPORTED_DATES = ", ".join(f"{field} timestamp_ntz" for field in DATE_FIELDS.values())

@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bursalens.functions.calendar import exchange_day
-from bursalens.prices.bars import PRICES, PROVIDER_COLUMNS
-from bursalens.prices.rollups import totals_of_bars
+from bursalens.functions.numeric import is_finite_positive
+from bursalens.operators.joins import salted_join
+from bursalens.prices.bars import PRICES, PROVIDER_COLUMNS, daily_closes
+from bursalens.prices.rollups import totals_of_bars, with_means
+from bursalens.sources.workspace import materialize
 
 HEADER = ",".join(PROVIDER_COLUMNS)
 BAR_FIELDS = ("bar_time", "bar_day", *PRICES, "volume")
@@ -79,3 +82,21 @@ def run_status(requests: DataFrame, days: DataFrame) -> DataFrame:
         .fillna(0, ["bars", "bad_lines"])
         .withColumns({"ticker": F.upper("ticker"), "status": status})
     )
+
+
+def price_drift(requests: DataFrame, days: DataFrame, bars: DataFrame, tolerance: float = 0.001) -> DataFrame:
+    """Per download with closes: its days, those without a landed close, and those that differ.
+
+    The provider rescales a whole history after a split or a dividend. A `mean_ratio` of downloaded
+    to landed close that is not 1 shows that a refresh would break with the landed bars.
+    """
+    offered = with_means(days, ["Avg_Close"]).where(is_finite_positive(F.col("Avg_Close")))
+    offered = materialize(with_ticker(offered.select("request_id", "bar_day", "Avg_Close"), requests))
+    compared = salted_join(offered, daily_closes(bars), ["ticker", "bar_day"], ["request_id"], "left")
+    ratio = F.col("Avg_Close") / F.col("daily_close")
+    return compared.groupBy("request_id", "ticker").agg(
+        F.count("*").alias("days"),
+        F.count_if(F.isnull("daily_close")).alias("new_days"),
+        F.count_if(F.abs(ratio - 1) > tolerance).alias("changed_days"),
+        F.avg(ratio).alias("mean_ratio"),
+    )

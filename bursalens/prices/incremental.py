@@ -5,9 +5,6 @@ They are partitioned by year, so a batch only rewrites the years that its bars b
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +14,13 @@ from bursalens.prices.rollups import (
     MEANS_SCHEMA,
     PERIOD_KEY,
     ROLLUP_COLUMNS,
-    TOTALS,
     TOTALS_SCHEMA,
     period_totals,
+    total_names,
     with_means,
 )
 from bursalens.sources.keyed_table import KeyedTable, Layout
+from bursalens.sources.workspace import materialize
 
 CURRENT_BARS = versioned_layout(
     schema=(
@@ -57,38 +55,32 @@ def current_bars(table: KeyedTable) -> DataFrame:
     return current_rows(table).drop("year")
 
 
-def add_bars(
-    table: KeyedTable,
-    bars: DataFrame,
-    batch_no: int,
-    tickers: Tickers | None = None,
-    interval: str | None = None,
-) -> None:
+def add_bars(table: KeyedTable, bars: DataFrame, batch_no: int, tickers: Tickers | None = None) -> None:
     """Add a batch of bars, however late, to the periods that they touch in `RUNNING_ROLLUPS`.
 
     Number the batches in rising order. A period remembers the last batch that it absorbed and
     ignores any up to that number, so a batch that is run again after a stop counts once.
     """
     batch = F.lit(batch_no).cast("bigint")
-    totals = period_totals(bars, tickers, interval).withColumns(
+    totals = period_totals(bars, tickers).withColumns(
         {"first_batch": batch, "last_batch": batch, "year": F.year("period")}
     )
-    table.merge(totals, partial(_absorb, key=[*PERIOD_KEY, "year"]))
+    table.merge(materialize(totals) if table.has_rows() else totals, _absorb)
 
 
-def _absorb(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    totals = [
-        f"if(old.last_batch >= new.last_batch, old.{total},"
-        f" coalesce(old.{total} + new.{total}, old.{total}, new.{total})) AS {total}"
-        for total in TOTALS
-    ]
-    merged = incoming.alias("new").join(stored.alias("old"), list(key), "left")
+def _absorb(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The sum of stored and incoming totals, for the periods that have not had this batch yet."""
+    sums = map("coalesce(old.{0} + new.{0}, old.{0}, new.{0}) AS {0}".format, total_names())
     return with_means(
-        merged.selectExpr(
-            *[f"`{name}`" for name in key],
-            *totals,
-            "coalesce(old.first_batch, new.first_batch) AS first_batch",
-            "greatest(old.last_batch, new.last_batch) AS last_batch",
+        incoming.alias("new")
+        .join(stored.alias("old"), list(PERIOD_KEY), "left")
+        .where("old.last_batch IS NULL OR old.last_batch < new.last_batch")
+        .select(
+            *PERIOD_KEY,
+            *map(F.expr, sums),
+            F.coalesce("old.first_batch", "new.first_batch").alias("first_batch"),
+            "new.last_batch",
+            "new.year",
         )
     )
 

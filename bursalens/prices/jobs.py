@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timezone
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bursalens.operators.ranking import latest_per_key
-from bursalens.prices import downloads
+from bursalens.prices import downloads, incremental
 from bursalens.prices.bars import HISTORY_YEARS, Tickers, ticker_table, trailing_years
 from bursalens.prices.documents import DOCUMENT_STORE, to_documents
 from bursalens.prices.quality import ticker_status
@@ -16,13 +17,15 @@ from bursalens.prices.rollups import roll_up, totals_by_period, with_means
 from bursalens.prices.store import rollup_store
 from bursalens.sources import locations, schemas
 from bursalens.sources.keyed_table import KeyedTable
-from bursalens.sources.locations import Place
+from bursalens.sources.locations import Place, Source
 from bursalens.sources.workspace import materialize
 
+_REQUEST_ORDER = ("requested_at", "request_id")
+
 
 def run_rollups(
     spark: SparkSession,
-    source: Place,
+    source: Source,
     tickers: Tickers,
     as_of: date,
     target: str,
@@ -46,7 +49,7 @@ def run_rollups(
 
 def run_documents(
     spark: SparkSession,
-    source: Place,
+    source: Source,
     tickers: Tickers,
     as_of: date,
     target: str,
@@ -61,8 +64,25 @@ def run_documents(
     return store.read()
 
 
+def run_bar_upsert(spark: SparkSession, source: Source, target: str) -> DataFrame:
+    """Merge the bars of `source` into a table with one bar per ticker and time, and return it."""
+    table = KeyedTable(spark, target, incremental.CURRENT_BARS)
+    incremental.upsert_bars(table, locations.read(spark, source, schemas.PRICE_BARS))
+    return incremental.current_bars(table)
+
+
+def run_late_merge(spark: SparkSession, source: Source, batch_no: int, target: str) -> DataFrame:
+    """Add a numbered batch of new and late bars to stored rollups, which are returned.
+
+    Use a higher `batch_no` for each new batch, and the same one to run a batch again.
+    """
+    table = KeyedTable(spark, target, incremental.RUNNING_ROLLUPS)
+    incremental.add_bars(table, locations.read(spark, source, schemas.PRICE_BARS), batch_no)
+    return incremental.rollups_with_outcome(table, batch_no)
+
+
 def run_ingest(
-    spark: SparkSession, requests: Place, lines: Place, target: Place, rejects: Place
+    spark: SparkSession, requests: Source, lines: Source, target: Place, rejects: Place
 ) -> None:
     """Write the good lines of all downloads to `target` as bars, and the bad ones to `rejects`."""
     parsed = downloads.parse_lines(locations.spread(locations.read(spark, lines, schemas.DOWNLOAD_LINES)))
@@ -76,7 +96,7 @@ def run_ingest(
 
 
 def run_refresh(
-    spark: SparkSession, requests: Place, lines: Place, target: str, tickers: Tickers | None = None
+    spark: SparkSession, requests: Source, lines: Source, target: str, tickers: Tickers | None = None
 ) -> DataFrame:
     """Serve the refresh requests of one ticker, several or, by default, all. See `refresh`."""
     asked = locations.read(spark, requests, schemas.REFRESH_REQUESTS)
@@ -95,21 +115,20 @@ def refresh(store: KeyedTable, requests: DataFrame, lines: DataFrame) -> DataFra
     already stored. Returns the status of every request.
     """
     days = materialize(downloads.download_days(lines))
-    status = downloads.run_status(requests, days)
+    status = materialize(downloads.run_status(requests, days))
 
-    request = ("ticker", "request_id", "requested_at")
-    usable = status.where("status = 'ok'").select(*request)
-    latest = latest_per_key(usable, ["ticker"], ["requested_at", "request_id"])
-    rollups = with_means(totals_by_period(days.join(latest, "request_id"), request))
-    store.merge(rollups.withColumn("as_of", F.lit(None).cast("date")), _later_request)
+    usable = status.where("status = 'ok'").select("ticker", *_REQUEST_ORDER)
+    latest = latest_per_key(usable, ["ticker"], _REQUEST_ORDER)
+    # A ticker's intervals are always written together, so its shortest series tells their origin.
+    store.merge(latest.withColumn("interval", F.lit("yearly")), partial(_newer_rollups, days=days))
     return status.drop("requested_at")
 
 
-def _later_request(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Per series, the rows of the later request; those of the rollup job have none and yield."""
-    both = stored.withColumn("is_new", F.lit(False)).unionByName(
-        incoming.select(*stored.columns, F.lit(True).alias("is_new"))
-    )
-    origin = F.struct("requested_at", "request_id", "is_new")
-    wins = origin == F.max(origin).over(Window.partitionBy("ticker", "interval"))
-    return both.withColumn("wins", wins).where("wins")
+def _newer_rollups(stored: DataFrame, requests: DataFrame, days: DataFrame) -> DataFrame:
+    """The rollups of the requests that are later than the one stored for their ticker."""
+    order = F.struct(*_REQUEST_ORDER)
+    served = stored.dropna(subset="request_id").select("ticker", order.alias("served")).distinct()
+    newer = requests.join(served, "ticker", "left").where(F.isnull("served") | (order > F.col("served")))
+    series = ["ticker", *_REQUEST_ORDER]
+    rollups = with_means(totals_by_period(days.join(newer.select(series), "request_id"), series))
+    return rollups.withColumn("as_of", F.lit(None).cast("date"))

@@ -7,7 +7,7 @@ totals. A yearly mean is still a mean over bars, not a mean of means.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,25 +30,30 @@ MEANS_SCHEMA = ", ".join(f"{mean} double" for mean in MEANS)
 TOTALS_SCHEMA = "bars bigint, " + ", ".join(
     f"{column}_sum double, {column}_count bigint" for column in MEANS.values()
 )
-TOTALS = ("bars", *(f"{column}_{part}" for column in MEANS.values() for part in ("sum", "count")))
 
 
-def totals_of_bars() -> list[Column]:
+def total_names(means: Iterable[str] = MEANS) -> list[str]:
+    """The columns in which the given means are kept as totals."""
+    return ["bars", *(f"{MEANS[mean]}_{part}" for mean in means for part in ("sum", "count"))]
+
+
+def totals_of_bars(means: Iterable[str] = MEANS) -> list[Column]:
     """Aggregates that reduce normalised bars to totals. Sums are doubles and cannot overflow."""
     totals = ["count(*) AS bars"]
-    for column in MEANS.values():
+    for column in map(MEANS.get, means):
         totals += [f"sum(double({column})) AS {column}_sum", f"count({column}) AS {column}_count"]
     return [F.expr(total) for total in totals]
 
 
-def sums_of_totals() -> list[Column]:
+def sums_of_totals(means: Iterable[str] = MEANS) -> list[Column]:
     """Aggregates that add totals up."""
-    return [F.expr(f"sum({total}) AS {total}") for total in TOTALS]
+    return [F.expr(f"sum({total}) AS {total}") for total in total_names(means)]
 
 
-def with_means(totals: DataFrame) -> DataFrame:
-    means = {mean: F.try_divide(f"{column}_sum", f"{column}_count") for mean, column in MEANS.items()}
-    return totals.withColumns(means)
+def with_means(totals: DataFrame, means: Iterable[str] = MEANS) -> DataFrame:
+    return totals.withColumns(
+        {mean: F.expr(f"try_divide({MEANS[mean]}_sum, {MEANS[mean]}_count)") for mean in means}
+    )
 
 
 def daily_totals(bars: DataFrame) -> DataFrame:

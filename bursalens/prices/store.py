@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bursalens.functions.calendar import INTERVALS
 from bursalens.operators.joins import salted_join
 from bursalens.prices.documents import nest
 from bursalens.prices.rollups import MEANS_SCHEMA, ROLLUP_COLUMNS
@@ -23,11 +24,11 @@ ROLLUP_STORE = Layout(
     key=("ticker", "interval"),
     partition_by=("interval",),
     bucket_by=("ticker",),
-    sort_by=("period",),
+    sort_by=("ticker", "period"),
 )
 
-# Every request fans out to a whole series, so a task takes few requests of a popular one.
-_REQUESTS_PER_SLICE = 500
+# About the rows of a daily series of five years, to which a single request fans out.
+_SERIES_ROWS = 1_250
 
 
 def rollup_store(spark: SparkSession, path: str, buckets: int | None = None) -> KeyedTable:
@@ -45,17 +46,31 @@ def lookup(store: KeyedTable, ticker: str, interval: str) -> DataFrame:
     return series.select(*ROLLUP_COLUMNS)
 
 
-def answer_lookups(store: KeyedTable, requests: DataFrame) -> DataFrame:
-    """The whole series for each request of `lookup_id`, `ticker` and `interval_name`."""
-    asked = requests.select(
+def _normalized(requests: DataFrame) -> DataFrame:
+    return requests.select(
         "lookup_id", F.upper("ticker").alias("ticker"), F.lower("interval_name").alias("interval")
     )
-    answers = salted_join(
-        asked, store.read(), ROLLUP_STORE.key, ["lookup_id"], slice_rows=_REQUESTS_PER_SLICE
-    )
+
+
+def answer_lookups(store: KeyedTable, requests: DataFrame) -> DataFrame:
+    """The whole series for each request of `lookup_id`, `ticker` and `interval_name`."""
+    asked = _normalized(requests)
+    key = list(ROLLUP_STORE.key)
+    series = store.read().join(asked.select(key).distinct(), key, "left_semi")
+    answers = salted_join(asked, series, key, ["lookup_id"], fan_out=_SERIES_ROWS)
     return answers.select("lookup_id", *ROLLUP_COLUMNS)
 
 
+def unanswered_lookups(store: KeyedTable, requests: DataFrame) -> DataFrame:
+    """The requests that get no rows, with the `reason`: an unknown ticker or else interval."""
+    known = stored_tickers(store).withColumn("is_stored", F.lit(True))
+    asked = salted_join(_normalized(requests), known, ["ticker"], ["lookup_id"], "left")
+    reason = F.when(F.isnull("is_stored"), "unknown_ticker").when(
+        ~F.col("interval").isin(*INTERVALS), "unknown_interval"
+    )
+    return asked.select("lookup_id", "ticker", "interval", reason.alias("reason")).dropna(subset="reason")
+
+
 def all_series(store: KeyedTable, interval: str) -> DataFrame:
     """One row per ticker, with its series at one interval as the array `data`, oldest first."""
     return nest(store.find(interval=F.lower(F.lit(interval)))).drop("interval")

@@ -24,6 +24,8 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 # Readers skip names that start with an underscore.
 _BUCKET_COUNT, _STAGING, _READY, _PUBLISHED = "_buckets", "_staging", "_READY", "_PUBLISHED"
+# Enough hash slots that two large folders rarely share one.
+_MIN_WRITE_SLOTS = 256
 
 
 @dataclass(frozen=True)
@@ -37,7 +39,7 @@ class Layout:
         bucket_by: Key columns whose hash divides each partition further.
         split_by: Columns that keep the rows of a key in separate folders. A merge must not empty
             such a folder, since Spark only overwrites the folders for which it has rows.
-        sort_by: The order of a key's rows within a file.
+        sort_by: The order within a file, which lets lookups skip most of its pages.
     """
 
     schema: str
@@ -65,6 +67,9 @@ class KeyedTable:
         recorded = [int(mark.name) for mark in (self._root / _BUCKET_COUNT).children()]
         self.buckets = recorded[0] if recorded else buckets or spark.sparkContext.defaultParallelism
 
+    def has_rows(self) -> bool:
+        return any(not child.name.startswith(("_", ".")) for child in self._root.children())
+
     def read(self) -> DataFrame:
         return self._scan().select(self._schema.names)
 
@@ -78,38 +83,47 @@ class KeyedTable:
         return rows.select(self._schema.names)
 
     def partitions_of(self, rows: DataFrame) -> DataFrame:
-        """Everything stored in the partitions that `rows` belong to."""
+        """Everything stored in the partitions that `rows` belong to. Only their names are collected."""
+        if not self.has_rows():
+            return self.read()
         label = F.concat_ws("/", *self._partitions)
         touched = [row[0] for row in self._with_bucket(rows).select(label).distinct().collect()]
         return self._scan().where(label.isin(touched)).select(self._schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all stored rows of each key in `rows`. Other keys stay as they are."""
-        self.merge(rows, lambda stored, incoming: incoming)
+        self._finish_interrupted_rewrite()
+        rows = rows.select(self._schema.names)
+        if not self.has_rows():
+            self._overwrite_partitions(rows)
+            return
+
+        staged = FreshFolder(self.spark, str(self._root / _STAGING), "rewrite")
+        rows.write.parquet(str(staged / "new"))
+        new = self._staged_rows(staged / "new")
+        self._stored_beside(new, "left_anti").write.parquet(str(staged / "kept"))
+        (staged / _READY).touch()
+        self._overwrite_partitions(self._staged_rows(staged / "new", staged / "kept"))
+        staged.remove(first=_READY)
 
     def merge(self, rows: DataFrame, combine: Combine) -> None:
-        """Replace each key in `rows` with `combine(stored rows of these keys, rows)`.
+        """`replace` with `combine(the stored rows of the keys in rows, rows)`.
 
-        The merge takes effect whole or not at all. A job that stopped cannot know which, so
-        `combine` should give the same result when it meets the same rows again.
+        `rows` is read several times, so `materialize` it first if it is costly. A job that stopped
+        cannot know whether its merge took effect, so `combine` should change nothing when it meets
+        the same rows again.
         """
         self._finish_interrupted_rewrite()
-        if not self._has_rows():
-            self._overwrite_partitions(self._arranged(combine(self.read(), rows)))
-            return
-        rows = materialize(rows)
-        stored, key = self.partitions_of(rows), self.layout.key
-        keys = rows.select(*key).distinct()
-        changed = combine(null_safe_join(stored, keys, key, "left_semi"), rows)
-        others = null_safe_join(stored, keys, key, "left_anti")
-        self._rewrite(self._arranged(others.unionByName(changed.select(others.columns))))
-
-    def _has_rows(self) -> bool:
-        return any(not child.name.startswith(("_", ".")) for child in self._root.children())
+        self.replace(combine(self._stored_beside(rows, "left_semi"), rows))
+
+    def _stored_beside(self, rows: DataFrame, how: str) -> DataFrame:
+        """In the partitions of `rows`: the stored rows with (semi) or without (anti) their keys."""
+        key = self.layout.key
+        return null_safe_join(self.partitions_of(rows), rows.select(*key).distinct(), key, how)
 
     def _scan(self) -> DataFrame:
         schema = T.StructType([*self._schema, T.StructField("bucket", T.IntegerType())])
-        paths = [str(self._root)] if self._has_rows() else []
+        paths = [str(self._root)] if self.has_rows() else []
         rows = self.spark.read.schema(schema).parquet(*paths)
         return rows if paths else rows.limit(0)
 
@@ -120,31 +134,23 @@ class KeyedTable:
         bucket_by = self.layout.bucket_by
         return rows.withColumn("bucket", self._bucket(*bucket_by)) if bucket_by else rows
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Gather each folder's rows for a few large files; a big folder is split over tasks."""
-        rows = self._with_bucket(rows.select(self._schema.names))
-        return rows.hint("rebalance", *self._folders)
-
     def _overwrite_partitions(self, rows: DataFrame) -> None:
         bucket_count = self._root / _BUCKET_COUNT / str(self.buckets)
         if self.layout.bucket_by and not bucket_count.exists():
             bucket_count.touch()
-        writer = self._sorted(rows).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(str(self._root), "overwrite", self._folders)
+        # Rebalancing packs small folders into one task and splits a large one over several.
+        slots = max(_MIN_WRITE_SLOTS, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        gathered = self._with_bucket(rows).hint("rebalance", slots, *self._folders)
+        writer = gathered.sortWithinPartitions(*self._folders, *self.layout.sort_by).write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(
+            str(self._root), "overwrite", self._folders
+        )
 
-    def _sorted(self, rows: DataFrame) -> DataFrame:
-        order = dict.fromkeys([*self._folders, *self.layout.key, *self.layout.sort_by])
-        return rows.sortWithinPartitions(*order)
-
-    def _rewrite(self, rows: DataFrame) -> None:
-        staged = FreshFolder(self.spark, str(self._root / _STAGING), "rewrite")
-        self._sorted(rows).write.parquet(str(staged), "append")
-        (staged / _READY).touch()
-        self._overwrite_partitions(self.spark.read.schema(rows.schema).parquet(str(staged)))
-        staged.remove(first=_READY)
+    def _staged_rows(self, *folders: HadoopPath) -> DataFrame:
+        return self.spark.read.schema(self._schema).parquet(*map(str, folders))
 
     def _finish_interrupted_rewrite(self) -> None:
         for staged in (self._root / _STAGING).children():
             if (staged / _READY).exists() and not (staged / _PUBLISHED).exists():
-                self._overwrite_partitions(self.spark.read.parquet(str(staged)))
+                self._overwrite_partitions(self._staged_rows(staged / "new", staged / "kept"))
                 (staged / _PUBLISHED).touch()

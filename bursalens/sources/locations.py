@@ -21,14 +21,18 @@ class Location:
 
 
 Place = str | Location
+# A batch job can also be handed rows that the caller has already selected or reshaped.
+Source = Place | DataFrame
 
 
 def _located(place: Place) -> Location:
     return place if isinstance(place, Location) else Location(place)
 
 
-def read(spark: SparkSession, source: Place, schema: T.StructType | str | None = None) -> DataFrame:
+def read(spark: SparkSession, source: Source, schema: T.StructType | str | None = None) -> DataFrame:
     """Read a source against `schema`, or with all its own columns if there is none."""
+    if isinstance(source, DataFrame):
+        return source
     location = _located(source)
     return spark.read.load(location.path, location.format, schema, **location.options)
 

@@ -1,26 +1,28 @@
 """A join of the article stream with the bar stream.
 
-Without a watermark, Spark's stream-stream join would keep every bar as state and pair each of a
-day's articles with each of its bars. This job keeps the bars as daily totals instead, so an article
-meets one row.
+Without a watermark, Spark's stream-stream join would keep every bar as state, and pair each of a
+day's articles with each of its bars. This job logs every batch as totals per ticker and day instead,
+so an article meets a single row.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bursalens.companies.reactions import TICKER_DAY, with_ticker_day
-from bursalens.prices.incremental import RUNNING_ROLLUPS, add_bars
-from bursalens.functions.calendar import exchange_day
+from bursalens.operators.joins import salted_join
+from bursalens.prices.bars import normalize
+from bursalens.prices.rollups import sums_of_totals, totals_of_bars, with_means
 from bursalens.sources import locations, schemas
 from bursalens.sources.keyed_table import KeyedTable, Layout
 from bursalens.sources.locations import Place
 from bursalens.sources.workspace import materialize
 from bursalens.streaming.runner import for_each_batch
 
-# An article that is still waiting for its first bar is stored too, with null `bars`.
 PRICED_ARTICLES = Layout(
     schema=(
         "article_id bigint, ticker string, article_day date, bars bigint, Avg_Close double, "
@@ -29,7 +31,7 @@ PRICED_ARTICLES = Layout(
     key=("article_id",),
     partition_by=("year",),
 )
-_ARTICLE = ("article_id", *TICKER_DAY, "year")
+_MEANS = ("Avg_Close", "Avg_Volume")
 
 
 def start_news_with_prices(
@@ -37,32 +39,44 @@ def start_news_with_prices(
 ) -> StreamingQuery:
     """Keep each article beside its stock's means of that day, whichever side arrives first."""
     stories = with_ticker_day(locations.read_stream(spark, articles, schemas.ARTICLES))
-    trades = locations.read_stream(spark, bars, schemas.PRICE_BARS)
-    arrivals = (
-        stories.select("article_id", *TICKER_DAY)
-        .unionByName(trades.drop("dividends", "stock_splits", "fetched_at"), allowMissingColumns=True)
-        .withColumn("year", F.year(F.coalesce("article_day", exchange_day("bar_time"))))
+    trades = normalize(locations.read_stream(spark, bars, schemas.PRICE_BARS))
+    arrivals = stories.select("article_id", *TICKER_DAY).unionByName(
+        trades.selectExpr("ticker", "bar_day AS article_day", "close_price", "volume"),
+        allowMissingColumns=True,
     )
-    return for_each_batch(arrivals, lambda rows, number: _absorb(rows, number, target), target, every)
-
+    return for_each_batch(arrivals, partial(_price_articles, target=target), target, every)
 
-def _absorb(arrivals: DataFrame, batch_no: int, target: str) -> None:
-    """Add the batch's bars to their days, then price the articles of the years that it touches."""
-    days = KeyedTable(arrivals.sparkSession, f"{target}/days", RUNNING_ROLLUPS)
-    priced = KeyedTable(arrivals.sparkSession, f"{target}/articles", PRICED_ARTICLES)
-    add_bars(days, arrivals.where("article_id IS NULL"), batch_no, interval="daily")
 
-    years = materialize(arrivals.select(F.lit("daily").alias("interval"), "year").distinct())
-    new = arrivals.where("article_id IS NOT NULL").select(*_ARTICLE)
-    stories = priced.partitions_of(years).select(*_ARTICLE).unionByName(new).distinct()
-    means = days.partitions_of(years).selectExpr(
-        "ticker", "period AS article_day", "bars", "Avg_Close", "Avg_Volume"
+def _price_articles(arrivals: DataFrame, batch_no: int, target: str) -> None:
+    """Log the batch, then work out anew every article of a ticker and day that it touches."""
+    spark, key = arrivals.sparkSession, list(TICKER_DAY)
+    log = _log_batch(arrivals, batch_no, f"{target}/log")
+    stories = log.where("article_id IS NOT NULL").select("article_id", *key)
+    days = (
+        log.groupBy(key)
+        .agg(*sums_of_totals(_MEANS), F.max("batch_no").alias("last_batch"))
+        .where((F.col("last_batch") == batch_no) & (F.col("bars") > 0))
+        .join(materialize(stories.select(key).distinct()), key, "left_semi")
     )
-    # Neither side is partitioned by the join key yet, so adaptive execution splits a hot day.
-    priced.replace(stories.join(means, list(TICKER_DAY), "left"))
+    priced = salted_join(stories, with_means(days, _MEANS), key, ["article_id"])
+    table = KeyedTable(spark, f"{target}/articles", PRICED_ARTICLES)
+    table.replace(priced.withColumn("year", F.year("article_day")))
+
+
+def _log_batch(arrivals: DataFrame, batch_no: int, log: str) -> DataFrame:
+    """Write a batch's articles and daily totals; return all entries within the days it spans."""
+    # Bars have no article id, so they collapse to one row per day while the articles stay apart.
+    entries = arrivals.groupBy(*TICKER_DAY, "article_id").agg(*totals_of_bars(_MEANS))
+    entries = entries.withColumn("bars", F.when(F.isnull("article_id"), F.col("bars")))
+    # A batch that is run again overwrites its own folder, and so counts once.
+    folder, spark = f"{log}/batch_no={batch_no}", arrivals.sparkSession
+    locations.overwrite(entries, folder)
+
+    day = F.col("article_day")
+    span = locations.read(spark, folder, entries.schema).agg(F.min(day), F.max(day)).first()
+    return locations.read(spark, log, entries.schema).where(day.between(*span))
 
 
 def read_news_with_prices(spark: SparkSession, target: str) -> DataFrame:
     """The articles that have met at least one bar."""
-    priced = KeyedTable(spark, f"{target}/articles", PRICED_ARTICLES).read()
-    return priced.where("bars IS NOT NULL").drop("year")
+    return KeyedTable(spark, f"{target}/articles", PRICED_ARTICLES).read().drop("year")

@@ -27,10 +27,12 @@ STATEMENTS = {
     prices.unnest_rollup_documents: prices_sql.DOCUMENT_ENTRIES,
     prices.stored_tickers: prices_sql.STORED_TICKERS,
     prices.lookup_ticker_interval: prices_sql.LOOKUP_ANSWERS,
+    prices.unanswered_lookups: prices_sql.UNANSWERED_LOOKUPS,
     prices.lookup_all_tickers: prices_sql.DAILY_SERIES,
     prices.price_chart_series: prices_sql.CHART_SERIES,
     prices.price_download_ingest: prices_sql.PARSED_DOWNLOADS,
     prices.refresh_run_status: prices_sql.DOWNLOAD_STATUS,
+    prices.download_price_drift: prices_sql.DOWNLOAD_DRIFT,
     prices.refresh_tickers_job: prices_sql.ROLLUPS_AFTER_REFRESH,
     prices.price_bars_upsert_latest: prices_sql.LATEST_BARS,
     prices.price_rollup_late_merge: prices_sql.ROLLUPS_AFTER_LATE_MERGE,
@@ -51,6 +53,7 @@ STATEMENTS = {
     filings.filings_preview: filings_sql.PREVIEW,
     filings.filings_schema_report: filings_sql.SCHEMA_REPORT,
     filings.filings_measure_audit: filings_sql.MEASURE_AUDIT,
+    filings.rejected_filing_documents: filings_sql.REJECTED_DOCUMENTS,
     filings.cash_flow_reconciliation: filings_sql.CASH_FLOW_MISMATCHES,
     filings.filing_ratio_report: filings_sql.RATIO_REPORT,
     filings.filing_ratios_without_epsilon: filings_sql.RATIOS_WITHOUT_EPSILON,
