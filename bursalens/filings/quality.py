@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,8 +12,12 @@ from bursalens.filings.measures import CASH_CHANGE, IDENTIFIERS, MEASURES
 from bursalens.functions.json_objects import parse_object
 from bursalens.operators.statistics import with_blank_row
 
-# The JSON type that each of Spark's variant types stands for. All the others are numbers.
-_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
+_ANY_KEYS = T.MapType(T.StringType(), T.StringType())
+
+# Parsed as text, "5" and 5 look alike. Strings are therefore given a leading "s" before parsing,
+# and then the first character of a value tells its JSON type. Any other is that of a number.
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_JSON_TYPES = {"s": "string", "t": "boolean", "f": "boolean", "n": "null", "[": "array", "{": "object"}
 
 
 def preview(documents: DataFrame, rows: int = 10) -> DataFrame:
@@ -25,7 +29,7 @@ def preview(documents: DataFrame, rows: int = 10) -> DataFrame:
 def rejected_documents(documents: DataFrame) -> DataFrame:
     """The documents that are no filings, with the `reason`, so that they can be exported again."""
     text = F.col(cleaning.DOCUMENT)
-    content = parse_object(text, T.MapType(T.StringType(), T.StringType()))
+    content = parse_object(text, _ANY_KEYS)
     parsed = documents.select("filing_id", text.isNull().alias("is_null"), F.explode_outer(content).alias("content"))
     reason = (
         F.when(F.col("is_null"), "no_document")
@@ -65,39 +69,33 @@ def measure_audit(documents: DataFrame) -> DataFrame:
 
 
 def schema_report(documents: DataFrame) -> DataFrame:
-    """The documents with each top-level key and JSON type (`raw`), and the typed fields (`clean`).
-
-    Documents have few different shapes, so they are counted by shape first, in a single parse.
-    """
-    values = T.MapType(T.StringType(), T.VariantType())
-    objects = documents.select(F.explode(parse_object(cleaning.DOCUMENT, values)).alias("object"))
-    raw = F.array_distinct(F.transform(F.map_entries("object"), _raw_field))
-    shapes = objects.groupBy(raw.alias("fields")).agg(F.count("*").alias("documents"))
-
-    clean = ", ".join(
-        f"named_struct('stage', 'clean', 'field_name', '{name}', 'field_type', '{data_type}')"
-        for names, data_type in ((IDENTIFIERS, "string"), (MEASURES, "double"))
-        for name in names
-    )
-    is_filing = F.arrays_overlap("fields.field_name", F.lit(list(MEASURES)))
-    counted = F.expr("sum(if(stage = 'raw' OR is_filing, documents, 0)) AS row_count")
-    return (
-        with_blank_row(shapes.withColumn("is_filing", is_filing))
-        .selectExpr("documents", "is_filing", f"inline(concat(coalesce(fields, array()), array({clean})))")
-        .groupBy("stage", "field_name", "field_type")
-        .agg(counted)
+    """The documents with each top-level key and JSON type (`raw`), and the typed fields (`clean`)."""
+    marked = F.regexp_replace(cleaning.DOCUMENT, _JSON_STRING, '"s$1')
+    objects = documents.select(F.explode(parse_object(marked, _ANY_KEYS)).alias("content"))
+
+    # Fields are counted as "type:key". A filing adds a null one, so one parse serves both stages.
+    fields = F.array_distinct(F.transform(F.map_entries("content"), _typed_key))
+    is_filing = F.arrays_overlap(F.map_keys("content"), F.lit([f"s{name}" for name in MEASURES]))
+    extra = F.array_repeat(F.lit(None), is_filing.cast("int"))
+    seen = objects.select(F.explode(F.concat(fields, extra)).alias("field"), F.lit(True).alias("seen"))
+    counts = with_blank_row(seen).groupBy("field").agg(F.count("seen").alias("row_count"))
+
+    clean = [f"string:{name}" for name in IDENTIFIERS] + [f"double:{name}" for name in MEASURES]
+    listed = F.when(F.isnull("field"), F.lit(clean)).otherwise(F.array("field"))
+    return counts.withColumn("listed", F.explode(listed)).selectExpr(
+        "if(field IS NULL, 'clean', 'raw') AS stage",
+        "split(listed, ':', 2)[1] AS field_name",
+        "split(listed, ':', 2)[0] AS field_type",
+        "row_count",
     )
 
 
-def _raw_field(entry):
-    variant_type = F.substring_index(F.schema_of_variant(entry["value"]), "<", 1)
-    json_types = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
-    json_type = F.try_element_at(json_types, F.coalesce(variant_type, F.lit("VOID")))
-    return F.struct(
-        F.lit("raw").alias("stage"),
-        entry["key"].alias("field_name"),
-        F.coalesce(json_type, F.lit("number")).alias("field_type"),
-    )
+def _typed_key(entry: Column) -> Column:
+    """`type:key` for an entry of a document whose strings, keys included, carry the leading "s"."""
+    types = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+    first = F.substring(F.coalesce(entry["value"], F.lit("null")), 1, 1)
+    json_type = F.coalesce(F.try_element_at(types, first), F.lit("number"))
+    return F.concat_ws(":", json_type, F.substr(entry["key"], F.lit(2)))
 
 
 def cash_flow_mismatches(documents: DataFrame, tolerance: float = 1.0) -> DataFrame:

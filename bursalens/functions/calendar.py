@@ -26,9 +26,8 @@ def exchange_day(instant: Column | str) -> Column:
 
 def exchange_instant(wall_clock: Column) -> Column:
     """The instant at which the exchange's clock shows a date or a zoneless timestamp."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    micros = F.timestamp_diff("MICROSECOND", epoch, wall_clock.cast("timestamp_ntz"))
-    return F.timestamp_micros(micros - _OFFSET_SECONDS * 1_000_000)
+    written = wall_clock.cast("timestamp_ntz").cast("string")
+    return F.concat(written, F.lit(f" {timezone(EXCHANGE_OFFSET)}")).cast("timestamp")
 
 
 def exchange_midnight(day: date) -> datetime:

@@ -27,13 +27,15 @@ def parse_object(text: Column | str, shape: T.StructType | T.MapType) -> Column:
     Take the object out with `explode` or `explode_outer`. Unlike a projection, a generator is never
     copied into later filters, so each text is parsed once.
 
-    `from_json` stops reading at the first closing brace and cannot tell `{}` from garbage. Placing
-    the text inside an envelope with a last field settles both.
+    `from_json` stops reading at the first closing brace and cannot tell `{}` from garbage. Making
+    the text the only entry of a list, in an envelope with one more field, settles both.
     """
-    envelope = T.StructType().add("content", shape).add("closed", "boolean").add("damaged", "string")
-    wrapped = F.concat(F.lit('{"content":'), text, F.lit(',"closed":true}'))
-    intact = F.filter(
-        F.array(F.from_json(wrapped, envelope, _STRICT)),
-        lambda parsed: parsed["closed"] & parsed["damaged"].isNull() & parsed["content"].isNotNull(),
-    )
-    return intact["content"]
+    envelope = T.StructType().add("content", T.ArrayType(shape)).add("closed", "boolean")
+    wrapped = F.concat(F.lit('{"content":['), text, F.lit('],"closed":true}'))
+    parsed = F.array(F.from_json(wrapped, envelope.add("damaged", "string"), _STRICT))
+
+    def is_intact(found: Column) -> Column:
+        one_object = (F.array_size(found["content"]) == 1) & F.isnotnull(F.get(found["content"], 0))
+        return found["closed"] & F.isnull(found["damaged"]) & one_object
+
+    return F.flatten(F.filter(parsed, is_intact)["content"])

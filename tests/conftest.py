@@ -31,3 +31,18 @@ def data_dir():
 @pytest.fixture(scope="session")
 def duck(data_dir):
     return connect(data_dir)
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    previous = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            previous.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in previous.items():
+        spark.conf.set(name, value)
