@@ -7,6 +7,8 @@ query does not use.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,24 +46,20 @@ def select_filings(source: DataFrame) -> DataFrame:
     return parse_documents(source) if DOCUMENT in source.columns else conform_columns(source)
 
 
-def _map_measures(filings: DataFrame, expression: str) -> DataFrame:
-    """Replace every measure with a SQL expression, in which `{0}` stands for the measure."""
-    return filings.selectExpr(
-        *[
-            f"{expression.format(name)} AS {name}" if name in MEASURES else f"`{name}`"
-            for name in filings.columns
-        ]
-    )
+def _map_columns(rows: DataFrame, columns: Sequence[str], expression: str) -> DataFrame:
+    """Replace each of the columns with a SQL expression, in which `{0}` stands for it."""
+    replaced = {name: f"{expression.format(name)} AS {name}" for name in columns}
+    return rows.selectExpr(*[replaced.get(name, f"`{name}`") for name in rows.columns])
 
 
-def cast_measures(filings: DataFrame) -> DataFrame:
-    """Measures as doubles: null unless the text is one finite decimal number."""
-    numbers = _map_measures(filings, f"CASE WHEN {{0}} RLIKE r'{_DECIMAL}' THEN double({{0}}) END")
-    return _map_measures(numbers, "CASE WHEN abs({0}) < double('infinity') THEN {0} END")
+def cast_measures(rows: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
+    """Amounts as doubles: null unless the text is one finite decimal number."""
+    numbers = _map_columns(rows, columns, f"CASE WHEN {{0}} RLIKE r'{_DECIMAL}' THEN double({{0}}) END")
+    return _map_columns(numbers, columns, "CASE WHEN abs({0}) < double('infinity') THEN {0} END")
 
 
 def fill_missing(filings: DataFrame) -> DataFrame:
-    return _map_measures(filings, "coalesce({0}, 0D)")
+    return _map_columns(filings, MEASURES, "coalesce({0}, 0D)")
 
 
 def typed_filings(source: DataFrame) -> DataFrame:

@@ -22,10 +22,11 @@ def profit_trend(filings: DataFrame) -> DataFrame:
     periods = current_filings(filings, [F.col(PRETAX).alias("pretax"), LABEL])
 
     # As the number yyyyMMdd, the same month and day of the year before is 10,000 less.
+    day_no = F.expr("year(period_end) * 10000 + month(period_end) * 100 + day(period_end)")
     in_order = Window.partitionBy("entity_code").orderBy("day_no")
     year_before = in_order.rangeBetween(-10_000, -10_000)
     continues = F.lag(LABEL).over(in_order).eqNullSafe(F.col(LABEL))
-    marked = periods.withColumn("day_no", F.date_format("period_end", "yyyyMMdd").cast("int")).withColumns(
+    marked = periods.withColumn("day_no", day_no).withColumns(
         {
             "prior_pretax": F.max("pretax").over(year_before),
             "place": F.row_number().over(in_order).cast("bigint"),

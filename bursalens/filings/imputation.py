@@ -110,11 +110,10 @@ def _estimate(value: Column, method: str, line: Column | None = None) -> Column:
 
 def _from_identity() -> Column:
     signs = {MEASURES.index(name): sign for name, sign in _CASH_IDENTITY.items()}
-    cases = [
-        f"WHEN {target} THEN "
-        + " + ".join(f"{-sign * signs[target]} * amounts[{other}]" for other, sign in signs.items() if other != target)
-        for target in signs
-    ]
+    cases = []
+    for target, own_sign in signs.items():
+        terms = [f"{-sign * own_sign} * amounts[{other}]" for other, sign in signs.items() if other != target]
+        cases.append(f"WHEN {target} THEN {' + '.join(terms)}")
     balance = F.expr(f"CASE target {' '.join(cases)} END")
     return F.when(balance.isNotNull(), _estimate(balance, "identity"))
 

@@ -26,43 +26,37 @@ def preview(documents: DataFrame, rows: int = 10) -> DataFrame:
     return filings.orderBy("filing_id").limit(rows)
 
 
-def rejected_documents(documents: DataFrame) -> DataFrame:
-    """The documents that are no filings, with the `reason`, so that they can be exported again."""
-    text = F.col(cleaning.DOCUMENT)
-    content = parse_object(text, _ANY_KEYS)
-    parsed = documents.select("filing_id", text.isNull().alias("is_null"), F.explode_outer(content).alias("content"))
+def _contents(documents: DataFrame) -> DataFrame:
+    """Each document's `content` by key, and the `reason` why it is no filing, if it is none."""
+    content = F.explode_outer(parse_object(cleaning.DOCUMENT, _ANY_KEYS))
     reason = (
-        F.when(F.col("is_null"), "no_document")
+        F.when(F.isnull(cleaning.DOCUMENT), "no_document")
         .when(F.isnull("content"), "not_a_json_object")
         .when(~F.arrays_overlap(F.map_keys("content"), F.lit(list(MEASURES))), "no_measure")
     )
-    return parsed.select("filing_id", reason.alias("reason")).dropna(subset="reason")
+    return documents.withColumn("content", content).withColumn("reason", reason)
+
+
+def rejected_documents(documents: DataFrame) -> DataFrame:
+    """The documents that are no filings, with the `reason`, so that they can be exported again."""
+    return _contents(documents).where("reason IS NOT NULL").select("filing_id", "reason")
 
 
 def measure_audit(documents: DataFrame) -> DataFrame:
     """Per measure: the filings in which it is absent, null, numeric, unreadable and truly 0."""
-    keys = F.json_object_keys(cleaning.DOCUMENT)
-    texts = cleaning.parse_documents(documents).select(
-        F.array_except(F.lit(list(MEASURES)), keys).alias("absent"),
-        F.expr(f"array({', '.join(f'{name} IS NULL' for name in MEASURES)}) AS nulls"),
-        *MEASURES,
+    filings = with_blank_row(_contents(documents).where("reason IS NULL").select("content"))
+    cells = filings.withColumn("measure", F.explode(F.lit(list(MEASURES)))).selectExpr(
+        "measure", "map_contains_key(content, measure) AS has_key", "try_element_at(content, measure) AS text"
     )
-    numbers = cleaning.cast_measures(texts).select("absent", "nulls", F.expr(f"array({', '.join(MEASURES)}) AS numbers"))
-    cells = with_blank_row(numbers).select("*", F.posexplode(F.lit(list(MEASURES))).alias("index", "measure"))
     states = {
         "n_absent": "NOT has_key",
-        "n_null": "has_key AND is_null",
+        "n_null": "has_key AND text IS NULL",
         "n_numeric": "number IS NOT NULL",
-        "n_unreadable": "number IS NULL AND NOT is_null",
+        "n_unreadable": "number IS NULL AND text IS NOT NULL",
         "n_zero": "number = 0",
     }
     return (
-        cells.selectExpr(
-            "measure",
-            "NOT array_contains(absent, measure) AS has_key",
-            "nulls[index] AS is_null",
-            "numbers[index] AS number",
-        )
+        cleaning.cast_measures(cells.withColumn("number", F.col("text")), ["number"])
         .groupBy("measure")
         .agg(*[F.expr(f"count_if({test}) AS {name}") for name, test in states.items()])
     )
@@ -103,6 +97,7 @@ def cash_flow_mismatches(documents: DataFrame, tolerance: float = 1.0) -> DataFr
     reporting = cleaning.typed_filings(documents).withColumn("reported", F.col(CASH_CHANGE))
     return (
         with_indicators(cleaning.fill_missing(reporting))
-        .selectExpr("filing_id", "EntityCode", "TotalNetCashFlow", "reported", "TotalNetCashFlow - reported AS difference")
+        .select("filing_id", "EntityCode", "TotalNetCashFlow", "reported")
+        .withColumn("difference", F.expr("TotalNetCashFlow - reported"))
         .where(F.abs("difference") > tolerance)
     )

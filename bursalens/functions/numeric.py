@@ -40,4 +40,5 @@ def varies(value: Column | str) -> Column:
 def pearson(x: Column | str, y: Column | str) -> Column:
     """Aggregate: the correlation of complete pairs; null, not an error, if a side is constant."""
     spread = F.sqrt(F.regr_sxx(y, x)) * F.sqrt(F.regr_syy(y, x))
-    return F.when(varies(x) & varies(y), clip(F.try_divide(F.regr_sxy(y, x), spread), -1.0, 1.0))
+    correlation = nan_to_null(F.try_divide(F.regr_sxy(y, x), spread))
+    return F.when(varies(x) & varies(y), clip(correlation, -1.0, 1.0))

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from bursalens.functions.patterns import SPACE
 
 
-def or_empty(text: Column | str) -> Column:
-    return F.coalesce(text, F.lit(""))
+def or_empty(column: str) -> Column:
+    """A column of any type as text, empty where it is null."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
 def strip(text: Column) -> Column:

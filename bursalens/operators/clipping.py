@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-import math
+import sys
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bursalens.operators.statistics import summary_of
 from bursalens.sources.literals import literal_table
 from bursalens.sources.workspace import materialize
 
-_NO_VALUES = Row(n=0, mean=None, stddev=None, min_value=None, max_value=None)
+
+class _Summary(NamedTuple):
+    n: int = 0
+    mean: float | None = None
+    stddev: float | None = None
+    min_value: float | None = None
+    max_value: float | None = None
 
 
 def sigma_clip(
@@ -24,7 +30,7 @@ def sigma_clip(
     stored values within each column's range, and brings back a single row per column.
     """
     values = materialize(rows.select(*columns))
-    ranges = {column: (-math.inf, math.inf) for column in columns}
+    ranges = dict.fromkeys(columns, (-sys.float_info.max, sys.float_info.max))
     initial = _summaries(values, ranges)
     kept, passes = dict(initial), dict.fromkeys(columns, 0)
 
@@ -37,8 +43,8 @@ def sigma_clip(
         passes |= {column: passes[column] + 1 for column in ranges}
 
     report = [
-        (column, passes[column], left.n, initial[column].n - left.n, left.mean, left.stddev, left.min_value, left.max_value)
-        for column, left in kept.items()
+        (column, passes[column], n, initial[column].n - n, *statistics)
+        for column, (n, *statistics) in kept.items()
     ]
     schema = (
         f"{name} string, rounds int, kept bigint, dropped bigint, "
@@ -47,7 +53,7 @@ def sigma_clip(
     return literal_table(rows.sparkSession, report, schema)
 
 
-def _narrowed(summary: Row, sigmas: float) -> tuple[float, float] | None:
+def _narrowed(summary: _Summary, sigmas: float) -> tuple[float, float] | None:
     """The range that the next pass keeps, or None if it would drop nothing."""
     if summary.min_value == summary.max_value:
         return None
@@ -57,17 +63,17 @@ def _narrowed(summary: Row, sigmas: float) -> tuple[float, float] | None:
     return None
 
 
-def _summaries(values: DataFrame, ranges: dict[str, tuple[float, float]]) -> dict[str, Row]:
-    """The summary of each column's finite values within its range."""
-    # Limits looked up in arrays are not compiled into the code, so the passes can share it.
-    lows, highs = (F.lit(list(limits))[F.col("index")] for limits in zip(*ranges.values()))
+def _summaries(values: DataFrame, ranges: dict[str, tuple[float, float]]) -> dict[str, _Summary]:
+    """The summary of each column's values within its range."""
+    # Limits that are looked up in arrays are not compiled into the code, so the passes share it.
+    lows, highs = (", ".join(f"double('{limit!r}')" for limit in side) for side in zip(*ranges.values()))
+    statistics = [F.expr(f"{name}(value)") for name in ("count", "avg", "stddev_samp", "min", "max")]
     found = (
-        values.select(F.posexplode(F.array(*ranges)).alias("index", "value"))
-        .where("abs(value) < double('infinity')")
-        .where(F.col("value").between(lows, highs))
+        values.selectExpr(f"posexplode(array({', '.join(ranges)})) AS (index, value)")
+        .where(f"value >= array({lows})[index] AND value <= array({highs})[index]")
         .groupBy("index")
-        .agg(F.count("*").alias("n"), *summary_of("value"))
+        .agg(*statistics)
         .collect()
     )
-    by_index = {summary["index"]: summary for summary in found}
-    return {column: by_index.get(index, _NO_VALUES) for index, column in enumerate(ranges)}
+    by_index = {index: _Summary(*summary) for index, *summary in found}
+    return {column: by_index.get(index, _Summary()) for index, column in enumerate(ranges)}

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SLICE_ROWS = 100_000
+SLICE_ROWS = 10_000
 
 _MAX_HOT_KEYS = 1_000
 _MAX_SLICES = 10_000
@@ -31,7 +31,7 @@ def salted_join(
     how: str = "inner",
     fan_out: int = 1,
 ) -> DataFrame:
-    """An inner or left join that spreads each hot key of `left` over several tasks.
+    """An inner, left or semi join that spreads each hot key of `left` over several tasks.
 
     Spark's adaptive skew handling does not apply when one side was just aggregated by the join key,
     nor does it see a key that is small going in and huge coming out. Here a key is cut into slices

@@ -8,7 +8,6 @@ overlap or come in any order.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +35,12 @@ def upsert_latest(table: KeyedTable, rows: DataFrame, order: Sequence[str]) -> N
     A version met again in another batch is a redelivery, and does not count again.
     `rows` is read several times, so `materialize` it first if it is costly.
     """
-    table.merge(rows, partial(_reconcile, key=table.layout.key, order=order))
+
+    def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        stored = materialize(stored) if table.has_rows() else stored
+        return _reconcile(stored, incoming, table.layout.key, order)
+
+    table.merge(rows, combine)
 
 
 def current_rows(table: KeyedTable) -> DataFrame:

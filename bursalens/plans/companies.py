@@ -17,12 +17,14 @@ def company_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_prices_with_latest_filing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monthly mean close beside the indicators that were known when the month began."""
-    return fundamentals.monthly_prices_with_filings(inputs.bars(spark, data_dir), inputs.filings(spark, data_dir))
+    bars, filings = inputs.bars(spark, data_dir), inputs.filings(spark, data_dir)
+    return fundamentals.monthly_prices_with_filings(bars, filings)
 
 
 def returns_by_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next year's price change of companies that closed a year with a profit or a loss."""
-    return fundamentals.returns_by_profitability(inputs.bars(spark, data_dir), inputs.filings(spark, data_dir))
+    bars, filings = inputs.bars(spark, data_dir), inputs.filings(spark, data_dir)
+    return fundamentals.returns_by_profitability(bars, filings)
 
 
 def news_price_reaction(spark: SparkSession, data_dir: str) -> DataFrame:

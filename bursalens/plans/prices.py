@@ -84,7 +84,8 @@ def price_rerun_replace_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_document_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rollups stored as one document per ticker and interval."""
     source, target = inputs.path(data_dir, "price_bars"), new_folder(spark, "documents")
-    return jobs.run_documents(spark, source, inputs.tickers(spark, data_dir), AS_OF, target, saved_at=SAVED_AT)
+    tickers = inputs.tickers(spark, data_dir)
+    return jobs.run_documents(spark, source, tickers, AS_OF, target, saved_at=SAVED_AT)
 
 
 def unnest_rollup_documents(spark: SparkSession, data_dir: str) -> DataFrame:

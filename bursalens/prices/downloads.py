@@ -56,13 +56,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def with_ticker(parsed: DataFrame, requests: DataFrame) -> DataFrame:
-    """Give each line the upper-cased `ticker` of its request, null if the request is unknown.
+def _tickers(requests: DataFrame) -> DataFrame:
+    return requests.select("request_id", F.upper("ticker").alias("ticker"))
 
-    Both sides are plain scans, so adaptive execution splits a download that is far too long.
-    """
-    tickers = requests.select("request_id", F.upper("ticker").alias("ticker"))
-    return parsed.join(tickers, "request_id", "left")
+
+def with_ticker(lines: DataFrame, requests: DataFrame) -> DataFrame:
+    """Give each line the upper-cased `ticker` of its request, null if the request is unknown."""
+    return salted_join(lines, _tickers(requests), ["request_id"], ["line_no"], "left")
+
+
+def lines_of(lines: DataFrame, requests: DataFrame) -> DataFrame:
+    """The lines that belong to the given requests, so that no others are parsed."""
+    return salted_join(lines, requests.select("request_id"), ["request_id"], ["line_no"], "left_semi")
 
 
 def download_days(lines: DataFrame) -> DataFrame:
@@ -90,8 +95,9 @@ def price_drift(requests: DataFrame, days: DataFrame, bars: DataFrame, tolerance
     The provider rescales a whole history after a split or a dividend. A `mean_ratio` of downloaded
     to landed close that is not 1 shows that a refresh would break with the landed bars.
     """
-    offered = with_means(days, ["Avg_Close"]).where(is_finite_positive(F.col("Avg_Close")))
-    offered = materialize(with_ticker(offered.select("request_id", "bar_day", "Avg_Close"), requests))
+    closes = with_means(days, ["Avg_Close"]).select("request_id", "bar_day", "Avg_Close")
+    offered = closes.where(is_finite_positive(F.col("Avg_Close")))
+    offered = materialize(offered.join(_tickers(requests), "request_id", "left"))
     compared = salted_join(offered, daily_closes(bars), ["ticker", "bar_day"], ["request_id"], "left")
     ratio = F.col("Avg_Close") / F.col("daily_close")
     return compared.groupBy("request_id", "ticker").agg(

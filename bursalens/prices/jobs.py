@@ -81,14 +81,12 @@ def run_late_merge(spark: SparkSession, source: Source, batch_no: int, target: s
     return incremental.rollups_with_outcome(table, batch_no)
 
 
-def run_ingest(
-    spark: SparkSession, requests: Source, lines: Source, target: Place, rejects: Place
-) -> None:
+def run_ingest(spark: SparkSession, requests: Source, lines: Source, target: Place, rejects: Place) -> None:
     """Write the good lines of all downloads to `target` as bars, and the bad ones to `rejects`."""
-    parsed = downloads.parse_lines(locations.spread(locations.read(spark, lines, schemas.DOWNLOAD_LINES)))
+    downloaded = locations.spread(locations.read(spark, lines, schemas.DOWNLOAD_LINES))
     asked = locations.read(spark, requests, schemas.REFRESH_REQUESTS)
-    kept_text = F.when(~F.col("is_good"), F.col("csv_line"))
-    checked = materialize(downloads.with_ticker(parsed.withColumn("csv_line", kept_text), asked))
+    parsed = downloads.parse_lines(downloads.with_ticker(downloaded, asked))
+    checked = materialize(parsed.withColumn("csv_line", F.expr("if(is_good, null, csv_line)")))
 
     origin = ("request_id", "line_no", "ticker")
     locations.overwrite(checked.where("is_good").select(*origin, *downloads.BAR_FIELDS), target)
@@ -104,7 +102,7 @@ def run_refresh(
     if tickers is not None:
         asked = asked.withColumn("ticker", F.upper("ticker"))
         asked = asked.join(ticker_table(spark, tickers), "ticker", "left_semi")
-        downloaded = downloaded.join(asked, "request_id", "left_semi")
+        downloaded = downloads.lines_of(downloaded, asked)
     return refresh(rollup_store(spark, target), asked, downloaded)
 
 
@@ -119,16 +117,19 @@ def refresh(store: KeyedTable, requests: DataFrame, lines: DataFrame) -> DataFra
 
     usable = status.where("status = 'ok'").select("ticker", *_REQUEST_ORDER)
     latest = latest_per_key(usable, ["ticker"], _REQUEST_ORDER)
-    # A ticker's intervals are always written together, so its shortest series tells their origin.
+    # A ticker's series all come from one request, so the shortest is enough to find it.
     store.merge(latest.withColumn("interval", F.lit("yearly")), partial(_newer_rollups, days=days))
     return status.drop("requested_at")
 
 
 def _newer_rollups(stored: DataFrame, requests: DataFrame, days: DataFrame) -> DataFrame:
-    """The rollups of the requests that are later than the one stored for their ticker."""
+    """The rollups of the requests that are not older than the one stored for their ticker.
+
+    That very request is served again, as a stop may have cut a store's first write short.
+    """
     order = F.struct(*_REQUEST_ORDER)
     served = stored.dropna(subset="request_id").select("ticker", order.alias("served")).distinct()
-    newer = requests.join(served, "ticker", "left").where(F.isnull("served") | (order > F.col("served")))
+    newer = requests.join(served, "ticker", "left").where(F.isnull("served") | (order >= F.col("served")))
     series = ["ticker", *_REQUEST_ORDER]
     rollups = with_means(totals_by_period(days.join(newer.select(series), "request_id"), series))
     return rollups.withColumn("as_of", F.lit(None).cast("date"))

@@ -18,11 +18,9 @@ FAULTS = {
 
 def audit(bars: DataFrame) -> DataFrame:
     """Per ticker: its bars, their span, and how many are repeated or have each of the faults."""
-    per_time = (
-        normalize(bars)
-        .groupBy("ticker", "bar_time", "bar_day")
-        .agg(F.count("*").alias("bars"), *[F.expr(f"count_if({test}) AS {name}") for name, test in FAULTS.items()])
-    )
+    faults = [F.expr(f"count_if({test}) AS {name}") for name, test in FAULTS.items()]
+    same_time = normalize(bars).groupBy("ticker", "bar_time", "bar_day")
+    per_time = same_time.agg(F.count("*").alias("bars"), *faults)
     return per_time.groupBy("ticker").agg(
         F.sum("bars").alias("bars"),
         F.min("bar_day").alias("first_day"),

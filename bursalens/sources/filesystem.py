@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -31,9 +32,13 @@ class HadoopPath:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
-    def children(self) -> list[HadoopPath]:
-        entries = self._system.listStatus(self._path) if self.exists() else []
-        return [self / entry.getPath().getName() for entry in entries]
+    def children(self) -> Iterator[HadoopPath]:
+        for entry in self._system.listStatus(self._path) if self.exists() else ():
+            yield self / entry.getPath().getName()
+
+    def has_data(self) -> bool:
+        """Whether the folder holds anything but the hidden files that Spark's readers skip."""
+        return any(not child.name.startswith(("_", ".")) for child in self.children())
 
     def touch(self) -> None:
         self._system.create(self._path).close()
@@ -49,7 +54,8 @@ class FreshFolder(HadoopPath):
     def remove_at_exit(self) -> None:
         self._system.deleteOnExit(self._path)
 
-    def remove(self, first: str) -> None:
-        """Remove the folder, beginning with the file `first`: object stores delete one by one."""
-        self._system.delete((self / first)._path, False)
+    def remove(self, first: str | None = None) -> None:
+        """Remove the folder. Object stores delete file by file, so a marker can go `first`."""
+        if first:
+            self._system.delete((self / first)._path, False)
         self._system.delete(self._path, True)

@@ -4,7 +4,7 @@ Both are a dynamic partition overwrite of the partitions that the new rows fall
 key would mean millions of tiny files, so keys share partitions and a rewrite carries their other
 keys along. Spark swaps partitions one at a time, and a stop in mid-swap could lose those other
 keys. A rewrite is therefore staged in full first, and the next write finishes an interrupted one.
-A table takes one writer at a time.
+A first write has no other keys to lose and is not staged. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bursalens.operators.joins import null_safe_join
+from bursalens.sources import workspace
 from bursalens.sources.filesystem import FreshFolder, HadoopPath
-from bursalens.sources.workspace import materialize
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -68,7 +68,7 @@ class KeyedTable:
         self.buckets = recorded[0] if recorded else buckets or spark.sparkContext.defaultParallelism
 
     def has_rows(self) -> bool:
-        return any(not child.name.startswith(("_", ".")) for child in self._root.children())
+        return self._root.has_data()
 
     def read(self) -> DataFrame:
         return self._scan().select(self._schema.names)
@@ -99,9 +99,13 @@ class KeyedTable:
             return
 
         staged = FreshFolder(self.spark, str(self._root / _STAGING), "rewrite")
-        rows.write.parquet(str(staged / "new"))
-        new = self._staged_rows(staged / "new")
-        self._stored_beside(new, "left_anti").write.parquet(str(staged / "kept"))
+        try:
+            rows.write.parquet(str(staged / "new"))
+            kept = self._stored_beside(self._staged_rows(staged / "new"), "left_anti")
+            kept.write.parquet(str(staged / "kept"))
+        except Exception:
+            staged.remove()
+            raise
         (staged / _READY).touch()
         self._overwrite_partitions(self._staged_rows(staged / "new", staged / "kept"))
         staged.remove(first=_READY)
@@ -114,7 +118,8 @@ class KeyedTable:
         the same rows again.
         """
         self._finish_interrupted_rewrite()
-        self.replace(combine(self._stored_beside(rows, "left_semi"), rows))
+        with workspace.scope():
+            self.replace(combine(self._stored_beside(rows, "left_semi"), rows))
 
     def _stored_beside(self, rows: DataFrame, how: str) -> DataFrame:
         """In the partitions of `rows`: the stored rows with (semi) or without (anti) their keys."""

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bursalens.sources.filesystem import HadoopPath
@@ -56,8 +57,10 @@ def append(rows: DataFrame, target: Place) -> None:
 def append_new(rows: DataFrame, target: str, key: str) -> None:
     """Append the rows whose `key` a Parquet table lacks. Doing it again adds nothing."""
     spark = rows.sparkSession
-    if HadoopPath(spark, target).exists():
-        stored = read(spark, target, rows.schema).select(key)
+    if HadoopPath(spark, target).has_data():
+        # Ids mostly rise with time, so their range lets the scan skip most of the older files.
+        span = rows.agg(F.min(key), F.max(key)).first()
+        stored = read(spark, target, rows.schema).select(key).where(F.col(key).between(*span))
         rows = rows.join(stored, key, "left_anti").select(rows.columns)
     append(rows, target)
 

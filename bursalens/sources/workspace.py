@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bursalens.sources.filesystem import FreshFolder
 
 _SETTING = "spark.checkpoint.dir"
+_scoped_folders: ContextVar[list[FreshFolder] | None] = ContextVar("scoped_folders", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -21,12 +25,31 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
-    """Make an empty folder on shared storage that lasts until the application ends."""
+    """Make an empty folder on shared storage, to last until its `scope` or the application ends."""
     folder = FreshFolder(spark, _shared_folder(spark), f"bursalens-{name}")
-    folder.remove_at_exit()
+    if (scoped := _scoped_folders.get()) is None:
+        folder.remove_at_exit()
+    else:
+        scoped.append(folder)
     return str(folder)
 
 
+@contextmanager
+def scope() -> Iterator[None]:
+    """Remove the intermediate results of a block when it ends, so that they cannot pile up.
+
+    DataFrames that read them must not be used afterwards.
+    """
+    folders: list[FreshFolder] = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, for several passes over them.
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bursalens.functions.numeric import is_finite_positive
 from bursalens.operators.ranking import latest_per_key
 from bursalens.prices.bars import Tickers, normalize
+from bursalens.prices.downloads import lines_of
 from bursalens.prices.incremental import RUNNING_ROLLUPS, add_bars
 from bursalens.prices.jobs import refresh
 from bursalens.prices.store import rollup_store
@@ -57,7 +58,7 @@ def start_refreshes(
     def serve(asked: DataFrame, _: int) -> None:
         session = asked.sparkSession
         downloaded = locations.spread(locations.read(session, lines, schemas.DOWNLOAD_LINES))
-        refresh(rollup_store(session, target), asked, downloaded.join(asked, "request_id", "left_semi"))
+        refresh(rollup_store(session, target), asked, lines_of(downloaded, asked))
 
     arriving = locations.read_stream(spark, requests, schemas.REFRESH_REQUESTS)
     return for_each_batch(arriving, serve, target, every)

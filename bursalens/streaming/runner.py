@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from bursalens.sources import workspace
 from bursalens.sources.keyed_table import KeyedTable, Layout
 
 
@@ -20,7 +21,12 @@ def for_each_batch(
     rows: DataFrame, write: Callable[[DataFrame, int], None], target: str, every: str | None
 ) -> StreamingQuery:
     """Hand `write` the new or changed rows of each batch. After a stop it may get a batch again."""
-    return start(rows.writeStream.outputMode("update").foreachBatch(write), target, every)
+
+    def write_and_tidy(batch: DataFrame, batch_no: int) -> None:
+        with workspace.scope():
+            write(batch, batch_no)
+
+    return start(rows.writeStream.outputMode("update").foreachBatch(write_and_tidy), target, every)
 
 
 def keep_current(rows: DataFrame, layout: Layout, target: str, every: str | None) -> StreamingQuery:

@@ -20,9 +20,11 @@ def test_a_month_only_sees_filings_from_before_it_began(spark):
 
 
 def test_reactions_reach_seven_days_each_way(spark):
-    closes = bars(spark, bar("AB.JK", "2024-01-01", 10), bar("AB.JK", "2024-01-15", 20), bar("AB.JK", "2024-01-10", 0))
+    prices = {"2024-01-01": 10, "2024-01-10": 0, "2024-01-15": 20}
+    closes = bars(spark, *[bar("AB.JK", day, price) for day, price in prices.items()])
     days = ["2024-01-01", "2024-01-07", "2024-01-08 09:15", "2024-01-09", "2024-02-30"]
-    feed = both_feeds(articles(spark, *[article(n, "ab: x", day=day) for n, day in enumerate(days)]), articles(spark))
+    stories = [article(n, "ab: x", day=day) for n, day in enumerate(days)]
+    feed = both_feeds(articles(spark, *stories), articles(spark))
     found = reactions.price_reactions(feed, closes)
     assert rows_of(found, "article_id", "close_before", "close_after", "close_change") == [
         (0, None, 10, None),
@@ -33,7 +35,9 @@ def test_reactions_reach_seven_days_each_way(spark):
 
 
 def test_the_overview_lists_codes_that_a_single_source_knows(spark):
-    traded = bars(spark, bar("aa.jk", "2024-01-02", 5), bar("AA", "2024-01-03", 0), bar(".JK", "2024-01-02", 1))
+    traded = bars(
+        spark, bar("aa.jk", "2024-01-02", 5), bar("AA", "2024-01-03", 0), bar(".JK", "2024-01-02", 1)
+    )
     filed = enrich(documents(spark, document(1, code="bb", pretax=1), document(2, code="", pretax=1)))
     covered = articles(spark, article(1, "Cc: x"), article(2, "no code"))
     assert rows_of(overview.overview(traded, filed, covered)) == [

@@ -83,7 +83,8 @@ def test_the_sample_resembles_all_points(run, enriched):
         assert len(drawn) == len(set(drawn.filing_id) & set(everyone.filing_id)) == min(len(everyone), 200)
         assert drawn.weight.sum() == pytest.approx(len(everyone))
         for name in ("filing_id", *charts.PAIR_PLOT_RATIOS):
-            gaps = [(drawn[name] <= value).mean() - (everyone[name] <= value).mean() for value in everyone[name]]
+            some, every = drawn[name], everyone[name]
+            gaps = [(some <= value).mean() - (every <= value).mean() for value in every]
             assert np.abs(gaps).max() <= 0.2
 
 

@@ -95,7 +95,8 @@ def test_the_schema_report_covers_objects_that_are_no_filings(mixed):
 
 def test_the_transform_job_appends_from_json_lines_and_from_columns(spark, tmp_path):
     (tmp_path / "export.jsonl").write_text('{"EntityCode": "A", "Cash": 1}\n{"EntityCode": "B"}\n')
-    columns = literal_table(spark, [("x", "C", 2), ("y", "D", None)], "_id string, EntityCode string, Cash int")
+    schema = "_id string, EntityCode string, Cash int"
+    columns = literal_table(spark, [("x", "C", 2), ("y", "D", None)], schema)
     for source in (Location(str(tmp_path / "export.jsonl"), "text"), columns, columns):
         jobs.run_transform(spark, source, str(tmp_path / "target"))
 
@@ -127,8 +128,9 @@ def test_restatements_replace_and_keyless_filings_are_set_aside(spark, tmp_path)
 
 def test_the_year_before_means_the_same_month_and_day(spark):
     profits = {"2022-02-28": 1, "2023-02-28": 2, "2024-02-29": 3, "2025-02-28": -4, "2027-02-28": 0}
-    rows = [document(n, code="A", period=day, pretax=profit) for n, (day, profit) in enumerate(profits.items())]
-    trend = rows_of(entities.profit_trend(enrich(documents(spark, *rows))), "period_end", "prior_pretax", "streak")
+    rows = [document(n, code="A", period=day, pretax=profits[day]) for n, day in enumerate(profits)]
+    filings = enrich(documents(spark, *rows))
+    trend = rows_of(entities.profit_trend(filings), "period_end", "prior_pretax", "streak")
     assert trend[1] == (date(2023, 2, 28), 1, 2)
     assert [row[1:] for row in trend[2:]] == [(None, 3), (None, 1), (None, 2)]
 

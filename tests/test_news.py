@@ -202,7 +202,8 @@ def test_differently_worded_clauses_meet_in_one_theme(spark):
         "Karena itu, tidak ada isi.",
         None,
     ]
-    found = themes.recurring_themes(stock_feed(spark, *[article(n, body=body) for n, body in enumerate(bodies)]))
+    rows = [article(n, body=body) for n, body in enumerate(bodies)]
+    found = themes.recurring_themes(stock_feed(spark, *rows))
     assert rows_of(found, "kind", "theme", "articles", "share") == [
         ("cause", "musim hujan", 3, 0.75),
         ("cause", "selisih kurs", 1, 0.25),

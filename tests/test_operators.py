@@ -25,14 +25,13 @@ def column(spark, values):
     return literal_table(spark, [("g", value) for value in values], "g string, value double")
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_salted_join_equals_a_plain_one(spark, monkeypatch, how):
     monkeypatch.setattr(joins, "SLICE_ROWS", 5)
     left = spark.range(200).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 40 END AS key")
     right = spark.range(60).selectExpr("id % 30 AS key", "id AS other")
-    columns = ("id", "key", "other")
     salted = joins.salted_join(left, right, ["key"], ["id"], how)
-    assert rows_of(salted, *columns) == rows_of(left.join(right, "key", how), *columns)
+    assert rows_of(salted) == rows_of(left.join(right, "key", how))
 
 
 def test_a_salted_join_spreads_the_output_of_a_hot_key(spark):
@@ -45,8 +44,10 @@ def test_a_salted_join_spreads_the_output_of_a_hot_key(spark):
 
 def test_an_as_of_join_never_looks_ahead_or_mixes_rows(spark):
     first, second, third = (date(2024, 1, day) for day in (1, 2, 3))
-    left = literal_table(spark, [("a", first), ("a", second), ("a", third), ("b", third)], "k string, day date")
-    right = literal_table(spark, [("a", second, 1, 1), ("a", third, 2, None)], "k string, day date, x int, y int")
+    asked = [("a", first), ("a", second), ("a", third), ("b", third)]
+    updates = [("a", second, 1, 1), ("a", third, 2, None)]
+    left = literal_table(spark, asked, "k string, day date")
+    right = literal_table(spark, updates, "k string, day date, x int, y int")
     assert rows_of(joins.as_of_join(left, right, ["k"], "day")) == [
         ("a", first, None, None),
         ("a", second, 1, 1),

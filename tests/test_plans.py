@@ -64,7 +64,8 @@ def test_headline_queries_leave_the_bodies_unread(spark, data_dir):
 
 
 def test_a_lookup_reads_one_folder(spark, data_dir, tmp_path):
-    jobs.run_rollups(spark, inputs.bars(spark, data_dir), inputs.tickers(spark, data_dir), inputs.AS_OF, str(tmp_path))
+    bars, tickers = inputs.bars(spark, data_dir), inputs.tickers(spark, data_dir)
+    jobs.run_rollups(spark, bars, tickers, inputs.AS_OF, str(tmp_path))
     plan = plan_of(store.lookup(store.rollup_store(spark, str(tmp_path)), "abcde.jk", "Daily"))
     assert re.search(r"PartitionFilters: \[[^\]]*= daily\)[^\]]*bucket#\d+ = \d", plan)
     assert "EqualTo(ticker,ABCDE.JK)" in plan

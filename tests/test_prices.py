@@ -98,8 +98,8 @@ def test_good_and_bad_lines(spark):
     stamp = "2024-01-31 00:00:00+07:00"
     good = [f"{stamp},1,2.5,-3,4,-5", "2024-01-30 17:00:00+00:00,,,,,", "2024-01-29 21:30:00-19:30,1,1,1,1,0"]
     # Deliberately damaged lines, made up for the test.
-    fields = ["1,2,3,4", "1,2,3,4,5,6", "1e3,2,3,4,5", ".5,2,3,4,5", '"1",2,3,4,5', " 1,2,3,4,5", "NaN,2,3,4,5"]
-    fields += ["1,2,3,4,5.0", f"1,2,3,4,{2**63}", "1,2,3,4,5\n", "1,2,3,4,5\r"]
+    fields = ["1,2,3,4", "1,2,3,4,5,6", "1e3,2,3,4,5", ".5,2,3,4,5", '"1",2,3,4,5', " 1,2,3,4,5"]
+    fields += ["NaN,2,3,4,5", "1,2,3,4,5.0", f"1,2,3,4,{2**63}", "1,2,3,4,5\n", "1,2,3,4,5\r"]
     times = ["2024-02-30 00:00:00+07:00", "2024-01-31 24:00:00+07:00", "2024-01-31 00:00:00", "2024-01-31"]
     bad = ["", "<html>", downloads.HEADER.lower()]
     bad += [f"{stamp},{rest}" for rest in fields] + [f"{time},1,2,3,4,5" for time in times]
@@ -143,16 +143,29 @@ def test_a_refresh_takes_each_tickers_latest_usable_download(spark, history, tmp
     assert [row[-1] for row in rows_of(status)] == ["ok", "ok", "error", "empty", "ok"]
 
 
+def test_a_refresh_completes_a_first_write_that_was_cut_short(spark, tmp_path):
+    asked = requests(spark, (1, "A", "2025-01-01"))
+    lines = download_lines(spark, {1: [csv_bar("2024-01-04", 1)]})
+    jobs.run_refresh(spark, asked, lines, str(tmp_path))
+    for unwritten in (tmp_path / "interval=daily").rglob("*.parquet"):
+        unwritten.unlink()
+
+    jobs.run_refresh(spark, asked, lines, str(tmp_path))
+    assert store.rollup_store(spark, str(tmp_path)).read().count() == 3
+
+
 def test_a_correction_replaces_the_whole_bar(spark, tmp_path):
     first = bars(spark, *[bar("A", "2024-01-02", 1, 10, "2024-01-03")] * 2)
-    tied = bars(spark, bar("a", "2024-01-02", math.nan, 5, "2024-01-09"), bar("A", "2024-01-02", 9, None, "2024-01-09"))
+    tied = bars(spark, bar("a", "2024-01-02", math.nan, volume=5), bar("A", "2024-01-02", 9, volume=None))
     for batch in (first, tied, tied):
         current = jobs.run_bar_upsert(spark, batch, str(tmp_path))
     assert rows_of(current, "ticker", "close_price", "volume", "versions") == [("A", None, 5, 4)]
 
 
 def test_a_batch_of_late_bars_counts_once(spark, history, tmp_path):
-    late = bars(spark, bar("AAAA.JK", "2023-01-05", 95), bar("BBBB.JK", "2020-06-01", 7), bar("C", "2024-01-05", 1))
+    late = bars(
+        spark, bar("AAAA.JK", "2023-01-05", 95), bar("BBBB.JK", "2020-06-01", 7), bar("C", "2024-01-05", 1)
+    )
     for batch_no, batch in [(0, history), (1, late), (0, history), (1, late)]:
         rollups = jobs.run_late_merge(spark, batch, batch_no, str(tmp_path))
     yearly = rollups.where("`interval` = 'yearly'")

@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from bursalens.sources import locations, workspace
+from bursalens.sources.filesystem import HadoopPath
 from bursalens.sources.keyed_table import KeyedTable, Layout
 from bursalens.sources.literals import literal_table
 from tests.samples import rows_of
@@ -103,6 +104,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_scope_removes_only_its_own_results(spark):
+    outer = workspace.materialize(spark.range(3))
+    with workspace.scope():
+        inner = HadoopPath(spark, workspace.materialize(outer).inputFiles()[0])
+        assert inner.exists()
+    assert not inner.exists() and outer.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
