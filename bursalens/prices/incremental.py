@@ -1,6 +1,6 @@
 """Tables that absorb landed bars batch by batch, instead of being rebuilt from all of them.
 
-They are partitioned by year, so a batch only rewrites the years that its bars belong to.
+They are partitioned by time, so a batch only rewrites the months that its bars belong to.
 """
 
 from __future__ import annotations
@@ -25,19 +25,20 @@ from bursalens.sources.workspace import materialize
 CURRENT_BARS = versioned_layout(
     schema=(
         "ticker string, bar_time timestamp, open_price double, high_price double, low_price double, "
-        "close_price double, volume bigint, fetched_at timestamp, year int"
+        "close_price double, volume bigint, fetched_at timestamp, month date"
     ),
     key=("ticker", "bar_time"),
-    partition_by=("year",),
+    partition_by=("month",),
 )
 
+# A `span` is a month of daily periods, or a year of the far fewer longer ones.
 RUNNING_ROLLUPS = Layout(
     schema=(
         f"ticker string, interval string, period date, {MEANS_SCHEMA}, {TOTALS_SCHEMA}, "
-        "first_batch bigint, last_batch bigint, year int"
+        "first_batch bigint, last_batch bigint, span date"
     ),
     key=PERIOD_KEY,
-    partition_by=("interval", "year"),
+    partition_by=("interval", "span"),
 )
 
 # The values settle ties, so that the winner never depends on the order of the rows.
@@ -47,12 +48,12 @@ _CORRECTION_ORDER = ("fetched_at", "volume", "close_price", "open_price", "high_
 def upsert_bars(table: KeyedTable, bars: DataFrame) -> None:
     """Merge bars into a `CURRENT_BARS` table, where a correction replaces what it corrects."""
     columns = ("ticker", "bar_time", *PRICES, "volume", "fetched_at")
-    rows = normalize(bars).select(*columns, F.year("bar_day").alias("year"))
+    rows = normalize(bars).select(*columns, F.trunc("bar_day", "month").alias("month"))
     upsert_latest(table, rows, _CORRECTION_ORDER)
 
 
 def current_bars(table: KeyedTable) -> DataFrame:
-    return current_rows(table).drop("year")
+    return current_rows(table).drop("month")
 
 
 def add_bars(table: KeyedTable, bars: DataFrame, batch_no: int, tickers: Tickers | None = None) -> None:
@@ -62,9 +63,9 @@ def add_bars(table: KeyedTable, bars: DataFrame, batch_no: int, tickers: Tickers
     ignores any up to that number, so a batch that is run again after a stop counts once.
     """
     batch = F.lit(batch_no).cast("bigint")
-    totals = period_totals(bars, tickers).withColumns(
-        {"first_batch": batch, "last_batch": batch, "year": F.year("period")}
-    )
+    span = F.expr("if(`interval` = 'daily', trunc(period, 'month'), trunc(period, 'year'))")
+    tracking = {"first_batch": batch, "last_batch": batch, "span": span}
+    totals = period_totals(bars, tickers).withColumns(tracking)
     table.merge(materialize(totals) if table.has_rows() else totals, _absorb)
 
 
@@ -80,7 +81,7 @@ def _absorb(stored: DataFrame, incoming: DataFrame) -> DataFrame:
             *map(F.expr, sums),
             F.coalesce("old.first_batch", "new.first_batch").alias("first_batch"),
             "new.last_batch",
-            "new.year",
+            "new.span",
         )
     )
 
