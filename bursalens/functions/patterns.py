@@ -38,7 +38,8 @@ def until_wrapping(piece: str, head: str) -> str:
 
     Besides the first occurrence, the one whose head ends the line has a chance of its own.
     """
-    return f"(?:{until(piece)}|{until(head + _LINE_END)})"
+    head_ends_line = rf"(?=(?>.*[^{SPACE}])(?<={head}))"
+    return f"(?:{until(piece)}|{head_ends_line}{until(head + _LINE_END)})"
 
 
 def through_character(characters: str) -> str:

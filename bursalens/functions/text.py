@@ -44,6 +44,11 @@ def fold(text: Column) -> Column:
     return F.lower(F.when(text.contains("İ"), F.translate(text, "İ", "I")).otherwise(text))
 
 
+def has_any_word(folded: str, candidates: Sequence[str]) -> Column:
+    """Whether the column `folded`, which holds `fold(text)`, contains one of some plain words."""
+    return F.expr(" OR ".join(f"contains({folded}, '{word.lower()}')" for word in candidates))
+
+
 def from_first_word(text: str, folded: str, candidates: Sequence[str]) -> Column:
     """The column `text` from the earliest of some plain words on, in any case; null without one.
 

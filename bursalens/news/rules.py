@@ -23,10 +23,14 @@ from bursalens.news import cues
 
 
 class Rule(NamedTuple):
-    """A pattern, and the words with one of which every match starts, if there are such."""
+    """A pattern, with words that let a quick search rule out most of a text beforehand.
+
+    Every match starts with one of the `openings`, and holds one of the `landmarks`, if any are given.
+    """
 
     pattern: str
     openings: Sequence[str] = ()
+    landmarks: Sequence[str] = ()
 
 
 _TO_DOT = through_character(".")
@@ -60,7 +64,7 @@ def _spaced_clause(opening: Sequence[str], next_words: Sequence[str], rest: str)
     """Like `_clause`, for a cue that is followed by white space and one of `next_words`, if any."""
     cue = one_of(opening)
     phrase = f"{cue}{SPACES}{one_of(next_words)}"
-    return Rule(f"{EACH_LINE}{until_wrapping(phrase, cue)}({phrase}{rest})", opening)
+    return Rule(f"{EACH_LINE}{until_wrapping(phrase, cue)}({phrase}{rest})", opening, next_words)
 
 
 STOCK_CODE = r"\A([A-Za-z]{2,5}):"
@@ -80,7 +84,7 @@ BODY_COMPANY = Rule(
 
 SPEAKER = (
     Rule(f"{one_of(cues.SAYING)}{SPACES}{_PERSON}", cues.SAYING),
-    Rule(f"{_PERSON}{one_of(cues.ROLE_LINKS)}?{SPACES}{one_of(cues.ROLES)}"),
+    Rule(f"{_PERSON}{one_of(cues.ROLE_LINKS)}?{SPACES}{one_of(cues.ROLES)}", landmarks=cues.ROLES),
 )
 STATEMENT = (
     _clause(cues.RECORDING, _later(cues.PROFIT), _TO_AMOUNT, _AMOUNT_TO_DOT),
@@ -91,8 +95,10 @@ PERIOD = (
     _spaced_clause(cues.DURING, cues.PERIODS, _later([_YEAR, "Q[1-4]"])),
     _clause(cues.MONTHS, through(_YEAR)),
 )
+# Java only looks behind by whole code points if the pattern itself holds one beyond 16 bits.
+_WORD_CHARACTER = "[\\p{L}\\p{N}_\N{MATHEMATICAL BOLD CAPITAL A}]"
 PLACE = (
-    Rule(rf"di(?<![\p{{L}}\p{{N}}_]di){SPACES}{_PLACE}"),
+    Rule(f"di(?<!{_WORD_CHARACTER}di){SPACES}{_PLACE}"),
     Rule(f"{one_of(cues.PREMISES)}{SPACES}pada{SPACES}{_PLACE}", cues.PREMISES),
 )
 CAUSE = (

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bursalens.functions.json_objects import parse_object, text_fields
-from bursalens.functions.text import capture, fold, from_first_word, or_empty, strip, title_case
+from bursalens.functions.text import capture, fold, from_first_word, has_any_word, or_empty, strip, title_case
 from bursalens.news import cues, rules
 from bursalens.news.articles import BODY, DATE, TEXT_FIELDS, TITLE, stock_code
 from bursalens.news.rules import Rule
@@ -38,6 +38,8 @@ def searchable(articles: DataFrame) -> DataFrame:
 def match(rule: Rule) -> Column:
     """The rule's leftmost result in the body, else null."""
     text = from_first_word(BODY, _FOLDED_BODY, rule.openings) if rule.openings else F.col(BODY)
+    if rule.landmarks:
+        text = F.when(has_any_word(_FOLDED_BODY, rule.landmarks), text)
     return capture(text, rule.pattern)
 
 

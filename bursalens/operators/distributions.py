@@ -1,8 +1,7 @@
 """The numbers behind histograms, density curves and box plots.
 
 Each needs statistics of the values before it can place them, so the narrow values are stored once
-and their source is not parsed again. `groups` are the categories of one chart. Their statistics are
-broadcast, and more than `MAX_CATEGORIES` of them is an error.
+and their source is not parsed again.
 """
 
 from __future__ import annotations
@@ -19,16 +18,20 @@ from bursalens.operators.statistics import summary_of
 from bursalens.sources.literals import literal_table
 from bursalens.sources.workspace import materialize
 
-MAX_CATEGORIES = 1_000
+MAX_BROADCAST_CATEGORIES = 1_000
 
 _NEGLIGIBLE_DENSITY = 1e-200
 
 
 def _per_category(statistics: DataFrame) -> DataFrame:
-    """Compute a chart's statistics once, check that they are few, and mark them for broadcast."""
-    rows = statistics.limit(MAX_CATEGORIES + 1).collect()
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"A chart cannot have more than {MAX_CATEGORIES} categories.")
+    """Compute the statistics of a chart's categories, to be joined back to the values.
+
+    There are usually a handful, far too few keys to shuffle by, so they are broadcast. Any more
+    than `MAX_BROADCAST_CATEGORIES` are stored for an ordinary join.
+    """
+    rows = statistics.limit(MAX_BROADCAST_CATEGORIES + 1).collect()
+    if len(rows) > MAX_BROADCAST_CATEGORIES:
+        return materialize(statistics)
     return F.broadcast(literal_table(statistics.sparkSession, rows, statistics.schema.toDDL()))
 
 

@@ -53,16 +53,34 @@ def history_gaps(bars: DataFrame) -> DataFrame:
     """Each run of market days that a ticker lacks between two of its own days."""
     # One row per date: a century of daily trading is under 40,000 rows.
     calendar = F.broadcast(market_calendar(bars))
-    present = normalize(bars).select("ticker", "bar_day").distinct().repartition("ticker")
+    present = normalize(bars).join(calendar, "bar_day")
 
     in_order = Window.partitionBy("ticker").orderBy("day_no")
-    steps = present.join(calendar, "bar_day").select(
+    edges = _run_edges(present).join(calendar, "day_no")
+    steps = edges.select(
         "ticker",
         F.lag("day_after").over(in_order).alias("first_missing"),
         F.col("day_before").alias("last_missing"),
-        (F.col("day_no") - F.lag("day_no").over(in_order) - 1).cast("bigint").alias("missing_days"),
+        (F.col("day_no") - F.lag("day_no").over(in_order) - 1).alias("missing_days"),
+        "starts_run",
+    )
+    return steps.where("starts_run AND missing_days > 0").drop("starts_run")
+
+
+def _run_edges(present: DataFrame) -> DataFrame:
+    """The first and last `day_no` of each ticker's unbroken runs, within blocks of 64 days.
+
+    A block is shuffled as one word with a bit per day, and only its edges go on to be sorted.
+    """
+    blocks = present.groupBy("ticker", F.expr("day_no div 64 AS block")).agg(
+        F.expr("bit_or(shiftleft(1L, day_no % 64)) AS days")
+    )
+    return (
+        blocks.selectExpr("*", "days & ~(days << 1) AS starts", "days & ~(days >>> 1) AS ends")
+        .selectExpr("*", "explode(sequence(0, 63)) AS bit")
+        .where("getbit(starts | ends, bit) = 1")
+        .selectExpr("ticker", "block * 64 + bit AS day_no", "getbit(starts, bit) = 1 AS starts_run")
     )
-    return steps.where("missing_days > 0")
 
 
 def active_tickers(bars: DataFrame, log_sketch_size: int = 14) -> DataFrame:

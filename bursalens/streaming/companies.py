@@ -72,9 +72,10 @@ def _log_batch(arrivals: DataFrame, batch_no: int, log: str) -> DataFrame:
     folder, spark = f"{log}/batch_no={batch_no}", arrivals.sparkSession
     locations.overwrite(entries, folder)
 
-    day = F.col("article_day")
-    span = locations.read(spark, folder, entries.schema).agg(F.min(day), F.max(day)).first()
-    return locations.read(spark, log, entries.schema).where(day.between(*span))
+    day_no = F.unix_date("article_day")
+    span = locations.read(spark, folder, entries.schema).agg(F.min(day_no), F.max(day_no)).first()
+    first, last = (F.date_from_unix_date(F.lit(end)) for end in span)
+    return locations.read(spark, log, entries.schema).where(F.col("article_day").between(first, last))
 
 
 def read_news_with_prices(spark: SparkSession, target: str) -> DataFrame:

@@ -110,7 +110,7 @@ def test_linear_rules_equal_their_plain_forms_on_jumbled_cues(spark):
         (cues.BY_MEANS_OF, cues.MEANS),
         (cues.ACTIONS, cues.TAKEN, cues.IMPROVEMENTS, cues.IMPROVED),
         (cues.SAYING, ["Ani"], ["Bé", "Budi"], cues.ROLE_LINKS, cues.ROLES),
-        (["di"], cues.PREMISES, ["pada"], ["Ani", "ANI"]),
+        (["di", "𝐛di"], cues.PREMISES, ["pada"], ["Ani", "ANI"]),
         (["PT"], ["Tbk", "("], ["Ani"]),
     ]
     glue = [" ", " ", " ", "", "  ", "\n", " \r\n\n", "\xa0", " ", ".", ",", " x ", "é", "İ", "_", "📈"]

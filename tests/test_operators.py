@@ -96,10 +96,10 @@ def test_box_plot(spark):
     assert rows_of(distributions.box_outliers(values, ["g"], "value")) == [("g", 100, "high", 67.375)]
 
 
-def test_too_many_categories_are_not_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(distributions, "MAX_CATEGORIES", 2)
-    with pytest.raises(ValueError, match="categories"):
-        distributions.box_statistics(spark.range(3).selectExpr("id", "1D AS value"), ["id"], "value")
+def test_categories_beyond_the_broadcast_limit_are_all_kept(spark, monkeypatch):
+    monkeypatch.setattr(distributions, "MAX_BROADCAST_CATEGORIES", 2)
+    boxes = distributions.box_statistics(spark.range(5).selectExpr("id", "id * 1D AS value"), ["id"], "value")
+    assert rows_of(boxes, "id", "median") == [(number, number) for number in range(5)]
 
 
 @pytest.mark.parametrize("bins_per_bandwidth, error", [(None, 1e-12), (64, 0.002)])

@@ -1,6 +1,6 @@
 import json
 import math
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -184,6 +184,15 @@ def test_gaps_count_market_days_only(spark):
     assert rows_of(gaps) == [("P", date(2024, 1, 4), date(2024, 1, 8), 2)]
 
 
+def test_gaps_across_blocks_of_days(spark):
+    days = [date(2024, 1, 1) + timedelta(number) for number in range(330)]
+    missing = [(1, 1), (3, 3), (63, 63), (128, 128), (190, 260), (320, 328)]
+    kept = [day for n, day in enumerate(days) if not any(first <= n <= last for first, last in missing)]
+    rows = [bar("M", str(day), 1) for day in days] + [bar("P", str(day), 1) for day in kept]
+    expected = [("P", days[first], days[last], last - first + 1) for first, last in missing]
+    assert rows_of(quality.history_gaps(bars(spark, *rows))) == expected
+
+
 def test_the_audit_takes_nan_as_missing_and_not_as_impossible(spark):
     checked = bars(
         spark,
