@@ -48,7 +48,7 @@ def principal_components(filings: DataFrame) -> DataFrame:
 
 
 def ratio_percentiles(
-    filings: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99), accuracy: int = 10_000
+    filings: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99), accuracy: int = 4_000
 ) -> DataFrame:
     """Approximate percentiles of each ratio's finite values, per profit label."""
     values = statistics.finite_values(filings, [LABEL], RATIOS, "ratio_name")

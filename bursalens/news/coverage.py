@@ -13,6 +13,7 @@ from bursalens.news import rules, summary
 from bursalens.news.articles import BODY, coded_and_dated, counts_by_feed, stock_code
 from bursalens.operators.graphs import page_rank
 from bursalens.operators.ranking import top_k
+from bursalens.operators.sketches import with_few_partials
 
 _BODY_RULES = {
     "news_who_speaker": rules.SPEAKER,
@@ -67,7 +68,8 @@ def frequent_codes(articles: DataFrame, share: float = 0.01) -> DataFrame:
     candidates, tracked = math.ceil(2 / share), math.ceil(40 / share)
     sketch = F.expr(f"approx_top_k(code, {candidates}, {tracked}) AS top")
     return (
-        articles.select("feed", stock_code().alias("code"))
+        with_few_partials(articles)
+        .select("feed", stock_code().alias("code"))
         .dropna(subset="code")
         .groupBy("feed")
         .agg(sketch, F.count("*").alias("coded_articles"))

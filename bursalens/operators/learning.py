@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bursalens.operators.sketches import with_few_partials
 from bursalens.sources.workspace import materialize
 
 _RANDOM_RESTARTS = 10
@@ -26,7 +27,8 @@ def classify(
     examples = training.select("features", (F.col(label) == positive).cast("double").alias("label"))
     positives, total = examples.selectExpr("count_if(label = 1)", "count(*)").first()
     if 0 < positives < total:
-        scored, chance = classifier.fit(examples).transform(unseen), vector_to_array("probability")[1]
+        model = classifier.fit(with_few_partials(examples))
+        scored, chance = model.transform(unseen), vector_to_array("probability")[1]
     else:
         scored, chance = unseen, F.lit((positives + 1) / (total + 2))
     predicted = F.when(F.col("probability") >= 0.5, positive).otherwise(negative)

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bursalens.operators.sketches import with_few_partials
 from bursalens.sources.workspace import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -84,7 +85,8 @@ def approximate_percentiles(
     """One `estimate` per group and `pct`, in a single pass, off by at most `n / accuracy` ranks."""
     estimates = F.percentile_approx(value, [percent / 100 for percent in percents], accuracy)
     return (
-        rows.groupBy(*groups)
+        with_few_partials(rows)
+        .groupBy(*groups)
         .agg(F.count(value).alias("n"), estimates.alias("estimate"))
         .withColumn("pct", F.lit(list(percents)))
         .select(*groups, "n", F.inline(F.arrays_zip("pct", "estimate")))

@@ -49,7 +49,7 @@ def upsert_bars(table: KeyedTable, bars: DataFrame) -> None:
     """Merge bars into a `CURRENT_BARS` table, where a correction replaces what it corrects."""
     columns = ("ticker", "bar_time", *PRICES, "volume", "fetched_at")
     rows = normalize(bars).select(*columns, F.trunc("bar_day", "month").alias("month"))
-    upsert_latest(table, rows, _CORRECTION_ORDER)
+    upsert_latest(table, materialize(rows) if table.has_rows() else rows, _CORRECTION_ORDER)
 
 
 def current_bars(table: KeyedTable) -> DataFrame:

@@ -57,7 +57,10 @@ def run_documents(
     buckets: int | None = None,
     saved_at: datetime | None = None,
 ) -> DataFrame:
-    """Like `run_rollups`, but store one document per series. Returns all stored documents."""
+    """Roll up the last years of the tickers' bars, and store one document per series.
+
+    A document replaces the one with its ticker and interval. Returns all stored documents.
+    """
     bars = trailing_years(locations.read(spark, source, schemas.PRICE_BARS), as_of, years)
     store = KeyedTable(spark, target, DOCUMENT_STORE, buckets)
     store.replace(to_documents(roll_up(bars, tickers), saved_at or datetime.now(timezone.utc)))
@@ -96,7 +99,11 @@ def run_ingest(spark: SparkSession, requests: Source, lines: Source, target: Pla
 def run_refresh(
     spark: SparkSession, requests: Source, lines: Source, target: str, tickers: Tickers | None = None
 ) -> DataFrame:
-    """Serve the refresh requests of one ticker, several or, by default, all. See `refresh`."""
+    """Replace tickers' stored series from their latest usable downloads.
+
+    Serves the requests of one ticker, several or, by default, all. Empty and failed downloads change
+    nothing. Returns the status of every request.
+    """
     asked = locations.read(spark, requests, schemas.REFRESH_REQUESTS)
     downloaded = locations.spread(locations.read(spark, lines, schemas.DOWNLOAD_LINES))
     if tickers is not None:

@@ -24,6 +24,7 @@ ROLLUP_STORE = Layout(
     key=("ticker", "interval"),
     partition_by=("interval",),
     bucket_by=("ticker",),
+    even_buckets=True,
     sort_by=("ticker", "period"),
 )
 

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from bursalens.operators.joins import null_safe_join
 from bursalens.sources import workspace
 from bursalens.sources.filesystem import FreshFolder, HadoopPath
+from bursalens.sources.literals import literal_table
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -37,6 +38,7 @@ class Layout:
         key: The unit of replacement. A key may have many rows, and may hold nulls.
         partition_by: Columns with few values, which follow from the key.
         bucket_by: Key columns whose hash divides each partition further.
+        even_buckets: Whether the rows per value of `bucket_by` are bounded, so that none is hot.
         split_by: Columns that keep the rows of a key in separate folders. A merge must not empty
             such a folder, since Spark only overwrites the folders for which it has rows.
         sort_by: The order within a file, which lets lookups skip most of its pages.
@@ -46,6 +48,7 @@ class Layout:
     key: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
     bucket_by: tuple[str, ...] = ()
+    even_buckets: bool = False
     split_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
 
@@ -127,10 +130,10 @@ class KeyedTable:
         return null_safe_join(self.partitions_of(rows), rows.select(*key).distinct(), key, how)
 
     def _scan(self) -> DataFrame:
-        schema = T.StructType([*self._schema, T.StructField("bucket", T.IntegerType())])
-        paths = [str(self._root)] if self.has_rows() else []
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        return rows if paths else rows.limit(0)
+        schema = f"{self.layout.schema}, bucket int"
+        if not self.has_rows():
+            return literal_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(str(self._root))
 
     def _bucket(self, *columns: Column | str) -> Column:
         return F.pmod(F.hash(*columns), self.buckets)
@@ -143,13 +146,19 @@ class KeyedTable:
         bucket_count = self._root / _BUCKET_COUNT / str(self.buckets)
         if self.layout.bucket_by and not bucket_count.exists():
             bucket_count.touch()
+        ordered = self._gathered(rows).sortWithinPartitions(*self._folders, *self.layout.sort_by)
+        writer = ordered.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(str(self._root), "overwrite", self._folders)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each folder's rows to few tasks, so that they make few and large files."""
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        if self.layout.even_buckets and tasks % self.buckets == 0:
+            # Buckets use the hash that Spark shuffles by, so each shuffle partition is in one of
+            # them. Spark skips this shuffle for rows that were just grouped by the same columns.
+            return self._with_bucket(rows.repartition(*self.layout.bucket_by))
         # Rebalancing packs small folders into one task and splits a large one over several.
-        slots = max(_MIN_WRITE_SLOTS, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        gathered = self._with_bucket(rows).hint("rebalance", slots, *self._folders)
-        writer = gathered.sortWithinPartitions(*self._folders, *self.layout.sort_by).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(
-            str(self._root), "overwrite", self._folders
-        )
+        return self._with_bucket(rows).hint("rebalance", max(tasks, _MIN_WRITE_SLOTS), *self._folders)
 
     def _staged_rows(self, *folders: HadoopPath) -> DataFrame:
         return self.spark.read.schema(self._schema).parquet(*map(str, folders))

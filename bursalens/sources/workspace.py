@@ -50,13 +50,13 @@ def scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, for several passes over them.
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once, for several passes over them, in their own session or in `reader`.
 
     As a Parquet table they can be read column by column, and the planner sees their true size when
     it decides whether to broadcast them.
     """
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     folder = new_folder(spark, "rows")
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

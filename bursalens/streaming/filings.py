@@ -11,8 +11,7 @@ from bursalens.filings.indicators import ENRICHED_COLUMNS, LABEL, enrich
 from bursalens.sources import locations, schemas
 from bursalens.sources.keyed_table import KeyedTable, Layout
 from bursalens.sources.locations import Place
-from bursalens.sources.workspace import materialize
-from bursalens.streaming.runner import for_each_batch, start
+from bursalens.streaming.runner import for_each_change, start
 
 LABELS = Layout(
     schema=f"entity_code string, period_end date, {LABEL} string, year int",
@@ -47,17 +46,16 @@ def start_profitability_tally(
     The periods that a batch touches are counted anew from the labels. Unlike adding and subtracting,
     that gives the same tally when a batch is run twice.
     """
+    labels = KeyedTable(spark, f"{target}/labels", LABELS)
+    tally = KeyedTable(spark, f"{target}/tally", TALLY)
 
-    def recount(changed: DataFrame, _: int) -> None:
-        changed = materialize(changed.withColumn("year", F.year("period_end")))
-        labels = KeyedTable(changed.sparkSession, f"{target}/labels", LABELS)
+    def recount(changed: DataFrame) -> None:
         labels.replace(changed)
         touched = labels.partitions_of(changed).groupBy("period_end", LABEL, "year")
-        tally = KeyedTable(changed.sparkSession, f"{target}/tally", TALLY)
         tally.replace(touched.agg(F.count("*").alias("companies")))
 
     current = current_filings(_arriving_filings(spark, source), [LABEL])
-    return for_each_batch(current, recount, target, every)
+    return for_each_change(current.withColumn("year", F.year("period_end")), recount, target, every)
 
 
 def read_tally(spark: SparkSession, target: str) -> DataFrame:

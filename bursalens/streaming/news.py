@@ -10,9 +10,9 @@ from bursalens.news.articles import both_feeds
 from bursalens.news.coverage import weekly_counts
 from bursalens.news.summary import summarize_payloads
 from bursalens.sources import locations, schemas
-from bursalens.sources.keyed_table import Layout
+from bursalens.sources.keyed_table import KeyedTable, Layout
 from bursalens.sources.locations import Place
-from bursalens.streaming.runner import for_each_batch, keep_current
+from bursalens.streaming.runner import for_each_batch, for_each_change
 
 CODE_WINDOWS = Layout(
     schema="code string, window_start date, articles bigint, year int",
@@ -43,7 +43,7 @@ def start_summaries(
 def start_code_windows(
     spark: SparkSession, stock: Place, market: Place, target: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each code's articles per sliding week in `CODE_WINDOWS`. The state is those counts."""
+    """Keep each code's articles per sliding week in a table. The state is those counts."""
     articles = both_feeds(*[locations.read_stream(spark, feed, schemas.ARTICLES) for feed in (stock, market)])
     counts = weekly_counts(articles).withColumn("year", F.year("window_start"))
-    return keep_current(counts, CODE_WINDOWS, target, every)
+    return for_each_change(counts, KeyedTable(spark, target, CODE_WINDOWS).replace, target, every)

@@ -16,7 +16,7 @@ from bursalens.prices.store import rollup_store
 from bursalens.sources import locations, schemas
 from bursalens.sources.keyed_table import KeyedTable, Layout
 from bursalens.sources.locations import Place
-from bursalens.streaming.runner import for_each_batch, keep_current
+from bursalens.streaming.runner import for_each_batch, for_each_change
 
 QUOTES = Layout(
     schema="ticker string, bar_time timestamp, close_price double, volume bigint, fetched_at timestamp",
@@ -28,7 +28,7 @@ QUOTES = Layout(
 def start_rollups(
     spark: SparkSession, source: Place, tickers: Tickers, target: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the tickers' `RUNNING_ROLLUPS` current as bars arrive.
+    """Keep the tickers' daily, monthly and yearly rollups current as bars arrive.
 
     Any period can still change, so a streaming aggregation would hold a second copy of the whole
     table as state. Each batch is added to the stored totals instead.
@@ -43,11 +43,12 @@ def start_rollups(
 def start_latest_quotes(
     spark: SparkSession, source: Place, target: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each ticker's most recent usable close in `QUOTES`. The state is one bar per ticker."""
+    """Keep each ticker's most recent usable close in a table. The state is one bar per ticker."""
     order = ("bar_time", "fetched_at", "volume", "close_price")
     bars = locations.read_stream(spark, source, schemas.PRICE_BARS)
     usable = normalize(bars.where(is_finite_positive(F.col("close_price")))).select("ticker", *order)
-    return keep_current(latest_per_key(usable, ["ticker"], order), QUOTES, target, every)
+    quotes = KeyedTable(spark, target, QUOTES)
+    return for_each_change(latest_per_key(usable, ["ticker"], order), quotes.replace, target, every)
 
 
 def start_refreshes(

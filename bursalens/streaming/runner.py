@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bursalens.sources import workspace
-from bursalens.sources.keyed_table import KeyedTable, Layout
 
 
 def start(writer: DataStreamWriter, target: str, every: str | None) -> StreamingQuery:
@@ -20,7 +19,7 @@ def start(writer: DataStreamWriter, target: str, every: str | None) -> Streaming
 def for_each_batch(
     rows: DataFrame, write: Callable[[DataFrame, int], None], target: str, every: str | None
 ) -> StreamingQuery:
-    """Hand `write` the new or changed rows of each batch. After a stop it may get a batch again."""
+    """Hand `write` each batch and its number. After a stop it may get the last batch again."""
 
     def write_and_tidy(batch: DataFrame, batch_no: int) -> None:
         with workspace.scope():
@@ -29,10 +28,16 @@ def for_each_batch(
     return start(rows.writeStream.outputMode("update").foreachBatch(write_and_tidy), target, every)
 
 
-def keep_current(rows: DataFrame, layout: Layout, target: str, every: str | None) -> StreamingQuery:
-    """Mirror a streaming aggregation in a keyed table, replacing the keys that each batch changes."""
+def for_each_change(
+    aggregation: DataFrame, write: Callable[[DataFrame], None], target: str, every: str | None
+) -> StreamingQuery:
+    """Hand `write` the rows of a streaming aggregation that each batch changes.
+
+    A stateful stream runs without adaptive execution, and updates its state whenever a batch is
+    read. So the changes are stored once and handed over in the session that started the stream.
+    """
 
-    def replace(changed: DataFrame, _: int) -> None:
-        KeyedTable(changed.sparkSession, target, layout).replace(changed)
+    def hand_over(changed: DataFrame, _: int) -> None:
+        write(workspace.materialize(changed, aggregation.sparkSession))
 
-    return for_each_batch(rows, replace, target, every)
+    return for_each_batch(aggregation, hand_over, target, every)

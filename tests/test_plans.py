@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from bursalens.operators.joins import null_safe_join
 from bursalens.plans import companies, filings, inputs, news, prices
 from bursalens.prices import jobs, store
+from bursalens.prices.rollups import roll_up
 
 
 def plan_of(result):
@@ -63,6 +65,28 @@ def test_headline_queries_leave_the_bodies_unread(spark, data_dir):
     assert "konten" not in plan_of(companies.company_overview(spark, data_dir))
 
 
+def test_storing_rollups_needs_no_shuffle_of_its_own(spark, data_dir, tmp_path):
+    rollups = roll_up(inputs.bars(spark, data_dir), inputs.tickers(spark, data_dir))
+    gathered = store.rollup_store(spark, str(tmp_path))._gathered(rollups)
+    assert plan_of(gathered).count("Exchange hashpartitioning") == 2
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+def test_adaptive_execution_splits_the_hot_key_of_a_merge(spark, configure, how):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.shuffle.partitions": 32,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        }
+    )
+    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "sha2(string(id), 256) AS payload")
+    joined = null_safe_join(rows, rows.groupBy("key").count(), ["key"], how)
+    joined.collect()
+    assert "skew=true" in plan_of(joined)
+
+
 def test_a_lookup_reads_one_folder(spark, data_dir, tmp_path):
     bars, tickers = inputs.bars(spark, data_dir), inputs.tickers(spark, data_dir)
     jobs.run_rollups(spark, bars, tickers, inputs.AS_OF, str(tmp_path))
