@@ -1,4 +1,8 @@
-"""The batch jobs on filings. A failed write raises."""
+"""The batch jobs on filings. A failed write raises.
+
+A source may be a table with a `filing_json` column, JSON lines in the `text` format, or a table with a
+column per key. Whichever it is, the filings are read into the fields that `measures` declares.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +16,7 @@ from bursalens.filings import charts, reports
 from bursalens.filings.cleaning import DOCUMENT
 from bursalens.filings.current import CURRENT_FILINGS, stored_filings, upsert_filings
 from bursalens.filings.indicators import ENRICHED_COLUMNS, EPSILON, enrich
-from bursalens.sources import locations, schemas
+from bursalens.sources import locations
 from bursalens.sources.keyed_table import KeyedTable
 from bursalens.sources.locations import Place, Source
 from bursalens.sources.workspace import materialize
@@ -38,17 +42,16 @@ _CONCURRENT_REPORTS = 4
 def run_transform(spark: SparkSession, source: Source, target: Place, epsilon: float = EPSILON) -> None:
     """Clean and enrich the filings of `source`, and append them to `target`.
 
-    The source may be a table with a `filing_json` column, JSON lines in the `text` format, or a
-    table with a column per key. A second run appends the rows again; `run_upsert` does not.
+    A second run appends the rows again; the upsert job is the one that replaces them.
     """
-    documents = locations.read(spark, source)
-    if documents.columns == ["value"]:
-        documents = documents.toDF(DOCUMENT)
-    locations.append(enrich(locations.spread(documents), epsilon).select(*ENRICHED_COLUMNS), target)
+    locations.append(enrich(_documents(spark, source), epsilon).select(*ENRICHED_COLUMNS), target)
 
 
 def run_upsert(spark: SparkSession, source: Source, target: str, rejects: str) -> DataFrame:
-    """Merge the filings of `source` into the current filings at `target`, and return those."""
+    """Merge the filings of `source` into the current filings at `target`, and return those.
+
+    The source needs `filing_id` and `ingested_at`, which tell a restatement from what it restates.
+    """
     table = KeyedTable(spark, target, CURRENT_FILINGS)
     upsert_filings(table, enrich(_documents(spark, source)), rejects)
     return stored_filings(table)
@@ -60,7 +63,10 @@ def run_analysis(spark: SparkSession, source: Source, target: str) -> dict[str,
     The documents are parsed once, so all reports describe the same filings even while more arrive.
     Returns the written tables by name.
     """
-    filings = materialize(enrich(_documents(spark, source)).select("filing_id", *ENRICHED_COLUMNS))
+    enriched = enrich(_documents(spark, source))
+    if "filing_id" not in enriched.columns:
+        enriched = enriched.withColumn("filing_id", F.monotonically_increasing_id())
+    filings = materialize(enriched.select("filing_id", *ENRICHED_COLUMNS))
 
     def publish(name: str) -> DataFrame:
         report = REPORTS[name](filings)
@@ -73,4 +79,5 @@ def run_analysis(spark: SparkSession, source: Source, target: str) -> dict[str,
 
 
 def _documents(spark: SparkSession, source: Source) -> DataFrame:
-    return locations.spread(locations.read(spark, source, schemas.FILING_DOCUMENTS))
+    documents = locations.spread(locations.read(spark, source))
+    return documents.toDF(DOCUMENT) if documents.columns == ["value"] else documents

@@ -55,9 +55,9 @@ def _normalized(requests: DataFrame) -> DataFrame:
 
 def answer_lookups(store: KeyedTable, requests: DataFrame) -> DataFrame:
     """The whole series for each request of `lookup_id`, `ticker` and `interval_name`."""
-    asked = _normalized(requests)
+    asked = _normalized(requests).where(F.col("interval").isin(*INTERVALS))
     key = list(ROLLUP_STORE.key)
-    series = store.read().join(asked.select(key).distinct(), key, "left_semi")
+    series = store.partitions_of(asked).join(asked.select(key).distinct(), key, "left_semi")
     answers = salted_join(asked, series, key, ["lookup_id"], fan_out=_SERIES_ROWS)
     return answers.select("lookup_id", *ROLLUP_COLUMNS)
 

@@ -50,32 +50,31 @@ def start_news_with_prices(
 def _price_articles(arrivals: DataFrame, batch_no: int, target: str) -> None:
     """Log the batch, then work out anew every article of a ticker and day that it touches."""
     spark, key = arrivals.sparkSession, list(TICKER_DAY)
-    log = _log_batch(arrivals, batch_no, f"{target}/log")
+    batch = _log_batch(arrivals, f"{target}/log/batch_no={batch_no}")
+    log = _within_days_of(batch, locations.read(spark, f"{target}/log", batch.schema))
+
     stories = log.where("article_id IS NOT NULL").select("article_id", *key)
-    days = (
-        log.groupBy(key)
-        .agg(*sums_of_totals(_MEANS), F.max("batch_no").alias("last_batch"))
-        .where((F.col("last_batch") == batch_no) & (F.col("bars") > 0))
-        .join(materialize(stories.select(key).distinct()), key, "left_semi")
-    )
-    priced = salted_join(stories, with_means(days, _MEANS), key, ["article_id"])
-    table = KeyedTable(spark, f"{target}/articles", PRICED_ARTICLES)
-    table.replace(priced.withColumn("year", F.year("article_day")))
+    touched = materialize(stories.select(key).distinct().join(batch.select(key).distinct(), key, "left_semi"))
+    trades = log.where("article_id IS NULL").join(touched, key, "left_semi")
+    days = with_means(trades.groupBy(key).agg(*sums_of_totals(_MEANS)), _MEANS)
 
+    priced = salted_join(stories, days, key, ["article_id"]).withColumn("year", F.year("article_day"))
+    KeyedTable(spark, f"{target}/articles", PRICED_ARTICLES).replace(priced)
 
-def _log_batch(arrivals: DataFrame, batch_no: int, log: str) -> DataFrame:
-    """Write a batch's articles and daily totals; return all entries within the days it spans."""
+
+def _log_batch(arrivals: DataFrame, folder: str) -> DataFrame:
+    """Write a batch to a folder of its own, which a second run of it overwrites."""
     # Bars have no article id, so they collapse to one row per day while the articles stay apart.
     entries = arrivals.groupBy(*TICKER_DAY, "article_id").agg(*totals_of_bars(_MEANS))
-    entries = entries.withColumn("bars", F.when(F.isnull("article_id"), F.col("bars")))
-    # A batch that is run again overwrites its own folder, and so counts once.
-    folder, spark = f"{log}/batch_no={batch_no}", arrivals.sparkSession
     locations.overwrite(entries, folder)
+    return locations.read(arrivals.sparkSession, folder, entries.schema)
+
 
+def _within_days_of(batch: DataFrame, log: DataFrame) -> DataFrame:
+    """The log from the batch's first to its last day, so that the scan skips most older files."""
     day_no = F.unix_date("article_day")
-    span = locations.read(spark, folder, entries.schema).agg(F.min(day_no), F.max(day_no)).first()
-    first, last = (F.date_from_unix_date(F.lit(end)) for end in span)
-    return locations.read(spark, log, entries.schema).where(F.col("article_day").between(first, last))
+    span = batch.agg(F.min(day_no), F.max(day_no)).first()
+    return log.where(F.col("article_day").between(*[F.date_from_unix_date(F.lit(end)) for end in span]))
 
 
 def read_news_with_prices(spark: SparkSession, target: str) -> DataFrame:

@@ -106,7 +106,8 @@ def test_the_transform_job_appends_from_json_lines_and_from_columns(spark, tmp_p
 
 
 def test_a_rerun_of_the_analysis_replaces_its_reports(spark, mixed, tmp_path):
-    assert jobs.run_analysis(spark, mixed, str(tmp_path))["filing_ratio_report"].count() == 2
+    without_ids = mixed.select("filing_json")
+    assert jobs.run_analysis(spark, without_ids, str(tmp_path))["filing_ratio_report"].count() == 2
     written = jobs.run_analysis(spark, documents(spark), str(tmp_path))
     fixed = {"describe_filings": 26, "describe_ratios": 7, "ratio_correlation_matrix": 25}
     assert {name: table.count() for name, table in written.items()} == dict.fromkeys(jobs.REPORTS, 0) | fixed
