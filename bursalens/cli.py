@@ -84,7 +84,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         either.add_argument("--tickers", nargs="+", metavar="TICKER")
         either.add_argument("--ticker-list", type=_place, help="a table with a ticker column")
     elif parameter.name == "name":
-        command.add_argument("name", choices=sorted(named_queries()))
+        queries = named_queries()
+        command.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
+        command.epilog = "\n".join(f"{name}: {inspect.getdoc(query)}" for name, query in queries.items())
     else:
         flag = f"--{parameter.name.replace('_', '-')}"
         command.add_argument(flag, type=_OPTION_TYPES[kind], required=required, default=argparse.SUPPRESS)
@@ -96,6 +98,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, function in COMMANDS.items():
         about = inspect.getdoc(function)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command.formatter_class = argparse.RawDescriptionHelpFormatter
         signature = inspect.signature(function)
         for parameter in list(signature.parameters.values())[1:]:
             _add_option(command, parameter)

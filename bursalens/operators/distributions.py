@@ -21,6 +21,8 @@ from bursalens.sources.workspace import materialize
 MAX_BROADCAST_CATEGORIES = 1_000
 
 _NEGLIGIBLE_DENSITY = 1e-200
+# This many bandwidths away, a Gaussian kernel is exactly 0 as a double.
+_KERNEL_REACH = 39
 
 
 def _per_category(statistics: DataFrame) -> DataFrame:
@@ -71,8 +73,8 @@ def density_curves(
     A curve has Scott's bandwidth, reaches three bandwidths beyond its values, and is scaled by its
     share of the panel's values. Values that are all equal give no curve.
 
-    The exact curve costs one kernel per value and point. With `bins_per_bandwidth`, values that
-    close together are first merged into their mean, so the cost no longer grows with the points.
+    The exact curve costs one kernel per value and point within its reach. With `bins_per_bandwidth`,
+    values that close together are first merged into their mean, which leaves few kernels to add up.
     """
     curve = [panel, hue]
     values = materialize(values.select(*curve, "value"))
@@ -86,22 +88,27 @@ def density_curves(
         )
         masses = merged.join(shapes, "curve_no")
 
-    x = F.expr("start + point_no * step")
-    z = (x - F.col("value")) / F.col("bandwidth")
-    sums = (
-        masses.withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-        .groupBy("curve_no", "point_no")
-        .agg(F.sum(F.col("mass") * F.exp(-0.5 * z * z)).alias("kernels"))
-    )
-    density = F.expr("kernels / (bandwidth * panel_values)") / math.sqrt(2 * math.pi)
-    return sums.join(shapes, "curve_no").select(
+    grid = shapes.selectExpr("*", f"explode(sequence(0, {points - 1})) AS point_no")
+    density = F.expr("coalesce(kernels, 0) / (bandwidth * panel_values)") / math.sqrt(2 * math.pi)
+    return grid.join(_kernel_sums(masses, points), ["curve_no", "point_no"], "left").select(
         *curve,
         "point_no",
-        x.alias("x"),
+        F.expr("start + point_no * step AS x"),
         F.when(density < _NEGLIGIBLE_DENSITY, 0.0).otherwise(density).alias("density"),
     )
 
 
+def _kernel_sums(masses: DataFrame, points: int) -> DataFrame:
+    first = f"greatest(floor((value - {_KERNEL_REACH} * bandwidth - start) / step), 0)"
+    last = f"least(ceil((value + {_KERNEL_REACH} * bandwidth - start) / step), {points - 1})"
+    return (
+        masses.selectExpr("*", f"explode(sequence(int({first}), int({last}))) AS point_no")
+        .withColumn("z", F.expr("(start + point_no * step - value) / bandwidth"))
+        .groupBy("curve_no", "point_no")
+        .agg(F.expr("sum(mass * exp(-0.5D * z * z)) AS kernels"))
+    )
+
+
 def _curve_shapes(values: DataFrame, panel: str, hue: str, points: int) -> DataFrame:
     return (
         values.groupBy(panel, hue)
