@@ -43,11 +43,11 @@ def normalize(bars: DataFrame) -> DataFrame:
 
 
 def ticker_table(spark: SparkSession, tickers: Tickers) -> DataFrame:
-    """One ticker, several, or a table with a `ticker` column, as a table of upper-cased tickers."""
+    """One ticker, several, or a table with a `ticker` column, as distinct upper-cased tickers."""
     if not isinstance(tickers, DataFrame):
         names = [tickers] if isinstance(tickers, str) else tickers
         tickers = literal_table(spark, [(name,) for name in names], "ticker string")
-    return tickers.select(F.upper("ticker").alias("ticker"))
+    return tickers.select(F.upper("ticker").alias("ticker")).distinct()
 
 
 def trailing_years(bars: DataFrame, as_of: date, years: int = HISTORY_YEARS) -> DataFrame:

@@ -33,7 +33,7 @@ def audit(bars: DataFrame) -> DataFrame:
 def ticker_status(bars: DataFrame, tickers: Tickers) -> DataFrame:
     """Each of the tickers with its number of `bars`, and the `status` ok or empty."""
     counts = bars.groupBy(F.upper("ticker").alias("ticker")).agg(F.count("*").alias("bars"))
-    requested = ticker_table(bars.sparkSession, tickers).distinct()
+    requested = ticker_table(bars.sparkSession, tickers)
     report = requested.join(counts, "ticker", "left").fillna(0, ["bars"])
     return report.withColumn("status", F.when(F.col("bars") > 0, "ok").otherwise("empty"))
 

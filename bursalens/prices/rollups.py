@@ -70,9 +70,7 @@ def totals_by_period(days: DataFrame, series: Sequence[str] = ("ticker",)) -> Da
     return periods.groupBy(*series, "interval", "period").agg(*sums_of_totals())
 
 
-def period_totals(
-    bars: DataFrame, tickers: Tickers | None = None, interval: str | None = None
-) -> DataFrame:
+def period_totals(bars: DataFrame, tickers: Tickers | None = None, interval: str | None = None) -> DataFrame:
     """Totals per ticker and period: of all tickers and intervals, unless some are named."""
     if interval is None:
         totals = totals_by_period(daily_totals(bars))
@@ -85,8 +83,6 @@ def period_totals(
     return totals.join(ticker_table(bars.sparkSession, tickers), "ticker", "left_semi")
 
 
-def roll_up(
-    bars: DataFrame, tickers: Tickers | None = None, interval: str | None = None
-) -> DataFrame:
+def roll_up(bars: DataFrame, tickers: Tickers | None = None, interval: str | None = None) -> DataFrame:
     """The five means and the number of `bars` per ticker and period. Nulls and NaN are skipped."""
     return with_means(period_totals(bars, tickers, interval)).select(*ROLLUP_COLUMNS, "bars")

@@ -136,7 +136,7 @@ def test_linear_rules_equal_their_plain_forms_on_jumbled_cues(spark):
 
 def test_long_lines_that_nearly_match_are_searched_to_their_end_quickly(spark):
     traps = ["mencatat laba 1 ", "penjualan 12 tahun ", "faktor adalah karena ", "di tahun mei ", "PT Maju "]
-    traps += ["dengan cara upaya yang dilakukan ", "kinerja baik ", " ", "\n", "7", "a", "Kota "]
+    traps += ["dengan cara upaya yang dilakukan ", "kinerja baik ", " ", "\n", "7", "a", "Kota ", "📈 x"]
     rows = [
         article(n, f"AB: x{trap * 20_000}y\nz", f"penjualan 1 di {trap * 20_000}!\nNaik lantaran cuaca.")
         for n, trap in enumerate(traps)

@@ -65,10 +65,18 @@ def test_headline_queries_leave_the_bodies_unread(spark, data_dir):
     assert "konten" not in plan_of(companies.company_overview(spark, data_dir))
 
 
-def test_storing_rollups_needs_no_shuffle_of_its_own(spark, data_dir, tmp_path):
-    rollups = roll_up(inputs.bars(spark, data_dir), inputs.tickers(spark, data_dir))
-    gathered = store.rollup_store(spark, str(tmp_path))._gathered(rollups)
-    assert plan_of(gathered).count("Exchange hashpartitioning") == 2
+@pytest.mark.parametrize("broadcast_bytes", [10_000_000, -1])
+def test_stored_rollups_shuffle_twice_and_their_ticker_list_once(
+    spark, data_dir, tmp_path, configure, broadcast_bytes
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+
+    def shuffles(tickers):
+        rollups = roll_up(inputs.bars(spark, data_dir), tickers)
+        return plan_of(store.rollup_store(spark, str(tmp_path))._gathered(rollups)).count("Exchange hash")
+
+    assert shuffles(None) == 2
+    assert shuffles(inputs.tickers(spark, data_dir)) == 3
 
 
 @pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
