@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from bursalens.filings.current import sector
 from bursalens.filings.measures import CASH_CHANGE, FINANCING, INVESTING, MEASURES, OPERATING
+from bursalens.operators.joins import salted_join
 from bursalens.sources.workspace import materialize
 
 # With these signs, the measures of a consistent filing add up to 0.
@@ -39,14 +40,11 @@ def estimate_missing(filings: DataFrame, min_peers: int = 10, rare_share: float
     by_sector = _donors(moments, ["sector"], min_peers, "sector_donors").join(
         _rare_measures(filings, min_peers, rare_share), ["sector", "target"], "full"
     )
+    # One row per measure.
+    by_measure = F.broadcast(_donors(market, [], min_peers, "market_donors"))
 
-    # Stored, the sectors' models are broadcast if small; if not, a hot sector's join is split.
-    gaps = (
-        _cells(filings)
-        .where("amount IS NULL")
-        .join(materialize(by_sector), ["sector", "target"], "left")
-        .join(F.broadcast(_donors(market, [], min_peers, "market_donors")), "target", "left")
-    )
+    gaps = _cells(filings).where("amount IS NULL")
+    gaps = salted_join(gaps, materialize(by_sector), ["sector", "target"], ["filing_id"], "left")
     choice = F.coalesce(
         _from_identity(),
         F.when(F.col("is_rare"), _estimate(F.lit(0.0), "not_applicable")),
@@ -54,8 +52,8 @@ def estimate_missing(filings: DataFrame, min_peers: int = 10, rare_share: float
         _from_donors("market_donors", "market_ratio"),
         _estimate(F.lit(None), "none"),
     )
-    chosen = gaps.select("filing_id", _name(F.col("target")).alias("measure"), choice.alias("choice"))
-    return chosen.select("filing_id", "measure", "choice.*")
+    chosen = gaps.join(by_measure, "target", "left").withColumn("choice", choice)
+    return chosen.select("filing_id", _name(F.col("target")).alias("measure"), "choice.*")
 
 
 def _cells(filings: DataFrame) -> DataFrame:

@@ -30,6 +30,8 @@ CURRENT_STORIES = versioned_layout(
 
 def run_summaries(spark: SparkSession, source: Source, target: Place) -> int:
     """Replace `target` with the articles of one feed, summarised. Returns how many there were."""
+    if source == target:
+        raise ValueError("The target is cleared before the source is read, so they must differ.")
     processed = Observation()
     articles = locations.spread(locations.read(spark, source))
     counted = summary.with_summary(articles).observe(processed, F.count("*").alias("articles"))

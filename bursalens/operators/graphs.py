@@ -62,10 +62,10 @@ def _moves(
     """The `chance` of every move from a `slice` of a `node` to a `target`, the hub included."""
     schema = "source string, slices bigint, target string, target_slices bigint, chance double"
     hub = (F.lit(_HUB), F.lit(hub_slices))
-    followed = (
-        links.join(nodes.withColumnRenamed("node", "source"), "source")
-        .join(nodes.selectExpr("node AS target", "slices AS target_slices"), "target")
-        .select("source", "slices", "target", "target_slices", damping / F.col("out_degree"))
+    leaving = salted_join(links, nodes.withColumnRenamed("node", "source"), ["source"], ["target"])
+    targets = nodes.selectExpr("node AS target", "slices AS target_slices")
+    followed = salted_join(leaving, targets, ["target"], ["source"]).select(
+        "source", "slices", "target", "target_slices", damping / F.col("out_degree")
     )
     jump = F.when(F.col("out_degree") > 0, 1 - damping).otherwise(1.0)
     stay = (_HUB, hub_slices, _HUB, hub_slices, _HUB_RETAINS)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from pyspark.sql import types as T
 
 from bursalens.sources.filesystem import HadoopPath
 
+_FILE_FORMATS = ("parquet", "orc", "json", "csv", "text")
+_NAMES_CHECKED = 50
+
 
 @dataclass(frozen=True)
 class Location:
@@ -66,7 +70,12 @@ def append_new(rows: DataFrame, target: str, key: str) -> None:
 
 
 def overwrite(rows: DataFrame, target: Place) -> None:
+    """Replace a table. Spark would clear any folder, so one that holds other things is refused."""
     location = _located(target)
+    if location.path and location.format in _FILE_FORMATS:
+        for child in islice(HadoopPath(rows.sparkSession, location.path).children(), _NAMES_CHECKED):
+            if not child.name.startswith(("part-", "_", ".")):
+                raise FileExistsError(f"{location.path} holds {child.name}, so it is no table to replace.")
     rows.write.save(location.path, location.format, "overwrite", **location.options)
 
 

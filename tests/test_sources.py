@@ -89,6 +89,14 @@ def test_append_new_skips_stored_keys(spark, tmp_path):
     assert rows_of(spark.read.parquet(target)) == [(number,) for number in range(5)]
 
 
+def test_overwrite_refuses_a_folder_that_is_no_table(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for target in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            locations.overwrite(spark.range(1), str(target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_only_a_scan_of_few_files_is_spread(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     spark.range(0, 100, 1, 1).write.parquet(str(tmp_path / "one"))
