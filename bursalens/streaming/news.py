@@ -32,8 +32,7 @@ def start_summaries(
 
     def summarize(messages: DataFrame, _: int) -> None:
         # Going by bytes alone, adaptive execution would leave the costly rules to a few tasks.
-        tasks = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        distinct = messages.distinct().repartition(tasks, "payload_id")
+        distinct = messages.distinct().repartition(spark.sparkContext.defaultParallelism, "payload_id")
         locations.append_new(summarize_payloads(distinct), target, "payload_id")
 
     arriving = locations.read_stream(spark, source, schemas.NEWS_PAYLOADS)
