@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bursalens.news import summary
@@ -32,11 +32,9 @@ def run_summaries(spark: SparkSession, source: Source, target: Place) -> int:
     """Replace `target` with the articles of one feed, summarised. Returns how many there were."""
     if source == target:
         raise ValueError("The target is cleared before the source is read, so they must differ.")
-    processed = Observation()
-    articles = locations.spread(locations.read(spark, source))
-    counted = summary.with_summary(articles).observe(processed, F.count("*").alias("articles"))
-    locations.overwrite(counted, target)
-    count = processed.get["articles"]
+    summarized = summary.with_summary(locations.spread(locations.read(spark, source)))
+    locations.overwrite(summarized, target)
+    count = locations.read(spark, target, summarized.schema).count()
     _log.info("Summarised %d articles", count)
     return count
 

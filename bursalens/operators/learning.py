@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -27,13 +28,22 @@ def classify(
     examples = training.select("features", (F.col(label) == positive).cast("double").alias("label"))
     positives, total = examples.selectExpr("count_if(label = 1)", "count(*)").first()
     if 0 < positives < total:
-        model = classifier.fit(with_few_partials(examples))
-        scored, chance = model.transform(unseen), vector_to_array("probability")[1]
+        scored = _with_probability(unseen, classifier.fit(with_few_partials(examples)))
     else:
-        scored, chance = unseen, F.lit((positives + 1) / (total + 2))
+        scored = unseen.withColumn("probability", F.lit((positives + 1) / (total + 2)))
     predicted = F.when(F.col("probability") >= 0.5, positive).otherwise(negative)
-    kept = [name for name in unseen.columns if name != "features"]
-    return scored.select(*kept, chance.alias("probability")).withColumn("predicted", predicted)
+    return scored.select(*unseen.columns, "probability", predicted.alias("predicted")).drop("features")
+
+
+def _with_probability(rows: DataFrame, model: Model) -> DataFrame:
+    if not isinstance(model, LogisticRegressionModel):
+        return model.transform(rows).withColumn("probability", vector_to_array("probability")[1])
+    # This model holds on to the session, which Spark 4.1 cannot send to the executors once anyone
+    # has used an Observation in it. Its coefficients are all that scoring needs.
+    weights = model.coefficients.toArray().tolist()
+    terms = F.zip_with(vector_to_array("features"), F.lit(weights), lambda value, weight: value * weight)
+    margin = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+    return rows.withColumn("probability", 1 / (1 + F.exp(-margin)))
 
 
 def cluster(rows: DataFrame, columns: Sequence[str], clusters: int, seed: int = 0) -> DataFrame:

@@ -2,6 +2,8 @@ import math
 from datetime import date
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from bursalens.filings import entities, imputation, jobs, models, quality
 from bursalens.filings.cleaning import typed_filings
@@ -158,6 +160,14 @@ def test_the_classifier_sees_neither_the_profit_nor_later_labels(spark):
     assert scores(later_sign=-500) == pytest.approx([low, high])
 
 
+def test_the_models_work_in_a_session_that_has_used_an_observation(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    rows = [document(n, f"202{n}-06-01", revenue=10, pretax=n - 1, operating=n) for n in range(6)]
+    filings = enrich(documents(spark, *rows)).repartition(2)
+    assert len(models.predict_profitability(filings, at("2024-01-01")).collect()) == 2
+    assert len(models.peer_clusters(filings).collect()) == 6
+
+
 def test_the_classifier_answers_with_a_single_class_to_learn_from(spark):
     source = documents(spark, document(1, "2023-01-01", pretax=-1), document(2, pretax=1))
     scored = models.predict_profitability(enrich(source), at("2024-01-01"))
