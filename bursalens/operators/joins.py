@@ -30,20 +30,23 @@ def salted_join(
     salt_by: Sequence[str],
     how: str = "inner",
     fan_out: int = 1,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left or semi join that spreads each hot key of `left` over several tasks.
 
     Spark's adaptive skew handling does not apply when one side was just aggregated by the join key,
     nor does it see a key that is small going in and huge coming out. Here a key is cut into slices
     by the hash of `salt_by`, so that each yields about `SLICE_ROWS` rows given that a left row meets
-    `fan_out` right ones. Only a hot key's right rows are copied to its slices.
+    `fan_out` right ones. Only a hot key's right rows are copied to its slices. A caller that already
+    has the `count` of each frequent key's left rows can pass them as `sizes`.
 
     The list of the 1,000 hottest keys is all that is broadcast. Any other key holds under a
     thousandth of the rows and is joined in one piece.
     """
-    slices = F.least(F.ceil(F.count("*") * fan_out / SLICE_ROWS), F.lit(_MAX_SLICES))
-    sizes = left.groupBy(*on).agg(slices.alias("_slices")).where("_slices > 1")
-    hot = F.broadcast(sizes.orderBy(F.desc("_slices"), *on).limit(_MAX_HOT_KEYS))
+    slices = F.least(F.ceil(F.col("count") * fan_out / SLICE_ROWS), F.lit(_MAX_SLICES))
+    sizes = left.groupBy(*on).count() if sizes is None else sizes
+    sliced = sizes.select(*on, slices.alias("_slices")).where("_slices > 1")
+    hot = F.broadcast(sliced.orderBy(F.desc("_slices"), *on).limit(_MAX_HOT_KEYS))
     count, salted_key = F.coalesce("_slices", F.lit(1)), [*on, "_salt"]
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
