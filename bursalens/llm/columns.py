@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import string
 
 from pyspark.sql import Column
@@ -14,11 +13,6 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def constant(value: list, data_type: str) -> Column:
-    """A long array as a single literal, where `lit` would add an expression for each element."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of `doc_id` as text leaves the remainder `fold`. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

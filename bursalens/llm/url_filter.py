@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bursalens.llm.columns import ascii_lower, constant
+from bursalens.llm.columns import ascii_lower
 from bursalens.sources import workspace
 
 ALLOW, BLOCK = "allow", "block"
@@ -84,8 +84,9 @@ def judge_urls(
     is null and a score above `threshold` blocks. The host follows the first `://` and has A-Z in
     lower case; the path ends before `?` or `#`. Both are empty for a null URL or one without `://`.
     """
-    longest_first = [asdict(rule) for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))]
-    known = constant(longest_first, "array<struct<verdict: string, host: string, path: string>>")
+    longest_first = sorted(rules, key=lambda rule: -len(rule.host + rule.path))
+    known = F.array(*[F.struct(*map(F.lit, astuple(rule))) for rule in longest_first])
+    known = known.cast("array<struct<verdict: string, host: string, path: string>>")
 
     def fits(rule: Column) -> Column:
         in_domain = F.concat(F.lit("."), "host").endswith(F.concat(F.lit("."), rule["host"]))
@@ -136,9 +137,14 @@ def _feature(bucket: Column, value: Column) -> Column:
 
 
 def _probability(model: UrlModel) -> Column:
-    weights = constant(list(model.weights), "array<double>")
-    margin = F.aggregate("features", F.lit(0.0), lambda total, x: total + weights[x["bucket"]] * x["value"])
-    return 1 / (1 + F.exp(-margin))
+    # Spark folds this into one constant, where a literal array would be an expression per weight.
+    weights = F.split(F.lit(",".join(f"{weight:.6g}" for weight in model.weights)), ",").cast("array<double>")
+
+    def margin(known: Column) -> Column:
+        return F.aggregate("features", F.lit(0.0), lambda total, x: total + known[x["bucket"]] * x["value"])
+
+    # On literal rows nothing is folded, so the weights are bound once and not once per feature.
+    return 1 / (1 + F.exp(-F.transform(F.array(weights), margin)[0]))
 
 
 def _gradient(examples: DataFrame, model: UrlModel, share: Column) -> DataFrame:
