@@ -27,8 +27,9 @@ from bursalens.llm.terms import Terms, bare_words, hash_strings
 from bursalens.llm.training import MAX_BYTES, MAX_DOCUMENTS, Adam, labelled_sample, sigmoid, softplus
 from bursalens.sources import workspace
 
-_STEM_LENGTHS = (4, 5, 6)
-_MIN_EVIDENCE = 4.0
+_STEM_LENGTHS = (4, 5, 6, 7)
+# Among the many features of a sample, some reach about the second amount of evidence by chance.
+_MIN_EVIDENCE, _CHANCE_EVIDENCE, _SPARSITY = 4.0, 8.0, 1.5
 _INITIAL_BIAS, _LEARNING_RATE, _STEPS = -6.0, 0.15, 600
 _SCORES = "score double, offending array<struct<start: int, end: int, score: double>>"
 
@@ -46,19 +47,20 @@ def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     max_cues: int = 4096,
-    sparsity: float = 0.3,
+    ridge: float = 0.03,
     max_documents: int = MAX_DOCUMENTS,
     max_bytes: int = MAX_BYTES,
 ) -> ToxicityModel:
     """Learn from a sample of labelled documents, bounded as in `labelled_sample`.
 
     Spark picks the `max_cues` features that are most over-represented in toxic documents and reduces
-    each document to the places of these. The weights are fitted to that, held at 0 or above with an
-    L1 penalty of `sparsity`. Without toxic examples, nothing is a cue.
+    each document to the places of these. The weights are fitted to that and held at 0 or above. An L1
+    penalty removes cues that may be chance, while `ridge` spreads weight over the credible ones, so
+    that an insult counts even if it was only seen beside others. Without toxic examples, nothing is a cue.
     """
     with workspace.scope():
         sample = labelled_sample(documents, labels, max_documents, max_bytes)
-        cues = _likely_cues(sample, max_cues)
+        cues, evidence = _likely_cues(sample, max_cues)
 
         def bag(texts: pa.Array) -> Sequence:
             sentences, offsets = _sentences(texts)
@@ -69,7 +71,7 @@ def fit_toxicity(
 
         schema = "sentences bigint, places array<int>, cues array<int>"
         bags = map_texts(sample, ["rank", "label"], bag, schema).toArrow().sort_by("rank")
-    weights, bias = _fit_noisy_or(bags, len(cues), sparsity)
+    weights, bias = _fit_noisy_or(bags, evidence, ridge)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], bias)
 
 
@@ -140,18 +142,19 @@ def _distinct_pairs(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.n
     return np.divmod(ragged.tally(high << 32 | low)[0], 1 << 32)
 
 
-def _likely_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
-    """Features by the log-likelihood ratio of their share of toxic documents against the overall one."""
+def _likely_cues(sample: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
+    """Features and their evidence: the log-likelihood ratio of their share of toxic documents to the overall one."""
     toxic, total = sample.selectExpr("count_if(label >= 0.5)", "count(*)").first()
     prior = (toxic + 0.5) / (total + 1)
     counts = count_terms(sample.selectExpr("text", "label >= 0.5 AS train"), _distinct_features, "bigint")
     hits, misses, uses = F.col("count"), F.col("uses") - F.col("count"), F.col("uses")
     evidence = hits * F.log(hits / uses / prior) + F.zeroifnull(misses * F.log(misses / uses / (1 - prior)))
     likely = counts.where((hits > prior * uses) & (evidence >= _MIN_EVIDENCE))
-    return np.array([row.term for row in likely.orderBy(evidence.desc(), "term").take(max_cues)], np.int64)
+    best = likely.select("term", evidence.alias("evidence")).orderBy(F.desc("evidence"), "term").take(max_cues)
+    return np.array([row.term for row in best], np.int64), np.array([row.evidence for row in best])
 
 
-def _fit_noisy_or(bags: pa.Table, cue_count: int, sparsity: float) -> tuple[np.ndarray, float]:
+def _fit_noisy_or(bags: pa.Table, evidence: np.ndarray, ridge: float) -> tuple[np.ndarray, float]:
     """With the hazard h = -log(1 - P), a harmless document costs h and a toxic one -log(1 - exp(-h))."""
     labels, sizes = bags["label"].to_numpy(), bags["sentences"].to_numpy()
     (places, bounds), (cues, _) = ragged.from_arrow(bags["places"]), ragged.from_arrow(bags["cues"])
@@ -160,7 +163,8 @@ def _fit_noisy_or(bags: pa.Table, cue_count: int, sparsity: float) -> tuple[np.n
     # Sentences without a cue all have the same score, so they are only counted.
     plain = sizes - np.bincount(document, minlength=len(sizes))
 
-    parameters = np.append(np.zeros(cue_count), _INITIAL_BIAS)
+    doubt = _SPARSITY * sigmoid(_CHANCE_EVIDENCE - evidence)
+    parameters = np.append(np.zeros(len(evidence)), _INITIAL_BIAS)
     weights, optimiser = parameters[:-1], Adam(parameters, _LEARNING_RATE)
     for _ in range(_STEPS):
         bias = parameters[-1]
@@ -169,6 +173,7 @@ def _fit_noisy_or(bags: pa.Table, cue_count: int, sparsity: float) -> tuple[np.n
         by_hazard = 1 + labels / np.expm1(-np.maximum(hazard, 1e-12))
         by_logit = by_hazard[document] * sigmoid(logits)
         by_bias = by_logit.sum() + by_hazard @ plain * sigmoid(bias)
-        optimiser.step(np.append(np.bincount(cues, by_logit[sentence], cue_count) + sparsity, by_bias))
+        by_weight = np.bincount(cues, by_logit[sentence], len(weights))
+        optimiser.step(np.append(by_weight + doubt + ridge * weights, by_bias))
         np.maximum(weights, 0, out=weights)
     return weights, float(parameters[-1])
