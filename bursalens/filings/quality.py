@@ -12,6 +12,7 @@ from bursalens.filings.measures import CASH_CHANGE, IDENTIFIERS, MEASURES
 from bursalens.functions.json_objects import parse_object
 from bursalens.operators.statistics import with_blank_row
 
+_PREVIEW_WIDENING = 16
 _ANY_KEYS = T.MapType(T.StringType(), T.StringType())
 
 # Parsed as text, "5" and 5 look alike. Strings are therefore given a leading "s" before parsing,
@@ -21,9 +22,19 @@ _JSON_TYPES = {"s": "string", "t": "boolean", "f": "boolean", "n": "null", "[":
 
 
 def preview(documents: DataFrame, rows: int = 10) -> DataFrame:
-    """The first filings by id, with measures as numbers and gaps not yet filled."""
-    filings = cleaning.typed_filings(documents).select("filing_id", *IDENTIFIERS, *MEASURES)
-    return filings.orderBy("filing_id").limit(rows)
+    """The first filings by id, with measures as numbers and gaps not yet filled.
+
+    Only the documents up to an id are parsed. That bound reaches the scan, and is widened until
+    enough of them are filings.
+    """
+    ids, wanted = documents.select("filing_id").orderBy("filing_id"), max(rows, 1)
+    while True:
+        wanted *= _PREVIEW_WIDENING
+        taken, bound = ids.limit(wanted).agg(F.count("*"), F.max("filing_id")).first()
+        filings = cleaning.typed_filings(documents.where(F.col("filing_id") <= F.lit(bound)))
+        first = filings.select("filing_id", *IDENTIFIERS, *MEASURES).orderBy("filing_id").limit(rows)
+        if taken < wanted or filings.count() >= rows:
+            return first
 
 
 def _contents(documents: DataFrame) -> DataFrame:
@@ -43,10 +54,16 @@ def rejected_documents(documents: DataFrame) -> DataFrame:
 
 
 def measure_audit(documents: DataFrame) -> DataFrame:
-    """Per measure: the filings in which it is absent, null, numeric, unreadable and truly 0."""
-    filings = with_blank_row(_contents(documents).where("reason IS NULL").select("content"))
+    """Per measure: the filings in which it is absent, null, numeric, unreadable and truly 0.
+
+    As in cleaning, the last value of a repeated key counts.
+    """
+    last_first = ("reverse(map_keys(content)) AS names", "reverse(map_values(content)) AS texts")
+    filings = with_blank_row(_contents(documents).where("reason IS NULL").selectExpr(*last_first))
     cells = filings.withColumn("measure", F.explode(F.lit(list(MEASURES)))).selectExpr(
-        "measure", "map_contains_key(content, measure) AS has_key", "try_element_at(content, measure) AS text"
+        "measure",
+        "array_contains(names, measure) AS has_key",
+        "get(texts, int(array_position(names, measure)) - 1) AS text",
     )
     states = {
         "n_absent": "NOT has_key",

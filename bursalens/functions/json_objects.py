@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -14,6 +15,7 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
+_SEAL = secrets.token_hex(16)
 
 
 def text_fields(names: Iterable[str]) -> T.StructType:
@@ -27,15 +29,18 @@ def parse_object(text: Column | str, shape: T.StructType | T.MapType) -> Column:
     Take the object out with `explode` or `explode_outer`. Unlike a projection, a generator is never
     copied into later filters, so each text is parsed once.
 
-    `from_json` stops reading at the first closing brace and cannot tell `{}` from garbage. Making
-    the text the only entry of a list, in an envelope with one more field, settles both.
+    `from_json` stops reading at the first closing brace and cannot tell `{}` from garbage. So the
+    text is made the first entry of a list whose second entry is a seal. The seal, which also names
+    the list, is random. A text that closes the list or opens another cannot put it in second place.
+    The shape's first field, or its values, must be text.
     """
-    envelope = T.StructType().add("content", T.ArrayType(shape)).add("closed", "boolean")
-    wrapped = F.concat(F.lit('{"content":['), text, F.lit('],"closed":true}'))
-    parsed = F.array(F.from_json(wrapped, envelope.add("damaged", "string"), _STRICT))
+    field = shape.names[0] if isinstance(shape, T.StructType) else "seal"
+    envelope = T.StructType().add(_SEAL, T.ArrayType(shape)).add("damaged", "string")
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{field}":"{_SEAL}"}}]}}'))
+    parsed = F.array(F.from_json(wrapped, envelope, _STRICT))
 
     def is_intact(found: Column) -> Column:
-        one_object = (F.array_size(found["content"]) == 1) & F.isnotnull(F.get(found["content"], 0))
-        return found["closed"] & F.isnull(found["damaged"]) & one_object
+        content, seal = F.get(found[_SEAL], 0), F.get(found[_SEAL], 1)
+        return F.isnull(found["damaged"]) & F.isnotnull(content) & (seal[field] == _SEAL)
 
-    return F.flatten(F.filter(parsed, is_intact)["content"])
+    return F.slice(F.flatten(F.filter(parsed, is_intact)[_SEAL]), 1, 1)
