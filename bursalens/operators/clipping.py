@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
-import sys
+import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bursalens.functions.numeric import is_finite
+from bursalens.sources import workspace
 from bursalens.sources.literals import literal_table
-from bursalens.sources.workspace import materialize
+
+SLICES = 4_096
+
+
+class _Moments(NamedTuple):
+    n: int
+    mean: float
+    variance: float
+    low: float
+    high: float
 
 
 class _Summary(NamedTuple):
@@ -22,29 +35,30 @@ class _Summary(NamedTuple):
 
 
 def sigma_clip(
-    rows: DataFrame, columns: Sequence[str], name: str, sigmas: float = 3.0, max_passes: int = 50
+    rows: DataFrame, columns: Sequence[str], name: str, sigmas: float = 3.0, max_passes: int = 50, slices: int = SLICES
 ) -> DataFrame:
     """Per column: drop values over `sigmas` deviations from the mean until none is left to drop.
 
-    Dropping only ever narrows a range, so no rows are rewritten. A pass is one aggregation over the
-    stored values within each column's range, and brings back a single row per column.
+    The values are sorted once and cut into about `slices` ranges, whose moments are collected. A pass
+    drops whole ranges by their ends, and reads again only the two per column that its limits cut.
     """
-    values = materialize(rows.select(*columns))
-    ranges = dict.fromkeys(columns, (-sys.float_info.max, sys.float_info.max))
-    initial = _summaries(values, ranges)
-    kept, passes = dict(initial), dict.fromkeys(columns, 0)
-
-    for _ in range(max_passes):
-        ranges = {column: _narrowed(summary, sigmas) for column, summary in kept.items()}
-        ranges = {column: limits for column, limits in ranges.items() if limits}
-        if not ranges:
-            break
-        kept |= _summaries(values, ranges)
-        passes |= {column: passes[column] + 1 for column in ranges}
+    with workspace.scope():
+        values = _sliced(rows.select(*columns), slices)
+        kept = _moments(values, len(columns))
+        initial, passes = [_summary(parts).n for parts in kept], [0] * len(columns)
+        for _ in range(max_passes):
+            cuts = []
+            for column, parts in enumerate(kept):
+                if limits := _narrowed(_summary(parts), sigmas):
+                    passes[column] += 1
+                    cuts += [(F.col("column") == column) & cut for cut in _take_out(parts, *limits)]
+            if cuts:
+                for parts, remainders in zip(kept, _moments(values.where(reduce(or_, cuts)), len(columns))):
+                    parts.update(remainders)
 
     report = [
-        (column, passes[column], n, initial[column].n - n, *statistics)
-        for column, (n, *statistics) in kept.items()
+        (column, rounds, n, before - n, *statistics)
+        for column, rounds, before, (n, *statistics) in zip(columns, passes, initial, map(_summary, kept))
     ]
     schema = (
         f"{name} string, rounds int, kept bigint, dropped bigint, "
@@ -53,27 +67,50 @@ def sigma_clip(
     return literal_table(rows.sparkSession, report, schema)
 
 
+def _sliced(rows: DataFrame, slices: int) -> DataFrame:
+    """Each finite `value` with its `column` number and `slice`, stored in order so that filters can skip."""
+    rows = workspace.materialize(rows)
+    slice_rows = rows.count() * len(rows.columns) // slices + 1
+    values = rows.select(F.posexplode(F.array(*rows.columns)).alias("column", "value"))
+    # The row number parts equal values, so that a frequent one is spread over several tasks.
+    values = values.where(is_finite(F.col("value"))).withColumn("row", F.monotonically_increasing_id())
+    numbered = F.expr(f"monotonically_increasing_id() div {slice_rows} AS slice")
+    return workspace.materialize(values.orderBy("column", "value", "row").select("column", "value", numbered))
+
+
+def _moments(values: DataFrame, column_count: int) -> list[dict[int, _Moments]]:
+    """For each column, the moments of its slices."""
+    statistics = [F.expr(f"{name}(value)") for name in ("count", "avg", "var_pop", "min", "max")]
+    found: list[dict[int, _Moments]] = [{} for _ in range(column_count)]
+    for column, number, *moments in sorted(values.groupBy("column", "slice").agg(*statistics).collect()):
+        found[column][number] = _Moments(*moments)
+    return found
+
+
+def _summary(slices: dict[int, _Moments]) -> _Summary:
+    parts = slices.values()
+    if not parts:
+        return _Summary()
+    n = sum(part.n for part in parts)
+    mean = sum(part.n * part.mean for part in parts) / n
+    squares = sum(part.n * (part.variance + (part.mean - mean) * (part.mean - mean)) for part in parts)
+    stddev = math.sqrt(squares / (n - 1)) if n > 1 else None
+    return _Summary(n, mean, stddev, min(part.low for part in parts), max(part.high for part in parts))
+
+
 def _narrowed(summary: _Summary, sigmas: float) -> tuple[float, float] | None:
     """The range that the next pass keeps, or None if it would drop nothing."""
     if summary.min_value == summary.max_value:
         return None
     low, high = summary.mean - sigmas * summary.stddev, summary.mean + sigmas * summary.stddev
-    if summary.min_value < low or summary.max_value > high:
-        return max(low, summary.min_value), min(high, summary.max_value)
-    return None
-
-
-def _summaries(values: DataFrame, ranges: dict[str, tuple[float, float]]) -> dict[str, _Summary]:
-    """The summary of each column's values within its range."""
-    # Limits that are looked up in arrays are not compiled into the code, so the passes share it.
-    lows, highs = (", ".join(f"double('{limit!r}')" for limit in side) for side in zip(*ranges.values()))
-    statistics = [F.expr(f"{name}(value)") for name in ("count", "avg", "stddev_samp", "min", "max")]
-    found = (
-        values.selectExpr(f"posexplode(array({', '.join(ranges)})) AS (index, value)")
-        .where(f"value >= array({lows})[index] AND value <= array({highs})[index]")
-        .groupBy("index")
-        .agg(*statistics)
-        .collect()
-    )
-    by_index = {index: _Summary(*summary) for index, *summary in found}
-    return {column: by_index.get(index, _Summary()) for index, column in enumerate(ranges)}
+    return (low, high) if summary.min_value < low or summary.max_value > high else None
+
+
+def _take_out(slices: dict[int, _Moments], low: float, high: float) -> list[Column]:
+    """Remove the slices that reach beyond the limits. Returns filters for what lies within of these."""
+    cuts = []
+    for number in [number for number, part in slices.items() if part.low < low or part.high > high]:
+        part = slices.pop(number)
+        if part.low <= high and part.high >= low:
+            cuts.append((F.col("slice") == number) & F.col("value").between(max(low, part.low), min(high, part.high)))
+    return cuts

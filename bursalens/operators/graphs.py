@@ -39,12 +39,12 @@ def page_rank(
     mass = nodes.select("node", "slices", F.lit(1 / node_count).alias("mass"))
     # Each step shrinks the total error by the damping at least, which bounds the steps needed.
     most_steps = math.log(tolerance * (1 - damping) / node_count / 10, damping)
-    for _ in range(math.ceil(most_steps / _STEPS_PER_CHECKPOINT)):
+    for _ in range(math.ceil(most_steps / _STEPS_PER_CHECKPOINT) + 1):
         before, mass = mass, checkpoint(_walk(mass, moves, _STEPS_PER_CHECKPOINT))
         change, total = _progress(before, mass)
         if change <= tolerance:
-            break
-    return nodes.join(mass, "node").select("node", "in_degree", (F.col("mass") / total).alias("score"))
+            return nodes.join(mass, "node").select("node", "in_degree", (F.col("mass") / total).alias("score"))
+    raise RuntimeError(f"The scores did not settle to within {tolerance} in {most_steps:.0f} steps.")
 
 
 def _degrees(links: DataFrame, slice_links: int) -> DataFrame:
