@@ -1,4 +1,4 @@
-"""Run a job or a named query from the command line."""
+"""Run a job or a named query from the command line. A result is printed whole, as JSON lines."""
 
 from __future__ import annotations
 
@@ -10,13 +10,14 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bursalens.filings import jobs as filing_jobs
 from bursalens.news import jobs as news_jobs
 from bursalens.plans.catalog import named_queries
 from bursalens.prices import jobs as price_jobs
-from bursalens.prices import store
+from bursalens.prices import serving
 from bursalens.session import build_session
 from bursalens.sources import locations, schemas
 from bursalens.sources.locations import Location, Place
@@ -28,15 +29,15 @@ def _query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     return named_queries()[name](spark, data_dir)
 
 
-def _lookup(spark: SparkSession, store_dir: str, ticker: str, interval: str) -> DataFrame:
-    """Show one ticker's stored series at one interval."""
-    return store.lookup(store.rollup_store(spark, store_dir), ticker, interval).orderBy("period")
-
-
 # A command's options are the parameters of its function, and its help is the docstring.
 COMMANDS: dict[str, Callable] = {
     "query": _query,
-    "lookup": _lookup,
+    "lookup": serving.lookup,
+    "list-tickers": serving.list_tickers,
+    "export-series": serving.export_series,
+    "chart-lines": serving.chart_lines,
+    "serve-documents": serving.run_serving,
+    "land-histories": price_jobs.run_landing,
     "roll-up-prices": price_jobs.run_rollups,
     "store-price-documents": price_jobs.run_documents,
     "ingest-downloads": price_jobs.run_ingest,
@@ -57,6 +58,8 @@ COMMANDS: dict[str, Callable] = {
     "stream-code-windows": news.start_code_windows,
     "stream-news-prices": companies.start_news_with_prices,
 }
+# These return the whole table that they maintain, which is not printed.
+_MERGES = (price_jobs.run_bar_upsert, price_jobs.run_late_merge, filing_jobs.run_upsert, news_jobs.run_upsert)
 
 
 def _place(text: str) -> Place:
@@ -103,7 +106,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(signature.parameters.values())[1:]:
             _add_option(command, parameter)
         if signature.return_annotation == "DataFrame":
-            command.add_argument("--output", type=_place, help="write the result instead of previewing it")
+            command.add_argument("--output", type=_place, help="write the result instead of printing it")
     return parser
 
 
@@ -117,10 +120,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if ticker_list := options.pop("ticker_list", None):
         options["tickers"] = locations.read(spark, ticker_list, schemas.TICKER_LIST)
 
+    places = [value for value in options.values() if isinstance(value, (str, Location, DataFrame))]
+    if output:
+        locations.require_replaceable(spark, output, places)
+
     result = function(spark, **options)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif output:
         locations.overwrite(result, output)
-    elif isinstance(result, DataFrame):
-        result.show()
+    elif isinstance(result, DataFrame) and function not in _MERGES:
+        for row in result.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
+            print(row[0])

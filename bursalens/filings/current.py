@@ -26,6 +26,7 @@ CURRENT_FILINGS = versioned_layout(
     ),
     key=KEY,
     partition_by=("year",),
+    bucket_by=("entity_code",),
 )
 
 

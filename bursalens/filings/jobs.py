@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from bursalens.filings.indicators import ENRICHED_COLUMNS, EPSILON, enrich
 from bursalens.sources import locations
 from bursalens.sources.keyed_table import KeyedTable
 from bursalens.sources.locations import Place, Source
-from bursalens.sources.workspace import materialize
+from bursalens.sources.workspace import materialize, scope
 
 REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "profit_margin_box_stats": charts.margin_boxes,
@@ -48,13 +49,16 @@ def run_transform(spark: SparkSession, source: Source, target: Place, epsilon: f
     locations.append(enrich(_documents(spark, source), epsilon).select(*ENRICHED_COLUMNS), target)
 
 
-def run_upsert(spark: SparkSession, source: Source, target: str, rejects: str) -> DataFrame:
+def run_upsert(
+    spark: SparkSession, source: Source, target: str, rejects: str, buckets: int | None = None
+) -> DataFrame:
     """Merge the filings of `source` into the current filings at `target`, and return those.
 
     The source needs `filing_id` and `ingested_at`, which tell a restatement from what it restates.
     """
-    table = KeyedTable(spark, target, CURRENT_FILINGS)
-    upsert_filings(table, enrich(_documents(spark, source)), rejects)
+    table = KeyedTable(spark, target, CURRENT_FILINGS, buckets)
+    with scope():
+        upsert_filings(table, enrich(_documents(spark, source)), rejects)
     return stored_filings(table)
 
 
@@ -67,15 +71,18 @@ def run_analysis(spark: SparkSession, source: Source, target: str) -> dict[str,
     enriched = enrich(_documents(spark, source))
     if "filing_id" not in enriched.columns:
         enriched = enriched.withColumn("filing_id", F.monotonically_increasing_id())
-    filings = materialize(enriched.select("filing_id", *ENRICHED_COLUMNS))
 
-    def publish(name: str) -> DataFrame:
+    def publish(name: str, filings: DataFrame) -> DataFrame:
         report = REPORTS[name](filings)
-        locations.overwrite(report, f"{target}/{name}")
+        locations.overwrite(report, f"{target}/{name}", [source])
         return locations.read(spark, f"{target}/{name}", report.schema)
 
-    with ThreadPoolExecutor(_CONCURRENT_REPORTS) as pool:
-        written = {name: pool.submit(inheritable_thread_target(spark)(publish), name) for name in REPORTS}
+    with scope(), ThreadPoolExecutor(_CONCURRENT_REPORTS) as pool:
+        filings = materialize(enriched.select("filing_id", *ENRICHED_COLUMNS))
+        written = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(publish), name, filings)
+            for name in REPORTS
+        }
     return {name: future.result() for name, future in written.items()}
 
 

@@ -37,6 +37,11 @@ def varies(value: Column | str) -> Column:
     return F.min(value) < F.max(value)
 
 
+def steady_mean(value: Column | str) -> Column:
+    """Aggregate: the mean, which for equal values is exactly that value however many there are."""
+    return F.when(varies(value), F.avg(value)).otherwise(F.min(value))
+
+
 def pearson(x: Column | str, y: Column | str) -> Column:
     """Aggregate: the correlation of complete pairs; null, not an error, if a side is constant."""
     spread = F.sqrt(F.regr_sxx(y, x)) * F.sqrt(F.regr_syy(y, x))

@@ -12,7 +12,7 @@ from bursalens.operators.versions import current_rows, upsert_latest, versioned_
 from bursalens.sources import locations, schemas
 from bursalens.sources.keyed_table import KeyedTable
 from bursalens.sources.locations import Place, Source
-from bursalens.sources.workspace import materialize
+from bursalens.sources.workspace import materialize, scope
 
 _log = logging.getLogger(__name__)
 
@@ -25,24 +25,23 @@ CURRENT_STORIES = versioned_layout(
     key=("feed", "url", "lone_id"),
     partition_by=("feed",),
     bucket_by=("url", "lone_id"),
+    buckets=8,
 )
 
 
 def run_summaries(spark: SparkSession, source: Source, target: Place) -> int:
     """Replace `target` with the articles of one feed, summarised. Returns how many there were."""
-    if source == target:
-        raise ValueError("The target is cleared before the source is read, so they must differ.")
     summarized = summary.with_summary(locations.spread(locations.read(spark, source)))
-    locations.overwrite(summarized, target)
+    locations.overwrite(summarized, target, [source])
     count = locations.read(spark, target, summarized.schema).count()
     _log.info("Summarised %d articles", count)
     return count
 
 
-def run_upsert(spark: SparkSession, source: Source, feed: str, target: str) -> DataFrame:
+def run_upsert(spark: SparkSession, source: Source, feed: str, target: str, buckets: int | None = None) -> DataFrame:
     """Merge the articles of one feed into the current stories at `target`, and return those."""
     articles = locations.spread(locations.read(spark, source, schemas.ARTICLES))
-    table = KeyedTable(spark, target, CURRENT_STORIES)
+    table = KeyedTable(spark, target, CURRENT_STORIES, buckets)
     upsert_stories(table, articles.withColumn("feed", F.lit(feed)))
     return current_stories(table)
 
@@ -55,8 +54,8 @@ def upsert_stories(table: KeyedTable, articles: DataFrame) -> None:
     order = ("scraped_at", "article_id")
     lone_id = F.when(F.isnull("url"), F.col("article_id"))
     stories = summary.with_answers(articles).withColumn("lone_id", lone_id)
-    batch = materialize(stories.select(*CURRENT_STORIES.key, *order, *summary.ANSWERS))
-    upsert_latest(table, batch, order)
+    with scope():
+        upsert_latest(table, materialize(stories.select(*CURRENT_STORIES.key, *order, *summary.ANSWERS)), order)
 
 
 def current_stories(table: KeyedTable) -> DataFrame:

@@ -1,8 +1,8 @@
 """Upserts that keep the latest version of each key and count its versions.
 
-The table keeps superseded versions in folders of their own (`is_current=false`). They are an audit
-trail, and they let a merge recognise a row that it has met before. Batches may therefore repeat,
-overlap or come in any order.
+Superseded versions are appended to folders of their own (`is_current=false`) and never rewritten. They
+are an audit trail, and they let a merge recognise a row that it has met before. Batches may therefore
+repeat, overlap or come in any order. A merge writes only the rows that it adds or changes.
 """
 
 from __future__ import annotations
@@ -22,10 +22,11 @@ def versioned_layout(
     key: tuple[str, ...],
     partition_by: tuple[str, ...] = (),
     bucket_by: tuple[str, ...] = (),
+    buckets: int = 1,
 ) -> Layout:
     """The layout for `upsert_latest`: the given columns and those that track the versions."""
     columns = f"{schema}, versions bigint, copies bigint, is_current boolean"
-    return Layout(columns, key, partition_by, bucket_by, split_by=("is_current",))
+    return Layout(columns, key, partition_by, bucket_by, buckets, replaceable="is_current")
 
 
 def upsert_latest(table: KeyedTable, rows: DataFrame, order: Sequence[str]) -> None:
@@ -38,7 +39,7 @@ def upsert_latest(table: KeyedTable, rows: DataFrame, order: Sequence[str]) -> N
 
     def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         stored = materialize(stored) if table.has_rows() else stored
-        return _reconcile(stored, incoming, table.layout.key, order)
+        return _changes(stored, incoming, table.layout.key, order)
 
     table.merge(rows, combine)
 
@@ -48,28 +49,32 @@ def current_rows(table: KeyedTable) -> DataFrame:
     return table.read().where("is_current").drop("copies", "is_current")
 
 
-def _reconcile(
+def _changes(
     stored: DataFrame, incoming: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Most keys have a single row, which is current as it is. Only the others need ranking.
+    """The rows of the incoming keys that are not yet stored as they should be.
 
-    They are found by a hash of the key, so that this shuffle carries one number per row. Keys whose
-    hashes collide are merely ranked without need.
+    Most keys have a single row, which is current as it is. Only the others need ranking. They are
+    found by a hash of the key, so that this shuffle carries one number per row. Keys whose hashes
+    collide are merely ranked without need.
     """
     rows = incoming.unionByName(stored.select(*incoming.columns, "copies"), allowMissingColumns=True)
     rows = rows.withColumn("key_hash", F.xxhash64(*key))
     shared = materialize(rows.groupBy("key_hash").count().where("count > 1").select("key_hash"))
 
-    copies = F.coalesce("copies", F.lit(1))
     lone = rows.join(shared, "key_hash", "left_anti").withColumns(
-        {"copies": copies, "versions": copies, "is_current": F.lit(True)}
+        {"copies": F.lit(1), "versions": F.lit(1), "is_current": F.lit(True)}
     )
     ranked = _rank(rows.join(shared, "key_hash", "left_semi").drop("key_hash"), key, order)
-    return lone.drop("key_hash").unionByName(ranked)
+    state = [*key, *order, "copies", "versions", "is_current"]
+    return lone.drop("key_hash").unionByName(null_safe_join(ranked, stored.select(state), state, "left_anti"))
 
 
 def _rank(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per version. Stored rows bring their `copies`; incoming ones have null there."""
+    """One row per version, with the key's `versions` on the current one.
+
+    Stored rows bring their `copies`; incoming ones have null there.
+    """
     payload = [name for name in rows.columns if name not in (*key, *order, "copies")]
     copies = F.greatest(F.max("copies"), F.count_if(F.isnull("copies"))).alias("copies")
     versions = materialize(
@@ -79,4 +84,6 @@ def _rank(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFram
         F.max(F.struct(*order)).alias("latest"), F.sum("copies").alias("versions")
     )
     ranked = null_safe_join(versions, leaders, key, "inner")
-    return ranked.withColumn("is_current", F.struct(*order) == F.col("latest")).drop("latest")
+    is_current = F.struct(*order) == F.col("latest")
+    marks = {"is_current": is_current, "versions": F.when(is_current, F.col("versions"))}
+    return ranked.withColumns(marks).drop("latest")

@@ -7,14 +7,15 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from bursalens.functions.calendar import exchange_day, exchange_instant, exchange_midnight, years_before
-from bursalens.functions.numeric import is_finite_positive, nan_to_null
+from bursalens.functions.calendar import exchange_day, exchange_midnight, years_before
+from bursalens.functions.numeric import is_finite_positive, nan_to_null, steady_mean
 from bursalens.sources.literals import literal_table
 
 PRICES = ("open_price", "high_price", "low_price", "close_price")
 HISTORY_YEARS = 5
+# Of bars with one ticker and time the greatest is current. Values settle ties, so row order never does.
+CORRECTION_ORDER = ("fetched_at", "volume", "close_price", "open_price", "high_price", "low_price")
 
 # The price provider's names for the columns of a bar, in the order of its CSV downloads.
 PROVIDER_COLUMNS = {
@@ -29,13 +30,6 @@ PROVIDER_COLUMNS = {
 Tickers = DataFrame | Iterable[str] | str
 
 
-def from_provider(history: DataFrame) -> DataFrame:
-    """Bars from a history in the provider's columns. A `Date` without a zone is exchange time."""
-    if not isinstance(history.schema["Date"].dataType, T.TimestampType):
-        history = history.withColumn("Date", exchange_instant(F.col("Date")))
-    return history.withColumnsRenamed(PROVIDER_COLUMNS)
-
-
 def normalize(bars: DataFrame) -> DataFrame:
     """Upper-case the ticker, turn NaN prices into null and add the exchange's `bar_day`."""
     prices = {name: nan_to_null(name) for name in PRICES}
@@ -67,4 +61,4 @@ def daily_closes(bars: DataFrame) -> DataFrame:
     calendar bounds a ticker's rows, which makes windows per ticker safe.
     """
     usable = normalize(bars.where(is_finite_positive(F.col("close_price"))))
-    return usable.groupBy("ticker", "bar_day").agg(F.avg("close_price").alias("daily_close"))
+    return usable.groupBy("ticker", "bar_day").agg(steady_mean("close_price").alias("daily_close"))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bursalens.functions.numeric import pearson, relative_change, varies
+from bursalens.functions.numeric import pearson, varies
 from bursalens.operators import smoothing
 from bursalens.operators.quantiles import fences
 from bursalens.operators.statistics import summary_of
@@ -28,11 +28,16 @@ def exponential_average(bars: DataFrame, span: int = 20) -> DataFrame:
     return smoothing.exponential_average(daily_closes(bars), ["ticker"], "bar_day", "daily_close", span)
 
 
-def daily_returns(bars: DataFrame) -> DataFrame:
-    """Each close's `change` from the ticker's previous one, however old. A first day has no row."""
+def daily_growth(bars: DataFrame) -> DataFrame:
+    """Each close over the ticker's previous one, however old, as `growth`. A first day has no row."""
     previous = F.lag("daily_close").over(Window.partitionBy("ticker").orderBy("bar_day"))
-    change = relative_change("daily_close", previous)
-    return daily_closes(bars).select("ticker", "bar_day", change.alias("change")).dropna(subset="change")
+    growth = F.try_divide("daily_close", previous)
+    return daily_closes(bars).select("ticker", "bar_day", growth.alias("growth")).dropna(subset="growth")
+
+
+def daily_returns(bars: DataFrame) -> DataFrame:
+    """The daily growth less 1, as `change`."""
+    return daily_growth(bars).selectExpr("ticker", "bar_day", "growth - 1 AS change")
 
 
 def return_statistics(bars: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ DOCUMENT_STORE = Layout(
     key=("ticker", "interval"),
     partition_by=("interval",),
     bucket_by=("ticker",),
+    buckets=8,
     even_buckets=True,
     sort_by=("ticker",),
 )

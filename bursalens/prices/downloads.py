@@ -10,6 +10,7 @@ from bursalens.functions.numeric import is_finite_positive
 from bursalens.operators.joins import salted_join
 from bursalens.prices.bars import PRICES, PROVIDER_COLUMNS, daily_closes
 from bursalens.prices.rollups import totals_of_bars, with_means
+from bursalens.sources.locations import within_ranges_of
 from bursalens.sources.workspace import materialize
 
 HEADER = ",".join(PROVIDER_COLUMNS)
@@ -66,8 +67,9 @@ def with_ticker(lines: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def lines_of(lines: DataFrame, requests: DataFrame) -> DataFrame:
-    """The lines that belong to the given requests, so that no others are parsed."""
-    return salted_join(lines, requests.select("request_id"), ["request_id"], ["line_no"], "left_semi")
+    """The lines that belong to the given requests, so that few others are read and none is parsed."""
+    nearby = within_ranges_of(lines, requests, "request_id")
+    return salted_join(nearby, requests.select("request_id"), ["request_id"], ["line_no"], "left_semi")
 
 
 def download_days(lines: DataFrame) -> DataFrame:

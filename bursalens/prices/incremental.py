@@ -1,6 +1,7 @@
 """Tables that absorb landed bars batch by batch, instead of being rebuilt from all of them.
 
-They are partitioned by time, so a batch only rewrites the months that its bars belong to.
+They are split by time and by ticker. New keys are appended, and a correction or a late bar rewrites
+only its own bucket of the months and years that it belongs to.
 """
 
 from __future__ import annotations
@@ -9,18 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bursalens.operators.versions import current_rows, upsert_latest, versioned_layout
-from bursalens.prices.bars import PRICES, Tickers, normalize
-from bursalens.prices.rollups import (
-    MEANS_SCHEMA,
-    PERIOD_KEY,
-    ROLLUP_COLUMNS,
-    TOTALS_SCHEMA,
-    period_totals,
-    total_names,
-    with_means,
-)
+from bursalens.prices import rollups
+from bursalens.prices.bars import CORRECTION_ORDER, PRICES, Tickers, normalize
+from bursalens.prices.rollups import MEANS_SCHEMA, PERIOD_KEY, ROLLUP_COLUMNS
+from bursalens.sources.checksums import batch_of, checksum
 from bursalens.sources.keyed_table import KeyedTable, Layout
-from bursalens.sources.workspace import materialize
+from bursalens.sources.workspace import materialize, scope
 
 CURRENT_BARS = versioned_layout(
     schema=(
@@ -29,68 +24,62 @@ CURRENT_BARS = versioned_layout(
     ),
     key=("ticker", "bar_time"),
     partition_by=("month",),
+    bucket_by=("ticker",),
 )
 
 # A `span` is a month of daily periods, or a year of the far fewer longer ones.
 RUNNING_ROLLUPS = Layout(
     schema=(
-        f"ticker string, interval string, period date, {MEANS_SCHEMA}, {TOTALS_SCHEMA}, "
-        "first_batch bigint, last_batch bigint, span date"
+        f"ticker string, interval string, period date, {MEANS_SCHEMA}, {rollups.totals_schema()}, "
+        "first_batch string, last_batch string, span date"
     ),
     key=PERIOD_KEY,
     partition_by=("interval", "span"),
+    bucket_by=("ticker",),
 )
 
-# The values settle ties, so that the winner never depends on the order of the rows.
-_CORRECTION_ORDER = ("fetched_at", "volume", "close_price", "open_price", "high_price", "low_price")
-
 
 def upsert_bars(table: KeyedTable, bars: DataFrame) -> None:
     """Merge bars into a `CURRENT_BARS` table, where a correction replaces what it corrects."""
     columns = ("ticker", "bar_time", *PRICES, "volume", "fetched_at")
     rows = normalize(bars).select(*columns, F.trunc("bar_day", "month").alias("month"))
-    upsert_latest(table, materialize(rows) if table.has_rows() else rows, _CORRECTION_ORDER)
+    with scope():
+        upsert_latest(table, materialize(rows) if table.has_rows() else rows, CORRECTION_ORDER)
 
 
 def current_bars(table: KeyedTable) -> DataFrame:
     return current_rows(table).drop("month")
 
 
-def add_bars(table: KeyedTable, bars: DataFrame, batch_no: int, tickers: Tickers | None = None) -> None:
-    """Add a batch of bars, however late, to the periods that they touch in `RUNNING_ROLLUPS`.
+def add_bars(table: KeyedTable, bars: DataFrame, batch: str, tickers: Tickers | None = None) -> None:
+    """Add a named batch of bars, however late, to the periods that they touch in `RUNNING_ROLLUPS`.
 
-    Number the batches in rising order. A period remembers the last batch that it absorbed and
-    ignores any up to that number, so a batch that is run again after a stop counts once.
+    Batches may come in any order. One that is run again counts once, and other bars under a name
+    that the table has had are refused before anything is written.
     """
-    batch = F.lit(batch_no).cast("bigint")
+    days = rollups.daily_totals(bars, checksum("ticker", "bar_time", *PRICES, "volume"))
+    totals = rollups.totals_by_period(days, more=[F.sum("checksum").alias("checksum")])
     span = F.expr("if(`interval` = 'daily', trunc(period, 'month'), trunc(period, 'year'))")
-    tracking = {"first_batch": batch, "last_batch": batch, "span": span}
-    totals = period_totals(bars, tickers).withColumns(tracking)
-    table.merge(materialize(totals) if table.has_rows() else totals, _absorb)
-
-
-def _absorb(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The sum of stored and incoming totals, for the periods that have not had this batch yet."""
-    sums = map("coalesce(old.{0} + new.{0}, old.{0}, new.{0}) AS {0}".format, total_names())
-    return with_means(
-        incoming.alias("new")
-        .join(stored.alias("old"), list(PERIOD_KEY), "left")
-        .where("old.last_batch IS NULL OR old.last_batch < new.last_batch")
-        .select(
-            *PERIOD_KEY,
-            *map(F.expr, sums),
-            F.coalesce("old.first_batch", "new.first_batch").alias("first_batch"),
-            "new.last_batch",
-            "new.span",
-        )
-    )
+
+    def absorb(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        if table.has_rows():
+            periods = stored.unionByName(incoming, allowMissingColumns=True).groupBy(*PERIOD_KEY, "span")
+            first = F.coalesce(F.max("first_batch"), F.lit(batch))
+            sums = periods.agg(*rollups.sums_of_totals(), first.alias("first_batch"))
+        else:
+            sums = incoming.withColumn("first_batch", F.lit(batch))
+        return rollups.with_means(sums).withColumn("last_batch", F.lit(batch))
+
+    with scope():
+        totals = materialize(rollups.of_tickers(totals, tickers).withColumn("span", span))
+        table.merge(totals, absorb, batch_of(batch, totals))
 
 
-def rollups_with_outcome(table: KeyedTable, batch_no: int) -> DataFrame:
-    """All rollups, with what the batches from `batch_no` on did: inserted, updated or unchanged."""
+def rollups_with_outcome(table: KeyedTable, batch: str) -> DataFrame:
+    """All rollups, with what the latest `batch` did to each: inserted, updated or unchanged."""
     outcome = (
-        F.when(F.col("first_batch") >= batch_no, "inserted")
-        .when(F.col("last_batch") >= batch_no, "updated")
+        F.when(F.col("first_batch") == batch, "inserted")
+        .when(F.col("last_batch") == batch, "updated")
         .otherwise("unchanged")
     )
     return table.read().select(*ROLLUP_COLUMNS, "bars", outcome.alias("outcome"))

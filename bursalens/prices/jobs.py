@@ -1,4 +1,7 @@
-"""The batch jobs on prices. A failed write raises, and running a job again is always safe."""
+"""The batch jobs on prices. A failed write raises, and all but the landing job can be run again safely.
+
+The rollup and refresh jobs keep the report of every run in the store, under `_reports`.
+"""
 
 from __future__ import annotations
 
@@ -12,17 +15,39 @@ from bursalens.operators.ranking import latest_per_key
 from bursalens.prices import downloads, incremental
 from bursalens.prices.bars import HISTORY_YEARS, Tickers, ticker_table, trailing_years
 from bursalens.prices.documents import DOCUMENT_STORE, to_documents
-from bursalens.prices.quality import ticker_status
+from bursalens.prices.provider import read_bars, read_histories
+from bursalens.prices.quality import status_of_totals
 from bursalens.prices.rollups import roll_up, totals_by_period, with_means
 from bursalens.prices.store import rollup_store
 from bursalens.sources import locations, schemas
 from bursalens.sources.keyed_table import KeyedTable
 from bursalens.sources.locations import Place, Source
-from bursalens.sources.workspace import materialize
+from bursalens.sources.workspace import materialize, scope
 
 _REQUEST_ORDER = ("requested_at", "request_id")
 
 
+def run_landing(
+    spark: SparkSession, source: Source, target: Place, ticker: str | None = None, fetched_at: datetime | None = None
+) -> None:
+    """Append price histories in the provider's shape to a bar table, stamped with the run's time.
+
+    Every row lands, repeats included. Name the `ticker` of a history that does not name its own.
+    """
+    landed = F.lit(fetched_at or datetime.now(timezone.utc))
+    locations.append(read_histories(spark, source, ticker).withColumn("fetched_at", landed), target)
+
+
+def _recent_bars(spark: SparkSession, source: Source, tickers: Tickers, as_of: date, years: int) -> DataFrame:
+    """A history that names no ticker belongs to the requested one, if there is just one."""
+    sole = tickers[0] if isinstance(tickers, (list, tuple)) and len(tickers) == 1 else tickers
+    return trailing_years(read_bars(spark, source, sole if isinstance(sole, str) else None), as_of, years)
+
+
+def _report_name(job: str) -> str:
+    return f"_reports/{job}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+
+
 def run_rollups(
     spark: SparkSession,
     source: Source,
@@ -34,17 +59,21 @@ def run_rollups(
 ) -> DataFrame:
     """Roll up the last years of the tickers' bars, and replace their series in the store.
 
-    A ticker without bars in that time is skipped and keeps whatever was stored for it. Returns the
-    run's report: each requested ticker with its number of `bars` and the `status` ok or empty.
+    The source is a bar table, or histories in the provider's shape. A ticker without bars in that time
+    is skipped and keeps whatever was stored for it. Returns the run's report: each requested ticker
+    with its number of `bars` and the `status` ok or empty.
     """
-    bars = trailing_years(locations.read(spark, source, schemas.PRICE_BARS), as_of, years)
+    bars = _recent_bars(spark, source, tickers, as_of, years)
     origin = {
         "as_of": F.lit(as_of),
         "request_id": F.lit(None).cast("bigint"),
         "requested_at": F.lit(None).cast("timestamp"),
     }
-    rollup_store(spark, target, buckets).replace(roll_up(bars, tickers).withColumns(origin))
-    return ticker_status(bars, tickers)
+    store, name = rollup_store(spark, target, buckets), _report_name("rollups")
+    with store.replacing(roll_up(bars, tickers).withColumns(origin)) as staged:
+        report = status_of_totals(store.read_staged(staged).where("`interval` = 'yearly'"), tickers)
+        locations.append(report, str(staged / name))
+    return locations.read(spark, f"{target}/{name}", report.schema)
 
 
 def run_documents(
@@ -61,48 +90,59 @@ def run_documents(
 
     A document replaces the one with its ticker and interval. Returns all stored documents.
     """
-    bars = trailing_years(locations.read(spark, source, schemas.PRICE_BARS), as_of, years)
+    bars = _recent_bars(spark, source, tickers, as_of, years)
     store = KeyedTable(spark, target, DOCUMENT_STORE, buckets)
     store.replace(to_documents(roll_up(bars, tickers), saved_at or datetime.now(timezone.utc)))
     return store.read()
 
 
-def run_bar_upsert(spark: SparkSession, source: Source, target: str) -> DataFrame:
+def run_bar_upsert(spark: SparkSession, source: Source, target: str, buckets: int | None = None) -> DataFrame:
     """Merge the bars of `source` into a table with one bar per ticker and time, and return it."""
-    table = KeyedTable(spark, target, incremental.CURRENT_BARS)
-    incremental.upsert_bars(table, locations.read(spark, source, schemas.PRICE_BARS))
+    table = KeyedTable(spark, target, incremental.CURRENT_BARS, buckets)
+    incremental.upsert_bars(table, read_bars(spark, source))
     return incremental.current_bars(table)
 
 
-def run_late_merge(spark: SparkSession, source: Source, batch_no: int, target: str) -> DataFrame:
+def run_late_merge(
+    spark: SparkSession, source: Source, batch_no: int, target: str, writer: str = "merge", buckets: int | None = None
+) -> DataFrame:
     """Add a numbered batch of new and late bars to stored rollups, which are returned.
 
-    Use a higher `batch_no` for each new batch, and the same one to run a batch again.
+    A batch is known by its `writer` and number, and batches may come in any order. The same bars
+    under the same name count once; other bars under a name that was used are refused.
     """
-    table = KeyedTable(spark, target, incremental.RUNNING_ROLLUPS)
-    incremental.add_bars(table, locations.read(spark, source, schemas.PRICE_BARS), batch_no)
-    return incremental.rollups_with_outcome(table, batch_no)
+    table, batch = KeyedTable(spark, target, incremental.RUNNING_ROLLUPS, buckets), f"{writer}-{batch_no}"
+    incremental.add_bars(table, read_bars(spark, source), batch)
+    return incremental.rollups_with_outcome(table, batch)
 
 
 def run_ingest(spark: SparkSession, requests: Source, lines: Source, target: Place, rejects: Place) -> None:
     """Write the good lines of all downloads to `target` as bars, and the bad ones to `rejects`."""
+    locations.require_replaceable(spark, target, [requests, lines, rejects])
+    locations.require_replaceable(spark, rejects, [requests, lines, target])
     downloaded = locations.spread(locations.read(spark, lines, schemas.DOWNLOAD_LINES))
     asked = locations.read(spark, requests, schemas.REFRESH_REQUESTS)
     parsed = downloads.parse_lines(downloads.with_ticker(downloaded, asked))
-    checked = materialize(parsed.withColumn("csv_line", F.expr("if(is_good, null, csv_line)")))
 
     origin = ("request_id", "line_no", "ticker")
-    locations.overwrite(checked.where("is_good").select(*origin, *downloads.BAR_FIELDS), target)
-    locations.overwrite(checked.where("NOT is_good").select(*origin, "csv_line"), rejects)
+    with scope():
+        checked = materialize(parsed.withColumn("csv_line", F.expr("if(is_good, null, csv_line)")))
+        locations.overwrite(checked.where("is_good").select(*origin, *downloads.BAR_FIELDS), target)
+        locations.overwrite(checked.where("NOT is_good").select(*origin, "csv_line"), rejects)
 
 
 def run_refresh(
-    spark: SparkSession, requests: Source, lines: Source, target: str, tickers: Tickers | None = None
+    spark: SparkSession,
+    requests: Source,
+    lines: Source,
+    target: str,
+    tickers: Tickers | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Replace tickers' stored series from their latest usable downloads.
 
     Serves the requests of one ticker, several or, by default, all. Empty and failed downloads change
-    nothing. Returns the status of every request.
+    nothing. Returns the run's report: the status of every request.
     """
     asked = locations.read(spark, requests, schemas.REFRESH_REQUESTS)
     downloaded = locations.spread(locations.read(spark, lines, schemas.DOWNLOAD_LINES))
@@ -110,7 +150,11 @@ def run_refresh(
         asked = asked.withColumn("ticker", F.upper("ticker"))
         asked = asked.join(ticker_table(spark, tickers), "ticker", "left_semi")
         downloaded = downloads.lines_of(downloaded, asked)
-    return refresh(rollup_store(spark, target), asked, downloaded)
+    folder = f"{target}/{_report_name('refresh')}"
+    with scope():
+        report = refresh(rollup_store(spark, target, buckets), asked, downloaded)
+        locations.append(report, folder)
+    return locations.read(spark, folder, report.schema)
 
 
 def refresh(store: KeyedTable, requests: DataFrame, lines: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bursalens.functions.calendar import explode_periods
 from bursalens.prices.bars import PRICES, Tickers, normalize, ticker_table
+from bursalens.sources.workspace import materialize
 
 # The conditions on a normalised bar that the audit counts. A comparison with null is no fault.
 FAULTS = {
@@ -32,15 +33,26 @@ def audit(bars: DataFrame) -> DataFrame:
 
 def ticker_status(bars: DataFrame, tickers: Tickers) -> DataFrame:
     """Each of the tickers with its number of `bars`, and the `status` ok or empty."""
-    counts = bars.groupBy(F.upper("ticker").alias("ticker")).agg(F.count("*").alias("bars"))
-    requested = ticker_table(bars.sparkSession, tickers)
+    return status_of_totals(bars.withColumn("bars", F.lit(1)), tickers)
+
+
+def status_of_totals(totals: DataFrame, tickers: Tickers) -> DataFrame:
+    """`ticker_status` from rows that each stand for a number of `bars`."""
+    counts = totals.groupBy(F.upper("ticker").alias("ticker")).agg(F.sum("bars").alias("bars"))
+    requested = ticker_table(totals.sparkSession, tickers)
     report = requested.join(counts, "ticker", "left").fillna(0, ["bars"])
     return report.withColumn("status", F.when(F.col("bars") > 0, "ok").otherwise("empty"))
 
 
-def market_calendar(bars: DataFrame) -> DataFrame:
+def _days_of(blocks: DataFrame) -> DataFrame:
+    """One row per set bit of `days`, in blocks of 64 calendar days, with its `bar_day`."""
+    bits = blocks.selectExpr("*", "explode(sequence(0, 63)) AS bit").where("getbit(days, bit) = 1")
+    return bits.withColumn("bar_day", F.expr("date_from_unix_date(block * 64 + bit)")).drop("block", "days", "bit")
+
+
+def _market_calendar(blocks: DataFrame) -> DataFrame:
     """The days on which any ticker has a bar, numbered and linked to the days next to them."""
-    days = normalize(bars).select("bar_day").distinct()
+    days = _days_of(blocks.groupBy("block").agg(F.bit_or("days").alias("days")))
     ordered = days.agg(F.sort_array(F.collect_list("bar_day")).alias("days"))
     return ordered.selectExpr(
         "inline(transform(days, (day, index) -> named_struct("
@@ -50,10 +62,16 @@ def market_calendar(bars: DataFrame) -> DataFrame:
 
 
 def history_gaps(bars: DataFrame) -> DataFrame:
-    """Each run of market days that a ticker lacks between two of its own days."""
+    """Each run of market days that a ticker lacks between two of its own days.
+
+    The bars are read once, into a bit per ticker and day, and the market's calendar comes from these.
+    """
+    numbered = normalize(bars).selectExpr("ticker", "unix_date(bar_day) AS day")
+    by_block = numbered.groupBy("ticker", F.expr("day >> 6 AS block"))
+    blocks = materialize(by_block.agg(F.expr("bit_or(shiftleft(1L, day & 63)) AS days")))
     # One row per date: a century of daily trading is under 40,000 rows.
-    calendar = F.broadcast(market_calendar(bars))
-    present = normalize(bars).join(calendar, "bar_day")
+    calendar = F.broadcast(_market_calendar(blocks))
+    present = _days_of(blocks).join(calendar, "bar_day")
 
     in_order = Window.partitionBy("ticker").orderBy("day_no")
     edges = _run_edges(present).join(calendar, "day_no")

@@ -3,6 +3,9 @@
 Every mean is kept as a sum and a count until the end. Such totals add up, so the bars are read and
 reduced to days once, the longer periods come from the days, and late bars can be added to stored
 totals. A yearly mean is still a mean over bars, not a mean of means.
+
+Totals also keep the least and greatest close. Where these agree they are the mean close, since a sum
+over a count can be off in the last digit, which would make a flat price seem to move.
 """
 
 from __future__ import annotations
@@ -27,47 +30,74 @@ PERIOD_KEY = ("ticker", "interval", "period")
 ROLLUP_COLUMNS = (*PERIOD_KEY, *MEANS)
 
 MEANS_SCHEMA = ", ".join(f"{mean} double" for mean in MEANS)
-TOTALS_SCHEMA = "bars bigint, " + ", ".join(
-    f"{column}_sum double, {column}_count bigint" for column in MEANS.values()
-)
 
+_CLOSE = MEANS["Avg_Close"]
+
+
+def _parts(means: Iterable[str]) -> list[tuple[str, str]]:
+    """The columns of a bar, each with an aggregate of it that the means need."""
+    return [
+        (column, part)
+        for column in map(MEANS.get, means)
+        for part in (("sum", "count", "min", "max") if column == _CLOSE else ("sum", "count"))
+    ]
 
-def total_names(means: Iterable[str] = MEANS) -> list[str]:
-    """The columns in which the given means are kept as totals."""
-    return ["bars", *(f"{MEANS[mean]}_{part}" for mean in means for part in ("sum", "count"))]
+
+def totals_schema(means: Iterable[str] = MEANS) -> str:
+    columns = [f"{column}_{part} {'bigint' if part == 'count' else 'double'}" for column, part in _parts(means)]
+    return ", ".join(["bars bigint", *columns])
 
 
 def totals_of_bars(means: Iterable[str] = MEANS) -> list[Column]:
     """Aggregates that reduce normalised bars to totals. Sums are doubles and cannot overflow."""
-    totals = ["count(*) AS bars"]
-    for column in map(MEANS.get, means):
-        totals += [f"sum(double({column})) AS {column}_sum", f"count({column}) AS {column}_count"]
-    return [F.expr(total) for total in totals]
+    totals = [f"{part}(double({column})) AS {column}_{part}" for column, part in _parts(means)]
+    return [F.expr(total) for total in ("count(*) AS bars", *totals)]
 
 
 def sums_of_totals(means: Iterable[str] = MEANS) -> list[Column]:
     """Aggregates that add totals up."""
-    return [F.expr(f"sum({total}) AS {total}") for total in total_names(means)]
+    totals = [f"{part.replace('count', 'sum')}({column}_{part}) AS {column}_{part}" for column, part in _parts(means)]
+    return [F.expr(total) for total in ("sum(bars) AS bars", *totals)]
+
+
+def scaled_totals(totals: DataFrame, price_factor: Column, volume_factor: Column) -> DataFrame:
+    """The totals of the same bars with their prices and volumes multiplied by positive factors."""
+    factors = {"price_factor": price_factor, "volume_factor": volume_factor}
+    scaled = {
+        f"{column}_{part}": F.col(f"{column}_{part}") * F.col("volume_factor" if column == "volume" else "price_factor")
+        for column, part in _parts(MEANS)
+        if part != "count"
+    }
+    return totals.withColumns(factors).withColumns(scaled).drop(*factors)
 
 
 def with_means(totals: DataFrame, means: Iterable[str] = MEANS) -> DataFrame:
-    return totals.withColumns(
-        {mean: F.expr(f"try_divide({MEANS[mean]}_sum, {MEANS[mean]}_count)") for mean in means}
-    )
+    def mean(column: str) -> str:
+        quotient = f"try_divide({column}_sum, {column}_count)"
+        return f"if({column}_min = {column}_max, {column}_min, {quotient})" if column == _CLOSE else quotient
+
+    return totals.withColumns({name: F.expr(mean(MEANS[name])) for name in means})
 
 
-def daily_totals(bars: DataFrame) -> DataFrame:
-    return normalize(bars).groupBy("ticker", "bar_day").agg(*totals_of_bars())
+def daily_totals(bars: DataFrame, *more: Column) -> DataFrame:
+    return normalize(bars).groupBy("ticker", "bar_day").agg(*totals_of_bars(), *more)
 
 
-def totals_by_period(days: DataFrame, series: Sequence[str] = ("ticker",)) -> DataFrame:
-    """Totals of all three intervals from the daily totals of each series.
+def totals_by_period(
+    days: DataFrame, series: Sequence[str] = ("ticker",), more: Sequence[Column] = (), gathered: bool = False
+) -> DataFrame:
+    """Totals of all three intervals, and `more` aggregates, from the daily totals of each series.
 
-    The days are brought together by series before they fan out to their three periods, so each
-    crosses the network once.
+    Unless they are `gathered` already, the days are brought together by series before they fan out
+    to their three periods, so each crosses the network once.
     """
-    periods = days.repartition(*series).select("*", explode_periods("bar_day"))
-    return periods.groupBy(*series, "interval", "period").agg(*sums_of_totals())
+    periods = (days if gathered else days.repartition(*series)).select("*", explode_periods("bar_day"))
+    return periods.groupBy(*series, "interval", "period").agg(*sums_of_totals(), *more)
+
+
+def of_tickers(rows: DataFrame, tickers: Tickers | None) -> DataFrame:
+    """The rows of some tickers, or of all. Spark filters the bars themselves if it can broadcast the list."""
+    return rows if tickers is None else rows.join(ticker_table(rows.sparkSession, tickers), "ticker", "left_semi")
 
 
 def period_totals(bars: DataFrame, tickers: Tickers | None = None, interval: str | None = None) -> DataFrame:
@@ -77,10 +107,7 @@ def period_totals(bars: DataFrame, tickers: Tickers | None = None, interval: str
     else:
         periods = normalize(bars).select("*", explode_periods("bar_day", [interval]))
         totals = periods.groupBy(*PERIOD_KEY).agg(*totals_of_bars())
-    if tickers is None:
-        return totals
-    # Spark moves this filter down to the bars if the list is small enough to broadcast.
-    return totals.join(ticker_table(bars.sparkSession, tickers), "ticker", "left_semi")
+    return of_tickers(totals, tickers)
 
 
 def roll_up(bars: DataFrame, tickers: Tickers | None = None, interval: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The rollup store and the questions that it answers.
+"""The rollup store, and the questions that it or the document store answers.
 
 A series is a ticker at one interval. It has one row per period, so the calendar bounds its length.
 Tickers are stored in upper case and intervals in lower case; questions may use any case.
@@ -6,12 +6,12 @@ Tickers are stored in upper case and intervals in lower case; questions may use
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bursalens.functions.calendar import INTERVALS
 from bursalens.operators.joins import salted_join
-from bursalens.prices.documents import nest
+from bursalens.prices.documents import DOCUMENT_STORE, nest
 from bursalens.prices.rollups import MEANS_SCHEMA, ROLLUP_COLUMNS
 from bursalens.sources.keyed_table import KeyedTable, Layout
 
@@ -24,18 +24,35 @@ ROLLUP_STORE = Layout(
     key=("ticker", "interval"),
     partition_by=("interval",),
     bucket_by=("ticker",),
+    buckets=8,
     even_buckets=True,
     sort_by=("ticker", "period"),
 )
 
 # About the rows of a daily series of five years, to which a single request fans out.
-_SERIES_ROWS = 1_250
+SERIES_ROWS = 1_250
 
 
 def rollup_store(spark: SparkSession, path: str, buckets: int | None = None) -> KeyedTable:
     return KeyedTable(spark, path, ROLLUP_STORE, buckets)
 
 
+def open_store(spark: SparkSession, path: str) -> KeyedTable:
+    """The rollup store or the document store that was written to `path`."""
+    for layout in (ROLLUP_STORE, DOCUMENT_STORE):
+        if layout.is_at(spark, path):
+            return KeyedTable(spark, path, layout)
+    raise FileNotFoundError(f"{path} holds no store of rollups.")
+
+
+def _periods(store: KeyedTable, **key: Column) -> DataFrame:
+    """A row per period of the matching series, from either kind of store."""
+    rows = store.find(**key)
+    if store.layout is DOCUMENT_STORE:
+        rows = rows.select("ticker", "interval", F.inline("data")).withColumn("period", F.col("period").cast("date"))
+    return rows.select(*ROLLUP_COLUMNS)
+
+
 def stored_tickers(store: KeyedTable) -> DataFrame:
     """Every ticker in the store. Each has all intervals, so the smallest of them is read."""
     return store.find(interval=F.lit("yearly")).select("ticker").distinct()
@@ -43,29 +60,31 @@ def stored_tickers(store: KeyedTable) -> DataFrame:
 
 def lookup(store: KeyedTable, ticker: str, interval: str) -> DataFrame:
     """One series, read from the single folder that can hold it. An unknown one has no rows."""
-    series = store.find(ticker=F.upper(F.lit(ticker)), interval=F.lower(F.lit(interval)))
-    return series.select(*ROLLUP_COLUMNS)
+    return _periods(store, ticker=F.upper(F.lit(ticker)), interval=F.lower(F.lit(interval)))
 
 
-def _normalized(requests: DataFrame) -> DataFrame:
-    return requests.select(
-        "lookup_id", F.upper("ticker").alias("ticker"), F.lower("interval_name").alias("interval")
-    )
+def normalized_requests(requests: DataFrame, *more: Column) -> DataFrame:
+    key = F.upper("ticker").alias("ticker"), F.lower("interval_name").alias("interval")
+    return requests.select("lookup_id", *key, *more)
+
+
+def with_known_interval(asked: DataFrame) -> DataFrame:
+    return asked.where(F.col("interval").isin(*INTERVALS))
 
 
 def answer_lookups(store: KeyedTable, requests: DataFrame) -> DataFrame:
     """The whole series for each request of `lookup_id`, `ticker` and `interval_name`."""
-    asked = _normalized(requests).where(F.col("interval").isin(*INTERVALS))
+    asked = with_known_interval(normalized_requests(requests))
     key = list(ROLLUP_STORE.key)
     series = store.partitions_of(asked).join(asked.select(key).distinct(), key, "left_semi")
-    answers = salted_join(asked, series, key, ["lookup_id"], fan_out=_SERIES_ROWS)
+    answers = salted_join(asked, series, key, ["lookup_id"], fan_out=SERIES_ROWS)
     return answers.select("lookup_id", *ROLLUP_COLUMNS)
 
 
 def unanswered_lookups(store: KeyedTable, requests: DataFrame) -> DataFrame:
     """The requests that get no rows, with the `reason`: an unknown ticker or else interval."""
     known = stored_tickers(store).withColumn("is_stored", F.lit(True))
-    asked = salted_join(_normalized(requests), known, ["ticker"], ["lookup_id"], "left")
+    asked = salted_join(normalized_requests(requests), known, ["ticker"], ["lookup_id"], "left")
     reason = F.when(F.isnull("is_stored"), "unknown_ticker").when(
         ~F.col("interval").isin(*INTERVALS), "unknown_interval"
     )
@@ -74,12 +93,14 @@ def unanswered_lookups(store: KeyedTable, requests: DataFrame) -> DataFrame:
 
 def all_series(store: KeyedTable, interval: str) -> DataFrame:
     """One row per ticker, with its series at one interval as the array `data`, oldest first."""
-    return nest(store.find(interval=F.lower(F.lit(interval)))).drop("interval")
+    rows = store.find(interval=F.lower(F.lit(interval)))
+    series = rows if store.layout is DOCUMENT_STORE else nest(rows)
+    return series.select("ticker", F.col("data").cast(f"array<struct<period date, {MEANS_SCHEMA}>>"), "entries")
 
 
 def chart_series(store: KeyedTable, interval: str = "monthly") -> DataFrame:
     """The points of each ticker's open and close lines, numbered in time order."""
     point_no = F.row_number().over(Window.partitionBy("ticker").orderBy("period"))
-    return store.find(interval=F.lower(F.lit(interval))).select(
+    return _periods(store, interval=F.lower(F.lit(interval))).select(
         "ticker", "period", point_no.alias("point_no"), "Avg_Open", "Avg_Close"
     )

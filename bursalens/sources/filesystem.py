@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import os
 import uuid
-from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +13,7 @@ class HadoopPath:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -22,27 +22,44 @@ class HadoopPath:
     def __truediv__(self, name: str) -> HadoopPath:
         return HadoopPath(self._spark, f"{self}/{name}")
 
-    @property
-    def name(self) -> str:
-        return self._path.getName()
-
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
-    def children(self) -> Iterator[HadoopPath]:
-        for entry in self._system.listStatus(self._path) if self.exists() else ():
-            yield self / entry.getPath().getName()
+    def canonical(self) -> str:
+        """One spelling for all names of this path: absolute, with its scheme, and past any local link."""
+        qualified = self._system.makeQualified(self._path).toString()
+        scheme, _, local = qualified.partition(":")
+        return f"file:{os.path.realpath(local)}" if scheme == "file" else qualified
+
+    def names(self) -> list[str]:
+        """The names of all that the folder holds, fetched from the JVM in one piece."""
+        if not self.exists():
+            return []
+        jvm = self._spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._path))
+        listing = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
     def has_data(self) -> bool:
         """Whether the folder holds anything but the hidden files that Spark's readers skip."""
-        return any(not child.name.startswith(("_", ".")) for child in self.children())
+        return any(not name.startswith(("_", ".")) for name in self.names())
 
     def touch(self) -> None:
         self._system.create(self._path).close()
 
+    def move_into(self, target: HadoopPath) -> None:
+        """Move a file or a tree to `target`, joining folders that are there. No file is replaced."""
+        if not target.exists():
+            self._system.mkdirs(target._path.getParent())
+            if not self._system.rename(self._path, target._path):
+                raise OSError(f"Could not move {self} to {target}.")
+        elif not self.is_file():
+            for name in self.names():
+                (self / name).move_into(target / name)
+
 
 class FreshFolder(HadoopPath):
     """A folder made just now under a unique name. Only such a folder can be removed."""

@@ -1,18 +1,23 @@
 """Replace-by-key and merge on a partitioned Parquet folder, which `spark.read.parquet` can read.
 
-Both are a dynamic partition overwrite of the partitions that the new rows fall in. One folder per
-key would mean millions of tiny files, so keys share partitions and a rewrite carries their other
-keys along. Spark swaps partitions one at a time, and a stop in mid-swap could lose those other
-keys. A rewrite is therefore staged in full first, and the next write finishes an interrupted one.
-A first write has no other keys to lose and is not staged. A table takes one writer at a time.
+One folder per key would mean millions of tiny files, so keys share folders. New rows are staged in
+the table's own layout. Where a folder holds none of their keys, their files are just moved in, and
+its other files are not touched. A folder that holds a replaced key gets a dynamic partition
+overwrite with its new rows, and the rows that it keeps, staged once, are moved in after that.
+
+Everything is staged before the table changes. If a writer stops after that, reading raises until
+the next write, or `repair`, has finished the change. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import zlib
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +29,9 @@ from bursalens.sources.literals import literal_table
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 # Readers skip names that start with an underscore.
-_BUCKET_COUNT, _STAGING, _READY, _PUBLISHED = "_buckets", "_staging", "_READY", "_PUBLISHED"
+_BUCKET_COUNT, _COLUMNS, _RECEIPTS, _STAGING = "_buckets", "_columns", "_batches", "_staging"
+_ADDING, _REPLACING = "adding", "replacing"
+_READY, _REPLACED, _PUBLISHED = "_READY", "_REPLACED", "_PUBLISHED"
 # Enough hash slots that two large folders rarely share one.
 _MIN_WRITE_SLOTS = 256
 
@@ -37,10 +44,10 @@ class Layout:
         schema: The columns, as DDL.
         key: The unit of replacement. A key may have many rows, and may hold nulls.
         partition_by: Columns with few values, which follow from the key.
-        bucket_by: Key columns whose hash divides each partition further.
+        bucket_by: Columns that follow from the key, whose hash divides each partition further.
+        buckets: Into how many parts, unless the table's first writer says otherwise.
         even_buckets: Whether the rows per value of `bucket_by` are bounded, so that none is hot.
-        split_by: Columns that keep the rows of a key in separate folders. A merge must not empty
-            such a folder, since Spark only overwrites the folders for which it has rows.
+        replaceable: A boolean column. Rows where it is false lie apart and are only ever added to.
         sort_by: The order within a file, which lets lookups skip most of its pages.
     """
 
@@ -48,33 +55,51 @@ class Layout:
     key: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
     bucket_by: tuple[str, ...] = ()
+    buckets: int = 1
     even_buckets: bool = False
-    split_by: tuple[str, ...] = ()
+    replaceable: str | None = None
     sort_by: tuple[str, ...] = ()
 
+    @property
+    def mark(self) -> str:
+        return f"{zlib.crc32(self.schema.encode()):08x}"
+
+    def is_at(self, spark: SparkSession, path: str) -> bool:
+        return (HadoopPath(spark, path) / _COLUMNS / self.mark).exists()
+
+
+@dataclass(frozen=True)
+class Batch:
+    """A delivery of rows that must count once: a `name` that is never reused, and a `checksum` of its rows."""
+
+    name: str
+    checksum: str
+
 
 class KeyedTable:
     """A table at `path`, which need not exist yet.
 
-    `buckets` defaults to the cluster's core count and is fixed by the first write. More buckets
-    make lookups and small updates cheaper; the number does not limit parallelism.
+    `buckets` is fixed by the first write. Replacing a key rewrites its bucket of one partition, so
+    choose enough of them to keep that to a few files. The number does not limit parallelism.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout, buckets: int | None = None):
         self.spark = spark
         self.layout = layout
         self._root = HadoopPath(spark, path)
-        self._schema = T.StructType.fromDDL(layout.schema)
+        if set((self._root / _COLUMNS).names()) - {layout.mark}:
+            raise ValueError(f"{path} holds another kind of table.")
+        self._names = T.StructType.fromDDL(layout.schema).names
         self._partitions = [*layout.partition_by, *(["bucket"] if layout.bucket_by else [])]
-        self._folders = [*layout.split_by, *self._partitions]
-        recorded = [int(mark.name) for mark in (self._root / _BUCKET_COUNT).children()]
-        self.buckets = recorded[0] if recorded else buckets or spark.sparkContext.defaultParallelism
+        self._folders = [*([layout.replaceable] if layout.replaceable else []), *self._partitions]
+        recorded = (self._root / _BUCKET_COUNT).names()
+        self.buckets = int(recorded[0]) if recorded else buckets or layout.buckets
 
     def has_rows(self) -> bool:
         return self._root.has_data()
 
     def read(self) -> DataFrame:
-        return self._scan().select(self._schema.names)
+        return self._scan().select(self._names)
 
     def find(self, **values: Column) -> DataFrame:
         """The rows with the given constant values, read from the partitions that can hold them."""
@@ -83,57 +108,133 @@ class KeyedTable:
         rows = self._scan()
         for name, value in values.items():
             rows = rows.where(F.col(name) == value)
-        return rows.select(self._schema.names)
+        return rows.select(self._names)
 
     def partitions_of(self, rows: DataFrame) -> DataFrame:
         """Everything stored in the partitions that `rows` belong to. Only their names are collected."""
-        if not self.has_rows():
-            return self.read()
-        label = F.concat_ws("/", *self._partitions)
-        touched = [row[0] for row in self._with_bucket(rows).select(label).distinct().collect()]
-        return self._scan().where(label.isin(touched)).select(self._schema.names)
+        return self._scan_beside(rows).select(self._names)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all stored rows of each key in `rows`. Other keys stay as they are."""
-        self._finish_interrupted_rewrite()
-        rows = rows.select(self._schema.names)
-        if not self.has_rows():
-            self._overwrite_partitions(rows)
-            return
+        with self.replacing(rows):
+            pass
 
-        staged = FreshFolder(self.spark, str(self._root / _STAGING), "rewrite")
+    @contextmanager
+    def replacing(self, rows: DataFrame) -> Iterator[HadoopPath]:
+        """`replace`, with a block between staging the rows and publishing them.
+
+        The block gets the staged folder. It can `read_staged` rows from it, and add hidden files,
+        such as a report, that then appear in the table if and only if the rows do.
+        """
+        self.repair()
+        staged = FreshFolder(self.spark, str(self._root / _STAGING), "change")
         try:
-            rows.write.parquet(str(staged / "new"))
-            kept = self._stored_beside(self._staged_rows(staged / "new"), "left_anti")
-            kept.write.parquet(str(staged / "kept"))
+            self._writer(self._gathered(rows.select(self._names))).parquet(str(staged / _ADDING))
+            yield staged / _ADDING
+            self._stage_rewrites(staged)
         except Exception:
             staged.remove()
             raise
+        for mark in (self._root / f"{_BUCKET_COUNT}/{self.buckets}", self._root / f"{_COLUMNS}/{self.layout.mark}"):
+            if not mark.exists():
+                mark.touch()
         (staged / _READY).touch()
-        self._overwrite_partitions(self._staged_rows(staged / "new", staged / "kept"))
+        self._publish(staged)
         staged.remove(first=_READY)
 
-    def merge(self, rows: DataFrame, combine: Combine) -> None:
+    def read_staged(self, folder: HadoopPath) -> DataFrame:
+        return self._read_folder(folder).select(self._names)
+
+    def merge(self, rows: DataFrame, combine: Combine, batch: Batch | None = None) -> None:
         """`replace` with `combine(the stored rows of the keys in rows, rows)`.
 
         `rows` is read several times, so `materialize` it first if it is costly. A job that stopped
-        cannot know whether its merge took effect, so `combine` should change nothing when it meets
-        the same rows again.
+        cannot know whether its merge took effect. So either `combine` changes nothing when it meets
+        the same rows again, or they come as a `batch`, which is skipped if the table has had it.
         """
-        self._finish_interrupted_rewrite()
+        self.repair()
+        if batch and (checksums := (self._root / _RECEIPTS / batch.name).names()):
+            if checksums != [batch.checksum]:
+                raise ValueError(f"The batch {batch.name} was merged before, with other rows.")
+            return
         with workspace.scope():
-            self.replace(combine(self._stored_beside(rows, "left_semi"), rows))
+            stored = null_safe_join(self.partitions_of(rows), self._keys(rows), self.layout.key, "left_semi")
+            with self.replacing(combine(stored, rows)) as staged:
+                if batch:
+                    (staged / f"{_RECEIPTS}/{batch.name}/{batch.checksum}").touch()
+
+    def repair(self) -> None:
+        """Finish a change whose writer stopped while publishing it."""
+        for staged in self._unfinished():
+            self._publish(staged)
+            (staged / _PUBLISHED).touch()
+
+    def _unfinished(self) -> list[HadoopPath]:
+        changes = [self._root / f"{_STAGING}/{name}" for name in (self._root / _STAGING).names()]
+        return [staged for staged in changes if (staged / _READY).exists() and not (staged / _PUBLISHED).exists()]
+
+    def _stage_rewrites(self, staged: HadoopPath) -> None:
+        """For the folders that hold a replaced key: set their new rows apart, and stage those they keep."""
+        if not (self.has_rows() and (staged / _ADDING).has_data()):
+            return
+        key, replaceable = self.layout.key, self.layout.replaceable or "true"
+        new = self._read_folder(staged / _ADDING).where(replaceable)
+        stored = self._scan_beside(new).where(replaceable)
+        folder = F.regexp_extract("_metadata.file_path", f"/((?:[^/]+/){{{len(self._folders)}}})[^/]+$", 1)
+        located = stored.select(*key, self._label().alias("_label"), folder.alias("_folder"))
+        replaced = null_safe_join(located, self._keys(new), key, "left_semi")
+        stale = dict(replaced.select("_label", "_folder").distinct().collect())
+        if stale:
+            for name in map(unquote, stale.values()):
+                (staged / f"{_ADDING}/{name}").move_into(staged / f"{_REPLACING}/{name}")
+            keys = self._keys(self._read_folder(staged / _REPLACING))
+            kept = null_safe_join(stored.where(self._label().isin(list(stale))), keys, key, "left_anti")
+            self._writer(self._gathered(kept.select(self._names))).parquet(str(staged / _ADDING), "append")
+
+    def _publish(self, staged: HadoopPath) -> None:
+        if (staged / _REPLACING).exists() and not (staged / _REPLACED).exists():
+            self._overwrite_partitions(self._read_folder(staged / _REPLACING))
+            (staged / _REPLACED).touch()
+        (staged / _ADDING).move_into(self._root)
 
-    def _stored_beside(self, rows: DataFrame, how: str) -> DataFrame:
-        """In the partitions of `rows`: the stored rows with (semi) or without (anti) their keys."""
-        key = self.layout.key
-        return null_safe_join(self.partitions_of(rows), rows.select(*key).distinct(), key, how)
+    def _overwrite_partitions(self, rows: DataFrame) -> None:
+        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(str(self._root), "overwrite")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.sortWithinPartitions(*self._folders, *self.layout.sort_by).write.partitionBy(self._folders)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each folder's rows to few tasks, so that they make few and large files."""
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        if self.layout.even_buckets and (tasks % self.buckets == 0 or self.buckets % tasks == 0):
+            # Buckets use the hash that Spark shuffles by, so they and the shuffle's partitions nest.
+            # Spark skips this shuffle for rows that were just grouped by the same columns.
+            return self._with_bucket(rows.repartition(*self.layout.bucket_by))
+        # Rebalancing packs small folders into one task and splits a large one over several.
+        return self._with_bucket(rows).hint("rebalance", max(tasks, _MIN_WRITE_SLOTS), *self._folders)
 
     def _scan(self) -> DataFrame:
-        schema = f"{self.layout.schema}, bucket int"
+        if self._unfinished():
+            raise RuntimeError(f"A write to {self._root} is unfinished. If its job has stopped, run it again.")
+        return self._read_folder(self._root)
+
+    def _scan_beside(self, rows: DataFrame) -> DataFrame:
         if not self.has_rows():
+            return self._scan()
+        touched = [label for label, in self._with_bucket(rows).select(self._label()).distinct().collect()]
+        return self._scan().where(self._label().isin(touched))
+
+    def _read_folder(self, folder: HadoopPath) -> DataFrame:
+        schema = self.layout.schema + (", bucket int" if self.layout.bucket_by else "")
+        if not folder.has_data():
             return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(str(self._root))
+        return self.spark.read.schema(schema).parquet(str(folder))
+
+    def _keys(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.layout.key).distinct()
+
+    def _label(self) -> Column:
+        return F.concat_ws("/", *self._partitions)
 
     def _bucket(self, *columns: Column | str) -> Column:
         return F.pmod(F.hash(*columns), self.buckets)
@@ -141,30 +242,3 @@ class KeyedTable:
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
         bucket_by = self.layout.bucket_by
         return rows.withColumn("bucket", self._bucket(*bucket_by)) if bucket_by else rows
-
-    def _overwrite_partitions(self, rows: DataFrame) -> None:
-        bucket_count = self._root / _BUCKET_COUNT / str(self.buckets)
-        if self.layout.bucket_by and not bucket_count.exists():
-            bucket_count.touch()
-        ordered = self._gathered(rows).sortWithinPartitions(*self._folders, *self.layout.sort_by)
-        writer = ordered.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(str(self._root), "overwrite", self._folders)
-
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Bring each folder's rows to few tasks, so that they make few and large files."""
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        if self.layout.even_buckets and tasks % self.buckets == 0:
-            # Buckets use the hash that Spark shuffles by, so each shuffle partition is in one of
-            # them. Spark skips this shuffle for rows that were just grouped by the same columns.
-            return self._with_bucket(rows.repartition(*self.layout.bucket_by))
-        # Rebalancing packs small folders into one task and splits a large one over several.
-        return self._with_bucket(rows).hint("rebalance", max(tasks, _MIN_WRITE_SLOTS), *self._folders)
-
-    def _staged_rows(self, *folders: HadoopPath) -> DataFrame:
-        return self.spark.read.schema(self._schema).parquet(*map(str, folders))
-
-    def _finish_interrupted_rewrite(self) -> None:
-        for staged in (self._root / _STAGING).children():
-            if (staged / _READY).exists() and not (staged / _PUBLISHED).exists():
-                self._overwrite_partitions(self._staged_rows(staged / "new", staged / "kept"))
-                (staged / _PUBLISHED).touch()

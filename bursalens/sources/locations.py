@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
-from itertools import islice
+from functools import reduce
+from operator import or_
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bursalens.sources.filesystem import HadoopPath
 
+PARSE_PARTITIONS = "spark.bursalens.parsePartitions"
+
 _FILE_FORMATS = ("parquet", "orc", "json", "csv", "text")
-_NAMES_CHECKED = 50
+# What Spark's writers leave in a table's folder, checksum files included.
+_TABLE_FILE = re.compile(r"\.?(part-\d{5,}\b.*|_SUCCESS(\.crc)?|_temporary)")
+_KEY_RANGES = 32
 
 
 @dataclass(frozen=True)
@@ -42,6 +50,17 @@ def read(spark: SparkSession, source: Source, schema: T.StructType | str | None
     return spark.read.load(location.path, location.format, schema, **location.options)
 
 
+def own_schema(spark: SparkSession, source: Source) -> T.StructType:
+    """The columns that a source names itself: none if it is empty, or CSV without a header."""
+    try:
+        schema = read(spark, source).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return T.StructType()
+    return T.StructType() if "_c0" in schema.names else schema
+
+
 def read_stream(spark: SparkSession, source: Place, schema: T.StructType | str) -> DataFrame:
     """Follow a source as files land in it. The option `maxBytesPerTrigger` sizes the batches."""
     location = _located(source)
@@ -58,34 +77,69 @@ def append(rows: DataFrame, target: Place) -> None:
     rows.write.save(location.path, location.format, "append", **location.options)
 
 
-def append_new(rows: DataFrame, target: str, key: str) -> None:
-    """Append the rows whose `key` a Parquet table lacks. Doing it again adds nothing."""
+def within_ranges_of(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Narrow a scan to a few ranges of an integer `key` that cover its values in `rows`.
+
+    Ids mostly rise with time, so the scan can skip the older files. A stray old id gets a range of
+    its own, and so does not draw in all that lies between.
+    """
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return table.limit(0)
+    width = (high - low) // _KEY_RANGES + 1
+    ranges = rows.groupBy(F.expr(f"{key} div {width}")).agg(F.min(key), F.max(key)).collect()
+    return table.where(reduce(or_, [F.col(key).between(first, last) for _, first, last in ranges]))
+
+
+def unseen(rows: DataFrame, target: str, key: str) -> DataFrame:
+    """The rows whose integer `key` a Parquet table lacks. `rows` is read several times."""
     spark = rows.sparkSession
-    if HadoopPath(spark, target).has_data():
-        # Ids mostly rise with time, so their range lets the scan skip most of the older files.
-        span = rows.agg(F.min(key), F.max(key)).first()
-        stored = read(spark, target, rows.schema).select(key).where(F.col(key).between(*span))
-        rows = rows.join(stored, key, "left_anti").select(rows.columns)
-    append(rows, target)
+    if not HadoopPath(spark, target).has_data():
+        return rows
+    stored = within_ranges_of(read(spark, target, rows.select(key).schema), rows, key)
+    return rows.join(stored, key, "left_anti").select(rows.columns)
+
+
+def append_new(rows: DataFrame, target: str, key: str) -> None:
+    """Append the `unseen` rows. Doing it again adds nothing."""
+    append(unseen(rows, target, key), target)
 
 
-def overwrite(rows: DataFrame, target: Place) -> None:
-    """Replace a table. Spark would clear any folder, so one that holds other things is refused."""
+def overwrite(rows: DataFrame, target: Place, sources: Iterable[Source] = ()) -> None:
+    """Replace a table, after `require_replaceable` for the files of `rows` and any other `sources`."""
     location = _located(target)
-    if location.path and location.format in _FILE_FORMATS:
-        for child in islice(HadoopPath(rows.sparkSession, location.path).children(), _NAMES_CHECKED):
-            if not child.name.startswith(("part-", "_", ".")):
-                raise FileExistsError(f"{location.path} holds {child.name}, so it is no table to replace.")
+    require_replaceable(rows.sparkSession, target, [rows, *sources])
     rows.write.save(location.path, location.format, "overwrite", **location.options)
 
 
+def require_replaceable(spark: SparkSession, target: Place, sources: Iterable[Source]) -> None:
+    """Spark clears a target before it reads. So refuse one that holds a source, or anything but a table."""
+    location, sources = _located(target), list(sources)
+    aliased = location in [_located(source) for source in sources if not isinstance(source, DataFrame)]
+    names = []
+    if location.path and location.format.lower() in _FILE_FORMATS:
+        folder = HadoopPath(spark, location.path)
+        names, inside = folder.names(), folder.canonical().rstrip("/") + "/"
+        paths = {path for source in sources for path in _paths(source)}
+        aliased |= any(f"{HadoopPath(spark, path).canonical()}/".startswith(inside) for path in paths)
+    if aliased:
+        raise ValueError("The target is cleared before the source is read, so it must not be or hold a source.")
+    if foreign := [name for name in names if not _TABLE_FILE.fullmatch(name)]:
+        raise FileExistsError(f"{location.path} holds {foreign[0]}, so it is no table to replace.")
+
+
+def _paths(source: Source) -> set[str]:
+    """A path as it was given, or one file from each folder that a DataFrame reads."""
+    if isinstance(source, DataFrame):
+        return set({file.rpartition("/")[0]: unquote(file) for file in source.inputFiles()}.values())
+    return {_located(source).path} - {None}
+
+
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small scan out to all cores ahead of costly per-row work such as parsing.
+    """Deal text out to as many tasks as the setting `PARSE_PARTITIONS` names, ahead of parsing it.
 
-    Text compresses so well that one file can hold minutes of work for a single task. A scan with
-    enough files or splits to occupy the cluster is returned as it is, without a shuffle.
+    Text compresses so well that one file can hold minutes of work for a single task. Leave the
+    setting out where there are enough files or splits to occupy the cluster, and nothing is shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores:
-        return scan.repartition(cores)
-    return scan
+    partitions = scan.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return scan.repartition(int(partitions)) if partitions else scan

@@ -1,8 +1,8 @@
 """A join of the article stream with the bar stream.
 
 Without a watermark, Spark's stream-stream join would keep every bar as state, and pair each of a
-day's articles with each of its bars. This job logs every batch as totals per ticker and day instead,
-so an article meets a single row.
+day's articles with each of its bars. This job keeps one row of totals per ticker and day instead, so
+an article meets a single row, and a batch reads only the folders of the days that it touches.
 """
 
 from __future__ import annotations
@@ -16,26 +16,41 @@ from pyspark.sql.streaming import StreamingQuery
 from bursalens.companies.reactions import TICKER_DAY, with_ticker_day
 from bursalens.operators.joins import salted_join
 from bursalens.prices.bars import normalize
-from bursalens.prices.rollups import sums_of_totals, totals_of_bars, with_means
+from bursalens.prices.rollups import sums_of_totals, totals_of_bars, totals_schema, with_means
 from bursalens.sources import locations, schemas
+from bursalens.sources.checksums import batch_of, checksum
 from bursalens.sources.keyed_table import KeyedTable, Layout
 from bursalens.sources.locations import Place
 from bursalens.sources.workspace import materialize
 from bursalens.streaming.runner import for_each_batch
 
+_MEANS = ("Avg_Close", "Avg_Volume")
+
+# Bars have no article id, so they collapse to one row per day while the articles stay apart.
+ARRIVALS = Layout(
+    schema=f"ticker string, article_day date, article_id bigint, {totals_schema(_MEANS)}, month int",
+    key=(*TICKER_DAY, "article_id"),
+    partition_by=("month",),
+    bucket_by=("ticker",),
+)
 PRICED_ARTICLES = Layout(
     schema=(
         "article_id bigint, ticker string, article_day date, bars bigint, Avg_Close double, "
-        "Avg_Volume double, year int"
+        "Avg_Volume double, month int"
     ),
     key=("article_id",),
-    partition_by=("year",),
+    partition_by=("month",),
+    bucket_by=("ticker",),
 )
-_MEANS = ("Avg_Close", "Avg_Volume")
 
 
 def start_news_with_prices(
-    spark: SparkSession, articles: Place, bars: Place, target: str, every: str | None = None
+    spark: SparkSession,
+    articles: Place,
+    bars: Place,
+    target: str,
+    every: str | None = None,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Keep each article beside its stock's means of that day, whichever side arrives first."""
     stories = with_ticker_day(locations.read_stream(spark, articles, schemas.ARTICLES))
@@ -44,39 +59,29 @@ def start_news_with_prices(
         trades.selectExpr("ticker", "bar_day AS article_day", "close_price", "volume"),
         allowMissingColumns=True,
     )
-    return for_each_batch(arrivals, partial(_price_articles, target=target), target, every)
+    return for_each_batch(arrivals, partial(_price_articles, target=target, buckets=buckets), target, every)
 
 
-def _price_articles(arrivals: DataFrame, batch_no: int, target: str) -> None:
-    """Log the batch, then work out anew every article of a ticker and day that it touches."""
+def _price_articles(arrivals: DataFrame, batch_no: int, target: str, buckets: int | None) -> None:
+    """Add the batch to the totals, then work out anew every article of a ticker and day that it touches."""
     spark, key = arrivals.sparkSession, list(TICKER_DAY)
-    batch = _log_batch(arrivals, f"{target}/log/batch_no={batch_no}")
-    log = _within_days_of(batch, locations.read(spark, f"{target}/log", batch.schema))
-
-    stories = log.where("article_id IS NOT NULL").select("article_id", *key)
-    touched = materialize(stories.select(key).distinct().join(batch.select(key).distinct(), key, "left_semi"))
-    trades = log.where("article_id IS NULL").join(touched, key, "left_semi")
-    days = with_means(trades.groupBy(key).agg(*sums_of_totals(_MEANS)), _MEANS)
-
-    priced = salted_join(stories, days, key, ["article_id"]).withColumn("year", F.year("article_day"))
-    KeyedTable(spark, f"{target}/articles", PRICED_ARTICLES).replace(priced)
-
+    month = F.expr("year(article_day) * 100 + month(article_day) AS month")
+    totals = [*totals_of_bars(_MEANS), checksum(*arrivals.columns)]
+    batch = materialize(arrivals.groupBy(*ARRIVALS.key, month).agg(*totals))
+    known = KeyedTable(spark, f"{target}/arrivals", ARRIVALS, buckets)
+    known.merge(batch.drop("checksum"), _add_up, batch_of(f"stream-{batch_no}", batch))
 
-def _log_batch(arrivals: DataFrame, folder: str) -> DataFrame:
-    """Write a batch to a folder of its own, which a second run of it overwrites."""
-    # Bars have no article id, so they collapse to one row per day while the articles stay apart.
-    entries = arrivals.groupBy(*TICKER_DAY, "article_id").agg(*totals_of_bars(_MEANS))
-    locations.overwrite(entries, folder)
-    return locations.read(arrivals.sparkSession, folder, entries.schema)
+    nearby = known.partitions_of(batch)
+    days = nearby.where("article_id IS NULL").join(batch.select(key).distinct(), key, "left_semi")
+    stories = nearby.where("article_id IS NOT NULL").select("article_id", *key)
+    priced = salted_join(stories, with_means(days, _MEANS).drop("article_id"), key, ["article_id"])
+    KeyedTable(spark, f"{target}/articles", PRICED_ARTICLES, buckets).replace(priced)
 
 
-def _within_days_of(batch: DataFrame, log: DataFrame) -> DataFrame:
-    """The log from the batch's first to its last day, so that the scan skips most older files."""
-    day_no = F.unix_date("article_day")
-    span = batch.agg(F.min(day_no), F.max(day_no)).first()
-    return log.where(F.col("article_day").between(*[F.date_from_unix_date(F.lit(end)) for end in span]))
+def _add_up(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    return stored.unionByName(incoming).groupBy(*ARRIVALS.key, "month").agg(*sums_of_totals(_MEANS))
 
 
 def read_news_with_prices(spark: SparkSession, target: str) -> DataFrame:
     """The articles that have met at least one bar."""
-    return KeyedTable(spark, f"{target}/articles", PRICED_ARTICLES).read().drop("year")
+    return KeyedTable(spark, f"{target}/articles", PRICED_ARTICLES).read().drop("month")

@@ -17,6 +17,7 @@ LABELS = Layout(
     schema=f"entity_code string, period_end date, {LABEL} string, year int",
     key=KEY,
     partition_by=("year",),
+    bucket_by=("entity_code",),
 )
 # A period is replaced whole, so a label whose last company was restated disappears from it.
 TALLY = Layout(
@@ -39,19 +40,20 @@ def start_transform(
 
 
 def start_profitability_tally(
-    spark: SparkSession, source: Place, target: str, every: str | None = None
+    spark: SparkSession, source: Place, target: str, every: str | None = None, buckets: int | None = None
 ) -> StreamingQuery:
     """Keep `target/labels`, the label of each current filing, and `target/tally`, their counts.
 
     The periods that a batch touches are counted anew from the labels. Unlike adding and subtracting,
     that gives the same tally when a batch is run twice.
     """
-    labels = KeyedTable(spark, f"{target}/labels", LABELS)
+    labels = KeyedTable(spark, f"{target}/labels", LABELS, buckets)
     tally = KeyedTable(spark, f"{target}/tally", TALLY)
 
     def recount(changed: DataFrame) -> None:
         labels.replace(changed)
-        touched = labels.partitions_of(changed).groupBy("period_end", LABEL, "year")
+        years = [year for year, in changed.select("year").distinct().collect()]
+        touched = labels.read().where(F.col("year").isin(years)).groupBy("period_end", LABEL, "year")
         tally.replace(touched.agg(F.count("*").alias("companies")))
 
     current = current_filings(_arriving_filings(spark, source), [LABEL])

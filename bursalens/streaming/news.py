@@ -12,12 +12,14 @@ from bursalens.news.summary import summarize_payloads
 from bursalens.sources import locations, schemas
 from bursalens.sources.keyed_table import KeyedTable, Layout
 from bursalens.sources.locations import Place
+from bursalens.sources.workspace import materialize
 from bursalens.streaming.runner import for_each_batch, for_each_change
 
 CODE_WINDOWS = Layout(
     schema="code string, window_start date, articles bigint, year int",
     key=("code", "window_start"),
     partition_by=("year",),
+    bucket_by=("code",),
 )
 
 
@@ -27,22 +29,22 @@ def start_summaries(
     """Append one summary per message id, however often and however late it is delivered.
 
     The target's own ids are the record of what was seen, so there is no state to grow without end,
-    and a batch that is run again adds nothing. Copies within a batch collapse before the shuffle.
+    and a batch that is run again adds nothing. Known ids are dropped before parsing, and copies within
+    a batch collapse before its one shuffle.
     """
 
     def summarize(messages: DataFrame, _: int) -> None:
-        # Going by bytes alone, adaptive execution would leave the costly rules to a few tasks.
-        distinct = messages.distinct().repartition(spark.sparkContext.defaultParallelism, "payload_id")
-        locations.append_new(summarize_payloads(distinct), target, "payload_id")
+        fresh = locations.unseen(materialize(messages), target, "payload_id").dropDuplicates(["payload_id"])
+        locations.append(summarize_payloads(fresh), target)
 
     arriving = locations.read_stream(spark, source, schemas.NEWS_PAYLOADS)
     return for_each_batch(arriving.drop("sent_at"), summarize, target, every)
 
 
 def start_code_windows(
-    spark: SparkSession, stock: Place, market: Place, target: str, every: str | None = None
+    spark: SparkSession, stock: Place, market: Place, target: str, every: str | None = None, buckets: int | None = None
 ) -> StreamingQuery:
     """Keep each code's articles per sliding week in a table. The state is those counts."""
     articles = both_feeds(*[locations.read_stream(spark, feed, schemas.ARTICLES) for feed in (stock, market)])
     counts = weekly_counts(articles).withColumn("year", F.year("window_start"))
-    return for_each_change(counts, KeyedTable(spark, target, CODE_WINDOWS).replace, target, every)
+    return for_each_change(counts, KeyedTable(spark, target, CODE_WINDOWS, buckets).replace, target, every)

@@ -16,17 +16,24 @@ from bursalens.prices.store import rollup_store
 from bursalens.sources import locations, schemas
 from bursalens.sources.keyed_table import KeyedTable, Layout
 from bursalens.sources.locations import Place
+from bursalens.sources.workspace import materialize
 from bursalens.streaming.runner import for_each_batch, for_each_change
 
 QUOTES = Layout(
     schema="ticker string, bar_time timestamp, close_price double, volume bigint, fetched_at timestamp",
     key=("ticker",),
     bucket_by=("ticker",),
+    buckets=8,
 )
 
 
 def start_rollups(
-    spark: SparkSession, source: Place, tickers: Tickers, target: str, every: str | None = None
+    spark: SparkSession,
+    source: Place,
+    tickers: Tickers,
+    target: str,
+    every: str | None = None,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Keep the tickers' daily, monthly and yearly rollups current as bars arrive.
 
@@ -35,31 +42,36 @@ def start_rollups(
     """
 
     def add(bars: DataFrame, batch_no: int) -> None:
-        add_bars(KeyedTable(bars.sparkSession, target, RUNNING_ROLLUPS), bars, batch_no, tickers)
+        add_bars(KeyedTable(bars.sparkSession, target, RUNNING_ROLLUPS, buckets), bars, f"stream-{batch_no}", tickers)
 
     return for_each_batch(locations.read_stream(spark, source, schemas.PRICE_BARS), add, target, every)
 
 
 def start_latest_quotes(
-    spark: SparkSession, source: Place, target: str, every: str | None = None
+    spark: SparkSession, source: Place, target: str, every: str | None = None, buckets: int | None = None
 ) -> StreamingQuery:
     """Keep each ticker's most recent usable close in a table. The state is one bar per ticker."""
     order = ("bar_time", "fetched_at", "volume", "close_price")
     bars = locations.read_stream(spark, source, schemas.PRICE_BARS)
     usable = normalize(bars.where(is_finite_positive(F.col("close_price")))).select("ticker", *order)
-    quotes = KeyedTable(spark, target, QUOTES)
+    quotes = KeyedTable(spark, target, QUOTES, buckets)
     return for_each_change(latest_per_key(usable, ["ticker"], order), quotes.replace, target, every)
 
 
 def start_refreshes(
-    spark: SparkSession, requests: Place, lines: Place, target: str, every: str | None = None
+    spark: SparkSession,
+    requests: Place,
+    lines: Place,
+    target: str,
+    every: str | None = None,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Serve refresh requests as they arrive. A download must have landed before its request."""
 
-    def serve(asked: DataFrame, _: int) -> None:
-        session = asked.sparkSession
+    def serve(batch: DataFrame, _: int) -> None:
+        session, asked = batch.sparkSession, materialize(batch)
         downloaded = locations.spread(locations.read(session, lines, schemas.DOWNLOAD_LINES))
-        refresh(rollup_store(session, target), asked, lines_of(downloaded, asked))
+        refresh(rollup_store(session, target, buckets), asked, lines_of(downloaded, asked))
 
     arriving = locations.read_stream(spark, requests, schemas.REFRESH_REQUESTS)
     return for_each_batch(arriving, serve, target, every)
