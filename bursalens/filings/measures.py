@@ -31,6 +31,10 @@ MEASURES = (
     "OtherOperatingExpenses",
 )
 
+# Balances stand as of the period's end. The other measures are flows, which run from the year's start.
+BALANCES = ("CashAndCashEquivalentsCashFlows", "Assets", "Equity", "EquityPositionEndOfThePeriod", "Cash")
+FLOWS = tuple(name for name in MEASURES if name not in BALANCES)
+
 REVENUE = "RevenueFromInsurancePremiums"
 PRETAX = "ProfitLossBeforeIncomeTax"
 OPERATING = "NetCashFlowsReceivedFromUsedInOperatingActivities"

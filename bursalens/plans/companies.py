@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bursalens.companies import fundamentals, overview, reactions
+from bursalens.companies import fundamentals, overview, reactions, sectors
 from bursalens.plans import inputs
 
 
@@ -30,3 +30,8 @@ def returns_by_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
 def news_price_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company article with its stock's close before and after it."""
     return reactions.price_reactions(inputs.headlines(spark, data_dir), inputs.bars(spark, data_dir))
+
+
+def sector_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An equally weighted price index per sector, chained from its tickers' daily returns."""
+    return sectors.price_index(inputs.bars(spark, data_dir), inputs.filings(spark, data_dir))

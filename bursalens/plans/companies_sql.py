@@ -54,3 +54,16 @@ SELECT article_id, ticker, article_day, count(*) AS bars, avg(close_price) AS Av
        avg(volume) AS Avg_Volume
 FROM articles JOIN bars ON ticker = code || '.JK' AND bar_day = article_day
 WHERE feed = 'stock' GROUP BY ALL"""
+
+SECTOR_INDEX = f"""WITH {CLOSES}, {FILINGS},
+sectors AS (
+    SELECT upper(EntityCode) || '.JK' AS ticker, arg_max(Sector, (ingested_at, filing_id)) AS named
+    FROM filings WHERE Sector <> '' GROUP BY 1),
+growths AS (
+    SELECT ticker, bar_day, daily_close / lag(daily_close) OVER (PARTITION BY ticker ORDER BY bar_day) AS growth
+    FROM closes QUALIFY growth IS NOT NULL),
+days AS (
+    SELECT coalesce(named, 'unknown') AS sector, bar_day, count(*) AS members, avg(growth) AS growth
+    FROM growths LEFT JOIN sectors USING (ticker) GROUP BY ALL)
+SELECT sector, bar_day, members, 100 * product(growth) OVER (PARTITION BY sector ORDER BY bar_day) AS index_level
+FROM days"""

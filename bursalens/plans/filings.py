@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bursalens.filings import charts, entities, imputation, jobs, models, quality, reports
-from bursalens.filings.cleaning import typed_filings
+from bursalens.filings import charts, entities, imputation, jobs, models, quality, quarters, reports, restatements
+from bursalens.filings.cleaning import clean_filings, typed_filings
 from bursalens.filings.indicators import INDICATORS, RATIOS, enrich
 from bursalens.filings.measures import IDENTIFIERS, MEASURES
 from bursalens.plans import inputs
@@ -55,7 +55,7 @@ def filing_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filings_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten filings, before gaps are filled."""
-    return quality.preview(inputs.documents(spark, data_dir))
+    return quality.preview(inputs.table(spark, data_dir, "xbrl_filings"))
 
 
 def filings_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,6 +174,16 @@ def profit_margin_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.margin_outliers(inputs.filings(spark, data_dir))
 
 
+def quarterly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quarter's own revenue, expenses, profit and cash flows."""
+    return quarters.quarterly_flows(typed_filings(inputs.documents(spark, data_dir)))
+
+
+def filing_restatement_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each version of a company's report was valid, and which figures it changed."""
+    return restatements.restatement_history(clean_filings(inputs.documents(spark, data_dir)))
+
+
 def entity_profit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's profit against the year before, with its run of profits or losses."""
     return entities.profit_trend(inputs.filings(spark, data_dir))

@@ -5,6 +5,7 @@ from bursalens.filings.indicators import INDICATORS, RATIOS
 from bursalens.filings.measures import (
     CASH_CHANGE,
     FINANCING,
+    FLOWS,
     INVESTING,
     MEASURES,
     OPERATING,
@@ -228,3 +229,27 @@ members AS (
 SELECT code AS entity_code, group_code, count(*) OVER w AS group_codes,
        (sum(n) OVER w)::BIGINT AS group_filings
 FROM members WINDOW w AS (PARTITION BY group_code)"""
+
+QUARTERLY_FLOWS = f"""WITH {CURRENT},
+quarters AS (
+    SELECT entity_code, period_end, quarter(period_end)::INT AS quarter_no, typed.*
+    FROM latest JOIN typed USING (filing_id) WHERE strftime(period_end, '%m%d') IN ('0331', '0630', '0930', '1231'))
+SELECT q.entity_code, q.period_end, q.quarter_no, q.filing_id, p.filing_id AS previous_filing_id,
+       {", ".join(f"if(q.quarter_no = 1, q.{name}, q.{name} - p.{name}) AS {name}" for name in FLOWS)}
+FROM quarters q LEFT JOIN quarters p ON p.entity_code = q.entity_code
+    AND year(p.period_end) = year(q.period_end) AND p.quarter_no = q.quarter_no - 1"""
+
+_STEPS = ", ".join(
+    f"struct_pack(measure := '{name}', old_value := lag({name}) OVER w, new_value := {name})"
+    for name in sorted(MEASURES)
+)
+RESTATEMENT_HISTORY = f"""WITH {CURRENT},
+compared AS (
+    SELECT entity_code, period_end, filing_id, ingested_at, row_number() OVER w AS place,
+           count(*) OVER (PARTITION BY entity_code, period_end) AS places,
+           [step FOR step IN [{_STEPS}] IF step.old_value <> step.new_value] AS changes
+    FROM keyed WHERE period_end IS NOT NULL
+    WINDOW w AS (PARTITION BY entity_code, period_end ORDER BY ingested_at, filing_id))
+SELECT entity_code, period_end, (row_number() OVER w)::INT AS version_no, filing_id, ingested_at AS valid_from,
+       lead(ingested_at) OVER w AS valid_to, coalesce(lead(place) OVER w, places + 1) - place AS filings, changes
+FROM compared WHERE place = 1 OR len(changes) > 0 WINDOW w AS (PARTITION BY entity_code, period_end ORDER BY place)"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bursalens.functions.calendar import years_before
 from bursalens.plans import inputs
 from bursalens.plans.inputs import AS_OF, BARS_CUT, SAVED_AT
-from bursalens.prices import daily, documents, downloads, jobs, quality, store, trends
+from bursalens.prices import adjustments, candles, daily, documents, downloads, jobs, quality, serving, store, trends
 from bursalens.prices.bars import PRICES, normalize, ticker_table, trailing_years
 from bursalens.prices.rollups import ROLLUP_COLUMNS, roll_up
 from bursalens.sources import locations
@@ -67,10 +67,8 @@ def ticker_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store that the rollup job writes. The run's report is written beside it."""
-    folder = new_folder(spark, "rollups")
-    locations.overwrite(_run_rollups(spark, data_dir, AS_OF, f"{folder}/store"), f"{folder}/report")
-    return store.rollup_store(spark, f"{folder}/store").read().select(*ROLLUP_COLUMNS)
+    """The store that the rollup job writes, along with the run's report."""
+    return _written_store(spark, data_dir).read().select(*ROLLUP_COLUMNS)
 
 
 def price_rerun_replace_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +86,13 @@ def price_document_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_documents(spark, source, tickers, AS_OF, target, saved_at=SAVED_AT)
 
 
+def document_store_serving_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The response to every lookup request from a written document store, whose exports are written too."""
+    source, folder = inputs.path(data_dir, "price_bars"), new_folder(spark, "serving")
+    jobs.run_documents(spark, source, inputs.tickers(spark, data_dir), AS_OF, f"{folder}/store", saved_at=SAVED_AT)
+    return serving.run_serving(spark, f"{folder}/store", inputs.path(data_dir, "lookup_requests"), f"{folder}/exports")
+
+
 def unnest_rollup_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rollups exported as JSON documents and read back into flat rows."""
     folder = f"{new_folder(spark, 'export')}/documents"
@@ -147,12 +152,12 @@ def download_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_tickers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store after serving all refresh requests. Their statuses are written beside it."""
-    folder = new_folder(spark, "refresh")
-    _run_rollups(spark, data_dir, AS_OF, f"{folder}/store")
+    """The store after serving all refresh requests. Their statuses are written along with it."""
+    target = new_folder(spark, "refresh")
+    _run_rollups(spark, data_dir, AS_OF, target)
     requests, lines = inputs.path(data_dir, "refresh_requests"), inputs.path(data_dir, "download_lines")
-    locations.overwrite(jobs.run_refresh(spark, requests, lines, f"{folder}/store"), f"{folder}/report")
-    return store.rollup_store(spark, f"{folder}/store").read().select(*ROLLUP_COLUMNS, "request_id")
+    jobs.run_refresh(spark, requests, lines, target)
+    return store.rollup_store(spark, target).read().select(*ROLLUP_COLUMNS, "request_id")
 
 
 def price_bars_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,6 +176,16 @@ def price_rollup_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_late_merge(spark, later, 1, target)
 
 
+def split_adjusted_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ticker's rollups of prices and volumes that are adjusted for later splits and dividends."""
+    return adjustments.adjusted_rollups(inputs.bars(spark, data_dir))
+
+
+def price_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ticker's daily, monthly and yearly candlesticks, from corrected bars."""
+    return candles.candles(inputs.bars(spark, data_dir))
+
+
 def price_bar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's repeated, incomplete, impossible and late bars."""
     return quality.audit(inputs.bars(spark, data_dir))

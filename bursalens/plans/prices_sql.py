@@ -225,3 +225,39 @@ boxes AS (
     FROM volumes)
 SELECT ticker, bar_day, Avg_Volume, q[2] + 1.5 * (q[2] - q[1]) AS fence
 FROM boxes WHERE Avg_Volume > fence"""
+
+LOOKUP_RESPONSES = f"""WITH documents AS ({ROLLUP_DOCUMENTS})
+SELECT lookup_id, if(data IS NULL, 'error', 'success') AS status,
+       if(data IS NULL, 'Data tidak ditemukan untuk ' || r.ticker || ' (' || interval_name || ')', NULL) AS message,
+       coalesce(data, []) AS data, coalesce(entries, 0) AS entries
+FROM lookup_requests r LEFT JOIN documents d ON d.ticker = upper(r.ticker) AND d."interval" = lower(interval_name)"""
+
+CANDLES = f"""WITH corrected AS ({LATEST_BARS}),
+usable AS (
+    SELECT ticker, bar_time, volume, {exchange_day("bar_time")} AS bar_day,
+           if(isfinite(COLUMNS('.*_price')) AND COLUMNS('.*_price') > 0, COLUMNS('.*_price'), NULL),
+           unnest(['daily', 'monthly', 'yearly']) AS "interval", unnest(['day', 'month', 'year']) AS unit
+    FROM corrected)
+SELECT ticker, "interval", CAST(date_trunc(unit, bar_day) AS DATE) AS period,
+       arg_min(open_price, bar_time) AS first_open, max(high_price) AS max_high, min(low_price) AS min_low,
+       arg_max(close_price, bar_time) AS last_close, sum(volume) FILTER (volume >= 0)::BIGINT AS total_volume,
+       count(*) AS bars
+FROM usable GROUP BY ALL"""
+
+ADJUSTED_ROLLUPS = f"""WITH {CLOSES},
+actions AS (
+    SELECT upper(ticker) AS ticker, {exchange_day("bar_time")} AS bar_day,
+           coalesce(last(stock_splits ORDER BY bar_time, fetched_at, stock_splits)
+               FILTER (isfinite(stock_splits) AND stock_splits > 0), 1) AS split,
+           last(dividends ORDER BY bar_time, fetched_at, dividends)
+               FILTER (isfinite(dividends) AND dividends > 0) AS dividend
+    FROM price_bars GROUP BY ALL),
+factors AS (
+    SELECT a.ticker, a.bar_day, coalesce(product(split) OVER later, 1) AS volume_factor,
+           coalesce(product(if(dividend < daily_close, 1 - dividend / daily_close, 1) / split) OVER later, 1) AS factor
+    FROM actions a ASOF LEFT JOIN closes c ON a.ticker = c.ticker AND a.bar_day > c.bar_day
+    WINDOW later AS (PARTITION BY a.ticker ORDER BY a.bar_day ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)),
+adjusted AS (
+    SELECT ticker, bar_day, COLUMNS('.*_price') * factor, volume * volume_factor AS volume
+    FROM bars JOIN factors USING (ticker, bar_day))
+{_rolled_up("adjusted")}"""
