@@ -47,12 +47,14 @@ def _kind(data_type):
 
 
 def _flat(table):
-    """Structs as columns, and each array entry as a row of its own with its position."""
+    """Structs as columns, and each array entry as a row of its own with its position. An empty array is a null."""
     for field in table.schema:
         if pa.types.is_struct(field.type):
             return _flat(table.flatten())
         if pa.types.is_list(field.type):
             lists = table[field.name].combine_chunks()
+            table = table.append_column("length", lists.value_lengths())
+            lists = pc.if_else(pc.equal(lists.value_lengths(), 0), pa.scalar([None], lists.type), lists)
             parents = pc.list_parent_indices(lists).to_numpy()
             positions = np.arange(len(parents)) - np.searchsorted(parents, parents)
             rows = table.drop_columns(field.name).take(parents)

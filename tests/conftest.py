@@ -40,9 +40,12 @@ def configure(spark):
 
     def change(settings):
         for name, value in settings.items():
-            previous.setdefault(name, spark.conf.get(name))
+            previous.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
     for name, value in previous.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

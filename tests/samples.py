@@ -27,7 +27,8 @@ def at(local_time):
 
 def bar(ticker, time, close, volume=100, fetched="2025-01-01", **others):
     prices = [others.get(name, close) for name in ("open", "high", "low")]
-    return (ticker, at(time), *prices, close, volume, 0.0, 0.0, at(fetched))
+    actions = [others.get(name, 0.0) for name in ("dividend", "split")]
+    return (ticker, at(time), *prices, close, volume, *actions, at(fetched))
 
 
 def bars(spark, *rows):

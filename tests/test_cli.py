@@ -27,6 +27,29 @@ def test_roll_up_then_look_up(spark, tmp_path, capsys):
     assert "2024-02-01" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("job", ["roll-up-prices", "store-price-documents"])
+def test_either_store_is_served_whole(spark, tmp_path, capsys, job):
+    def printed(*arguments):
+        capsys.readouterr()
+        cli.main([*arguments, "--store-dir", store])
+        return [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+
+    landed, store = str(tmp_path / "bars"), str(tmp_path / "store")
+    bars(spark, *[bar("A", f"2024-01-{day:02}", day) for day in range(1, 31)]).write.parquet(landed)
+    arguments = [job, "--source", landed, "--tickers", "A", "--as-of", "2024-12-31", "--target", store]
+    with pytest.raises(ValueError, match="source"):
+        cli.main([*arguments, "--output", f"{landed}/"])
+    with pytest.raises(FileNotFoundError):
+        printed("list-tickers")
+    cli.main(arguments)
+
+    series = printed("lookup", "--ticker", "a", "--interval", "Daily")
+    assert [(row["period"], row["Avg_Close"]) for row in series] == [(f"2024-01-{n:02}", n) for n in range(1, 31)]
+    assert printed("list-tickers") == [{"ticker": "A"}]
+    assert [len(row["data"]) for row in printed("export-series")] == [30]
+    assert [(row["point_no"], row["Avg_Open"]) for row in printed("chart-lines", "--interval", "yearly")] == [(1, 15.5)]
+
+
 def test_a_named_query_and_a_stream(spark, data_dir, tmp_path, capsys):
     cli.main(["query", "count_by_profitability", "--data-dir", data_dir])
     assert "Untung" in capsys.readouterr().out

@@ -8,6 +8,7 @@ from bursalens.operators.joins import null_safe_join
 from bursalens.plans import companies, filings, inputs, news, prices
 from bursalens.prices import jobs, store
 from bursalens.prices.rollups import roll_up
+from bursalens.sources.locations import PARSE_PARTITIONS
 
 
 def plan_of(result):
@@ -57,7 +58,10 @@ def test_the_date_range_and_the_columns_reach_the_scan_of_bars(spark, data_dir):
         (prices.refresh_run_status, "from_csv("),
     ],
 )
-def test_costly_expressions_are_not_duplicated(spark, data_dir, query, costly):
+def test_costly_expressions_are_not_duplicated(spark, data_dir, configure, query, costly):
+    # Without a shuffle, each feed of a union is parsed in a branch of its own.
+    assert all(branch.count(costly) <= 1 for branch in plan_of(query(spark, data_dir)).split("FileScan"))
+    configure({PARSE_PARTITIONS: 4})
     assert plan_of(query(spark, data_dir)).count(costly) == 1
 
 

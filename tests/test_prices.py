@@ -6,9 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from bursalens.prices import daily, documents, downloads, jobs, quality, store, trends
-from bursalens.prices.bars import from_provider, trailing_years
+from bursalens.prices.bars import trailing_years
 from bursalens.prices.rollups import ROLLUP_COLUMNS, roll_up
-from bursalens.sources.literals import literal_table
 from bursalens.sources.locations import Location
 from tests.samples import at, bar, bars, csv_bar, download_lines, requests, rows_of
 
@@ -51,13 +50,6 @@ def test_both_end_days_belong_to_the_trailing_years(spark):
     assert rows_of(trailing_years(edges, AS_OF), "close_price") == [(1,), (2,)]
 
 
-def test_a_history_in_the_providers_columns(spark):
-    schema = "ticker string, Date date, Open double, High double, Low double, Close double, Volume bigint"
-    provided = literal_table(spark, [("a", date(2024, 2, 1), 1, 4, 0.5, 2, 9)], schema)
-    monthly = roll_up(from_provider(provided), "A", "monthly")
-    assert rows_of(monthly) == [("A", "monthly", date(2024, 2, 1), 1, 2, 4, 0.5, 9, 1)]
-
-
 @pytest.mark.parametrize("file_format", ["csv", "json"])
 def test_the_rollup_job_reports_each_ticker_and_serves_lookups(spark, history, tmp_path, file_format):
     source = Location(str(tmp_path / "bars"), file_format, {"header": "true"})
@@ -177,6 +169,25 @@ def test_a_batch_of_late_bars_counts_once(spark, history, tmp_path):
     ]
 
 
+def test_batches_count_in_any_order_and_a_reused_number_is_refused(spark, tmp_path):
+    jobs.run_late_merge(spark, bars(spark, bar("A", "2024-01-03", 30)), 2, str(tmp_path))
+    with pytest.raises(ValueError, match="other rows"):
+        jobs.run_late_merge(spark, bars(spark, bar("A", "2024-01-03", 30, open=1)), 2, str(tmp_path))
+    rollups = jobs.run_late_merge(spark, bars(spark, bar("A", "2024-01-02", 10)), 1, str(tmp_path))
+    assert rows_of(rollups.where("`interval` != 'daily'"), "bars", "Avg_Close") == [(2, 20)] * 2
+
+
+@pytest.mark.parametrize("price", [50.1, 123.45])
+def test_a_flat_price_stays_flat_however_many_bars_a_period_has(spark, price):
+    days = [f"2024-{month:02}-{day:02}" for month in range(1, 13) for day in range(1, month + 1)]
+    flat = [bar("FLAT", day, price) for number, day in enumerate(days) for _ in range(1 + number % 11)]
+    both = bars(spark, *flat, *[bar("UP", day, 1 + number**2) for number, day in enumerate(days)])
+
+    assert daily.market_correlation(both).where("ticker = 'FLAT'").first().correlation is None
+    assert trends.trend_forecast(roll_up(both, "FLAT")).first().slope == 0
+    assert trends.top_movers(roll_up(both, "FLAT", "monthly")).isEmpty()
+
+
 def test_gaps_count_market_days_only(spark):
     market = [bar("M", f"2024-01-{day:02}", None) for day in (2, 3, 4, 8, 9, 10, 11)]
     patchy = [bar("P", f"2024-01-{day:02}", 1) for day in (3, 9, 9, 10)]

@@ -36,6 +36,9 @@ STATEMENTS = {
     prices.refresh_tickers_job: prices_sql.ROLLUPS_AFTER_REFRESH,
     prices.price_bars_upsert_latest: prices_sql.LATEST_BARS,
     prices.price_rollup_late_merge: prices_sql.ROLLUPS_AFTER_LATE_MERGE,
+    prices.document_store_serving_job: prices_sql.LOOKUP_RESPONSES,
+    prices.split_adjusted_rollups: prices_sql.ADJUSTED_ROLLUPS,
+    prices.price_candles: prices_sql.CANDLES,
     prices.price_bar_audit: prices_sql.BAR_AUDIT,
     prices.price_history_gaps: prices_sql.HISTORY_GAPS,
     prices.price_period_changes: prices_sql.PERIOD_CHANGES,
@@ -69,6 +72,8 @@ STATEMENTS = {
     filings.ratio_density_curves: filings_sql.DENSITY_CURVES,
     filings.profit_margin_box_stats: filings_sql.MARGIN_BOXES,
     filings.profit_margin_outliers: filings_sql.MARGIN_OUTLIERS,
+    filings.quarterly_flows: filings_sql.QUARTERLY_FLOWS,
+    filings.filing_restatement_history: filings_sql.RESTATEMENT_HISTORY,
     filings.entity_profit_trend: filings_sql.PROFIT_TREND,
     filings.sector_ratio_benchmarks: filings_sql.SECTOR_BENCHMARKS,
     filings.entity_identity_groups: filings_sql.IDENTITY_GROUPS,
@@ -91,6 +96,7 @@ STATEMENTS = {
     companies.company_overview: companies_sql.OVERVIEW,
     companies.monthly_prices_with_latest_filing: companies_sql.MONTHLY_PRICES_WITH_FILINGS,
     companies.returns_by_profitability: companies_sql.RETURNS_BY_PROFITABILITY,
+    companies.sector_price_index: companies_sql.SECTOR_INDEX,
     companies.news_price_reaction: companies_sql.PRICE_REACTIONS,
     streams.stream_price_rollups: prices_sql.ROLLUPS_OF_ALL_DATES,
     streams.stream_latest_quotes: prices_sql.LATEST_QUOTES,

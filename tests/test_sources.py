@@ -4,11 +4,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from bursalens.news.jobs import run_summaries
+from bursalens.prices.jobs import run_ingest
 from bursalens.sources import locations, workspace
 from bursalens.sources.filesystem import HadoopPath
-from bursalens.sources.keyed_table import KeyedTable, Layout
+from bursalens.sources.keyed_table import Batch, KeyedTable, Layout
 from bursalens.sources.literals import literal_table
-from tests.samples import rows_of
+from bursalens.sources.locations import Location
+from tests.samples import article, articles, download_lines, requests, rows_of
 
 SCHEMA = "name string, kind string, amount int"
 LAYOUT = Layout(SCHEMA, key=("name", "kind"), partition_by=("kind",), bucket_by=("name",))
@@ -66,12 +69,55 @@ def test_the_next_write_repairs_a_stop_in_mid_swap(spark, table, tmp_path, monke
         patch.setattr(KeyedTable, "_overwrite_partitions", lose_the_partition)
         table.replace(literal_table(spark, [("a", "x", 9)], SCHEMA))
 
+    with pytest.raises(RuntimeError, match="unfinished"):
+        table.find(name=F.lit("b"))
+
     # The second write shows that the repair is not repeated over newer rows.
     table.replace(literal_table(spark, [("b", "x", 6)], SCHEMA))
     table.replace(literal_table(spark, [("a", "y", 7)], SCHEMA))
     assert rows_of(table.read()) == [(None, "x", 5), ("a", "x", 9), ("a", "y", 7), ("b", "x", 6)]
 
 
+@pytest.mark.parametrize("moves", range(3))
+def test_a_stop_between_any_two_moves_is_noticed_and_repaired(spark, table, tmp_path, monkeypatch, moves):
+    move_into, allowed = HadoopPath.move_into, iter(range(moves))
+
+    def stop_in_time(source, target):
+        if "_staging" not in str(target) and not target.exists() and next(allowed, None) is None:
+            raise InterruptedError
+        move_into(source, target)
+
+    def merge():
+        rows = literal_table(spark, [("b", "x", 6), ("c", "y", 7), ("d", "z", 8)], SCHEMA)
+        table.merge(rows, lambda stored, new: stored.unionByName(new), Batch("once", "0"))
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(HadoopPath, "move_into", stop_in_time)
+        merge()
+    with pytest.raises(RuntimeError, match="unfinished"):
+        table.read()
+    merge()
+    assert rows_of(table.read()) == [*STORED, ("b", "x", 6), ("c", "y", 7), ("d", "z", 8)]
+
+
+def test_new_keys_leave_every_stored_file_as_it_is(spark, table, tmp_path):
+    before = data_files(tmp_path)
+    table.replace(literal_table(spark, [("c", "x", 7), ("b", "y", 8)], SCHEMA))
+    assert before < data_files(tmp_path) and table.read().count() == len(STORED) + 2
+
+
+@pytest.mark.parametrize("kind", [None, "a b/c=%20é"])
+def test_keys_are_replaced_in_folders_with_escaped_names(spark, table, kind):
+    for rows in ([("a", kind, 1), ("b", kind, 2)], [("a", kind, 3)]):
+        table.replace(literal_table(spark, rows, SCHEMA))
+    assert set(rows_of(table.read())) - set(STORED) == {("a", kind, 3), ("b", kind, 2)}
+
+
+def test_a_table_of_another_kind_is_refused(spark, table, tmp_path):
+    with pytest.raises(ValueError, match="another kind"):
+        KeyedTable(spark, str(tmp_path), Layout("name string, kind string", ("name",), ("kind",)))
+
+
 def test_the_first_write_fixes_the_buckets(spark, tmp_path):
     rows = [(f"name{number}", "x", number) for number in range(20)]
     KeyedTable(spark, str(tmp_path), LAYOUT, buckets=5).replace(literal_table(spark, rows, SCHEMA))
@@ -97,14 +143,42 @@ def test_overwrite_refuses_a_folder_that_is_no_table(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
-def test_only_a_scan_of_few_files_is_spread(spark, tmp_path):
-    cores = spark.sparkContext.defaultParallelism
-    spark.range(0, 100, 1, 1).write.parquet(str(tmp_path / "one"))
-    spark.range(0, 100, 1, cores).write.parquet(str(tmp_path / "many"))
-    many = spark.read.parquet(str(tmp_path / "many"))
-
-    assert locations.spread(spark.read.parquet(str(tmp_path / "one"))).rdd.getNumPartitions() == cores
-    assert locations.spread(many) is many
+@pytest.mark.parametrize("foreign", ["notes.txt", "part-time.txt", ".profile", "_checkpoint"])
+def test_one_foreign_file_among_hundreds_of_parts_survives(spark, tmp_path, foreign):
+    for name in [*[f"part-{number:05}-x.parquet" for number in range(400)], foreign]:
+        (tmp_path / name).touch()
+    with pytest.raises(FileExistsError, match=foreign):
+        locations.overwrite(spark.range(1), str(tmp_path))
+    assert len(list(tmp_path.iterdir())) == 401
+
+
+@pytest.mark.parametrize("files", [1, 8])
+def test_no_spelling_of_a_source_is_accepted_as_its_target(spark, tmp_path, files):
+    feed = str(tmp_path / "the feed")
+    articles(spark, *map(article, range(20))).repartition(files).write.parquet(feed)
+    (tmp_path / "link").symlink_to(feed)
+    spellings = [feed, f"{feed}/", f"file:{feed}", Location(feed), f"{feed}/../the feed", f"{tmp_path}/link"]
+    for source in (feed, f"{feed}/*.parquet", spark.read.parquet(feed)):
+        for target in [*spellings, str(tmp_path)]:
+            with pytest.raises(ValueError, match="source"):
+                run_summaries(spark, source, target)
+    assert run_summaries(spark, feed, f"{feed}-summaries") == run_summaries(spark, feed, f"{feed}-summaries") == 20
+
+
+def test_the_ingest_job_spares_its_sources_and_keeps_its_targets_apart(spark, tmp_path):
+    lines, good = str(tmp_path / "lines"), str(tmp_path / "good")
+    download_lines(spark, {1: ["bad"]}).write.parquet(lines)
+    for target, rejects in [(f"{lines}/", good), (good, f"{lines}/"), (good, f"{good}/")]:
+        with pytest.raises(ValueError):
+            run_ingest(spark, requests(spark), lines, target, rejects)
+    assert spark.read.parquet(lines).count() == 1
+
+
+def test_text_is_dealt_out_only_on_request(spark, configure):
+    scan = spark.range(0, 100, 1, 1)
+    assert locations.spread(scan) is scan
+    configure({locations.PARSE_PARTITIONS: 7})
+    assert locations.spread(scan).rdd.getNumPartitions() == 7
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
