@@ -30,7 +30,8 @@ def test_skipping_retrieves_what_scoring_everything_does(threshold, block_postin
     offsets = ragged.offsets_of(generator.integers(1, 40, 300))
     terms = np.unique(generator.zipf(1.3, offsets[-1]) % 500, return_inverse=True)[1]
     entries = [Counter(entry.tolist()) for entry in np.split(terms, offsets[1:-1])]
-    queries = np.where(generator.random((60, 80)) < np.linspace(0, 1, 60)[:, None], generator.choice(terms, (60, 80)), -1)
+    filled = generator.random((60, 80)) < np.linspace(0, 1, 60)[:, None]
+    queries = np.where(filled, generator.choice(terms, filled.shape), -1)
 
     holders, expected = Counter(term for entry in entries for term in entry), {}
     for number, entry in enumerate(entries):

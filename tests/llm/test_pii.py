@@ -21,7 +21,9 @@ def plain_spans(text):
         luhn = sum(sum(divmod(int(digit) * (1 + at % 2), 10)) for at, digit in enumerate(digits[::-1]))
         if kind == "ip":
             return max(map(int, match.split("."))) <= 255
-        return {"email": True, "card": 12 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 9 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 12 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
 
     found = [(kind, *m.span()) for kind in KINDS for m in re.finditer(PATTERNS[kind], text) if passes(kind, m[0])]
     return sorted(found, key=lambda span: span[1])
