@@ -164,7 +164,7 @@ def test_the_summary_job_replaces_its_target_and_keeps_all_columns(spark, tmp_pa
     assert jobs.run_summaries(spark, feed, str(tmp_path)) == 2
     assert jobs.run_summaries(spark, feed.where("article_id = 1"), str(tmp_path)) == 1
 
-    with pytest.raises(ValueError, match="must differ"):
+    with pytest.raises(ValueError, match="must not be or hold a source"):
         jobs.run_summaries(spark, str(tmp_path), str(tmp_path))
 
     (written,) = spark.read.parquet(str(tmp_path)).collect()
