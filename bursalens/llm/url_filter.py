@@ -58,9 +58,10 @@ def fit_url_model(
     ]
     weights, velocity = [0.0] * (buckets + 1), [0.0] * (buckets + 1)
     with workspace.scope():
-        examples = workspace.materialize(_with_features(blocked.union(allowed), buckets))
+        # Written before its features are made, since Spark would move them below the limit and sort all rows.
+        sample = workspace.materialize(blocked.union(allowed))
         # The sample is bounded, and in one partition a step needs no shuffle.
-        examples = examples.coalesce(1)
+        examples = workspace.materialize(_with_features(sample, buckets)).coalesce(1)
         sizes = dict(examples.groupBy("blocked").count().collect())
         share = 0.5 / F.when(F.col("blocked"), sizes.get(True, 1)).otherwise(sizes.get(False, 1))
         for _ in range(steps if sizes else 0):
