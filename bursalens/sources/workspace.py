@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -57,9 +57,19 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     it decides whether to broadcast them.
     """
     spark = reader or rows.sparkSession
+    return _stored(rows, new_folder(spark, "rows"), spark)
+
+
+def result_of(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `compute` returns, and remove the intermediate results that it made on the way."""
     folder = new_folder(spark, "rows")
+    with scope():
+        return _stored(compute(), folder, spark)
+
+
+def _stored(rows: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return reader.read.schema(rows.schema).parquet(folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

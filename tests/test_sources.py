@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -198,3 +199,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.new_folder(SimpleNamespace(conf={}, sparkContext=context), "rows")
+
+
+def test_a_result_outlives_the_steps_that_led_to_it(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    result = workspace.result_of(spark, lambda: workspace.materialize(spark.range(5)).where("id > 2"))
+    assert len(set(shared.iterdir()) - before) == 1
+    assert rows_of(result) == [(3,), (4,)]
