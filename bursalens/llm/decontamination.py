@@ -13,8 +13,9 @@ own, whatever its other columns.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -24,14 +25,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bursalens.llm import ragged
+from bursalens.llm import id_filter, ragged
 from bursalens.llm.batches import map_texts, whole_text
 from bursalens.llm.terms import bare_words
 from bursalens.llm.wand import Bm25Index
+from bursalens.sources.workspace import materialize, result_of
 
 INDEX_BYTES = 8 << 20
 
 _ENTRY_WORDS, _RUN_WORDS = 64, 5
+_TEXT_HASH = ("_hash_high", "_hash_low")
 _LEAKS = "array<struct<item_id: bigint, bm25: double, question_overlap: double, answer_overlap: double>>"
 _LEAK = pa.struct(
     {"item_id": pa.int64(), "bm25": pa.float64(), "question_overlap": pa.float64(), "answer_overlap": pa.float64()}
@@ -74,7 +77,8 @@ def find_leaks(
 
     `items` has `item_id`, `question` and `answer`. The corpus is not shuffled; the index goes to it.
     Items beyond `index_bytes` of text are split by hash into several indexes, each with term
-    statistics of its own, and each searched by a further step of the same pass.
+    statistics of its own. Each further index takes a pass that stores only its hits, so that a task
+    holds one index however large the benchmark is.
     """
     items = items.where("item_id IS NOT NULL").select(
         F.col("item_id").cast("bigint"), *[whole_text(name).alias(name) for name in ("question", "answer")]
@@ -82,14 +86,30 @@ def find_leaks(
     size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()[0]
     shards = math.ceil((size or 1) / index_bytes)
 
-    carried = list(dict.fromkeys([*keep, "text"]))
-    rows = documents.select(*carried, F.array().cast(_LEAKS).alias("leaks"))
-    for shard in range(shards):
-        index = _ItemIndex(items.where(F.pmod(F.xxhash64("item_id"), shards) == shard).toArrow(), rule)
-        onward = keep if shard == shards - 1 else carried
-        rows = map_texts(rows, [*onward, "leaks"], index.leaks, f"_found {_LEAKS}")
-        rows = rows.select(*onward, F.sort_array(F.concat("leaks", "_found")).alias("leaks"))
-    return rows
+    def index(shard: int) -> _ItemIndex:
+        return _ItemIndex(items.where(F.pmod(F.xxhash64("item_id"), shards) == shard).toArrow(), rule)
+
+    rows, leaks = documents.select(*dict.fromkeys([*keep, "text"])), F.array().cast(_LEAKS)
+    if shards > 1:
+        rows, leaks = _with_hits(rows, map(index, range(1, shards))), F.coalesce("_hits", leaks)
+    rows = map_texts(rows.withColumn("leaks", leaks), [*keep, "leaks"], index(0).leaks, f"_found {_LEAKS}")
+    return rows.select(*keep, F.sort_array(F.concat("leaks", "_found")).alias("leaks"))
+
+
+def _with_hits(documents: DataFrame, indexes: Iterable[_ItemIndex]) -> DataFrame:
+    """Add the `_hits` of all `indexes`, or null. Copies of a text share them, under its 128-bit hash."""
+    hashed = documents.withColumns({name: F.xxhash64(F.lit(seed), "text") for seed, name in enumerate(_TEXT_HASH)})
+
+    def hits_in(index: _ItemIndex) -> DataFrame:
+        found = map_texts(hashed, _TEXT_HASH, index.leaks, f"leaks {_LEAKS}")
+        return materialize(found.select(*_TEXT_HASH, F.explode("leaks").alias("leak")))
+
+    def all_hits() -> DataFrame:
+        hits = reduce(DataFrame.union, map(hits_in, indexes))
+        distinct = hits.groupBy(*_TEXT_HASH, "leak.item_id").agg(F.max("leak").alias("leak"))
+        return distinct.groupBy(*_TEXT_HASH).agg(F.collect_list("leak").alias("_hits"))
+
+    return id_filter.attach(hashed, result_of(documents.sparkSession, all_hits), _TEXT_HASH)
 
 
 class _ItemIndex:

@@ -16,6 +16,12 @@ def fetch(wanted: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     return wanted.join(_sieve(table, wanted, on[0])[0], list(on))
 
 
+def attach(table: DataFrame, extra: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The left join. The first key is an integer id, and both sides are read twice."""
+    doubtful, clear = _sieve(table, extra, on[0])
+    return doubtful.join(extra, list(on), "left").unionByName(clear, allowMissingColumns=True)
+
+
 def without(table: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
     """The anti join on an integer id. Both sides are read twice."""
     doubtful, clear = _sieve(table, unwanted, key)

@@ -68,6 +68,19 @@ def test_odd_rows_and_empty_tables(spark):
     assert find_leaks(corpus(spark, []), items(spark)).count() == 0
 
 
+def test_a_large_benchmark_is_searched_one_index_at_a_time(spark):
+    quoted = ITEMS[:12]
+    leaky = " ".join(f"{question} {answer}" for _, question, answer in quoted)
+    documents = corpus(spark, [*ODD_ROWS, (None, leaky), (7, leaky), *[(9, leaky)] * 50])
+    found = find_leaks(documents, items(spark), keep=("doc_id", "text"), index_bytes=3_000)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+
+    rows = found.collect()
+    assert Counter(row[:2] for row in rows) == Counter(rows_of(documents, "doc_id", "text"))
+    for _, text, leaks in rows:
+        assert [leak.item_id for leak in leaks] == [number for number, *_ in quoted if text == leaky]
+
+
 def test_the_last_sentence_is_the_answer(spark):
     benchmark = literal_table(spark, enumerate(["A. B?\nC d.", "Just one.", None]), "item_id bigint, text string")
     assert rows_of(last_sentence_as_answer(benchmark)) == [(0, "A. B?\n", "C d."), (1, "", "Just one."), (2, "", "")]
