@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bursalens.llm import bpe, decontamination, line_dedup, near_duplicates, quality, queries
-from bursalens.sources.workspace import materialize
+from bursalens.sources.workspace import result_of
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -57,8 +57,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written to shared storage as Parquet and reread."""
-    docs = queries.table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to `documents`. Each result is written to shared storage as Parquet and reread.
+
+    A stage's result is removed once the next one is written, so at most two copies of the corpus are stored.
+    """
+
+    def after(count: int) -> DataFrame:
+        if not count:
+            return queries.table(spark, sf_dir, "documents")
+        _, stage = STAGES[count - 1]
+        return result_of(spark, lambda: stage(spark, after(count - 1), sf_dir))
+
+    return after(len(STAGES))

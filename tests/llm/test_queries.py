@@ -3,6 +3,7 @@
 import hashlib
 import os
 import zlib
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -109,7 +110,11 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir, duck, texts)
     groups = all_pairs_groups(list(trimmed.values()), 5)
     assert list(distinct) == [number for number, (*_, stays) in zip(trimmed, groups) if stays] != list(trimmed)
     assert distinct.keys() - clean.keys() == holding_an_item(duck, distinct) != set()
+
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    stored = set(shared.iterdir())
     assert by_id(corpus_pipeline.run(spark, data_dir), "n_tokens").keys() == clean.keys()
+    assert len(set(shared.iterdir()) - stored) == 1
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
