@@ -63,8 +63,12 @@ def _bracketed(word: str) -> str:
 _HOMOGLYPHS = _homoglyphs()
 _DIGIT_WORD = f"(?i:{'|'.join(_DIGIT_WORDS)})"
 _DOT = rf"(?:{_bracketed(r'dot|\.')}| (?i:dot) )(?=[A-Za-z0-9])"
+_MARKED_AT = rf"{_bracketed('at|@')}| @ "
 # A bare "at" is an ordinary word, so it counts only before a domain whose dot is disguised too.
-_AT = rf"{_bracketed('at|@')}| (?i:at) (?=[A-Za-z0-9.-]{{1,253}}{_DOT})| @ "
+_BARE_AT = rf" (?i:at) (?=[A-Za-z0-9.-]{{1,253}}{_DOT})"
+# What follows it is no domain if it begins an address itself, as in "me at ana dot lee at example dot com".
+_ADDRESS_START = rf"(?:[A-Za-z0-9._%+-]|{_DOT}){{1,64}}+(?:@|{_MARKED_AT}|{_BARE_AT})"
+_AT = rf"{_MARKED_AT}|{_BARE_AT}(?!{_ADDRESS_START})"
 
 TRANSDUCERS = (
     Transducer(re.compile(_INVISIBLE), lambda _: ""),

@@ -39,6 +39,11 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
             yield start, domain.end()
 
 
+def _emails_with_names(text: str) -> Iterator[tuple[int, int]]:
+    """Those with a letter in the domain, since "10 @ 2.50" is a price and no disguise."""
+    return ((start, end) for start, end in _emails(text) if any(map(str.isalpha, text[start:end].partition("@")[2])))
+
+
 def _checked(pattern: re.Pattern, is_valid: Callable[[str], bool], text: str) -> Iterator[tuple[int, int]]:
     return (match.span() for match in pattern.finditer(text) if is_valid(match[0]))
 
@@ -63,6 +68,7 @@ _DETECTORS = {
     "card": partial(_checked, _CARD, _is_card),
     "phone": partial(_checked, _PHONE, _is_phone),
 }
+_DISGUISE_DETECTORS = _DETECTORS | {"email": _emails_with_names}
 KINDS = tuple(_DETECTORS)
 
 
@@ -106,7 +112,7 @@ def _spans(text: str) -> list[tuple[str, int, int, bool]]:
     plain = {(kind, *span) for kind, detect in _DETECTORS.items() for span in detect(text)}
     clear, found = Deobfuscated(text), set(plain)
     if clear.text != text:
-        for kind, detect in _DETECTORS.items():
+        for kind, detect in _DISGUISE_DETECTORS.items():
             found.update((kind, *clear.source_span(*span)) for span in detect(clear.text))
     ordered = sorted(found, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
     return [(*span, span not in plain) for span in ordered]

@@ -65,6 +65,18 @@ def test_masking(spark):
     assert masked == {0: "Mail <EMAIL> or <EMAIL> now", 1: "<PHONE>.", 2: texts[2], 3: ""}
 
 
+def test_an_ordinary_at_stays_a_word(spark):
+    cases = {
+        "Reach me at ana dot lee at example dot com now": "Reach me at <EMAIL> now",
+        "Reach me at ana dot lee [at] example [dot] com": "Reach me at <EMAIL>",
+        "Reach me at ana dot lee@example.com": "Reach me at <EMAIL>",
+        "ana at example dot com at noon": "<EMAIL> at noon",
+        "A server at 192 dot 0 dot 2 dot 1": "A server at <IP>",
+        "10 @ 2.50 each": "10 @ 2.50 each",
+    }
+    assert by_id(mask_personal_data(corpus(spark, enumerate(cases))), "masked") == dict(enumerate(cases.values()))
+
+
 def test_odd_rows_long_near_misses_and_an_empty_table(spark):
     misses = ["a" * 300_000 + "@", "7" * 300_000, "9" * 9_000 + ".1.1.1", "+1" + " " * 300_000, "1 at x" * 50_000]
     found = find_personal_data(corpus(spark, [*ODD_ROWS, *enumerate(misses, 10)]))
