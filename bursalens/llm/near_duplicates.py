@@ -24,7 +24,7 @@ from bursalens.llm.batches import map_batches, map_texts, whole_text
 from bursalens.llm.minhash import Similarity
 from bursalens.operators.graphs import connected_components
 from bursalens.operators.joins import salted_join
-from bursalens.sources.workspace import materialize
+from bursalens.sources.workspace import materialize, result_of
 
 BLOCK_NODES = 512
 
@@ -43,21 +43,13 @@ def near_duplicate_groups(
     with nothing. Rows that share an id are each judged by their own text. A row without an id takes
     no part, has no component and is kept. Other columns are ignored.
     """
+    spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_key"), "text")
     sketch = partial(minhash.sketch, similarity=similarity)
     sketches = materialize(map_texts(texts, ["doc_id", "text_key"], sketch, minhash.SKETCH))
     takes_part = F.expr("n_shingles > 0 AND doc_id IS NOT NULL")
     nodes = materialize(_distinct_sets(sketches.where(takes_part)))
-    postings = materialize(_with_leaders(materialize(_prefixes(nodes, similarity)), block_nodes))
-
-    def links_in(tiles: DataFrame) -> DataFrame:
-        candidates = materialize(_candidates(materialize(tiles), nodes, similarity))
-        return materialize(_confirmed(candidates, texts, similarity))
-
-    roots = connected_components(links_in(_leader_tiles(postings)))
-    further = links_in(_remaining_tiles(postings, roots, block_nodes))
-    if not further.isEmpty():
-        roots = connected_components(roots.union(further))
+    roots = result_of(spark, lambda: _roots(nodes, texts, similarity, block_nodes))
 
     rows = sketches.select("doc_id", "n_shingles", "fingerprint")
     component = F.coalesce(F.when(takes_part, F.col("first_id")), "doc_id")
@@ -68,8 +60,25 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The documents that `near_duplicate_groups` keeps. Rows that share an id stay if one of them does."""
-    verdicts = near_duplicate_groups(documents, similarity).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
-    return id_filter.without(documents, materialize(verdicts.where("NOT kept").select("doc_id")), "doc_id")
+
+    def copies() -> DataFrame:
+        verdicts = near_duplicate_groups(documents, similarity).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
+        return verdicts.where("NOT kept").select("doc_id")
+
+    return id_filter.without(documents, result_of(documents.sparkSession, copies), "doc_id")
+
+
+def _roots(nodes: DataFrame, texts: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
+    """Each `node` that confirmed links lead to a lower one, and the lowest of these, its `root`."""
+    postings = materialize(_with_leaders(materialize(_prefixes(nodes, similarity)), block_nodes))
+
+    def links_in(tiles: DataFrame) -> DataFrame:
+        candidates = materialize(_candidates(materialize(tiles), nodes, similarity))
+        return materialize(_confirmed(candidates, texts, similarity))
+
+    roots = connected_components(links_in(_leader_tiles(postings)))
+    further = links_in(_remaining_tiles(postings, roots, block_nodes))
+    return roots if further.isEmpty() else connected_components(roots.union(further))
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
