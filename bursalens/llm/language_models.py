@@ -17,6 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ from bursalens.sources.workspace import materialize
 _START, _END = 0xFE, 0xFF
 _SYMBOLS = 256
 _MAX_ORDER = 6
+_MAX_WORD_BYTES = 32
 
 
 def ppm_scores(documents: DataFrame, train: Column, order: int = 4, head_terms: int = HEAD_TERMS) -> DataFrame:
@@ -51,7 +53,8 @@ def unigram_scores(documents: DataFrame, train: Column, head_terms: int = HEAD_T
     """Each document's `base_score` under word counts with add-one smoothing and one unknown word.
 
     Tokens are the words and one end mark. `n_known` of a document's `n_tokens` are among the
-    `train_tokens` that were counted.
+    `train_tokens` that were counted. A word of over 32 bytes is counted under its 128-bit hash, so
+    `head_terms` bounds the bytes of the broadcast words as well as their number.
     """
     counts = materialize(count_terms(documents.select("text", train.alias("train")), _tokens, "string"))
     total, distinct = counts.selectExpr("coalesce(sum(count), 0)", "count_if(count > 0)").first()
@@ -119,5 +122,12 @@ def _tokens(texts: pa.Array) -> Terms:
     return Terms(
         words.offsets + np.arange(len(words.offsets)),
         np.insert(words.ids, words.offsets[1:], len(words.vocabulary)),
-        pa.concat_arrays([words.vocabulary, pa.array([""], words.vocabulary.type)]),
+        pa.concat_arrays([_bounded(words.vocabulary), pa.array([""], words.vocabulary.type)]),
     )
+
+
+def _bounded(words: pa.Array) -> pa.Array:
+    """Each long word becomes a blank, which no word holds, and the hash of all its bytes."""
+    is_long = pc.greater(pc.binary_length(words), _MAX_WORD_BYTES)
+    digests = [f" {xxhash.xxh3_128_hexdigest(word.encode())}" for word in words.filter(is_long).to_pylist()]
+    return pc.replace_with_mask(words, is_long, pa.array(digests, words.type))

@@ -1,10 +1,11 @@
 import math
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from bursalens.llm.language_models import ppm_scores, unigram_scores
+from bursalens.llm.language_models import _tokens, ppm_scores, unigram_scores
 from tests.llm.corpus import ODD_ROWS, by_id, corpus, prose
 
 ROWS = [*ODD_ROWS, *[(number, prose(number)) for number in range(10, 40)], (40, "Unseen QUIRKS: ÿ, ß & ð")]
@@ -64,3 +65,10 @@ def test_without_training_and_without_documents(spark):
     assert ppm_scores(one, F.lit(False), 1).first().bits_per_byte == pytest.approx(8)
     assert unigram_scores(one, F.lit(False)).first()[2:] == (2, 0, 0, 0)
     assert ppm_scores(nothing, F.lit(True), 1).count() == unigram_scores(nothing, F.lit(True)).count() == 0
+
+
+def test_long_words_are_told_apart_to_their_last_byte_yet_stay_small(spark):
+    blob = "é" * 50_000
+    rows = [(1, f"{blob}a {blob}A"), (2, f"{blob}a {blob}b {blob}")]
+    assert by_id(unigram_scores(corpus(spark, rows), F.col("doc_id") == 1), "n_known") == {1: 3, 2: 2}
+    assert _tokens(pa.array([text for _, text in rows])).vocabulary.nbytes < 200
