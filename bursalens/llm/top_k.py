@@ -55,11 +55,13 @@ def top_k(
     queries that share an id the greatest vector is asked, while every candidate row counts.
     """
     asked = queries.groupBy(F.col("vec_id").alias("query_id")).agg(F.max("vector").alias("query"))
-    asked, candidates = materialize(asked), materialize(candidates.select("vec_id", "vector"))
+    # Many rows may share an id, so candidates are dealt into blocks by a number of their own.
+    numbered = candidates.select("vec_id", "vector", F.monotonically_increasing_id().alias("row"))
+    asked, candidates = materialize(asked), materialize(numbered)
     grid = [max(1, math.ceil(side.count() / block_rows)) for side in (asked, candidates)]
 
     def best(questions: DataFrame, select: Callable) -> DataFrame:
-        tiles = _tiled(questions, "query_id", grid, 0).cogroup(_tiled(candidates, "vec_id", grid, 1))
+        tiles = _tiled(questions, "query_id", grid, 0).cogroup(_tiled(candidates, "row", grid, 1))
         schema = ", ".join(f"{name} bigint" for name in _ENTRY)
         entries = tiles.applyInArrow(lambda left, right: _search_tile(left, right, select, k, bands), schema)
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from bursalens.llm.top_k import quantize, top_k
+from bursalens.llm.top_k import _search_tile, quantize, top_k
 from bursalens.sources.literals import literal_table
 from tests.llm.corpus import with_clashes
 from tests.samples import rows_of
@@ -40,3 +40,15 @@ def test_odd_vectors_and_fewer_candidates_than_places(spark):
         (5, 8, -(2**63)),
     ]
     assert top_k(table, vectors(spark, [])).count() == top_k(vectors(spark, []), table).count() == 0
+
+
+def test_rows_that_share_one_id_are_dealt_over_all_blocks(spark, monkeypatch):
+    def bounded(queries, candidates, *options):
+        if len(candidates) > 150:
+            raise ValueError(f"A block has {len(candidates)} rows.")
+        return _search_tile(queries, candidates, *options)
+
+    monkeypatch.setattr("bursalens.llm.top_k._search_tile", bounded)
+    table = vectors(spark, [(0, [1.0]), *[(7, [float(number)]) for number in range(1_000)]])
+    found = top_k(table.where("vec_id = 0"), table, k=2, block_rows=100)
+    assert rows_of(found) == [(0, 1, 7, 999 << 20), (0, 2, 7, 998 << 20)]
