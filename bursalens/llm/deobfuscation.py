@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
@@ -9,6 +10,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import chain
 from operator import itemgetter
+from urllib.parse import unquote
 
 # Cyrillic and Greek letters, dashes and dots, each above the ASCII character that it looks like.
 _LOOKALIKES = (
@@ -18,6 +20,8 @@ _LOOKALIKES = (
     ("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "ABEZHIKMNOPTYX"),
     ("‐‑‒–—−。", "------."),
 )
+# HTML's numeric character references, and the @, + and dot as a URL escapes them.
+_ESCAPED = r"&#(?:[0-9]{1,7}|[xX][0-9A-Fa-f]{1,6});|%(?:40|2[BbEe])"
 # The soft hyphen, zero-width characters and direction marks.
 _INVISIBLE = r"[­​-‏⁠﻿]+"
 _BEYOND_LATIN = r"[ Ͱ-\U0001d7ff]+"
@@ -60,17 +64,22 @@ def _bracketed(word: str) -> str:
     return rf" {{0,2}}[\[({{<] ?(?i:{word}) ?[\])}}>] {{0,2}}"
 
 
+def _set_apart(word: str) -> str:
+    return "|".join(f"{gap}(?i:{word}){gap}" for gap in " _-")
+
+
 _HOMOGLYPHS = _homoglyphs()
 _DIGIT_WORD = f"(?i:{'|'.join(_DIGIT_WORDS)})"
-_DOT = rf"(?:{_bracketed(r'dot|\.')}| (?i:dot) )(?=[A-Za-z0-9])"
-_MARKED_AT = rf"{_bracketed('at|@')}| @ "
+_DOT = rf"(?:{_bracketed(r'dot|\.')}|{_set_apart('dot')})(?=[A-Za-z0-9])"
+_MARKED_AT = rf"{_bracketed('at|@')}| @ | AT (?<=[a-z0-9] AT )(?=[a-z])"
 # A bare "at" is an ordinary word, so it counts only before a domain whose dot is disguised too.
-_BARE_AT = rf" (?i:at) (?=[A-Za-z0-9.-]{{1,253}}{_DOT})"
+_BARE_AT = rf"(?:{_set_apart('at')})(?=[A-Za-z0-9.-]{{1,253}}{_DOT})"
 # What follows it is no domain if it begins an address itself, as in "me at ana dot lee at example dot com".
 _ADDRESS_START = rf"(?:[A-Za-z0-9._%+-]|{_DOT}){{1,64}}+(?:@|{_MARKED_AT}|{_BARE_AT})"
 _AT = rf"{_MARKED_AT}|{_BARE_AT}(?!{_ADDRESS_START})"
 
 TRANSDUCERS = (
+    Transducer(re.compile(_ESCAPED), lambda match: unquote(html.unescape(match[0]))),
     Transducer(re.compile(_INVISIBLE), lambda _: ""),
     Transducer(re.compile(_BEYOND_LATIN), lambda match: match[0].translate(_HOMOGLYPHS)),
     Transducer(re.compile(_AT), lambda _: "@"),
@@ -83,7 +92,10 @@ TRANSDUCERS = (
 )
 
 # In RE2's syntax. A text without a match has neither a digit nor an @, before or after the transducers.
-CUE = rf"[0-9@\x{{a0}}\x{{ad}}\x{{370}}-\x{{1d7ff}}]|\b(?:{_DIGIT_WORD}|(?i:dot))\b|[\[({{<] ?(?i:at|\.)"
+CUE = (
+    r"[0-9@\x{a0}\x{ad}\x{370}-\x{1d7ff}]|&#"
+    rf"|\b{_DIGIT_WORD}\b|{_set_apart('dot')}| AT |[\[({{<] ?(?i:at|dot|\.)"
+)
 
 
 class Deobfuscated:

@@ -44,6 +44,11 @@ def test_disguised_spans_cover_their_source_characters(spark):
         ("email", "ana [at] example [dot] com"),
         ("email", "ana dot lee AT mail.example DOT org"),
         ("email", "ana(at)example(.)net"),
+        ("email", "ana_at_example_dot_com"),
+        ("email", "ana-at-my-example-dot-com"),
+        ("email", "ana AT example.com"),
+        ("email", "&#97;na&#x40;example&#46;co&#109;"),
+        ("email", "ana%40example%2Ecom"),
         ("email", "\N{CYRILLIC SMALL LETTER A}na＠exam\N{ZERO WIDTH SPACE}ple．com"),
         ("ip", "192[.]0[.]2[.]1"),
         ("ip", "one nine two dot zero dot two dot Seven"),
@@ -73,6 +78,8 @@ def test_an_ordinary_at_stays_a_word(spark):
         "ana at example dot com at noon": "<EMAIL> at noon",
         "A server at 192 dot 0 dot 2 dot 1": "A server at <IP>",
         "10 @ 2.50 each": "10 @ 2.50 each",
+        "LOOK AT EXAMPLE.COM": "LOOK AT EXAMPLE.COM",
+        "/meet-at-noon.html, polka-dot-dress": "/meet-at-noon.html, polka-dot-dress",
     }
     assert by_id(mask_personal_data(corpus(spark, enumerate(cases))), "masked") == dict(enumerate(cases.values()))
 
