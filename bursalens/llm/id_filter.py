@@ -19,7 +19,9 @@ def fetch(wanted: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
 def attach(table: DataFrame, extra: DataFrame, on: Sequence[str]) -> DataFrame:
     """The left join. The first key is an integer id, and both sides are read twice."""
     doubtful, clear = _sieve(table, extra, on[0])
-    return doubtful.join(extra, list(on), "left").unionByName(clear, allowMissingColumns=True)
+    # Hashing each partition of the narrow side spares sorting the wide one.
+    joined = doubtful.join(extra.hint("shuffle_hash"), list(on), "left")
+    return joined.unionByName(clear, allowMissingColumns=True)
 
 
 def without(table: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:

@@ -15,8 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bursalens.llm import id_filter
 from bursalens.llm.columns import ascii_lower
-from bursalens.sources.workspace import materialize
+from bursalens.sources.workspace import materialize, result_of
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _HASH = ("hash_high", "hash_low")
@@ -37,36 +38,24 @@ def keep_bitmaps(
     into slices that the ranges can part, and is told its keeper by a broadcast. Only the 100,000
     hottest lines are; any other holds too small a share of the rows to matter, and stays one run.
     """
-    occurrences = materialize(_occurrences(documents, min_length))
-    hot = F.broadcast(_hot_lines(occurrences, slice_rows))
-    part = F.pmod(F.xxhash64("doc_id", "position"), F.coalesce("slices", F.lit(1)))
-    ranged = occurrences.join(hot, list(_HASH), "left").withColumn("slice", part)
-    ranged = ranged.repartitionByRange(*_HASH, "slice")
 
-    run = Window.partitionBy(*_HASH, "slice").orderBy(F.desc("doc_id"), "position")
-    opens_document = ~F.lag("doc_id").over(run).eqNullSafe(F.col("doc_id"))
-    whole_run = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    streamed = ranged.withColumn("opens_document", opens_document).withColumns(
-        {
-            "keeper": F.coalesce("keeper", F.first("doc_id").over(whole_run)),
-            "holders": F.coalesce("holders", F.count_if("opens_document").over(whole_run)),
-        }
-    )
-    dropped = streamed.where((F.col("holders") >= min_documents) & (F.col("doc_id") != F.col("keeper")))
-    positions = dropped.groupBy("doc_id", "text_key").agg(F.collect_set("position").alias("positions"))
-    return positions.select("doc_id", "text_key", _flips(F.col("positions")).alias("flips"))
+    def bitmaps() -> DataFrame:
+        dropped = _repeats(materialize(_occurrences(documents, min_length)), min_documents, slice_rows)
+        positions = dropped.groupBy("doc_id", "text_key").agg(F.collect_set("position").alias("positions"))
+        return positions.select("doc_id", "text_key", _flips(F.col("positions")).alias("flips"))
+
+    return result_of(documents.sparkSession, bitmaps)
 
 
 def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Every row's `keep` columns, its `text` of the kept lines, `n_lines` and `n_dropped`.
 
-    A text that loses nothing comes back as it is, so null stays null.
+    A text that loses nothing comes back as it is, so null stays null. A bit filter of the integer ids
+    in `bitmaps` lets such texts bypass the join, so that mostly those that change are shuffled.
     """
     texts = documents.select(*dict.fromkeys([*keep, "doc_id", "text"]), F.xxhash64("text").alias("text_key"))
     flips = F.coalesce("flips", F.array().cast("array<int>"))
-    # Hashing the small bitmaps spares sorting the texts.
-    rows = texts.join(bitmaps.hint("shuffle_hash"), ["doc_id", "text_key"], "left")
-    rows = rows.withColumn("lines", _lines())
+    rows = id_filter.attach(texts, bitmaps, ["doc_id", "text_key"]).withColumn("lines", _lines())
     rows = rows.withColumn("edges", F.concat(F.array(F.lit(0)), flips, F.array(F.size("lines"))))
 
     edges = F.col("edges")
@@ -93,6 +82,25 @@ def _occurrences(documents: DataFrame, min_length: int) -> DataFrame:
     return keyed.select(*halves, "doc_id", "text_key", "position")
 
 
+def _repeats(occurrences: DataFrame, min_documents: int, slice_rows: int) -> DataFrame:
+    """The occurrences of shared lines outside the documents that keep them."""
+    hot = F.broadcast(_hot_lines(occurrences, slice_rows))
+    part = F.pmod(F.xxhash64("doc_id", "position"), F.coalesce("slices", F.lit(1)))
+    ranged = occurrences.join(hot, list(_HASH), "left").withColumn("slice", part)
+    ranged = ranged.repartitionByRange(*_HASH, "slice")
+
+    run = Window.partitionBy(*_HASH, "slice").orderBy(F.desc("doc_id"), "position")
+    opens_document = ~F.lag("doc_id").over(run).eqNullSafe(F.col("doc_id"))
+    whole_run = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    streamed = ranged.withColumn("opens_document", opens_document).withColumns(
+        {
+            "keeper": F.coalesce("keeper", F.first("doc_id").over(whole_run)),
+            "holders": F.coalesce("holders", F.count_if("opens_document").over(whole_run)),
+        }
+    )
+    return streamed.where((F.col("holders") >= min_documents) & (F.col("doc_id") != F.col("keeper")))
+
+
 def _hot_lines(occurrences: DataFrame, slice_rows: int) -> DataFrame:
     """The `slices`, `keeper` and number of `holders` of the lines that are too frequent for one run."""
     sizes = occurrences.groupBy(*_HASH).agg(F.ceil(F.count("*") / slice_rows).alias("slices"))

@@ -1,3 +1,4 @@
+from bursalens.llm import id_filter
 from bursalens.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from tests.llm.corpus import ODD_ROWS, corpus
 from tests.samples import rows_of
@@ -44,3 +45,9 @@ def test_odd_rows_and_an_empty_table(spark):
     same_id = [(1, f"a\n{SHARED}"), (1, f"{SHARED}\nb"), (2, SHARED), (3, SHARED)]
     assert deduplicated(corpus(spark, same_id))[:2] == [(1, "a", 2, 1), (1, "b", 2, 1)]
     assert deduplicated(corpus(spark, [])) == []
+
+
+def test_ids_that_collide_in_the_filter_keep_their_own_lines(spark, monkeypatch):
+    monkeypatch.setattr(id_filter, "_WORDS", 1)
+    rows = [(-(2**63), SHARED), (-64, "own"), (-1, SHARED), (0, None), (63, "own"), (2**63 - 1, SHARED)]
+    assert [text for _, text, *_ in deduplicated(corpus(spark, rows))] == ["", "own", "", None, "own", SHARED]
