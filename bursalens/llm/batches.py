@@ -44,6 +44,8 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(batches):
             yield from pa.table(list(columns), arrow_schema.names).cast(arrow_schema).to_batches(1 << 16)
+        # The worker outlives its task, and would hold on to its peak while it waits for the next one.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, fields)
 

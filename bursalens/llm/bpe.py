@@ -25,7 +25,8 @@ from bursalens.llm.batches import map_batches, map_texts
 from bursalens.llm.bpe_merges import Merges
 from bursalens.llm.terms import Terms
 
-_CHUNK_BYTES = 2 << 20
+# Encoding takes some fifty times the bytes of a chunk, since its words pass through Python strings.
+_CHUNK_BYTES = 1 << 19
 
 # The normaliser and the word pattern of vocabularies that fold case and drop white space.
 _CASE_FOLDING = [
