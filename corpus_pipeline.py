@@ -7,12 +7,19 @@ without an id pass through both kinds of deduplication, and no documents give no
 
 from __future__ import annotations
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bursalens.llm import bpe, decontamination, line_dedup, near_duplicates, quality, queries
+from bursalens.llm.stages import run_stages
+from bursalens.session import build_session
 from bursalens.sources.workspace import result_of
 
+INPUTS = ("documents", "labels", "benchmark")
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
@@ -69,3 +76,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return result_of(spark, lambda: stage(spark, after(count - 1), sf_dir))
 
     return after(len(STAGES))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Turn a corpus into training tokens, keeping every stage's table. Run again, it resumes."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--corpus", required=True, help=f"the folder of the tables {', '.join(INPUTS)}")
+    parser.add_argument("--target", required=True, help="the folder that gets a table per stage")
+    options = parser.parse_args(arguments)
+    logging.basicConfig()
+    logging.getLogger("bursalens").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
+    run_stages(spark, STAGES, options.corpus, INPUTS, options.target)
+
+
+if __name__ == "__main__":
+    main()
