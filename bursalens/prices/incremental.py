@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bursalens.functions.calendar import explode_periods
 from bursalens.operators.versions import current_rows, upsert_latest, versioned_layout
 from bursalens.prices import rollups
 from bursalens.prices.bars import CORRECTION_ORDER, PRICES, Tickers, normalize
 from bursalens.prices.rollups import MEANS_SCHEMA, PERIOD_KEY, ROLLUP_COLUMNS
 from bursalens.sources.checksums import batch_of, checksum
 from bursalens.sources.keyed_table import KeyedTable, Layout
+from bursalens.sources.tasks import small_scans
 from bursalens.sources.workspace import materialize, scope
 
 CURRENT_BARS = versioned_layout(
@@ -57,9 +59,6 @@ def add_bars(table: KeyedTable, bars: DataFrame, batch: str, tickers: Tickers |
     Batches may come in any order. One that is run again counts once, and other bars under a name
     that the table has had are refused before anything is written.
     """
-    days = rollups.daily_totals(bars, checksum("ticker", "bar_time", *PRICES, "volume"))
-    totals = rollups.totals_by_period(days, more=[F.sum("checksum").alias("checksum")])
-    span = F.expr("if(`interval` = 'daily', trunc(period, 'month'), trunc(period, 'year'))")
 
     def absorb(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         if table.has_rows():
@@ -71,8 +70,27 @@ def add_bars(table: KeyedTable, bars: DataFrame, batch: str, tickers: Tickers |
         return rollups.with_means(sums).withColumn("last_batch", F.lit(batch))
 
     with scope():
-        totals = materialize(rollups.of_tickers(totals, tickers).withColumn("span", span))
-        table.merge(totals, absorb, batch_of(batch, totals))
+        totals = _batch_totals(table, bars, tickers)
+        table.merge(totals, absorb, batch_of(batch, totals), gathered=not table.has_rows())
+
+
+def _batch_totals(table: KeyedTable, bars: DataFrame, tickers: Tickers | None) -> DataFrame:
+    """The totals and the checksum of each period that the bars touch, materialized.
+
+    Nearly all periods are days. They are summed in the order of the table's folders, so a first load
+    shuffles them just once, and a ticker's month shrinks to one row before it is shuffled again.
+    """
+    span = F.expr("if(`interval` = 'daily', trunc(period, 'month'), trunc(period, 'year'))")
+    reader, values = small_scans(bars.sparkSession), ("ticker", "bar_time", *PRICES, "volume")
+    bars = rollups.of_tickers(normalize(bars), tickers)
+    dated = bars.select(*values, explode_periods("bar_day", ["daily"])).withColumn("span", span)
+    same_day = table.in_folder_order(dated).groupBy(*PERIOD_KEY, "span", "bucket")
+    days = materialize(same_day.agg(*rollups.totals_of_bars(), checksum(*values)).drop("bucket"), reader)
+
+    periods = days.drop("interval").withColumnRenamed("period", "day")
+    same_period = periods.select("*", explode_periods("day", ["monthly", "yearly"])).groupBy(*PERIOD_KEY)
+    longer = same_period.agg(*rollups.sums_of_totals(), F.sum("checksum").alias("checksum"))
+    return days.unionByName(materialize(longer.withColumn("span", span), reader))
 
 
 def rollups_with_outcome(table: KeyedTable, batch: str) -> DataFrame:

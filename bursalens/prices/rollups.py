@@ -79,20 +79,18 @@ def with_means(totals: DataFrame, means: Iterable[str] = MEANS) -> DataFrame:
     return totals.withColumns({name: F.expr(mean(MEANS[name])) for name in means})
 
 
-def daily_totals(bars: DataFrame, *more: Column) -> DataFrame:
-    return normalize(bars).groupBy("ticker", "bar_day").agg(*totals_of_bars(), *more)
+def daily_totals(bars: DataFrame) -> DataFrame:
+    return normalize(bars).groupBy("ticker", "bar_day").agg(*totals_of_bars())
 
 
-def totals_by_period(
-    days: DataFrame, series: Sequence[str] = ("ticker",), more: Sequence[Column] = (), gathered: bool = False
-) -> DataFrame:
-    """Totals of all three intervals, and `more` aggregates, from the daily totals of each series.
+def totals_by_period(days: DataFrame, series: Sequence[str] = ("ticker",), gathered: bool = False) -> DataFrame:
+    """Totals of all three intervals from the daily totals of each series.
 
     Unless they are `gathered` already, the days are brought together by series before they fan out
     to their three periods, so each crosses the network once.
     """
     periods = (days if gathered else days.repartition(*series)).select("*", explode_periods("bar_day"))
-    return periods.groupBy(*series, "interval", "period").agg(*sums_of_totals(), *more)
+    return periods.groupBy(*series, "interval", "period").agg(*sums_of_totals())
 
 
 def of_tickers(rows: DataFrame, tickers: Tickers | None) -> DataFrame:

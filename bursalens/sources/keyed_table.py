@@ -4,6 +4,7 @@ One folder per key would mean millions of tiny files, so keys share folders. New
 the table's own layout. Where a folder holds none of their keys, their files are just moved in, and
 its other files are not touched. A folder that holds a replaced key gets a dynamic partition
 overwrite with its new rows, and the rows that it keeps, staged once, are moved in after that.
+Kept rows go from file to file, and are shuffled only if the keys are too many to broadcast.
 
 Everything is staged before the table changes. If a writer stops after that, reading raises until
 the next write, or `repair`, has finished the change. A table takes one writer at a time.
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bursalens.operators.joins import null_safe_join
-from bursalens.sources import workspace
+from bursalens.sources import tasks, workspace
 from bursalens.sources.filesystem import FreshFolder, HadoopPath
 from bursalens.sources.literals import literal_table
 
@@ -34,6 +35,7 @@ _ADDING, _REPLACING = "adding", "replacing"
 _READY, _REPLACED, _PUBLISHED = "_READY", "_REPLACED", "_PUBLISHED"
 # Enough hash slots that two large folders rarely share one.
 _MIN_WRITE_SLOTS = 256
+_MAX_BROADCAST_KEYS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -114,22 +116,28 @@ class KeyedTable:
         """Everything stored in the partitions that `rows` belong to. Only their names are collected."""
         return self._scan_beside(rows).select(self._names)
 
+    def in_folder_order(self, rows: DataFrame) -> DataFrame:
+        """`rows` with their `bucket`, dealt out evenly so that a task has whole keys of few folders."""
+        return tasks.deal_in_order(self._with_bucket(rows), *dict.fromkeys([*self._folders, *self.layout.key]))
+
     def replace(self, rows: DataFrame) -> None:
         """Replace all stored rows of each key in `rows`. Other keys stay as they are."""
         with self.replacing(rows):
             pass
 
     @contextmanager
-    def replacing(self, rows: DataFrame) -> Iterator[HadoopPath]:
+    def replacing(self, rows: DataFrame, gathered: bool = False) -> Iterator[HadoopPath]:
         """`replace`, with a block between staging the rows and publishing them.
 
         The block gets the staged folder. It can `read_staged` rows from it, and add hidden files,
-        such as a report, that then appear in the table if and only if the rows do.
+        such as a report, that then appear in the table if and only if the rows do. Rows that
+        are `gathered` already, with few folders to a task, are written without a shuffle.
         """
         self.repair()
         staged = FreshFolder(self.spark, str(self._root / _STAGING), "change")
         try:
-            self._writer(self._gathered(rows.select(self._names))).parquet(str(staged / _ADDING))
+            rows = rows.select(self._names)
+            self._writer(self._with_bucket(rows) if gathered else self._gathered(rows)).parquet(str(staged / _ADDING))
             yield staged / _ADDING
             self._stage_rewrites(staged)
         except Exception:
@@ -145,7 +153,7 @@ class KeyedTable:
     def read_staged(self, folder: HadoopPath) -> DataFrame:
         return self._read_folder(folder).select(self._names)
 
-    def merge(self, rows: DataFrame, combine: Combine, batch: Batch | None = None) -> None:
+    def merge(self, rows: DataFrame, combine: Combine, batch: Batch | None = None, gathered: bool = False) -> None:
         """`replace` with `combine(the stored rows of the keys in rows, rows)`.
 
         `rows` is read several times, so `materialize` it first if it is costly. A job that stopped
@@ -157,9 +165,10 @@ class KeyedTable:
             if checksums != [batch.checksum]:
                 raise ValueError(f"The batch {batch.name} was merged before, with other rows.")
             return
-        with workspace.scope():
-            stored = null_safe_join(self.partitions_of(rows), self._keys(rows), self.layout.key, "left_semi")
-            with self.replacing(combine(stored, rows)) as staged:
+        beside = self._scan_beside(rows)
+        with workspace.scope(), self._keys_beside(beside, rows) as keys:
+            stored = null_safe_join(beside.select(self._names), keys, self.layout.key, "left_semi")
+            with self.replacing(combine(stored, rows), gathered) as staged:
                 if batch:
                     (staged / f"{_RECEIPTS}/{batch.name}/{batch.checksum}").touch()
 
@@ -179,17 +188,40 @@ class KeyedTable:
             return
         key, replaceable = self.layout.key, self.layout.replaceable or "true"
         new = self._read_folder(staged / _ADDING).where(replaceable)
-        stored = self._scan_beside(new).where(replaceable)
-        folder = F.regexp_extract("_metadata.file_path", f"/((?:[^/]+/){{{len(self._folders)}}})[^/]+$", 1)
-        located = stored.select(*key, self._label().alias("_label"), folder.alias("_folder"))
-        replaced = null_safe_join(located, self._keys(new), key, "left_semi")
-        stale = dict(replaced.select("_label", "_folder").distinct().collect())
-        if stale:
+        stored = self._with_small_scans()._scan_beside(new).where(replaceable)
+        folder = F.regexp_extract("_file", f"/((?:[^/]+/){{{len(self._folders)}}})[^/]+$", 1)
+        located = stored.select(*key, self._label().alias("_label"), F.col("_metadata.file_path").alias("_file"))
+        with self._keys_beside(stored, new) as keys:
+            files = null_safe_join(located, keys, key, "left_semi").select("_label", "_file").distinct()
+            stale = dict(files.select("_label", folder).collect())
+            if not stale:
+                return
             for name in map(unquote, stale.values()):
                 (staged / f"{_ADDING}/{name}").move_into(staged / f"{_REPLACING}/{name}")
-            keys = self._keys(self._read_folder(staged / _REPLACING))
             kept = null_safe_join(stored.where(self._label().isin(list(stale))), keys, key, "left_anti")
-            self._writer(self._gathered(kept.select(self._names))).parquet(str(staged / _ADDING), "append")
+            self._writer(kept if _are_few(keys) else self._gathered(kept)).parquet(str(staged / _ADDING), "append")
+
+    @contextmanager
+    def _keys_beside(self, stored: DataFrame, rows: DataFrame) -> Iterator[DataFrame]:
+        """The keys of `rows` that share a partition with `stored` rows, and so may be among them.
+
+        They are written out and counted, since Spark would shuffle the table before it saw how few they are.
+        """
+        if not self.has_rows():
+            yield self._keys(rows).limit(0)
+            return
+        present = F.broadcast(self._labels(stored))
+        keys = self._keys(self._with_bucket(rows).join(present, self._label() == F.col("_label"), "left_semi"))
+        folder = FreshFolder(self.spark, str(self._root / _STAGING), "keys")
+        try:
+            keys.write.parquet(str(folder), "append")
+            keys = stored.sparkSession.read.schema(keys.schema).parquet(str(folder))
+            yield keys.hint("broadcast" if _are_few(keys) else "merge")
+        finally:
+            folder.remove()
+
+    def _with_small_scans(self) -> KeyedTable:
+        return KeyedTable(tasks.small_scans(self.spark), str(self._root), self.layout, self.buckets)
 
     def _publish(self, staged: HadoopPath) -> None:
         if (staged / _REPLACING).exists() and not (staged / _REPLACED).exists():
@@ -201,17 +233,19 @@ class KeyedTable:
         self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(str(self._root), "overwrite")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.sortWithinPartitions(*self._folders, *self.layout.sort_by).write.partitionBy(self._folders)
+        ordered = rows.sortWithinPartitions(*self._folders, *self.layout.sort_by)
+        # A row group is the least that a task can read.
+        return ordered.write.partitionBy(self._folders).option("parquet.block.size", tasks.TASK_BYTES)
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Bring each folder's rows to few tasks, so that they make few and large files."""
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        if self.layout.even_buckets and (tasks % self.buckets == 0 or self.buckets % tasks == 0):
+        count = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        if self.layout.even_buckets and (count % self.buckets == 0 or self.buckets % count == 0):
             # Buckets use the hash that Spark shuffles by, so they and the shuffle's partitions nest.
             # Spark skips this shuffle for rows that were just grouped by the same columns.
             return self._with_bucket(rows.repartition(*self.layout.bucket_by))
         # Rebalancing packs small folders into one task and splits a large one over several.
-        return self._with_bucket(rows).hint("rebalance", max(tasks, _MIN_WRITE_SLOTS), *self._folders)
+        return self._with_bucket(rows).hint("rebalance", max(count, _MIN_WRITE_SLOTS), *self._folders)
 
     def _scan(self) -> DataFrame:
         if self._unfinished():
@@ -221,7 +255,7 @@ class KeyedTable:
     def _scan_beside(self, rows: DataFrame) -> DataFrame:
         if not self.has_rows():
             return self._scan()
-        touched = [label for label, in self._with_bucket(rows).select(self._label()).distinct().collect()]
+        touched = [label for label, in self._labels(self._with_bucket(rows)).collect()]
         return self._scan().where(self._label().isin(touched))
 
     def _read_folder(self, folder: HadoopPath) -> DataFrame:
@@ -236,9 +270,17 @@ class KeyedTable:
     def _label(self) -> Column:
         return F.concat_ws("/", *self._partitions)
 
+    def _labels(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self._partitions).distinct().select(self._label().alias("_label"))
+
     def _bucket(self, *columns: Column | str) -> Column:
         return F.pmod(F.hash(*columns), self.buckets)
 
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
         bucket_by = self.layout.bucket_by
         return rows.withColumn("bucket", self._bucket(*bucket_by)) if bucket_by else rows
+
+
+def _are_few(keys: DataFrame) -> bool:
+    """Whether written keys can be broadcast. They compress too well for their bytes alone to tell."""
+    return tasks.source_bytes(keys) <= tasks.TASK_BYTES and keys.count() <= _MAX_BROADCAST_KEYS

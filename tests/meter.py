@@ -18,10 +18,14 @@ class Meter:
         self._context.addSparkListener(self._listener)
         self._log = (folder / "events.inprogress").open()
 
+    def ended_tasks(self):
+        """The events of the tasks that ended since the last call."""
+        self._context.listenerBus().waitUntilEmpty()
+        return [json.loads(line) for line in self._log if "SparkListenerTaskEnd" in line[:40]]
+
     def take(self):
         """The rows read and the rows written since the last call."""
-        self._context.listenerBus().waitUntilEmpty()
-        tasks = [json.loads(line).get("Task Metrics") for line in self._log if "SparkListenerTaskEnd" in line[:40]]
+        tasks = [task.get("Task Metrics") for task in self.ended_tasks()]
         return (
             sum(task["Input Metrics"]["Records Read"] for task in tasks if task),
             sum(task["Output Metrics"]["Records Written"] for task in tasks if task),
