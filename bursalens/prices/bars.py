@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from bursalens.functions.calendar import exchange_day, exchange_midnight, years_before
 from bursalens.functions.numeric import is_finite_positive, nan_to_null, steady_mean
 from bursalens.sources.literals import literal_table
+from bursalens.sources.tasks import deal
 
 PRICES = ("open_price", "high_price", "low_price", "close_price")
 HISTORY_YEARS = 5
@@ -36,6 +37,15 @@ def normalize(bars: DataFrame) -> DataFrame:
     return bars.withColumns({"ticker": F.upper("ticker"), **prices, "bar_day": exchange_day("bar_time")})
 
 
+def ticker_days(bars: DataFrame) -> GroupedData:
+    """The normalised bars, grouped by `ticker` and `bar_day`.
+
+    A day often has a single bar, so a task that aggregated its own files would hold all their rows.
+    The bars are dealt out first, and by day, which also spreads a busy ticker over all tasks.
+    """
+    return deal(normalize(bars), "ticker", "bar_day").groupBy("ticker", "bar_day")
+
+
 def ticker_table(spark: SparkSession, tickers: Tickers) -> DataFrame:
     """One ticker, several, or a table with a `ticker` column, as distinct upper-cased tickers."""
     if not isinstance(tickers, DataFrame):

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bursalens.functions.calendar import explode_periods
-from bursalens.prices.bars import Tickers, normalize, ticker_table
+from bursalens.prices.bars import Tickers, normalize, ticker_days, ticker_table
+from bursalens.sources.tasks import deal
 
 # Each mean of a rollup, and the column of a bar that it averages.
 MEANS = {
@@ -80,7 +81,7 @@ def with_means(totals: DataFrame, means: Iterable[str] = MEANS) -> DataFrame:
 
 
 def daily_totals(bars: DataFrame) -> DataFrame:
-    return normalize(bars).groupBy("ticker", "bar_day").agg(*totals_of_bars())
+    return ticker_days(bars).agg(*totals_of_bars())
 
 
 def totals_by_period(days: DataFrame, series: Sequence[str] = ("ticker",), gathered: bool = False) -> DataFrame:
@@ -89,7 +90,7 @@ def totals_by_period(days: DataFrame, series: Sequence[str] = ("ticker",), gathe
     Unless they are `gathered` already, the days are brought together by series before they fan out
     to their three periods, so each crosses the network once.
     """
-    periods = (days if gathered else days.repartition(*series)).select("*", explode_periods("bar_day"))
+    periods = (days if gathered else deal(days, *series)).select("*", explode_periods("bar_day"))
     return periods.groupBy(*series, "interval", "period").agg(*sums_of_totals())
 
 

@@ -85,3 +85,8 @@ def test_a_load_and_a_late_merge_shuffle_each_day_once(run, configure):
     configure(LARGE_TABLES)
     rows, ended = run("price_rollup_late_merge")
     assert rows == PERIODS and rows_shuffled(ended) < 1.5 * BARS
+
+
+def test_period_changes_are_found_in_shares(run):
+    rows, ended = run("price_period_changes")
+    assert rows == PERIODS and most_rows_held(ended) < BARS / 5
