@@ -28,6 +28,7 @@ def page_rank(
     Random jumps pass through one extra node, the hub. That leaves the proportions of the real nodes
     unchanged and makes a step a plain join and sum with no global total to fetch, so that several
     steps run in one plan. A node with more than `slice_links` links is joined in slices.
+    The loop's joins are shuffled: a broadcast would pass the graph through one process at every step.
     """
     links = materialize(links.select("source", "target").distinct())
     nodes = materialize(_degrees(links, slice_links))
@@ -43,7 +44,8 @@ def page_rank(
         before, mass = mass, checkpoint(_walk(mass, moves, _STEPS_PER_CHECKPOINT))
         change, total = _progress(before, mass)
         if change <= tolerance:
-            return nodes.join(mass, "node").select("node", "in_degree", (F.col("mass") / total).alias("score"))
+            scored = nodes.join(mass.hint("shuffle_hash"), "node")
+            return scored.select("node", "in_degree", (F.col("mass") / total).alias("score"))
     raise RuntimeError(f"The scores did not settle to within {tolerance} in {most_steps:.0f} steps.")
 
 
@@ -84,6 +86,7 @@ def _walk(mass: DataFrame, moves: DataFrame, steps: int) -> DataFrame:
     for _ in range(steps):
         mass = (
             mass.selectExpr("node", "mass", "explode(sequence(0L, slices - 1)) AS slice")
+            .hint("shuffle_hash")
             .join(moves, ["node", "slice"])
             .groupBy("target", "target_slices")
             .agg(F.expr("sum(mass * chance)"))
@@ -94,7 +97,7 @@ def _walk(mass: DataFrame, moves: DataFrame, steps: int) -> DataFrame:
 
 def _progress(before: DataFrame, after: DataFrame) -> tuple[float, float]:
     """The largest relative change of a real node's mass, and the mass of all real nodes."""
-    both = after.join(before.selectExpr("node", "mass AS earlier"), "node")
+    both = after.join(before.selectExpr("node", "mass AS earlier").hint("shuffle_hash"), "node")
     real = both.where(F.col("node") != _HUB)
     return real.selectExpr("max(abs(mass - earlier) / mass)", "sum(mass)").first()
 

@@ -187,6 +187,20 @@ def test_page_rank(spark, links):
     assert {row.node: row.score for row in found} == pytest.approx(brute_force.page_rank(links), 1e-7)
 
 
+def test_the_steps_of_page_rank_broadcast_nothing(spark, monkeypatch):
+    plans, checkpoint = [], graphs.checkpoint
+
+    def recorded(rows):
+        cut = checkpoint(rows)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return cut
+
+    monkeypatch.setattr(graphs, "checkpoint", recorded)
+    cycle = literal_table(spark, [("a", "b"), ("b", "a")], "source string, target string")
+    assert [row.score for row in graphs.page_rank(cycle, tolerance=0.01).collect()] == pytest.approx([0.5, 0.5])
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_components_of_a_long_shuffled_chain_and_a_star(spark, monkeypatch):
     monkeypatch.setattr(joins, "SLICE_ROWS", 10)
     chain = random.Random(0).sample(range(60), 60)
