@@ -10,7 +10,7 @@ from bursalens.filings.current import ARRIVAL_ORDER
 from bursalens.filings.indicators import LABEL
 from bursalens.functions.numeric import is_finite_positive
 from bursalens.news.articles import stock_code
-from bursalens.prices.bars import normalize
+from bursalens.prices.bars import ticker_days
 
 
 def overview(bars: DataFrame, filings: DataFrame, articles: DataFrame) -> DataFrame:
@@ -35,10 +35,8 @@ def overview(bars: DataFrame, filings: DataFrame, articles: DataFrame) -> DataFr
 
 def _traded(bars: DataFrame) -> DataFrame:
     close = F.col("close_price")
-    days = (
-        normalize(bars)
-        .groupBy("ticker", "bar_day")
-        .agg(F.count("*").alias("bars"), F.avg(F.when(is_finite_positive(close), close)).alias("close"))
+    days = ticker_days(bars).agg(
+        F.count("*").alias("bars"), F.avg(F.when(is_finite_positive(close), close)).alias("close")
     )
     # Should a code trade with and without the suffix on one day, the ticker settles the tie.
     last = F.max(F.when(F.isnotnull("close"), F.struct("bar_day", "ticker", "close")))

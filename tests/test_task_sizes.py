@@ -90,3 +90,8 @@ def test_a_load_and_a_late_merge_shuffle_each_day_once(run, configure):
 def test_period_changes_are_found_in_shares(run):
     rows, ended = run("price_period_changes")
     assert rows == PERIODS and most_rows_held(ended) < BARS / 5
+
+
+def test_the_overview_sums_days_in_shares(run):
+    rows, ended = run("company_overview")
+    assert rows == TICKERS and most_rows_held(ended) < BARS / 5
