@@ -239,11 +239,11 @@ class KeyedTable:
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Bring each folder's rows to few tasks, so that they make few and large files."""
-        count = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        count = tasks.task_count(rows) or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         if self.layout.even_buckets and (count % self.buckets == 0 or self.buckets % count == 0):
             # Buckets use the hash that Spark shuffles by, so they and the shuffle's partitions nest.
             # Spark skips this shuffle for rows that were just grouped by the same columns.
-            return self._with_bucket(rows.repartition(*self.layout.bucket_by))
+            return self._with_bucket(tasks.deal(rows, *self.layout.bucket_by))
         # Rebalancing packs small folders into one task and splits a large one over several.
         return self._with_bucket(rows).hint("rebalance", max(count, _MIN_WRITE_SLOTS), *self._folders)
 

@@ -95,3 +95,9 @@ def test_period_changes_are_found_in_shares(run):
 def test_the_overview_sums_days_in_shares(run):
     rows, ended = run("company_overview")
     assert rows == TICKERS and most_rows_held(ended) < BARS / 5
+
+
+def test_a_refresh_does_not_shuffle_the_series_that_it_keeps(run, configure):
+    configure(LARGE_TABLES)
+    rows, ended = run("refresh_tickers_job")
+    assert rows == PERIODS - 20 * (DAYS + 1) and rows_shuffled(ended) < 2.5 * BARS
