@@ -105,6 +105,9 @@ def period_totals(bars: DataFrame, tickers: Tickers | None = None, interval: str
         totals = totals_by_period(daily_totals(bars))
     else:
         periods = normalize(bars).select("*", explode_periods("bar_day", [interval]))
+        if interval == "daily":
+            # Unlike months and years, days hardly shrink within the task that reads them.
+            periods = deal(periods, "ticker", "period")
         totals = periods.groupBy(*PERIOD_KEY).agg(*totals_of_bars())
     return of_tickers(totals, tickers)
 

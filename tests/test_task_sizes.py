@@ -101,3 +101,8 @@ def test_a_refresh_does_not_shuffle_the_series_that_it_keeps(run, configure):
     configure(LARGE_TABLES)
     rows, ended = run("refresh_tickers_job")
     assert rows == PERIODS - 20 * (DAYS + 1) and rows_shuffled(ended) < 2.5 * BARS
+
+
+def test_daily_means_are_found_in_shares(run):
+    rows, ended = run("price_rollup_daily")
+    assert rows == BARS and most_rows_held(ended) < BARS / 5
