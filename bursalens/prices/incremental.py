@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bursalens.functions.calendar import explode_periods
+from bursalens.operators.joins import null_safe_join
 from bursalens.operators.versions import current_rows, upsert_latest, versioned_layout
 from bursalens.prices import rollups
-from bursalens.prices.bars import CORRECTION_ORDER, PRICES, Tickers, normalize
+from bursalens.prices.bars import CORRECTION_ORDER, PRICES, Tickers, normalize, ticker_table
 from bursalens.prices.rollups import MEANS_SCHEMA, PERIOD_KEY, ROLLUP_COLUMNS
 from bursalens.sources.checksums import batch_of, checksum
 from bursalens.sources.keyed_table import KeyedTable, Layout
@@ -82,7 +83,10 @@ def _batch_totals(table: KeyedTable, bars: DataFrame, tickers: Tickers | None) -
     """
     span = F.expr("if(`interval` = 'daily', trunc(period, 'month'), trunc(period, 'year'))")
     reader, values = small_scans(bars.sparkSession), ("ticker", "bar_time", *PRICES, "volume")
-    bars = rollups.of_tickers(normalize(bars), tickers)
+    bars = normalize(bars)
+    if tickers is not None:
+        # If the list is too long to broadcast, this form of join lets Spark split a busy ticker.
+        bars = null_safe_join(bars, ticker_table(bars.sparkSession, tickers).dropna(), ["ticker"], "left_semi")
     dated = bars.select(*values, explode_periods("bar_day", ["daily"])).withColumn("span", span)
     same_day = table.in_folder_order(dated).groupBy(*PERIOD_KEY, "span", "bucket")
     days = materialize(same_day.agg(*rollups.totals_of_bars(), checksum(*values)).drop("bucket"), reader)

@@ -106,3 +106,8 @@ def test_a_refresh_does_not_shuffle_the_series_that_it_keeps(run, configure):
 def test_daily_means_are_found_in_shares(run):
     rows, ended = run("price_rollup_daily")
     assert rows == BARS and most_rows_held(ended) < BARS / 5
+
+
+def test_a_batch_of_a_stream_is_summed_and_written_in_shares(run):
+    rows, ended = run("stream_price_rollups")
+    assert rows == PERIODS and most_rows_held(ended) < BARS / 5
