@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bursalens.functions.numeric import is_finite_positive, steady_mean
-from bursalens.prices.bars import normalize
+from bursalens.prices.bars import ticker_days
 from bursalens.prices.rollups import ROLLUP_COLUMNS, scaled_totals, totals_by_period, totals_of_bars, with_means
+from bursalens.sources.tasks import deal
 
 
 def adjusted_rollups(bars: DataFrame) -> DataFrame:
@@ -18,7 +19,7 @@ def adjusted_rollups(bars: DataFrame) -> DataFrame:
     All bars of a day get the same factor, so it is the day's totals that are scaled.
     """
     close = F.col("close_price")
-    days = normalize(bars).groupBy("ticker", "bar_day").agg(
+    days = ticker_days(bars).agg(
         *totals_of_bars(),
         steady_mean(F.when(is_finite_positive(close), close)).alias("usable_close"),
         F.coalesce(_last_reported("stock_splits"), F.lit(1.0)).alias("split"),
@@ -26,7 +27,7 @@ def adjusted_rollups(bars: DataFrame) -> DataFrame:
     )
     by_ticker = Window.partitionBy("ticker").rowsBetween(Window.unboundedPreceding, -1)
     earlier, later = by_ticker.orderBy("bar_day"), by_ticker.orderBy(F.desc("bar_day"))
-    days = days.withColumn("previous", F.last("usable_close", ignorenulls=True).over(earlier))
+    days = deal(days, "ticker").withColumn("previous", F.last("usable_close", ignorenulls=True).over(earlier))
     factor = F.expr("if(dividend < previous, 1 - dividend / previous, 1) / split")
     adjusted = scaled_totals(days, *[F.coalesce(F.product(each).over(later), F.lit(1.0)) for each in (factor, "split")])
     return with_means(totals_by_period(adjusted, gathered=True)).select(*ROLLUP_COLUMNS)

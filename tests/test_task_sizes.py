@@ -111,3 +111,8 @@ def test_daily_means_are_found_in_shares(run):
 def test_a_batch_of_a_stream_is_summed_and_written_in_shares(run):
     rows, ended = run("stream_price_rollups")
     assert rows == PERIODS and most_rows_held(ended) < BARS / 5
+
+
+def test_prices_are_adjusted_in_shares(run):
+    rows, ended = run("split_adjusted_rollups")
+    assert rows == PERIODS and most_rows_held(ended) < BARS / 5
