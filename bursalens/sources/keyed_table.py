@@ -3,7 +3,7 @@
 One folder per key would mean millions of tiny files, so keys share folders. New rows are staged in
 the table's own layout. Where a folder holds none of their keys, their files are just moved in, and
 its other files are not touched. A folder that holds a replaced key gets a dynamic partition
-overwrite with its new rows, and the rows that it keeps, staged once, are moved in after that.
+overwrite with one of its new files. The others, and the rows that it keeps, are moved in after that.
 Kept rows go from file to file, and are shuffled only if the keys are too many to broadcast.
 
 Everything is staged before the table changes. If a writer stops after that, reading raises until
@@ -183,7 +183,7 @@ class KeyedTable:
         return [staged for staged in changes if (staged / _READY).exists() and not (staged / _PUBLISHED).exists()]
 
     def _stage_rewrites(self, staged: HadoopPath) -> None:
-        """For the folders that hold a replaced key: set their new rows apart, and stage those they keep."""
+        """For the folders that hold a replaced key: set one new file apart, and stage the rows they keep."""
         if not (self.has_rows() and (staged / _ADDING).has_data()):
             return
         key, replaceable = self.layout.key, self.layout.replaceable or "true"
@@ -197,7 +197,8 @@ class KeyedTable:
             if not stale:
                 return
             for name in map(unquote, stale.values()):
-                (staged / f"{_ADDING}/{name}").move_into(staged / f"{_REPLACING}/{name}")
+                first = min(file for file in (staged / f"{_ADDING}/{name}").names() if file.endswith(".parquet"))
+                (staged / f"{_ADDING}/{name}/{first}").move_into(staged / f"{_REPLACING}/{name}/{first}")
             kept = null_safe_join(stored.where(self._label().isin(list(stale))), keys, key, "left_anti")
             self._writer(kept if _are_few(keys) else self._gathered(kept)).parquet(str(staged / _ADDING), "append")
 
@@ -225,7 +226,7 @@ class KeyedTable:
 
     def _publish(self, staged: HadoopPath) -> None:
         if (staged / _REPLACING).exists() and not (staged / _REPLACED).exists():
-            self._overwrite_partitions(self._read_folder(staged / _REPLACING))
+            self._overwrite_partitions(self._with_small_scans()._read_folder(staged / _REPLACING))
             (staged / _REPLACED).touch()
         (staged / _ADDING).move_into(self._root)
 

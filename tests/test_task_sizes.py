@@ -116,3 +116,10 @@ def test_a_batch_of_a_stream_is_summed_and_written_in_shares(run):
 def test_prices_are_adjusted_in_shares(run):
     rows, ended = run("split_adjusted_rollups")
     assert rows == PERIODS and most_rows_held(ended) < BARS / 5
+
+
+def test_a_rerun_does_not_shuffle_the_series_that_it_replaces(run, configure):
+    configure(LARGE_TABLES)
+    rows, ended = run("price_rerun_replace_by_key")
+    assert rows == PERIODS and rows_shuffled(ended) < 4.5 * BARS
+    assert sum(task["Task Metrics"]["Output Metrics"]["Records Written"] for task in ended) < 2.8 * PERIODS
