@@ -14,6 +14,7 @@ from bursalens.operators.joins import salted_join
 from bursalens.prices.documents import DOCUMENT_STORE, nest
 from bursalens.prices.rollups import MEANS_SCHEMA, ROLLUP_COLUMNS
 from bursalens.sources.keyed_table import KeyedTable, Layout
+from bursalens.sources.tasks import deal
 
 # A row was written either by the rollup job (`as_of`) or for a refresh request.
 ROLLUP_STORE = Layout(
@@ -94,7 +95,7 @@ def unanswered_lookups(store: KeyedTable, requests: DataFrame) -> DataFrame:
 def all_series(store: KeyedTable, interval: str) -> DataFrame:
     """One row per ticker, with its series at one interval as the array `data`, oldest first."""
     rows = store.find(interval=F.lower(F.lit(interval)))
-    series = rows if store.layout is DOCUMENT_STORE else nest(rows)
+    series = rows if store.layout is DOCUMENT_STORE else nest(deal(rows, "ticker"))
     return series.select("ticker", F.col("data").cast(f"array<struct<period date, {MEANS_SCHEMA}>>"), "entries")
 
 

@@ -123,3 +123,8 @@ def test_a_rerun_does_not_shuffle_the_series_that_it_replaces(run, configure):
     rows, ended = run("price_rerun_replace_by_key")
     assert rows == PERIODS and rows_shuffled(ended) < 4.5 * BARS
     assert sum(task["Task Metrics"]["Output Metrics"]["Records Written"] for task in ended) < 2.8 * PERIODS
+
+
+def test_series_are_exported_in_shares(run):
+    rows, ended = run("lookup_all_tickers")
+    assert rows == TICKERS and most_rows_held(ended) < BARS / 5
