@@ -128,3 +128,8 @@ def test_a_rerun_does_not_shuffle_the_series_that_it_replaces(run, configure):
 def test_series_are_exported_in_shares(run):
     rows, ended = run("lookup_all_tickers")
     assert rows == TICKERS and most_rows_held(ended) < BARS / 5
+
+
+def test_lookups_and_their_store_are_made_in_shares(run):
+    rows, ended = run("lookup_ticker_interval")
+    assert rows == DAYS and most_rows_held(ended) < BARS / 5
