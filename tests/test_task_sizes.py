@@ -133,3 +133,8 @@ def test_series_are_exported_in_shares(run):
 def test_lookups_and_their_store_are_made_in_shares(run):
     rows, ended = run("lookup_ticker_interval")
     assert rows == DAYS and most_rows_held(ended) < BARS / 5
+
+
+def test_chart_lines_and_their_store_are_made_in_shares(run):
+    rows, ended = run("price_chart_series")
+    assert rows == 3 * TICKERS and most_rows_held(ended) < BARS / 5
