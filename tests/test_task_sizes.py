@@ -138,3 +138,9 @@ def test_lookups_and_their_store_are_made_in_shares(run):
 def test_chart_lines_and_their_store_are_made_in_shares(run):
     rows, ended = run("price_chart_series")
     assert rows == 3 * TICKERS and most_rows_held(ended) < BARS / 5
+
+
+def test_the_store_is_written_in_shares(run):
+    rows, ended = run("price_rollup_job")
+    assert rows == PERIODS and most_rows_held(ended) < BARS / 5
+    assert rows_shuffled(ended) < 2.5 * BARS
