@@ -144,3 +144,8 @@ def test_the_store_is_written_in_shares(run):
     rows, ended = run("price_rollup_job")
     assert rows == PERIODS and most_rows_held(ended) < BARS / 5
     assert rows_shuffled(ended) < 2.5 * BARS
+
+
+def test_the_ticker_list_and_its_store_are_made_in_shares(run):
+    rows, ended = run("stored_tickers")
+    assert rows == TICKERS and most_rows_held(ended) < BARS / 5
