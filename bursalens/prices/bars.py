@@ -70,5 +70,5 @@ def daily_closes(bars: DataFrame) -> DataFrame:
     This is where a ticker with billions of intraday bars shrinks to one row a day. From here on the
     calendar bounds a ticker's rows, which makes windows per ticker safe.
     """
-    usable = normalize(bars.where(is_finite_positive(F.col("close_price"))))
-    return usable.groupBy("ticker", "bar_day").agg(steady_mean("close_price").alias("daily_close"))
+    usable = bars.where(is_finite_positive(F.col("close_price")))
+    return ticker_days(usable).agg(steady_mean("close_price").alias("daily_close"))

@@ -16,23 +16,28 @@ from bursalens.operators import smoothing
 from bursalens.operators.quantiles import fences
 from bursalens.operators.statistics import summary_of
 from bursalens.prices.bars import daily_closes, normalize
+from bursalens.sources.tasks import deal
+
+
+def _closes_by_ticker(bars: DataFrame) -> DataFrame:
+    return deal(daily_closes(bars), "ticker")
 
 
 def moving_averages(bars: DataFrame, lengths: Sequence[int] = (20, 50)) -> DataFrame:
     """Daily closes with their plain mean over each length, as `average_<length>`."""
-    return smoothing.moving_averages(daily_closes(bars), ["ticker"], "bar_day", "daily_close", lengths)
+    return smoothing.moving_averages(_closes_by_ticker(bars), ["ticker"], "bar_day", "daily_close", lengths)
 
 
 def exponential_average(bars: DataFrame, span: int = 20) -> DataFrame:
     """Daily closes with their recursive exponential average over the whole history, `smoothed`."""
-    return smoothing.exponential_average(daily_closes(bars), ["ticker"], "bar_day", "daily_close", span)
+    return smoothing.exponential_average(_closes_by_ticker(bars), ["ticker"], "bar_day", "daily_close", span)
 
 
 def daily_growth(bars: DataFrame) -> DataFrame:
     """Each close over the ticker's previous one, however old, as `growth`. A first day has no row."""
     previous = F.lag("daily_close").over(Window.partitionBy("ticker").orderBy("bar_day"))
     growth = F.try_divide("daily_close", previous)
-    return daily_closes(bars).select("ticker", "bar_day", growth.alias("growth")).dropna(subset="growth")
+    return _closes_by_ticker(bars).select("ticker", "bar_day", growth.alias("growth")).dropna(subset="growth")
 
 
 def daily_returns(bars: DataFrame) -> DataFrame:

@@ -154,3 +154,8 @@ def test_the_ticker_list_and_its_store_are_made_in_shares(run):
 def test_unanswered_lookups_and_their_store_are_made_in_shares(run):
     rows, ended = run("unanswered_lookups")
     assert rows == 1 and most_rows_held(ended) < BARS / 5
+
+
+def test_closes_are_smoothed_in_shares(run):
+    rows, ended = run("price_exponential_average")
+    assert rows == BARS and most_rows_held(ended) < BARS / 5
