@@ -159,3 +159,9 @@ def test_unanswered_lookups_and_their_store_are_made_in_shares(run):
 def test_closes_are_smoothed_in_shares(run):
     rows, ended = run("price_exponential_average")
     assert rows == BARS and most_rows_held(ended) < BARS / 5
+
+
+def test_corrections_do_not_shuffle_the_bars_that_stay(run, configure):
+    configure(LARGE_TABLES)
+    rows, ended = run("price_bars_upsert_latest")
+    assert rows == BARS and rows_shuffled(ended) < 4.5 * BARS
