@@ -15,7 +15,7 @@ from bursalens.functions.numeric import pearson, varies
 from bursalens.operators import smoothing
 from bursalens.operators.quantiles import fences
 from bursalens.operators.statistics import summary_of
-from bursalens.prices.bars import daily_closes, normalize
+from bursalens.prices.bars import daily_closes, ticker_days
 from bursalens.sources.tasks import deal
 
 
@@ -73,17 +73,14 @@ def market_correlation(bars: DataFrame) -> DataFrame:
 
 def unusual_volume_days(bars: DataFrame) -> DataFrame:
     """The days whose mean volume is above the box plot's upper `fence` for that ticker and year."""
-    volumes = (
-        normalize(bars.where("volume IS NOT NULL"))
-        .groupBy("ticker", "bar_day")
-        .agg(F.avg("volume").alias("Avg_Volume"))
-    )
+    volumes = ticker_days(bars.where("volume IS NOT NULL")).agg(F.avg("volume").alias("Avg_Volume"))
     # A ticker's year has at most 366 values, so Spark's in-memory percentile is safe.
     year = Window.partitionBy("ticker", F.year("bar_day"))
     quartiles = F.col("quartiles")
     _, fence = fences(quartiles[0], quartiles[1])
     return (
-        volumes.withColumn("quartiles", F.percentile("Avg_Volume", [0.25, 0.75]).over(year))
+        deal(volumes, "ticker")
+        .withColumn("quartiles", F.percentile("Avg_Volume", [0.25, 0.75]).over(year))
         .select("ticker", "bar_day", "Avg_Volume", fence.alias("fence"))
         .where("Avg_Volume > fence")
     )

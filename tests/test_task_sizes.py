@@ -165,3 +165,8 @@ def test_corrections_do_not_shuffle_the_bars_that_stay(run, configure):
     configure(LARGE_TABLES)
     rows, ended = run("price_bars_upsert_latest")
     assert rows == BARS and rows_shuffled(ended) < 4.5 * BARS
+
+
+def test_unusual_volumes_are_found_in_shares(run):
+    rows, ended = run("unusual_volume_days")
+    assert rows == TICKERS and most_rows_held(ended) < BARS / 5
