@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bursalens.operators.joins import null_safe_join
+from bursalens.operators.membership import with_keys, without_keys
 from bursalens.sources.keyed_table import KeyedTable, Layout
 from bursalens.sources.workspace import materialize
 
@@ -56,16 +57,16 @@ def _changes(
 
     Most keys have a single row, which is current as it is. Only the others need ranking. They are
     found by a hash of the key, so that this shuffle carries one number per row. Keys whose hashes
-    collide are merely ranked without need.
+    collide are merely ranked without need. The single rows reach the table's writer unshuffled.
     """
     rows = incoming.unionByName(stored.select(*incoming.columns, "copies"), allowMissingColumns=True)
     rows = rows.withColumn("key_hash", F.xxhash64(*key))
     shared = materialize(rows.groupBy("key_hash").count().where("count > 1").select("key_hash"))
 
-    lone = rows.join(shared, "key_hash", "left_anti").withColumns(
+    lone = without_keys(rows, shared).withColumns(
         {"copies": F.lit(1), "versions": F.lit(1), "is_current": F.lit(True)}
     )
-    ranked = _rank(rows.join(shared, "key_hash", "left_semi").drop("key_hash"), key, order)
+    ranked = _rank(with_keys(rows, shared).drop("key_hash"), key, order)
     state = [*key, *order, "copies", "versions", "is_current"]
     return lone.drop("key_hash").unionByName(null_safe_join(ranked, stored.select(state), state, "left_anti"))
 

@@ -4,7 +4,7 @@ One folder per key would mean millions of tiny files, so keys share folders. New
 the table's own layout. Where a folder holds none of their keys, their files are just moved in, and
 its other files are not touched. A folder that holds a replaced key gets a dynamic partition
 overwrite with one of its new files. The others, and the rows that it keeps, are moved in after that.
-Kept rows go from file to file, and are shuffled only if the keys are too many to broadcast.
+Kept rows go from file to file, but for the few that a filter cannot tell from very many replaced keys.
 
 Everything is staged before the table changes. If a writer stops after that, reading raises until
 the next write, or `repair`, has finished the change. A table takes one writer at a time.
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bursalens.operators.joins import null_safe_join
+from bursalens.operators.membership import with_keys, without_keys
 from bursalens.sources import tasks, workspace
 from bursalens.sources.filesystem import FreshFolder, HadoopPath
 from bursalens.sources.literals import literal_table
@@ -33,9 +33,8 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 _BUCKET_COUNT, _COLUMNS, _RECEIPTS, _STAGING = "_buckets", "_columns", "_batches", "_staging"
 _ADDING, _REPLACING = "adding", "replacing"
 _READY, _REPLACED, _PUBLISHED = "_READY", "_REPLACED", "_PUBLISHED"
-# Enough hash slots that two large folders rarely share one.
-_MIN_WRITE_SLOTS = 256
-_MAX_BROADCAST_KEYS = 1_000_000
+# Enough hash slots that two large folders rarely share one. With more, Spark buffers and spills what a task sends.
+_MIN_WRITE_SLOTS = 200
 
 
 @dataclass(frozen=True)
@@ -167,7 +166,7 @@ class KeyedTable:
             return
         beside = self._scan_beside(rows)
         with workspace.scope(), self._keys_beside(beside, rows) as keys:
-            stored = null_safe_join(beside.select(self._names), keys, self.layout.key, "left_semi")
+            stored = with_keys(beside.select(self._names), keys)
             with self.replacing(combine(stored, rows), gathered) as staged:
                 if batch:
                     (staged / f"{_RECEIPTS}/{batch.name}/{batch.checksum}").touch()
@@ -192,15 +191,15 @@ class KeyedTable:
         folder = F.regexp_extract("_file", f"/((?:[^/]+/){{{len(self._folders)}}})[^/]+$", 1)
         located = stored.select(*key, self._label().alias("_label"), F.col("_metadata.file_path").alias("_file"))
         with self._keys_beside(stored, new) as keys:
-            files = null_safe_join(located, keys, key, "left_semi").select("_label", "_file").distinct()
+            files = with_keys(located, keys).select("_label", "_file").distinct()
             stale = dict(files.select("_label", folder).collect())
             if not stale:
                 return
             for name in map(unquote, stale.values()):
                 first = min(file for file in (staged / f"{_ADDING}/{name}").names() if file.endswith(".parquet"))
                 (staged / f"{_ADDING}/{name}/{first}").move_into(staged / f"{_REPLACING}/{name}/{first}")
-            kept = null_safe_join(stored.where(self._label().isin(list(stale))), keys, key, "left_anti")
-            self._writer(kept if _are_few(keys) else self._gathered(kept)).parquet(str(staged / _ADDING), "append")
+            kept = without_keys(stored.where(self._label().isin(list(stale))), keys, self._gathered)
+            self._writer(kept).parquet(str(staged / _ADDING), "append")
 
     @contextmanager
     def _keys_beside(self, stored: DataFrame, rows: DataFrame) -> Iterator[DataFrame]:
@@ -216,8 +215,7 @@ class KeyedTable:
         folder = FreshFolder(self.spark, str(self._root / _STAGING), "keys")
         try:
             keys.write.parquet(str(folder), "append")
-            keys = stored.sparkSession.read.schema(keys.schema).parquet(str(folder))
-            yield keys.hint("broadcast" if _are_few(keys) else "merge")
+            yield stored.sparkSession.read.schema(keys.schema).parquet(str(folder))
         finally:
             folder.remove()
 
@@ -240,13 +238,14 @@ class KeyedTable:
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Bring each folder's rows to few tasks, so that they make few and large files."""
-        count = tasks.task_count(rows) or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        configured = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        count = tasks.task_count(rows) or configured
         if self.layout.even_buckets and (count % self.buckets == 0 or self.buckets % count == 0):
             # Buckets use the hash that Spark shuffles by, so they and the shuffle's partitions nest.
             # Spark skips this shuffle for rows that were just grouped by the same columns.
             return self._with_bucket(tasks.deal(rows, *self.layout.bucket_by))
         # Rebalancing packs small folders into one task and splits a large one over several.
-        return self._with_bucket(rows).hint("rebalance", max(count, _MIN_WRITE_SLOTS), *self._folders)
+        return self._with_bucket(rows).hint("rebalance", max(configured, _MIN_WRITE_SLOTS), *self._folders)
 
     def _scan(self) -> DataFrame:
         if self._unfinished():
@@ -280,8 +279,3 @@ class KeyedTable:
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
         bucket_by = self.layout.bucket_by
         return rows.withColumn("bucket", self._bucket(*bucket_by)) if bucket_by else rows
-
-
-def _are_few(keys: DataFrame) -> bool:
-    """Whether written keys can be broadcast. They compress too well for their bytes alone to tell."""
-    return tasks.source_bytes(keys) <= tasks.TASK_BYTES and keys.count() <= _MAX_BROADCAST_KEYS

@@ -3,14 +3,16 @@
 from contextlib import closing
 
 import pytest
+from pyspark.sql import functions as F
 
 from bursalens.plans import inputs
 from bursalens.plans.catalog import named_queries
+from bursalens.prices import jobs
 from bursalens.prices.bars import PRICES
 from bursalens.sources import tasks
 from bursalens.sources.literals import literal_table
 from tests.meter import Meter
-from tests.samples import at, csv_bar
+from tests.samples import at, csv_bar, rows_of
 
 TICKERS, DAYS, SHARES = 400, 90, 16
 BARS = TICKERS * DAYS
@@ -170,3 +172,23 @@ def test_corrections_do_not_shuffle_the_bars_that_stay(run, configure):
 def test_unusual_volumes_are_found_in_shares(run):
     rows, ended = run("unusual_volume_days")
     assert rows == TICKERS and most_rows_held(ended) < BARS / 5
+
+
+def test_an_upsert_shuffles_each_bar_once_and_its_hash_once(run, configure):
+    configure(LARGE_TABLES)
+    rows, ended = run("price_bars_upsert_latest")
+    assert rows == BARS and rows_shuffled(ended) < 2.2 * BARS
+
+
+def test_corrections_too_many_to_broadcast_do_not_shuffle_the_table(spark, market, configure, monkeypatch, tmp_path):
+    configure(LARGE_TABLES)
+    loaded, target = inputs.bars(spark, market).where("fetched_at < '2025-01-01'"), str(tmp_path / "bars")
+    jobs.run_bar_upsert(spark, loaded, target)
+    corrections = loaded.where("ticker = 'T7'").withColumn("volume", F.lit(1_000).cast("bigint"))
+    monkeypatch.setattr(tasks, "TASK_BYTES", 1_000)
+    monkeypatch.setattr(tasks, "small_scans", lambda session: session)
+    with closing(Meter(spark, tmp_path)) as meter:
+        current = jobs.run_bar_upsert(spark, corrections, target)
+        assert rows_shuffled(meter.ended_tasks()) < BARS / 5
+    counts = current.groupBy(F.expr("volume = 1000"), "versions").count()
+    assert rows_of(counts) == [(False, 1, BARS - DAYS), (True, 2, DAYS)]
