@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bursalens.sources.tasks import task_count
+
 SLICE_ROWS = 10_000
 
 _MAX_HOT_KEYS = 1_000
@@ -58,7 +60,7 @@ def salted_join(
     ]
     if fan_out > 1:
         # Going by their small input, Spark would broadcast a side or merge the slices again.
-        tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = task_count(right) or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         sides = [side.repartition(tasks, *salted_key) for side in sides]
     return sides[0].join(sides[1], salted_key, how).drop("_salt")
 

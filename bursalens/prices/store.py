@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bursalens.functions.calendar import INTERVALS
 from bursalens.operators.joins import salted_join
+from bursalens.operators.membership import sift
 from bursalens.prices.documents import DOCUMENT_STORE, nest
 from bursalens.prices.rollups import MEANS_SCHEMA, ROLLUP_COLUMNS
 from bursalens.sources.keyed_table import KeyedTable, Layout
@@ -77,7 +78,8 @@ def answer_lookups(store: KeyedTable, requests: DataFrame) -> DataFrame:
     """The whole series for each request of `lookup_id`, `ticker` and `interval_name`."""
     asked = with_known_interval(normalized_requests(requests))
     key = list(ROLLUP_STORE.key)
-    series = store.partitions_of(asked).join(asked.select(key).distinct(), key, "left_semi")
+    # The few series that pass without having been asked for find no partner in the join.
+    series, _ = sift(store.partitions_of(asked), asked.select(key).distinct())
     answers = salted_join(asked, series, key, ["lookup_id"], fan_out=SERIES_ROWS)
     return answers.select("lookup_id", *ROLLUP_COLUMNS)
 

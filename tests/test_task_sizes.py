@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bursalens.plans import inputs
 from bursalens.plans.catalog import named_queries
-from bursalens.prices import jobs
+from bursalens.prices import jobs, store
 from bursalens.prices.bars import PRICES
 from bursalens.sources import tasks
 from bursalens.sources.literals import literal_table
@@ -192,3 +192,27 @@ def test_corrections_too_many_to_broadcast_do_not_shuffle_the_table(spark, marke
         assert rows_shuffled(meter.ended_tasks()) < BARS / 5
     counts = current.groupBy(F.expr("volume = 1000"), "versions").count()
     assert rows_of(counts) == [(False, 1, BARS - DAYS), (True, 2, DAYS)]
+
+
+@pytest.fixture
+def ask(spark, market, monkeypatch, tmp_path):
+    """Put a question to a written store that is `SHARES` tasks' worth; gives the number of rows and the tasks."""
+    target = str(tmp_path / "store")
+    jobs.run_rollups(spark, inputs.bars(spark, market), inputs.tickers(spark, market), inputs.AS_OF, target)
+    written = store.rollup_store(spark, target)
+    monkeypatch.setattr(tasks, "TASK_BYTES", tasks.source_bytes(written.read()) // SHARES + 1)
+
+    def rows_and_tasks(question, *arguments):
+        with closing(Meter(spark, tmp_path)) as meter:
+            return len(question(written, *arguments).collect()), meter.ended_tasks()
+
+    return rows_and_tasks
+
+
+@pytest.mark.parametrize("asked", [10, TICKERS])
+def test_lookups_shuffle_only_their_series_and_join_them_in_shares(spark, ask, configure, asked):
+    configure(LARGE_TABLES)
+    requests = [(number, f"t{number}", "daily", at("2025-01-01")) for number in range(asked)]
+    rows, ended = ask(store.answer_lookups, literal_table(spark, requests, inputs.TABLES["lookup_requests"]))
+    assert rows == asked * DAYS and rows_shuffled(ended) < rows + BARS / 10
+    assert most_rows_held(ended) < BARS / 5
