@@ -104,6 +104,6 @@ def all_series(store: KeyedTable, interval: str) -> DataFrame:
 def chart_series(store: KeyedTable, interval: str = "monthly") -> DataFrame:
     """The points of each ticker's open and close lines, numbered in time order."""
     point_no = F.row_number().over(Window.partitionBy("ticker").orderBy("period"))
-    return _periods(store, interval=F.lower(F.lit(interval))).select(
+    return deal(_periods(store, interval=F.lower(F.lit(interval))), "ticker").select(
         "ticker", "period", point_no.alias("point_no"), "Avg_Open", "Avg_Close"
     )

@@ -216,3 +216,8 @@ def test_lookups_shuffle_only_their_series_and_join_them_in_shares(spark, ask, c
     rows, ended = ask(store.answer_lookups, literal_table(spark, requests, inputs.TABLES["lookup_requests"]))
     assert rows == asked * DAYS and rows_shuffled(ended) < rows + BARS / 10
     assert most_rows_held(ended) < BARS / 5
+
+
+def test_chart_points_are_numbered_in_shares(ask):
+    rows, ended = ask(store.chart_series, "daily")
+    assert rows == BARS and most_rows_held(ended) < BARS / 5
