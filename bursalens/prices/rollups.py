@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from bursalens.functions.calendar import explode_periods
 from bursalens.prices.bars import Tickers, normalize, ticker_days, ticker_table
-from bursalens.sources.tasks import deal
+from bursalens.sources.tasks import deal, hashed
 
 # Each mean of a rollup, and the column of a bar that it averages.
 MEANS = {
@@ -96,7 +96,9 @@ def totals_by_period(days: DataFrame, series: Sequence[str] = ("ticker",), gathe
 
 def of_tickers(rows: DataFrame, tickers: Tickers | None) -> DataFrame:
     """The rows of some tickers, or of all. Spark filters the bars themselves if it can broadcast the list."""
-    return rows if tickers is None else rows.join(ticker_table(rows.sparkSession, tickers), "ticker", "left_semi")
+    if tickers is None:
+        return rows
+    return rows.join(hashed(ticker_table(rows.sparkSession, tickers)), "ticker", "left_semi")
 
 
 def period_totals(bars: DataFrame, tickers: Tickers | None = None, interval: str | None = None) -> DataFrame:

@@ -51,6 +51,15 @@ def deal_in_order(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartitionByRange(count, *key) if count else rows.repartitionByRange(*key)
 
 
+def hashed(keys: DataFrame) -> DataFrame:
+    """`keys` as the side of a join that is looked up, so that no task holds the other side to sort it.
+
+    Those that Spark can broadcast are left to it. Of more, each task hashes its own part.
+    """
+    limit = keys.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return keys if 0 < source_bytes(keys) <= limit else keys.hint("shuffle_hash")
+
+
 def small_scans(spark: SparkSession) -> SparkSession:
     """A copy of the session whose tasks read `TASK_BYTES` at most, for rows that are sorted without a shuffle."""
     session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())

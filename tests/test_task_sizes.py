@@ -221,3 +221,19 @@ def test_lookups_shuffle_only_their_series_and_join_them_in_shares(spark, ask, c
 def test_chart_points_are_numbered_in_shares(ask):
     rows, ended = ask(store.chart_series, "daily")
     assert rows == BARS and most_rows_held(ended) < BARS / 5
+
+
+def sorts(task):
+    return sum(each["Name"] == "sort time" for each in task["Task Info"]["Accumulables"])
+
+
+def writes_series(task):
+    """The run's report is written too, but has just one row per ticker."""
+    return task["Task Metrics"]["Output Metrics"]["Records Written"] > TICKERS
+
+
+def test_rollups_of_a_long_ticker_list_are_sorted_only_to_be_written(run, configure):
+    configure(LARGE_TABLES)
+    rows, ended = run("price_rollup_job")
+    assert rows == PERIODS and {sorts(task) for task in ended if writes_series(task)} == {1}
+    assert most_rows_held(ended) < BARS / 5 and rows_shuffled(ended) < 2.5 * BARS
