@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bursalens.functions.calendar import explode_periods
 from bursalens.prices.bars import PRICES, Tickers, normalize, ticker_table
+from bursalens.sources.tasks import hashed
 from bursalens.sources.workspace import materialize
 
 # The conditions on a normalised bar that the audit counts. A comparison with null is no fault.
@@ -40,7 +41,7 @@ def status_of_totals(totals: DataFrame, tickers: Tickers) -> DataFrame:
     """`ticker_status` from rows that each stand for a number of `bars`."""
     counts = totals.groupBy(F.upper("ticker").alias("ticker")).agg(F.sum("bars").alias("bars"))
     requested = ticker_table(totals.sparkSession, tickers)
-    report = requested.join(counts, "ticker", "left").fillna(0, ["bars"])
+    report = requested.join(hashed(counts), "ticker", "left").fillna(0, ["bars"])
     return report.withColumn("status", F.when(F.col("bars") > 0, "ok").otherwise("empty"))
 
 

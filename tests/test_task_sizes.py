@@ -237,3 +237,9 @@ def test_rollups_of_a_long_ticker_list_are_sorted_only_to_be_written(run, config
     rows, ended = run("price_rollup_job")
     assert rows == PERIODS and {sorts(task) for task in ended if writes_series(task)} == {1}
     assert most_rows_held(ended) < BARS / 5 and rows_shuffled(ended) < 2.5 * BARS
+
+
+def test_many_tickers_are_reported_and_listed_without_sorting_them(run, configure):
+    configure(LARGE_TABLES)
+    rows, ended = run("stored_tickers")
+    assert rows == TICKERS and {sorts(task) for task in ended if not writes_series(task)} == {0}
