@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bursalens.sources.tasks import task_count
+from bursalens.sources.tasks import hashed, task_count
 
 SLICE_ROWS = 10_000
 
@@ -33,6 +33,7 @@ def salted_join(
     how: str = "inner",
     fan_out: int = 1,
     sizes: DataFrame | None = None,
+    hash_right: bool = False,
 ) -> DataFrame:
     """An inner, left or semi join that spreads each hot key of `left` over several tasks.
 
@@ -40,7 +41,8 @@ def salted_join(
     nor does it see a key that is small going in and huge coming out. Here a key is cut into slices
     by the hash of `salt_by`, so that each yields about `SLICE_ROWS` rows given that a left row meets
     `fan_out` right ones. Only a hot key's right rows are copied to its slices. A caller that already
-    has the `count` of each frequent key's left rows can pass them as `sizes`.
+    has the `count` of each frequent key's left rows can pass them as `sizes`. If `right` is little
+    more than a list of keys, `hash_right` looks them up, so that no task holds its left rows to sort them.
 
     The list of the 1,000 hottest keys is all that is broadcast. Any other key holds under a
     thousandth of the rows and is joined in one piece.
@@ -62,7 +64,7 @@ def salted_join(
         # Going by their small input, Spark would broadcast a side or merge the slices again.
         tasks = task_count(right) or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         sides = [side.repartition(tasks, *salted_key) for side in sides]
-    return sides[0].join(sides[1], salted_key, how).drop("_salt")
+    return sides[0].join(hashed(sides[1]) if hash_right else sides[1], salted_key, how).drop("_salt")
 
 
 def as_of_join(left: DataFrame, right: DataFrame, by: Sequence[str], day: str) -> DataFrame:

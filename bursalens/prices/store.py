@@ -87,7 +87,7 @@ def answer_lookups(store: KeyedTable, requests: DataFrame) -> DataFrame:
 def unanswered_lookups(store: KeyedTable, requests: DataFrame) -> DataFrame:
     """The requests that get no rows, with the `reason`: an unknown ticker or else interval."""
     known = stored_tickers(store).withColumn("is_stored", F.lit(True))
-    asked = salted_join(normalized_requests(requests), known, ["ticker"], ["lookup_id"], "left")
+    asked = salted_join(normalized_requests(requests), known, ["ticker"], ["lookup_id"], "left", hash_right=True)
     reason = F.when(F.isnull("is_stored"), "unknown_ticker").when(
         ~F.col("interval").isin(*INTERVALS), "unknown_interval"
     )

@@ -243,3 +243,14 @@ def test_many_tickers_are_reported_and_listed_without_sorting_them(run, configur
     configure(LARGE_TABLES)
     rows, ended = run("stored_tickers")
     assert rows == TICKERS and {sorts(task) for task in ended if not writes_series(task)} == {0}
+
+
+def test_unanswered_lookups_are_found_without_sorting_the_requests(spark, ask, configure):
+    configure(LARGE_TABLES)
+    requests = spark.range(BARS).selectExpr(
+        "id AS lookup_id",
+        f"concat('t', id % {2 * TICKERS}) AS ticker",
+        "if(id = 1, 'hourly', 'daily') AS interval_name",
+    )
+    rows, ended = ask(store.unanswered_lookups, requests)
+    assert rows == BARS / 2 + 1 and {sorts(task) for task in ended} == {0}
