@@ -2,7 +2,7 @@
 
 Few keys are broadcast. Of more, a Bloom filter of bounded size is broadcast, and only the rows that
 pass it go on to an exact join. A key is all the columns of `keys`, and null equals null. `keys` is
-read several times, so it should be a written table.
+read several times, so it should be a written table. A caller that has their `count` saves one of these reads.
 """
 
 from __future__ import annotations
@@ -22,28 +22,31 @@ _BITS_PER_KEY, _KEYS_PER_WORD = 4, 4
 _MAX_WORDS = 1 << 21
 
 
-def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def with_keys(rows: DataFrame, keys: DataFrame, count: int | None = None) -> DataFrame:
     """The rows that have one of the `keys`."""
-    if _are_few(keys):
+    count = keys.count() if count is None else count
+    if _are_few(keys, count):
         return null_safe_join(rows, F.broadcast(keys), keys.columns, "left_semi")
-    possible, _ = sift(rows, keys)
+    possible, _ = sift(rows, keys, count)
     return null_safe_join(possible, keys.hint("merge"), keys.columns, "left_semi")
 
 
 def without_keys(
-    rows: DataFrame, keys: DataFrame, regroup: Callable[[DataFrame], DataFrame] | None = None
+    rows: DataFrame, keys: DataFrame, regroup: Callable[[DataFrame], DataFrame] | None = None, count: int | None = None
 ) -> DataFrame:
     """The rows that have none of the `keys`. Those that had to be shuffled go through `regroup`."""
-    if _are_few(keys):
+    count = keys.count() if count is None else count
+    if _are_few(keys, count):
         return null_safe_join(rows, F.broadcast(keys), keys.columns, "left_anti")
-    possible, others = sift(rows, keys)
+    possible, others = sift(rows, keys, count)
     strays = null_safe_join(possible, keys.hint("merge"), keys.columns, "left_anti")
     return others.unionByName(regroup(strays) if regroup else strays)
 
 
-def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+def sift(rows: DataFrame, keys: DataFrame, count: int | None = None) -> tuple[DataFrame, DataFrame]:
     """The rows that may have one of the `keys`, and those that surely have none. Neither is shuffled."""
-    size = min(keys.count() // _KEYS_PER_WORD + 1, _MAX_WORDS)
+    count = keys.count() if count is None else count
+    size = min(count // _KEYS_PER_WORD + 1, _MAX_WORDS)
     # Equal values of different types hash differently.
     digest = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in keys.columns])
     places = [F.shiftright(digest, 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY)]
@@ -57,6 +60,6 @@ def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     return probed.where(passes).drop("_word", "_bits"), probed.where(~passes).drop("_word", "_bits")
 
 
-def _are_few(keys: DataFrame) -> bool:
+def _are_few(keys: DataFrame, count: int) -> bool:
     """Whether written keys can be broadcast. They compress too well for their bytes alone to tell."""
-    return tasks.source_bytes(keys) <= tasks.TASK_BYTES and keys.count() <= _MAX_BROADCAST_KEYS
+    return tasks.source_bytes(keys) <= tasks.TASK_BYTES and count <= _MAX_BROADCAST_KEYS

@@ -16,7 +16,7 @@ from bursalens.prices import rollups
 from bursalens.prices.bars import CORRECTION_ORDER, PRICES, Tickers, normalize, ticker_table
 from bursalens.prices.rollups import MEANS_SCHEMA, PERIOD_KEY, ROLLUP_COLUMNS
 from bursalens.sources.checksums import batch_of, checksum
-from bursalens.sources.keyed_table import KeyedTable, Layout
+from bursalens.sources.keyed_table import Batch, KeyedTable, Layout
 from bursalens.sources.tasks import small_scans
 from bursalens.sources.workspace import materialize, scope
 
@@ -71,12 +71,20 @@ def add_bars(table: KeyedTable, bars: DataFrame, batch: str, tickers: Tickers |
         return rollups.with_means(sums).withColumn("last_batch", F.lit(batch))
 
     with scope():
-        totals = _batch_totals(table, bars, tickers)
-        table.merge(totals, absorb, batch_of(batch, totals), gathered=not table.has_rows())
+        days, longer = _batch_totals(table, bars, tickers)
+        totals = days.unionByName(longer.drop("days"))
+        table.merge(totals, absorb, _identify(batch, longer), gathered=not table.has_rows(), result_keys="same")
 
 
-def _batch_totals(table: KeyedTable, bars: DataFrame, tickers: Tickers | None) -> DataFrame:
-    """The totals and the checksum of each period that the bars touch, materialized.
+def _identify(batch: str, longer: DataFrame) -> Batch:
+    """The batch of all periods, without reading the days: a month stands for itself and for its days."""
+    monthly = F.col("interval") == "monthly"
+    with_days = longer.withColumn("checksum", F.col("checksum") * F.when(monthly, 2).otherwise(1))
+    return batch_of(batch, with_days, stands_for=F.when(monthly, 1 + F.col("days")).otherwise(1))
+
+
+def _batch_totals(table: KeyedTable, bars: DataFrame, tickers: Tickers | None) -> tuple[DataFrame, DataFrame]:
+    """The totals and the checksum of each day that the bars touch, and of each longer period, materialized.
 
     Nearly all periods are days. They are summed in the order of the table's folders, so a first load
     shuffles them just once, and a ticker's month shrinks to one row before it is shuffled again.
@@ -93,8 +101,8 @@ def _batch_totals(table: KeyedTable, bars: DataFrame, tickers: Tickers | None) -
 
     periods = days.drop("interval").withColumnRenamed("period", "day")
     same_period = periods.select("*", explode_periods("day", ["monthly", "yearly"])).groupBy(*PERIOD_KEY)
-    longer = same_period.agg(*rollups.sums_of_totals(), F.sum("checksum").alias("checksum"))
-    return days.unionByName(materialize(longer.withColumn("span", span), reader))
+    longer = same_period.agg(*rollups.sums_of_totals(), F.sum("checksum").alias("checksum"), F.count("*").alias("days"))
+    return days, materialize(longer.withColumn("span", span), reader)
 
 
 def rollups_with_outcome(table: KeyedTable, batch: str) -> DataFrame:

@@ -16,6 +16,10 @@ def checksum(*columns: str) -> Column:
     return F.sum(F.xxhash64(*columns) % _MODULUS).alias("checksum")
 
 
-def batch_of(name: str, groups: DataFrame) -> Batch:
-    """The batch whose rows were reduced to `groups` with a `checksum` each."""
-    return Batch(name, "{}_{}".format(*groups.agg(F.count("*"), F.sum("checksum")).first()))
+def batch_of(name: str, groups: DataFrame, stands_for: Column | None = None) -> Batch:
+    """The batch whose rows were reduced to `groups` with a `checksum` each.
+
+    Groups that were added up further give the same batch, if each row says how many it `stands_for`.
+    """
+    count = F.count("*") if stands_for is None else F.zeroifnull(F.sum(stands_for))
+    return Batch(name, "{}_{}".format(*groups.agg(count, F.sum("checksum")).first()))

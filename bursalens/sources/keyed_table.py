@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
+from typing import Literal
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -33,6 +34,8 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 _BUCKET_COUNT, _COLUMNS, _RECEIPTS, _STAGING = "_buckets", "_columns", "_batches", "_staging"
 _ADDING, _REPLACING = "adding", "replacing"
 _READY, _REPLACED, _PUBLISHED = "_READY", "_REPLACED", "_PUBLISHED"
+# What a folder's name has in place of a null.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 # Enough hash slots that two large folders rarely share one. With more, Spark buffers and spills what a task sends.
 _MIN_WRITE_SLOTS = 200
 
@@ -77,6 +80,16 @@ class Batch:
     checksum: str
 
 
+@dataclass
+class _Search:
+    """Written `keys` and their `count`, the stored rows `beside` them, and those `found` to have one of them."""
+
+    keys: DataFrame
+    count: int
+    beside: DataFrame
+    found: DataFrame
+
+
 class KeyedTable:
     """A table at `path`, which need not exist yet.
 
@@ -113,7 +126,8 @@ class KeyedTable:
 
     def partitions_of(self, rows: DataFrame) -> DataFrame:
         """Everything stored in the partitions that `rows` belong to. Only their names are collected."""
-        return self._scan_beside(rows).select(self._names)
+        beside, _ = self._scan_beside(self._scan(), self._with_bucket(rows))
+        return beside.select(self._names)
 
     def in_folder_order(self, rows: DataFrame) -> DataFrame:
         """`rows` with their `bucket`, dealt out evenly so that a task has whole keys of few folders."""
@@ -125,12 +139,13 @@ class KeyedTable:
             pass
 
     @contextmanager
-    def replacing(self, rows: DataFrame, gathered: bool = False) -> Iterator[HadoopPath]:
+    def replacing(self, rows: DataFrame, gathered: bool = False, known: _Search | None = None) -> Iterator[HadoopPath]:
         """`replace`, with a block between staging the rows and publishing them.
 
         The block gets the staged folder. It can `read_staged` rows from it, and add hidden files,
         such as a report, that then appear in the table if and only if the rows do. Rows that
         are `gathered` already, with few folders to a task, are written without a shuffle.
+        `merge` passes on what is `known` from its own search for the keys.
         """
         self.repair()
         staged = FreshFolder(self.spark, str(self._root / _STAGING), "change")
@@ -138,7 +153,7 @@ class KeyedTable:
             rows = rows.select(self._names)
             self._writer(self._with_bucket(rows) if gathered else self._gathered(rows)).parquet(str(staged / _ADDING))
             yield staged / _ADDING
-            self._stage_rewrites(staged)
+            self._stage_rewrites(staged, known)
         except Exception:
             staged.remove()
             raise
@@ -152,22 +167,35 @@ class KeyedTable:
     def read_staged(self, folder: HadoopPath) -> DataFrame:
         return self._read_folder(folder).select(self._names)
 
-    def merge(self, rows: DataFrame, combine: Combine, batch: Batch | None = None, gathered: bool = False) -> None:
+    def merge(
+        self,
+        rows: DataFrame,
+        combine: Combine,
+        batch: Batch | None = None,
+        gathered: bool = False,
+        result_keys: Literal["any", "same"] = "any",
+    ) -> None:
         """`replace` with `combine(the stored rows of the keys in rows, rows)`.
 
         `rows` is read several times, so `materialize` it first if it is costly. A job that stopped
         cannot know whether its merge took effect. So either `combine` changes nothing when it meets
         the same rows again, or they come as a `batch`, which is skipped if the table has had it.
+
+        The table is searched a second time for the keys that `combine` returns, unless `result_keys`
+        promises that they are the same as those of `rows`.
         """
         self.repair()
         if batch and (checksums := (self._root / _RECEIPTS / batch.name).names()):
             if checksums != [batch.checksum]:
                 raise ValueError(f"The batch {batch.name} was merged before, with other rows.")
             return
-        beside = self._scan_beside(rows)
-        with workspace.scope(), self._keys_beside(beside, rows) as keys:
-            stored = with_keys(beside.select(self._names), keys)
-            with self.replacing(combine(stored, rows), gathered) as staged:
+        reuse = result_keys != "any" and self.has_rows()
+        table = self._with_small_scans() if reuse else self
+        with workspace.scope(), table._search(self._with_bucket(rows)) as search:
+            if reuse:
+                search.found = workspace.materialize(search.found, self.spark)
+            combined = combine(search.found.select(self._names), rows)
+            with self.replacing(combined, gathered, search if reuse else None) as staged:
                 if batch:
                     (staged / f"{_RECEIPTS}/{batch.name}/{batch.checksum}").touch()
 
@@ -181,26 +209,38 @@ class KeyedTable:
         changes = [self._root / f"{_STAGING}/{name}" for name in (self._root / _STAGING).names()]
         return [staged for staged in changes if (staged / _READY).exists() and not (staged / _PUBLISHED).exists()]
 
-    def _stage_rewrites(self, staged: HadoopPath) -> None:
+    def _stage_rewrites(self, staged: HadoopPath, known: _Search | None) -> None:
         """For the folders that hold a replaced key: set one new file apart, and stage the rows they keep."""
         if not (self.has_rows() and (staged / _ADDING).has_data()):
             return
-        key, replaceable = self.layout.key, self.layout.replaceable or "true"
-        new = self._read_folder(staged / _ADDING).where(replaceable)
-        stored = self._with_small_scans()._scan_beside(new).where(replaceable)
-        folder = F.regexp_extract("_file", f"/((?:[^/]+/){{{len(self._folders)}}})[^/]+$", 1)
-        located = stored.select(*key, self._label().alias("_label"), F.col("_metadata.file_path").alias("_file"))
-        with self._keys_beside(stored, new) as keys:
-            files = with_keys(located, keys).select("_label", "_file").distinct()
-            stale = dict(files.select("_label", folder).collect())
+        replaceable = self.layout.replaceable or "true"
+        parent = f"{replaceable}=true/" if self.layout.replaceable else ""
+        if known:
+            searching = nullcontext(known)
+        else:
+            new = self._read_folder(staged / _ADDING).where(replaceable)
+            searching = self._with_small_scans()._search(new)
+        with searching as search:
+            stale = [label for label, _ in self._labels(search.found.where(replaceable)).collect()]
             if not stale:
                 return
-            for name in map(unquote, stale.values()):
+            folders = self._partition_folders(search.beside)
+            for name in (parent + folders[label] for label in stale):
                 first = min(file for file in (staged / f"{_ADDING}/{name}").names() if file.endswith(".parquet"))
                 (staged / f"{_ADDING}/{name}/{first}").move_into(staged / f"{_REPLACING}/{name}/{first}")
-            kept = without_keys(stored.where(self._label().isin(list(stale))), keys, self._gathered)
+            stored = search.beside.where(replaceable).where(self._label().isin(stale))
+            kept = without_keys(stored, search.keys, self._gathered, search.count)
             self._writer(kept).parquet(str(staged / _ADDING), "append")
 
+    @contextmanager
+    def _search(self, rows: DataFrame) -> Iterator[_Search]:
+        """Look for the keys of `rows`, which have their `bucket`, in the partitions that can hold them."""
+        stored = self._scan()
+        with self._keys_beside(stored, rows) as placed:
+            beside, count = self._scan_beside(stored, placed)
+            keys = placed.select(*self.layout.key)
+            yield _Search(keys, count, beside, with_keys(beside, keys, count))
+
     @contextmanager
     def _keys_beside(self, stored: DataFrame, rows: DataFrame) -> Iterator[DataFrame]:
         """The keys of `rows` that share a partition with `stored` rows, and so may be among them.
@@ -210,8 +250,7 @@ class KeyedTable:
         if not self.has_rows():
             yield self._keys(rows).limit(0)
             return
-        present = F.broadcast(self._labels(stored))
-        keys = self._keys(self._with_bucket(rows).join(present, self._label() == F.col("_label"), "left_semi"))
+        keys = self._keys(rows.where(self._label().isin(list(self._partition_folders(stored)))))
         folder = FreshFolder(self.spark, str(self._root / _STAGING), "keys")
         try:
             keys.write.parquet(str(folder), "append")
@@ -252,11 +291,19 @@ class KeyedTable:
             raise RuntimeError(f"A write to {self._root} is unfinished. If its job has stopped, run it again.")
         return self._read_folder(self._root)
 
-    def _scan_beside(self, rows: DataFrame) -> DataFrame:
-        if not self.has_rows():
-            return self._scan()
-        touched = [label for label, in self._labels(self._with_bucket(rows)).collect()]
-        return self._scan().where(self._label().isin(touched))
+    def _scan_beside(self, stored: DataFrame, rows: DataFrame) -> tuple[DataFrame, int]:
+        """The `stored` rows in the partitions of `rows`, and the number of `rows`, which the same pass tells."""
+        touched = self._labels(rows).collect() if self.has_rows() else []
+        return stored.where(self._label().isin([label for label, _ in touched])), sum(count for _, count in touched)
+
+    def _partition_folders(self, scan: DataFrame) -> dict[str, str]:
+        """The folder of each partition by its label, from the names of the files that `scan` has listed."""
+        depth, folders = len(self._partitions), {}
+        # A file comes as a URI, and the value in a folder's name is escaped once more.
+        for names in {tuple(unquote(file).split("/")[-depth - 1 : -1]) for file in scan.inputFiles()}:
+            values = [unquote(name.partition("=")[2]) for name in names]
+            folders["/".join(value for value in values if value != _NO_VALUE)] = "/".join(names)
+        return folders
 
     def _read_folder(self, folder: HadoopPath) -> DataFrame:
         schema = self.layout.schema + (", bucket int" if self.layout.bucket_by else "")
@@ -265,13 +312,13 @@ class KeyedTable:
         return self.spark.read.schema(schema).parquet(str(folder))
 
     def _keys(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.layout.key).distinct()
+        return rows.select(*dict.fromkeys([*self.layout.key, *self._partitions])).distinct()
 
     def _label(self) -> Column:
         return F.concat_ws("/", *self._partitions)
 
     def _labels(self, rows: DataFrame) -> DataFrame:
-        return rows.select(self._partitions).distinct().select(self._label().alias("_label"))
+        return rows.groupBy(*self._partitions).count().where("count > 0").select(self._label(), "count")
 
     def _bucket(self, *columns: Column | str) -> Column:
         return F.pmod(F.hash(*columns), self.buckets)

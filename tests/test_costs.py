@@ -68,6 +68,19 @@ def test_a_late_bar_writes_one_bucket_of_its_periods(spark, meter, history, tmp_
     assert meter.take()[1] < 1.5 * len(TICKERS) * len(DAYS) / BUCKETS
 
 
+def test_rollups_are_loaded_in_four_passes_and_a_late_bar_reads_its_folders_twice(spark, meter, history, tmp_path):
+    source, target, count = str(tmp_path / "bars"), str(tmp_path / "rollups"), len(TICKERS) * len(DAYS)
+    history.write.parquet(source)
+    meter.take()
+    jobs.run_late_merge(spark, source, 0, target)
+    assert meter.take()[0] < 4.5 * count
+
+    jobs.run_late_merge(spark, bars(spark, bar("T7", DAYS[0], 6)), 1, target)
+    # The days of one month, and each ticker's two months and one year.
+    beside = count / 2 + 3 * len(TICKERS)
+    assert meter.take()[0] < 2 * beside + 50
+
+
 def test_the_rollup_job_and_the_gaps_read_the_bars_once(spark, meter, tmp_path):
     source, count = str(tmp_path / "bars"), 20_000
     intraday = bars(spark, bar("A", DAYS[0], 1)).withColumn("volume", F.explode(F.expr(f"sequence(1L, {count})")))

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from bursalens.prices import daily, documents, downloads, jobs, quality, store, trends
-from bursalens.prices.bars import trailing_years
+from bursalens.prices.bars import PRICES, normalize, trailing_years
 from bursalens.prices.rollups import ROLLUP_COLUMNS, roll_up
+from bursalens.sources.checksums import checksum
 from bursalens.sources.locations import Location
 from tests.samples import at, bar, bars, csv_bar, download_lines, requests, rows_of
 
@@ -177,6 +178,21 @@ def test_batches_count_in_any_order_and_a_reused_number_is_refused(spark, tmp_pa
     assert rows_of(rollups.where("`interval` != 'daily'"), "bars", "Avg_Close") == [(2, 20)] * 2
 
 
+def test_late_bars_with_nulls_and_repeats_add_up_and_keep_their_receipts(spark, tmp_path):
+    plain = bar("A", "2024-01-02", 10)
+    odd = [plain, plain, bar(None, "2024-01-02", 3), bar("a", "2024-02-01", math.nan), ("A", None, *plain[2:])]
+    batches = [[], [*odd, bar("B", "2024-01-02", 1), bar("B", "2024-01-03", 1)], odd, []]
+    for batch_no, batch in enumerate(batches):
+        merged = jobs.run_late_merge(spark, bars(spark, *batch), batch_no, str(tmp_path))
+    assert rows_of(merged.drop("outcome")) == rows_of(roll_up(bars(spark, *batches[1], *odd)))
+
+    # Stored receipts must stay valid. They count the periods, and sum each bar into its day, month and year.
+    periods = roll_up(bars(spark, *odd)).count()
+    total = normalize(bars(spark, *odd)).agg(checksum("ticker", "bar_time", *PRICES, "volume")).first().checksum
+    assert (tmp_path / f"_batches/merge-2/{periods}_{3 * total}").exists()
+    assert (tmp_path / "_batches/merge-3/0_None").exists()
+
+
 @pytest.mark.parametrize("price", [50.1, 123.45])
 def test_a_flat_price_stays_flat_however_many_bars_a_period_has(spark, price):
     days = [f"2024-{month:02}-{day:02}" for month in range(1, 13) for day in range(1, month + 1)]

@@ -114,6 +114,16 @@ def test_keys_are_replaced_in_folders_with_escaped_names(spark, table, kind):
     assert set(rows_of(table.read())) - set(STORED) == {("a", kind, 3), ("b", kind, 2)}
 
 
+@pytest.mark.parametrize("result_keys", ["any", "same"])
+def test_a_merge_finds_null_and_repeated_keys_in_folders_with_escaped_names(spark, table, result_keys):
+    odd = [("a", None, 1), ("b", None, 2), ("a", "a b/c=%20+é", 3), ("b", "a b/c=%20+é", 4)]
+    added = [(None, "x", 6), ("a", "x", 7), ("a", "x", 7), ("a", None, 8), ("a", odd[2][1], 9), ("c", "z", 0)]
+    for rows in (odd, added, []):
+        batch = literal_table(spark, rows, SCHEMA)
+        table.merge(batch, lambda stored, new: stored.unionByName(new), result_keys=result_keys)
+    assert rows_of(table.read()) == rows_of(literal_table(spark, STORED + odd + added, SCHEMA))
+
+
 def test_a_table_of_another_kind_is_refused(spark, table, tmp_path):
     with pytest.raises(ValueError, match="another kind"):
         KeyedTable(spark, str(tmp_path), Layout("name string, kind string", ("name",), ("kind",)))
