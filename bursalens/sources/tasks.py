stream_news_bar_join: hold fewer ticker-days in each task

Symptom: Large batches spilled to disk, as a fixed number of tasks held the totals of every ticker and day.
Evidence: At ten times sf0.1, 5.0 million totals were aggregated a second time and then sorted for two joins that price only 31,491 articles. The first join took 10.0 million rows in 12 tasks.
Fix: A batch's shuffles now grow in parts with its size, and oversized scan tasks are dealt out first. Only keys that are already stored are summed again, and a bounded filter drops the days without news ahead of the joins.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1226 -> 877 s, shuffle 7.64 -> 4.42 GB, spill 0.68 -> 0.00 GB, read 2.22 -> 2.56 GB, longest task 20 -> 7 s, peak JVM execution memory of a task 738 -> 470 MB; at 6 GB of input CPU 5700 -> 3091 s, shuffle 46.57 -> 27.19 GB, spill 17.31 -> 0.00 GB, read 20.04 -> 20.23 GB, longest task 23 -> 8 s, peak JVM execution memory of a task 1040 -> 503 MB; with hot keys, at 1 GB of input CPU 943 -> 745 s, shuffle 6.33 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 2.26 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 638 -> 470 MB.

@@ -7,6 +7,8 @@ and more in an aggregation or a sort, so steps that hold all their rows need far
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +19,8 @@ TASK_BYTES = 8 << 20
 _UNKNOWN_BYTES = 2**63 - 1
 # Sizes can be wild estimates, so only the session's own setting leads to more tasks than this.
 _MAX_TASKS = 16_384
+_SHUFFLE_PARTS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_SHUFFLE_PART_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 def source_bytes(rows: DataFrame) -> int:
@@ -66,3 +70,30 @@ def small_scans(spark: SparkSession) -> SparkSession:
     session.conf.set("spark.sql.files.maxPartitionBytes", TASK_BYTES)
     session.conf.set("spark.sql.files.openCostInBytes", TASK_BYTES // 32)
     return session
+
+
+@contextmanager
+def in_shares(scan: DataFrame) -> Iterator[DataFrame]:
+    """`scan` in tasks of about `TASK_BYTES` or less, for a block whose shuffles have at least as many parts.
+
+    A task can then aggregate its rows before it shuffles them, so a hot key never meets in one task.
+    Only a scan with larger tasks is dealt out, and by all its columns, which spreads such a key too.
+    """
+    spark, splits = scan.sparkSession, scan.rdd.getNumPartitions()
+    configured = spark._jsparkSession.sessionState().conf().numShufflePartitions()
+    as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    settings = {
+        _SHUFFLE_PARTS: max(configured, task_count(scan) or 0, min(splits, _MAX_TASKS)),
+        _SHUFFLE_PART_BYTES: min(as_bytes(spark.conf.get(_SHUFFLE_PART_BYTES)), TASK_BYTES),
+    }
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield deal(scan, *scan.columns) if source_bytes(scan) > splits * TASK_BYTES else scan
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

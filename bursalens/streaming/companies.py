@@ -3,6 +3,9 @@
 Without a watermark, Spark's stream-stream join would keep every bar as state, and pair each of a
 day's articles with each of its bars. This job keeps one row of totals per ticker and day instead, so
 an article meets a single row, and a batch reads only the folders of the days that it touches.
+
+A day often has a single bar, so totals are nearly as many as bars. A batch is therefore summed in
+tasks that grow in number with it, and only the days that may have an article are joined.
 """
 
 from __future__ import annotations
@@ -15,9 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bursalens.companies.reactions import TICKER_DAY, with_ticker_day
 from bursalens.operators.joins import salted_join
+from bursalens.operators.membership import sift, with_keys, without_keys
 from bursalens.prices.bars import normalize
 from bursalens.prices.rollups import sums_of_totals, totals_of_bars, totals_schema, with_means
-from bursalens.sources import locations, schemas
+from bursalens.sources import locations, schemas, tasks
 from bursalens.sources.checksums import batch_of, checksum
 from bursalens.sources.keyed_table import KeyedTable, Layout
 from bursalens.sources.locations import Place
@@ -64,22 +68,34 @@ def start_news_with_prices(
 
 def _price_articles(arrivals: DataFrame, batch_no: int, target: str, buckets: int | None) -> None:
     """Add the batch to the totals, then work out anew every article of a ticker and day that it touches."""
-    spark, key = arrivals.sparkSession, list(TICKER_DAY)
     month = F.expr("year(article_day) * 100 + month(article_day) AS month")
     totals = [*totals_of_bars(_MEANS), checksum(*arrivals.columns)]
-    batch = materialize(arrivals.groupBy(*ARRIVALS.key, month).agg(*totals))
-    known = KeyedTable(spark, f"{target}/arrivals", ARRIVALS, buckets)
-    known.merge(batch.drop("checksum"), _add_up, batch_of(f"stream-{batch_no}", batch))
-
-    nearby = known.partitions_of(batch)
-    days = nearby.where("article_id IS NULL").join(batch.select(key).distinct(), key, "left_semi")
-    stories = nearby.where("article_id IS NOT NULL").select("article_id", *key)
-    priced = salted_join(stories, with_means(days, _MEANS).drop("article_id"), key, ["article_id"])
-    KeyedTable(spark, f"{target}/articles", PRICED_ARTICLES, buckets).replace(priced)
+    with tasks.in_shares(arrivals) as shares:
+        spark = tasks.small_scans(arrivals.sparkSession)
+        batch = materialize(shares.groupBy(*ARRIVALS.key, month).agg(*totals), spark)
+        known = KeyedTable(spark, f"{target}/arrivals", ARRIVALS, buckets)
+        known.merge(batch.drop("checksum"), _add_up, batch_of(f"stream-{batch_no}", batch), result_keys="same")
+        KeyedTable(spark, f"{target}/articles", PRICED_ARTICLES, buckets).replace(_touched_articles(known, batch))
 
 
 def _add_up(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    return stored.unionByName(incoming).groupBy(*ARRIVALS.key, "month").agg(*sums_of_totals(_MEANS))
+    """The incoming totals plus the stored ones. Those of new keys are complete, so no task has to hold them."""
+    keys = materialize(stored.select(*ARRIVALS.key))
+    count = keys.count()
+    both = stored.unionByName(with_keys(incoming, keys, count))
+    sums = both.groupBy(*ARRIVALS.key, "month").agg(*sums_of_totals(_MEANS))
+    return without_keys(incoming, keys, count=count).unionByName(sums)
+
+
+def _touched_articles(known: KeyedTable, batch: DataFrame) -> DataFrame:
+    """The known articles of each ticker and day in the batch, with that day's means."""
+    key, nearby = list(TICKER_DAY), known.partitions_of(batch)
+    stories = materialize(nearby.where("article_id IS NOT NULL").select("article_id", *key))
+    in_the_news, count = stories.select(key), stories.count()
+    days, _ = sift(nearby.where("article_id IS NULL"), in_the_news, count)
+    touched, _ = sift(batch.select(key), in_the_news, count)
+    days = days.join(touched.distinct(), key, "left_semi")
+    return salted_join(stories, with_means(days, _MEANS).drop("article_id"), key, ["article_id"])
 
 
 def read_news_with_prices(spark: SparkSession, target: str) -> DataFrame:

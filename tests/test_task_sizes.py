@@ -11,8 +11,9 @@ from bursalens.prices import jobs, store
 from bursalens.prices.bars import PRICES
 from bursalens.sources import tasks
 from bursalens.sources.literals import literal_table
+from bursalens.streaming import companies
 from tests.meter import Meter
-from tests.samples import at, csv_bar, rows_of
+from tests.samples import article, articles, at, csv_bar, rows_of
 
 TICKERS, DAYS, SHARES = 400, 90, 16
 BARS = TICKERS * DAYS
@@ -115,6 +116,25 @@ def test_a_batch_of_a_stream_is_summed_and_written_in_shares(run):
     assert rows == PERIODS and most_rows_held(ended) < BARS / 5
 
 
+@pytest.mark.parametrize("small_splits", [False, True])
+def test_news_and_bars_are_joined_in_shares(spark, market, configure, monkeypatch, tmp_path, small_splits):
+    stories, trades, target = (str(tmp_path / name) for name in ("stories", "trades", "target"))
+    articles(spark, article(1, "AB: x", day="2024-01-02")).write.parquet(stories)
+    inputs.bars(spark, market).replace("T7", "AB.JK").repartition(SHARES).write.parquet(trades)
+    monkeypatch.setattr(tasks, "TASK_BYTES", max(path.stat().st_size for path in tmp_path.glob("trades/*.parquet")))
+    # Spark merges shuffle parts of under 1 MB, which these miniature shares are.
+    configure({**LARGE_TABLES, "spark.sql.adaptive.coalescePartitions.minPartitionSize": tasks.TASK_BYTES // 8})
+    if small_splits:
+        configure({"spark.sql.files.maxPartitionBytes": tasks.TASK_BYTES})
+    with closing(Meter(spark, tmp_path)) as meter:
+        companies.start_news_with_prices(spark, stories, trades, target).awaitTermination()
+        ended = meter.ended_tasks()
+    assert rows_of(companies.read_news_with_prices(spark, target), "article_id", "bars") == [(1, 1)]
+    assert most_rows_held(ended) < BARS / 5
+    # To be summed and to be written, and first to be dealt out if splits are large. Days without news reach no join.
+    assert rows_shuffled(ended) < (2.2 if small_splits else 3.2) * BARS
+
+
 def test_prices_are_adjusted_in_shares(run):
     rows, ended = run("split_adjusted_rollups")
     assert rows == PERIODS and most_rows_held(ended) < BARS / 5
