@@ -39,10 +39,9 @@ def upsert_latest(table: KeyedTable, rows: DataFrame, order: Sequence[str]) -> N
     """
 
     def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        stored = materialize(stored) if table.has_rows() else stored
         return _changes(stored, incoming, table.layout.key, order)
 
-    table.merge(rows, combine)
+    table.merge(rows, combine, result_keys="some")
 
 
 def current_rows(table: KeyedTable) -> DataFrame:
@@ -62,11 +61,12 @@ def _changes(
     rows = incoming.unionByName(stored.select(*incoming.columns, "copies"), allowMissingColumns=True)
     rows = rows.withColumn("key_hash", F.xxhash64(*key))
     shared = materialize(rows.groupBy("key_hash").count().where("count > 1").select("key_hash"))
+    count = shared.count()
 
-    lone = without_keys(rows, shared).withColumns(
+    lone = without_keys(rows, shared, count=count).withColumns(
         {"copies": F.lit(1), "versions": F.lit(1), "is_current": F.lit(True)}
     )
-    ranked = _rank(with_keys(rows, shared).drop("key_hash"), key, order)
+    ranked = _rank(with_keys(rows, shared, count).drop("key_hash"), key, order)
     state = [*key, *order, "copies", "versions", "is_current"]
     return lone.drop("key_hash").unionByName(null_safe_join(ranked, stored.select(state), state, "left_anti"))
 

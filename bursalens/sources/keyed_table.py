@@ -82,12 +82,16 @@ class Batch:
 
 @dataclass
 class _Search:
-    """Written `keys` and their `count`, the stored rows `beside` them, and those `found` to have one of them."""
+    """Written `keys` and their `count`, the stored rows `beside` them, and those `found` to have one of them.
+
+    It is `exact` for a write that has all of the keys.
+    """
 
     keys: DataFrame
     count: int
     beside: DataFrame
     found: DataFrame
+    exact: bool = True
 
 
 class KeyedTable:
@@ -173,7 +177,7 @@ class KeyedTable:
         combine: Combine,
         batch: Batch | None = None,
         gathered: bool = False,
-        result_keys: Literal["any", "same"] = "any",
+        result_keys: Literal["any", "same", "some"] = "any",
     ) -> None:
         """`replace` with `combine(the stored rows of the keys in rows, rows)`.
 
@@ -182,7 +186,8 @@ class KeyedTable:
         the same rows again, or they come as a `batch`, which is skipped if the table has had it.
 
         The table is searched a second time for the keys that `combine` returns, unless `result_keys`
-        promises that they are the same as those of `rows`.
+        promises that they are the same as those of `rows`, or some of them. The stored rows then come to
+        `combine` materialized.
         """
         self.repair()
         if batch and (checksums := (self._root / _RECEIPTS / batch.name).names()):
@@ -194,6 +199,7 @@ class KeyedTable:
         with workspace.scope(), table._search(self._with_bucket(rows)) as search:
             if reuse:
                 search.found = workspace.materialize(search.found, self.spark)
+                search.exact = result_keys == "same"
             combined = combine(search.found.select(self._names), rows)
             with self.replacing(combined, gathered, search if reuse else None) as staged:
                 if batch:
@@ -215,11 +221,13 @@ class KeyedTable:
             return
         replaceable = self.layout.replaceable or "true"
         parent = f"{replaceable}=true/" if self.layout.replaceable else ""
-        if known:
+        if known and known.exact:
             searching = nullcontext(known)
         else:
             new = self._read_folder(staged / _ADDING).where(replaceable)
-            searching = self._with_small_scans()._search(new)
+            # An empty text comes back from a folder's name as null, which is not the key that was looked for.
+            covered = known and not any(_NO_VALUE in file for file in new.inputFiles())
+            searching = self._with_small_scans()._search(new, within=known if covered else None)
         with searching as search:
             stale = [label for label, _ in self._labels(search.found.where(replaceable)).collect()]
             if not stale:
@@ -233,13 +241,16 @@ class KeyedTable:
             self._writer(kept).parquet(str(staged / _ADDING), "append")
 
     @contextmanager
-    def _search(self, rows: DataFrame) -> Iterator[_Search]:
-        """Look for the keys of `rows`, which have their `bucket`, in the partitions that can hold them."""
-        stored = self._scan()
+    def _search(self, rows: DataFrame, within: _Search | None = None) -> Iterator[_Search]:
+        """Look for the keys of `rows`, which have their `bucket`, in the partitions that can hold them.
+
+        If the keys are all `within` an earlier search, only the rows that it found are read.
+        """
+        stored = within.beside if within else self._scan()
         with self._keys_beside(stored, rows) as placed:
             beside, count = self._scan_beside(stored, placed)
             keys = placed.select(*self.layout.key)
-            yield _Search(keys, count, beside, with_keys(beside, keys, count))
+            yield _Search(keys, count, beside, with_keys(within.found if within else beside, keys, count))
 
     @contextmanager
     def _keys_beside(self, stored: DataFrame, rows: DataFrame) -> Iterator[DataFrame]:

@@ -61,6 +61,15 @@ def test_a_new_bar_is_appended_and_a_correction_writes_one_bucket_of_a_month(spa
     assert before == set(tmp_path.rglob("*.parquet"))
 
 
+def test_a_correction_reads_its_month_twice_and_a_redelivery_once(spark, meter, history, tmp_path):
+    jobs.run_bar_upsert(spark, history, str(tmp_path))
+    month = len(TICKERS) * len(DAYS) / 2
+    meter.take()
+    for passes in (2, 1):
+        jobs.run_bar_upsert(spark, bars(spark, bar("T7", DAYS[0], 6)), str(tmp_path))
+        assert meter.take()[0] < passes * month + 50
+
+
 def test_a_late_bar_writes_one_bucket_of_its_periods(spark, meter, history, tmp_path):
     jobs.run_late_merge(spark, history, 0, str(tmp_path), buckets=BUCKETS)
     meter.take()

@@ -226,3 +226,12 @@ def test_upserts_ignore_the_order_repetition_and_overlap_of_batches(spark, tmp_p
         upsert_latest(table, literal_table(spark, batch, schema), ["version"])
     expected = [(None, 1, "nameless", 2), ("a", 2, None, 3), ("b", None, "only", 1), ("c", 1, "new", 1)]
     assert rows_of(current_rows(table)) == expected
+
+
+def test_an_upsert_into_a_partition_with_an_empty_name_keeps_one_current_row(spark, tmp_path):
+    schema = "kind string, name string, version int"
+    layout = versioned_layout(schema, ("kind", "name"), partition_by=("kind",), bucket_by=("name",))
+    table = KeyedTable(spark, str(tmp_path), layout)
+    for version in (1, 2):
+        upsert_latest(table, literal_table(spark, [("", "a", version)], schema), ["version"])
+    assert rows_of(current_rows(table), "name", "version") == [("a", 2)]

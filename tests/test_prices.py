@@ -155,6 +155,17 @@ def test_a_correction_replaces_the_whole_bar(spark, tmp_path):
     assert rows_of(current, "ticker", "close_price", "volume", "versions") == [("A", None, 5, 4)]
 
 
+def test_corrections_of_null_keys_leave_redelivered_bars_in_place(spark, tmp_path):
+    def odd(close):
+        return [bar(None, "2024-01-02", close), ("A", None, *bar("A", "2024-01-02", close)[2:])]
+
+    again = [*[bar("B", "2024-01-02", 5)] * 2, bar("B", "2024-02-02", 6)]
+    for batch in ([*odd(1), *again], [], [*odd(2), *again, bar("C", "2024-01-02", None)]):
+        current = jobs.run_bar_upsert(spark, bars(spark, *batch), str(tmp_path))
+    expected = [(None, 2, 2), ("A", 2, 2), ("B", 5, 2), ("B", 6, 1), ("C", None, 1)]
+    assert rows_of(current, "ticker", "close_price", "versions") == expected
+
+
 def test_a_batch_of_late_bars_counts_once(spark, history, tmp_path):
     late = bars(
         spark, bar("AAAA.JK", "2023-01-05", 95), bar("BBBB.JK", "2020-06-01", 7), bar("C", "2024-01-05", 1)

@@ -114,7 +114,7 @@ def test_keys_are_replaced_in_folders_with_escaped_names(spark, table, kind):
     assert set(rows_of(table.read())) - set(STORED) == {("a", kind, 3), ("b", kind, 2)}
 
 
-@pytest.mark.parametrize("result_keys", ["any", "same"])
+@pytest.mark.parametrize("result_keys", ["any", "same", "some"])
 def test_a_merge_finds_null_and_repeated_keys_in_folders_with_escaped_names(spark, table, result_keys):
     odd = [("a", None, 1), ("b", None, 2), ("a", "a b/c=%20+é", 3), ("b", "a b/c=%20+é", 4)]
     added = [(None, "x", 6), ("a", "x", 7), ("a", "x", 7), ("a", None, 8), ("a", odd[2][1], 9), ("c", "z", 0)]
